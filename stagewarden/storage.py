@@ -1,0 +1,71 @@
+"""Folders on whatever file system the Spark session is configured for."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path together with the few metadata operations that the sinks need."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def absolute(self) -> Folder:
+        """The same folder with its scheme and full path spelled out."""
+        files, location = self._resolve()
+        return Folder(self.spark, files.makeQualified(location).toString())
+
+    def exists(self) -> bool:
+        files, location = self._resolve()
+        return files.exists(location)
+
+    def create(self) -> Folder:
+        files, location = self._resolve()
+        files.mkdirs(location)
+        return self
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run has just made removed when the application ends."""
+        files, location = self._resolve()
+        files.deleteOnExit(location)
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries that are not hidden; none if the folder is absent."""
+        files, location = self._resolve()
+        if not files.exists(location):
+            return []
+        entries = files.listStatus(location)
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read_text(self, name: str) -> str:
+        files, location = (self / name)._resolve()
+        stream = files.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. An existing file is never replaced."""
+        files, target = (self / name)._resolve()
+        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
+        stream = files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if files.exists(target) or not files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was written by another run.")
