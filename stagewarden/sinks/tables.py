@@ -1,0 +1,162 @@
+"""A folder of files that changes only by whole batches.
+
+Spark's ``overwrite`` deletes the old files before the new ones exist, and a stopped ``append``
+leaves some of its files behind. Here each write goes to a new ``batch-*`` folder and counts only
+once a small version file lists it::
+
+    <table>/versions/0000000007.json    schema and live batches; the highest number is current
+    <table>/batch-<level>-<id>/         ordinary Parquet or JSON files
+
+Nothing is ever deleted, so a reader that has started is never disturbed. A table takes one
+writer at a time; a second one fails when it tries to commit.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stagewarden.session import concurrently
+from stagewarden.storage import Folder
+
+# Reduces rows to one per key. It must give the same result for any order, grouping or repetition.
+Fold = Callable[[DataFrame], DataFrame]
+
+# This many merged batches of one level are folded into one batch of the next level.
+BATCHES_PER_LEVEL = 8
+
+
+class StoredTable:
+    """The table in ``folder``, as of when it was opened or last written through this object."""
+
+    def __init__(self, folder: Folder, file_format: str = "parquet"):
+        self.folder = folder
+        self.file_format = file_format
+        self.version = 0
+        self.batches: list[str] = []
+        self.schema: StructType | None = None
+        self._versions = folder / "versions"
+        if names := self._versions.names():
+            current = json.loads(self._versions.read_text(names[-1]))
+            self.version = current["version"]
+            self.batches = current["batches"]
+            self.schema = StructType.fromJson(current["schema"])
+
+    def create(self, schema: StructType) -> StoredTable:
+        """Create the table without rows, unless it exists."""
+        self._declare(schema)
+        if not self.version:
+            self.commit([])
+        return self
+
+    def _declare(self, schema: StructType) -> None:
+        if self.schema is None:
+            self.schema = schema
+        elif schema.simpleString() != self.schema.simpleString():
+            raise ValueError(
+                f"{self.folder.path} holds {self.schema.simpleString()}, "
+                f"not {schema.simpleString()}."
+            )
+
+    def read(
+        self, batches: Sequence[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of the live batches, or of the given ones."""
+        if self.schema is None:
+            raise FileNotFoundError(f"There is no table in {self.folder.path}.")
+        spark, schema = self.folder.spark, schema or self.schema
+        paths = [(self.folder / name).path for name in batches or self.batches]
+        if not paths:
+            return spark.range(0).select(F.lit(None).cast(schema).alias("r")).select("r.*").limit(0)
+        return spark.read.schema(schema).format(self.file_format).load(paths)
+
+    def stage(self, rows: DataFrame, level: int = 0) -> str:
+        """Write rows as a new batch that no reader sees yet, and return its name."""
+        self._declare(rows.schema)
+        batch = f"batch-{level}-{uuid.uuid4().hex}"
+        rows.write.format(self.file_format).save((self.folder / batch).path)
+        return batch
+
+    def extend(self, batch: str, rows: DataFrame) -> None:
+        """Add rows to a batch that has not been committed."""
+        rows.write.format(self.file_format).mode("append").save((self.folder / batch).path)
+
+    def commit(self, batches: Sequence[str]) -> None:
+        """Make exactly these batches the contents of the table, in one step."""
+        version = self.version + 1
+        state = {"version": version, "batches": list(batches), "schema": self.schema.jsonValue()}
+        self._versions.create_text(f"{version:010d}.json", json.dumps(state))
+        self.version, self.batches = version, list(batches)
+
+    def replace(self, rows: DataFrame) -> StoredTable:
+        self.commit([self.stage(rows)])
+        return self
+
+    def append(self, rows: DataFrame) -> StoredTable:
+        """Add all of the rows or, if the run is stopped, none of them."""
+        batch = self.stage(rows)
+        if not self.batches or not self.read([batch]).isEmpty():
+            self.commit([*self.batches, batch])
+        return self
+
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is not in the table yet."""
+        if not self.batches:
+            return rows
+        stored = self.read().select(key).distinct()
+        return rows.join(stored, key, "left_anti").select(*rows.columns)
+
+    def append_unseen(self, rows: DataFrame, key: str) -> StoredTable:
+        """Append the rows with a new ``key``, so that a repeated run adds nothing."""
+        return self.append(self.unseen(rows, key))
+
+    def unused_batches(self) -> list[str]:
+        """Paths of superseded and abandoned batches, for a retention job to remove."""
+        names = [name for name in self.folder.names() if name.startswith("batch-")]
+        return [(self.folder / name).path for name in names if name not in self.batches]
+
+
+class MergedTable:
+    """A stored table with one row per key, upserted at the cost of the new rows alone.
+
+    A merge appends, and a read folds the batches together. Batches are folded on disk level by
+    level, so reads see few of them while each row is rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, folder: Folder, fold: Fold):
+        self.stored = StoredTable(folder)
+        self._fold = fold
+
+    def merge(self, rows: DataFrame) -> MergedTable:
+        """Upsert rows that are unique by key. Merging the same rows again changes nothing."""
+        table = self.stored.append(rows)
+        level = 0
+        while len(peers := self._batches_of(level)) >= BATCHES_PER_LEVEL:
+            level += 1
+            folded = table.stage(self._fold(table.read(peers)), level)
+            table.commit([*(name for name in table.batches if name not in peers), folded])
+        return self
+
+    def _batches_of(self, level: int) -> list[str]:
+        return [name for name in self.stored.batches if name.startswith(f"batch-{level}-")]
+
+    def read(self) -> DataFrame:
+        rows = self.stored.read()
+        return self._fold(rows) if len(self.stored.batches) > 1 else rows
+
+
+def replace_together(folder: Folder, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several tables below ``folder`` and return them as stored.
+
+    None is switched until all have been written, so a failed computation changes none of them.
+    """
+    tables = {name: StoredTable(folder / name) for name in contents}
+    staged = concurrently(folder.spark, lambda name: tables[name].stage(contents[name]), tables)
+    for name, table in tables.items():
+        table.commit([staged[name]])
+    return {name: table.read() for name, table in tables.items()}
