@@ -5,12 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # The most tasks that the rows of one key are spread over by :func:`salt`.
 SALTS = 1024
 
+KEY_HASH = "key_hash"
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set the column ``KEY_HASH``. It only ever stands beside the keys, never in their place."""
+    return rows.withColumn(KEY_HASH, F.expr(f"xxhash64({', '.join(keys)})"))
+
+
+def group_by_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by ``keys`` behind a leading column ``KEY_HASH``, which stays in the result.
+
+    Aggregates over text and structs work by sorting, and a sort is fast only while its first
+    column tells rows apart. That fails if one scan or one name has most rows, but not for a hash.
+    Two such results join on ``KEY_HASH`` and their keys without another shuffle or sort.
+    """
+    return with_key_hash(rows, keys).groupBy(KEY_HASH, *keys)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` in a way that lets Spark split a hot key.
@@ -21,14 +38,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Joining on a hash of the keys as well gives the join shuffles of its own. Nothing is forced
     into a broadcast: Spark still picks one when it finds the table small.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    rows, table = with_key_hash(rows, keys), with_key_hash(table, keys)
+    return rows.join(table, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
-def salt(*columns: Column | str) -> Column:
-    """A number below ``SALTS`` that depends only on the row, so a retried task repeats it."""
-    return F.pmod(F.hash(*columns), F.lit(SALTS))
+def salt(*columns: Column | str, salts: int = SALTS) -> Column:
+    """A number below ``salts`` that depends only on the row, so a retried task repeats it."""
+    return F.pmod(F.hash(*columns), F.lit(salts))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

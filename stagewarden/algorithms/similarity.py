@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import factorial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.session import materialize
 
-# A block with more texts than this on both sides is matched by deletion variants instead.
-CROWDED_BLOCK = 32
-
 
 def _segment_probes(max_distance: int) -> list[tuple[int, int, int]]:
     """Where an untouched segment can turn up: (length difference, segment number, shift).
@@ -45,7 +43,10 @@ def _segment_blocks(
 
 def _deletion_blocks(texts: DataFrame, max_distance: int) -> DataFrame:
     """One row per text and way to delete up to ``max_distance`` of its characters."""
-    variants = texts.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
+    # Few rows turn into very many here, so Spark must not size the tasks by their input.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.repartition(tasks, *texts.columns)
+    variants = spread.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
     for _ in range(max_distance):
         # Cuts go from left to right; one past the end deletes nothing.
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1)))
@@ -54,18 +55,15 @@ def _deletion_blocks(texts: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_matches(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    max_distance: int,
-    crowded_block: int = CROWDED_BLOCK,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_distance: int
 ) -> DataFrame:
     """Every pair of ``left_text`` and ``right_text`` of equal keys within ``max_distance`` edits.
 
     Both inputs hold ``keys`` and ``text``. With k edits, one of k + 1 segments of a text stays
-    untouched, so only texts that share such a segment are candidates. Where many texts share one,
-    as with a common prefix, they are candidates only if at most k deletions on each side make
-    them equal. Neither filter loses a pair, and every candidate is checked.
+    untouched, so only texts that share such a segment are candidates. A common prefix can crowd
+    such a block. Once a text would have more partners there than it has ways to delete k
+    characters, it is matched by those deletions instead, which near texts always have in common.
+    Neither filter loses a pair, and the work per text depends on its length, not on its group.
     """
     sides = [
         side.select(*keys, "text", F.lit(side_is_left).alias("is_left"))
@@ -82,11 +80,15 @@ def near_matches(
     )
     shared_blocks = (
         members.groupBy("block")
-        .agg(F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("smaller_side"))
+        .agg(
+            F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("smaller_side"),
+            F.max(F.length("text")).alias("longest"),
+        )
         .where("smaller_side > 0")
     )
     members = materialize(lookup(members, shared_blocks, ["block"], "inner"))
-    crowded = F.col("smaller_side") > crowded_block
+    deletions = F.pow(F.col("longest") + 1, max_distance) / factorial(max_distance)
+    crowded = F.col("smaller_side") > deletions
     crowded_texts = members.where(crowded).select(*texts.columns).distinct()
     candidates = stack([members.where(~crowded), _deletion_blocks(crowded_texts, max_distance)])
 

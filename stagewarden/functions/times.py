@@ -6,6 +6,7 @@ Everything is computed on epoch microseconds, so no result depends on the sessio
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,18 +15,21 @@ SECOND = 1_000_000
 HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
 
-# Epoch numbers above this are milliseconds; the others are seconds.
-LARGEST_EPOCH_SECONDS = 10_000_000_000
-# The last millisecond of the year 9999.
-LARGEST_EPOCH_MILLIS = 253_402_300_799_999
+# The first and the last microsecond of the years 1 to 9999.
+_FIRST_MICROS, _LAST_MICROS = -62_135_596_800 * SECOND, 253_402_300_800 * SECOND - 1
+_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_COMPACT = r"(?!0000)(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z"
+# The forms of time text. An epoch number counts seconds up to 10^10 and milliseconds above.
+_DATE_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONED = rf"\A{_DATE_TIME}(?:Z|[+-]\d\d:\d\d)\z"
+_COMPACT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
+_EPOCH_SECONDS = r"\A0*(?:\d{1,10}|10000000000)\z"
+_EPOCH_MILLIS = r"\A0*\d{11,15}\z"
+_MIDNIGHT = "T00:00:00"
 
 
-def parse_time_text(text: Column | str) -> Column:
+@cache
+def parse_time_text(column: str) -> Column:
     """Read the time formats that the services send as a UTC instant.
 
     Accepted are an ISO 8601 date, a date and time with optional fraction and zone (none means
@@ -33,34 +37,27 @@ def parse_time_text(text: Column | str) -> Column:
     an impossible date or a year past 9999 gives null. Spark's own cast is too lenient to be used
     unguarded: it fills in today's date for a bare time, for instance.
     """
-    text = F.col(text) if isinstance(text, str) else text
-
-    def has_form(pattern: str) -> Column:
-        return text.rlike(rf"\A{pattern}\z")
-
-    in_utc = (
-        F.when(has_form(_DATE_TIME), F.concat(text, F.lit("Z")))
-        .when(has_form(_DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(has_form(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6Z"))
-    )
-    return (
-        F.when(has_form(_DATE_TIME + "Z"), text.try_cast("timestamp"))
-        .when(has_form(r"\d+"), _from_epoch(text.try_cast("bigint")))
-        .when(has_form(_DATE_TIME + _OFFSET), _from_offset_time(text))
-        .otherwise(in_utc.try_cast("timestamp"))
+    text = F.col(column)
+    # A bare date keeps the appended midnight; a text that has a time of its own loses it again.
+    padded = F.concat(F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6"), F.lit(_MIDNIGHT))
+    zoneless = F.regexp_extract(padded, rf"\A({_DATE_TIME})(?:{_MIDNIGHT})?\z", 1)
+    return _within_calendar(
+        F.when(text.rlike(_ZONED), text.try_cast("timestamp"))
+        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.cast("bigint")))
+        .when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.cast("bigint")))
+        .otherwise(F.concat(zoneless, F.lit("Z")).try_cast("timestamp"))
     )
 
 
-def _from_epoch(number: Column) -> Column:
-    return F.when(number <= LARGEST_EPOCH_SECONDS, F.timestamp_seconds(number)).when(
-        number <= LARGEST_EPOCH_MILLIS, F.timestamp_millis(number)
-    )
-
+def _within_calendar(instant: Column) -> Column:
+    """The instant, or null outside the years 1 to 9999.
 
-def _from_offset_time(text: Column) -> Column:
-    """An offset can push a time over either end of the years 1 to 9999."""
-    instant = text.try_cast("timestamp")
-    return F.when(instant.between("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z"), instant)
+    Each bound is tested by a shift that overflows just beyond it. Comparisons would repeat the
+    whole parser in the generated code, which then grows too long for the JVM to compile.
+    """
+    above, below = F.lit(_LONG_MAX - _LAST_MICROS), F.lit(_FIRST_MICROS - _LONG_MIN)
+    not_too_late = F.try_add(F.unix_micros(instant), above) - above
+    return F.timestamp_micros(F.try_subtract(not_too_late, below) + below)
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup
 from stagewarden.algorithms.ordering import top_per_key
 from stagewarden.functions.measures import percent
 from stagewarden.functions.text import (
@@ -35,15 +35,15 @@ COMMITS = EntryList(
 CHANGED_PATHS = EntryList("changes", {"path": "item.path"})
 
 
-def flatten_commits(commit_pages: DataFrame, scans: DataFrame) -> DataFrame:
+def flatten_commits(commit_pages: DataFrame, scans: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per commit that a scan lists, with its author date as ``committed_at``."""
-    commits = COMMITS.entries(commit_pages, scans)
+    commits = COMMITS.entries(commit_pages, scans, distinct)
     return commits.withColumn("committed_at", parse_time_text("date_text"))
 
 
 def flatten_commit_changes(commits: DataFrame, commit_changes: DataFrame) -> DataFrame:
     """One row per path that a commit changed, attributed to the item whose folder holds it."""
-    request = ["scan_id", "commit_id"]
+    request = ["commit_id", "scan_id"]
     message = F.substring(F.coalesce("comment", F.lit("")), 1, SHOWN_MESSAGE_LENGTH)
     with_paths = lookup(
         commits.withColumn("commit_msg", message),
@@ -79,9 +79,10 @@ def last_commit_per_item(changes: DataFrame) -> DataFrame:
         "committed_at", *first_listed, "repo_item_name", "commit_id", "committed_by", "commit_msg"
     )
     return (
-        changes.groupBy(*SCAN_ITEM)
+        group_by_hash(changes, SCAN_ITEM)
         .agg(F.max(commit).alias("last"))
         .select(
+            KEY_HASH,
             *SCAN_ITEM,
             "last.repo_item_name",
             F.col("last.commit_id").alias("last_commit_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup
 from stagewarden.functions.text import name_key, non_empty, normalize_item_type
 from stagewarden.functions.times import parse_time_text
 from stagewarden.operators.responses import EntryList
@@ -54,7 +54,7 @@ def flatten_deployment_steps(operations: DataFrame, operation_details: DataFrame
 
     A deployment without steps, or whose details did not land, keeps one row without an item.
     """
-    request = ["scan_id", "operation_id"]
+    request = ["operation_id", "scan_id"]
     detailed = lookup(operations, STEPS.last_answers(operation_details, request), request)
     has_step = F.col("step_pos").isNotNull()
     return STEPS.explode(detailed, "step_pos", keep_empty=True).select(
@@ -82,10 +82,12 @@ def successful_deployments(steps: DataFrame) -> DataFrame:
     return steps.where((F.col("operation_status") == SUCCEEDED) & (F.col("name_key") != ""))
 
 
-def _latest_known(column: str) -> Column:
-    """The column's value in the latest deployment that has one."""
-    ranked = F.struct("completed_at", "operation_id", F.col(column).alias("value"))
-    return F.max(F.when(F.col(column).isNotNull(), ranked))["value"]
+def _latest_with(column: str) -> Column:
+    """The end time, id and ``value`` of the latest deployment in which the column is known."""
+    return F.expr(
+        f"max(struct(completed_at, operation_id, {column} AS value)) "
+        f"FILTER (WHERE {column} IS NOT NULL)"
+    )
 
 
 def last_promotion(successful: DataFrame) -> DataFrame:
@@ -97,24 +99,28 @@ def last_promotion(successful: DataFrame) -> DataFrame:
     reached = [
         F.bool_or(F.col("target_stage") == stage).alias(stage) for stage in DOWNSTREAM_STAGES
     ]
-    return successful.groupBy(*SCAN_ITEM).agg(
-        F.max("completed_at").alias("last_promoted_at"),
-        _latest_known("target_stage").alias("promoted_to_stage"),
-        _latest_known("source_stage").alias("promoted_from_stage"),
-        _latest_known("triggered_by").alias("promoted_by"),
-        _latest_known("operation_id").alias("operation_id"),
+    # A stage is never null, so this is the latest deployment of all.
+    latest = _latest_with("target_stage")
+    return group_by_hash(successful, SCAN_ITEM).agg(
+        latest["completed_at"].alias("last_promoted_at"),
+        latest["value"].alias("promoted_to_stage"),
+        _latest_with("source_stage")["value"].alias("promoted_from_stage"),
+        _latest_with("triggered_by")["value"].alias("promoted_by"),
+        latest["operation_id"].alias("operation_id"),
         F.struct(*reached).alias("reached"),
     )
 
 
 def last_promotion_by_stage(successful: DataFrame) -> DataFrame:
     """Per scan, item and target stage: the latest promotion, filled column by column."""
-    return successful.groupBy(*SCAN_ITEM, "target_stage").agg(
-        F.max("completed_at").alias("completed_at"),
-        _latest_known("triggered_by").alias("triggered_by"),
-        _latest_known("source_stage").alias("source_stage"),
-        _latest_known("operation_id").alias("operation_id"),
+    latest = _latest_with("source_stage")
+    promotions = group_by_hash(successful, [*SCAN_ITEM, "target_stage"]).agg(
+        latest["completed_at"].alias("completed_at"),
+        _latest_with("triggered_by")["value"].alias("triggered_by"),
+        latest["value"].alias("source_stage"),
+        latest["operation_id"].alias("operation_id"),
     )
+    return promotions.drop(KEY_HASH)
 
 
 def deployment_stats(steps: DataFrame, scans: DataFrame) -> DataFrame:

@@ -40,10 +40,12 @@ WORKSPACE_ITEMS = EntryList(
 )
 
 
-def flatten_git_status(git_status_pages: DataFrame, scans: DataFrame) -> DataFrame:
+def flatten_git_status(
+    git_status_pages: DataFrame, scans: DataFrame, distinct: bool = True
+) -> DataFrame:
     """One row per Dev item that a scan's Git status lists, with its state against Git."""
     state = classify_sync_state("workspace_change", "remote_change", "conflict_type")
-    return GIT_CHANGES.entries(git_status_pages, scans).select(
+    return GIT_CHANGES.entries(git_status_pages, scans, distinct).select(
         "scan_id",
         "triplet_name",
         "item_id",
@@ -62,10 +64,12 @@ def flatten_git_status(git_status_pages: DataFrame, scans: DataFrame) -> DataFra
     )
 
 
-def flatten_workspace_items(item_pages: DataFrame, scans: DataFrame) -> DataFrame:
+def flatten_workspace_items(
+    item_pages: DataFrame, scans: DataFrame, distinct: bool = True
+) -> DataFrame:
     """One row per item on any page of a scan's Test and Prod lists."""
     downstream_pages = item_pages.where(F.col("stage").isin(*DOWNSTREAM_STAGES))
-    return WORKSPACE_ITEMS.entries(downstream_pages, scans).select(
+    return WORKSPACE_ITEMS.entries(downstream_pages, scans, distinct).select(
         "response_id",
         "entry_pos",
         "scan_id",

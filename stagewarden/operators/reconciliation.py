@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup, stack
+from stagewarden.algorithms.joins import group_by_hash, lookup, stack
 from stagewarden.functions.measures import is_true
 from stagewarden.functions.text import name_key
 from stagewarden.operators.compliance_model import with_object_key
+from stagewarden.operators.rules import NAME_GROUP
 from stagewarden.sources.schemas import INVENTORY, VIOLATIONS
 from stagewarden.vocabulary import (
     COMMITTED,
@@ -124,15 +125,15 @@ def assess_objects(
     listed = stack([dev_items, downstream]).where("name_key != ''")
     stage = F.col("stage")
     names = (
-        listed.groupBy(*SCAN_ITEM)
+        group_by_hash(listed, SCAN_ITEM)
         .agg(
             *(F.bool_or(flag).alias(flag) for flag in ("in_dev", "in_git", "is_uncommitted")),
             F.bool_or("differs").alias("name_differs"),
             F.bool_or(stage == TEST).alias("exists_in_test"),
             F.bool_or(stage == PROD).alias("exists_in_prod"),
         )
-        .join(promotions.select(*SCAN_ITEM, "reached"), list(SCAN_ITEM), "left")
-        .join(commits.select(*SCAN_ITEM, "repo_item_name"), list(SCAN_ITEM), "left")
+        .join(promotions, NAME_GROUP, "left")
+        .join(commits, NAME_GROUP, "left")
     )
     items = listed.groupBy(
         *SCAN_ITEM, "triplet_name", "stage", "item_id", "item_display_name", "item_type"

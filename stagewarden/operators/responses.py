@@ -32,18 +32,19 @@ class EntryList:
     def split(self, responses: DataFrame) -> DataFrame:
         """The answered responses, with one array per field in place of the list."""
         others = [name for name in responses.columns if name != self.path.partition(".")[0]]
-        arrays = [F.col(f"{self.path}.{field}").alias(name) for name, field in self.fields.items()]
-        return responses.where(is_answered()).select(*others, *arrays)
+        arrays = [f"{self.path}.{field} AS {name}" for name, field in self.fields.items()]
+        return responses.where(f"http_status = {HTTP_OK}").selectExpr(*others, *arrays)
 
     def explode(
         self, lists: DataFrame, position: str = "entry_pos", keep_empty: bool = False
     ) -> DataFrame:
         """One row per entry of split lists. ``keep_empty`` gives an empty list a row of nulls."""
         first, *rest = self.fields
-        others = [name for name in lists.columns if name != first]
-        generator = F.posexplode_outer if keep_empty else F.posexplode
-        entries = lists.select(*others, generator(first).alias(position, first))
-        return entries.withColumns({name: F.get(name, position) for name in rest})
+        others = [name for name in lists.columns if name not in self.fields]
+        generator = "posexplode_outer" if keep_empty else "posexplode"
+        entries = lists.selectExpr(*others, *rest, f"{generator}({first}) AS ({position}, {first})")
+        picked = [f"get({name}, {position}) AS {name}" for name in rest]
+        return entries.selectExpr(*others, position, first, *picked)
 
     def entries(
         self, pages: DataFrame, scans: DataFrame | None = None, distinct: bool = True
@@ -56,15 +57,16 @@ class EntryList:
         """
         lists = self.split(pages)
         if scans is not None:
-            manifests = scans.select(
-                "scan_id", "triplet_name", F.col("as_of").alias("scan_timestamp")
-            )
+            manifests = scans.selectExpr("scan_id", "triplet_name", "as_of AS scan_timestamp")
             lists = lookup(lists.drop("triplet_name"), manifests, ["scan_id"], "inner")
         if distinct:
             lists = lists.dropDuplicates(["response_id"])
         return self.explode(lists)
 
     def last_answers(self, responses: DataFrame, request: Sequence[str]) -> DataFrame:
-        """The split list of the answer with the highest ``response_id`` to each request."""
-        latest = [F.max_by(name, "response_id").alias(name) for name in self.fields]
-        return self.split(responses).groupBy(*request).agg(*latest)
+        """The split list of the answer with the highest ``response_id`` to each request.
+
+        Spark's size estimates count a list as one entry, so the result is barred from broadcasts.
+        """
+        latest = [F.expr(f"max_by({name}, response_id) AS {name}") for name in self.fields]
+        return self.split(responses).groupBy(*request).agg(*latest).hint("merge")

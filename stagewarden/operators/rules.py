@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup, salt, stack
+from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup, salt, stack, with_key_hash
 from stagewarden.functions import grading
 from stagewarden.functions.measures import is_true
 from stagewarden.functions.times import hours_between
 from stagewarden.vocabulary import DOWNSTREAM_STAGES, LOOKBACK_DAYS, PROD, SCAN_ITEM, TEST, UNKNOWN
 
+# The join key of results that have one row per scan and name.
+NAME_GROUP = [KEY_HASH, *SCAN_ITEM]
+# The Dev rows of one name are spread over this many tasks at most: one for each bit of a long.
+_DEV_SALTS = 64
+
 COMMIT_COLUMNS = ("last_commit_at", "last_commit_by", "last_commit_msg")
 PROMOTION_COLUMNS = (
     "last_promoted_at",
@@ -104,28 +109,23 @@ def unverified_downstream(
 def _names_in_workspaces(dev_items: DataFrame, downstream: DataFrame) -> DataFrame:
     """Per scan and name: the salts of its Dev rows, and its first and last item in each stage."""
 
-    def listed_in(stage: str, *columns: str) -> Column:
-        return F.when(F.col("stage") == stage, F.struct("response_id", "entry_pos", *columns))
-
-    first = [
-        F.min(listed_in(stage, "item_display_name", "item_type")).alias(stage)
-        for stage in DOWNSTREAM_STAGES
-    ]
-    last = [
-        F.max(listed_in(stage, "item_modified_at", "item_modified_by")).alias(stage)
-        for stage in DOWNSTREAM_STAGES
-    ]
+    def per_stage(pick: str, values: str) -> Column:
+        picked = [
+            f"{pick}(struct(response_id, entry_pos, {values})) "
+            f"FILTER (WHERE stage = '{stage}') AS {stage}"
+            for stage in DOWNSTREAM_STAGES
+        ]
+        return F.expr(f"struct({', '.join(picked)})")
+
+    salts = "filter(sequence(min(salt), max(salt)), s -> getbit(bit_or(1L << salt), s) = 1)"
     dev_names = dev_items.select(*SCAN_ITEM, "triplet_name", "scan_timestamp", "salt")
-    return (
-        stack([dev_names, downstream])
-        .groupBy(*SCAN_ITEM)
-        .agg(
-            F.any_value("triplet_name").alias("triplet_name"),
-            F.any_value("scan_timestamp").alias("scan_timestamp"),
-            F.collect_set("salt").alias("salts"),
-            F.struct(*first).alias("first"),
-            F.struct(*last).alias("last"),
-        )
+    return group_by_hash(stack([dev_names, downstream]), SCAN_ITEM).agg(
+        F.any_value("triplet_name").alias("triplet_name"),
+        F.any_value("scan_timestamp").alias("scan_timestamp"),
+        F.expr(salts).alias("salts"),
+        F.isnotnull(F.min("salt")).alias("in_dev"),
+        per_stage("min", "item_display_name, item_type").alias("first"),
+        per_stage("max", "item_modified_at, item_modified_by").alias("last"),
     )
 
 
@@ -133,14 +133,12 @@ def _apply_downstream_rule(names: DataFrame) -> DataFrame:
     """Flag names by rule v4, and drop those that are neither in Dev nor unverified."""
 
     def unverified_in(stage: str) -> Column:
-        return F.col("first")[stage].isNotNull() & ~is_true(F.col("reached")[stage])
+        return F.isnotnull(f"first.{stage}") & ~is_true(f"reached.{stage}")
 
     flagged = names.withColumns(
         {"v4_direct_edit_test": unverified_in(TEST), "v4_direct_edit_prod": unverified_in(PROD)}
     )
-    return flagged.where(
-        (F.size("salts") > 0) | F.col("v4_direct_edit_test") | F.col("v4_direct_edit_prod")
-    )
+    return flagged.where("in_dev OR v4_direct_edit_test OR v4_direct_edit_prod")
 
 
 def _merge_downstream_findings(names: DataFrame, dev_items: DataFrame) -> DataFrame:
@@ -149,10 +147,10 @@ def _merge_downstream_findings(names: DataFrame, dev_items: DataFrame) -> DataFr
     Spark cannot split a hot key on the optional side of an outer join, so this join is salted.
     A name is repeated only for the salts that its Dev rows have, which is usually one.
     """
-    merged = names.withColumn("salt", F.explode_outer("salts")).join(
-        dev_items.drop("triplet_name", "scan_timestamp"), [*SCAN_ITEM, "salt"], "left"
-    )
-    in_dev = F.col("salt").isNotNull()
+    salted = names.withColumn("salt", F.explode_outer("salts"))
+    dev_rows = with_key_hash(dev_items.drop("triplet_name", "scan_timestamp"), SCAN_ITEM)
+    merged = salted.join(dev_rows, [*NAME_GROUP, "salt"], "left")
+    in_dev = F.col("in_dev")
     first = F.col("first")
     stand_in = F.when(F.col("v4_direct_edit_test"), first[TEST]).otherwise(first[PROD])
     bare_row = {
@@ -178,12 +176,12 @@ def detect_violations(
     All evidence is first reduced to one row per scan and name. Those rows share one partitioning
     and cannot be skewed; only the last join goes back to single Dev rows.
     """
-    dev_items = git_status.withColumn("salt", salt("response_id"))
+    dev_items = git_status.withColumn("salt", salt("response_id", salts=_DEV_SALTS))
     names = (
         _names_in_workspaces(dev_items, downstream)
-        .join(promotions, list(SCAN_ITEM), "left")
+        .join(promotions, NAME_GROUP, "left")
         .transform(_apply_downstream_rule)
-        .join(commits, list(SCAN_ITEM), "left")
+        .join(commits, NAME_GROUP, "left")
     )
     last = F.col("last")
     test_edit = F.when(F.col("v4_direct_edit_test"), last[TEST])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,6 +43,7 @@ class Audit:
     scans: DataFrame
     policy: Policy = DEFAULT_POLICY
     selective: bool = False
+    distinct: bool = True
 
     @classmethod
     def of_all_scans(cls, landing: Landing, policy: Policy = DEFAULT_POLICY) -> Audit:
@@ -74,16 +75,24 @@ class Audit:
         """A table that is only looked up in. Narrowing it pays off when most scans are left out."""
         return of_scans(self.landing[table], self.scans) if self.selective else self.landing[table]
 
+    @cached_property
+    def with_copies(self) -> Audit:
+        """The same audit without the shuffle that removes twice-delivered pages.
+
+        It serves results that only ask whether or when something happened, not how often.
+        """
+        return replace(self, distinct=False) if self.distinct else self
+
     def _filter_lookback(self, events: DataFrame, time: str) -> DataFrame:
         return events.where(within_lookback(time, "scan_timestamp", self.policy.lookback_days))
 
     @cached_property
     def git_status(self) -> DataFrame:
-        return items.flatten_git_status(self.landing["git_status_pages"], self.scans)
+        return items.flatten_git_status(self.landing["git_status_pages"], self.scans, self.distinct)
 
     @cached_property
     def downstream_items(self) -> DataFrame:
-        return items.flatten_workspace_items(self.landing["item_pages"], self.scans)
+        return items.flatten_workspace_items(self.landing["item_pages"], self.scans, self.distinct)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -96,7 +105,8 @@ class Audit:
     @cached_property
     def operations(self) -> DataFrame:
         """All listed deployments, however old."""
-        return deployments.flatten_operations(self.landing["operation_pages"], self.scans)
+        pages = self.landing["operation_pages"]
+        return deployments.flatten_operations(pages, self.scans, self.distinct)
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -114,12 +124,12 @@ class Audit:
 
     @cached_property
     def last_promotions(self) -> DataFrame:
-        return deployments.last_promotion(self.successful_steps)
+        return deployments.last_promotion(self.with_copies.successful_steps)
 
     @cached_property
     def commits(self) -> DataFrame:
         """The commits of the lookback window."""
-        listed = commits.flatten_commits(self.landing["commit_pages"], self.scans)
+        listed = commits.flatten_commits(self.landing["commit_pages"], self.scans, self.distinct)
         return self._filter_lookback(listed, "committed_at")
 
     @cached_property
@@ -128,19 +138,19 @@ class Audit:
 
     @cached_property
     def last_commits(self) -> DataFrame:
-        return commits.last_commit_per_item(self.item_changes)
+        return commits.last_commit_per_item(self.with_copies.item_changes)
 
     @cached_property
     def unverified(self) -> DataFrame:
         return rules.unverified_downstream(
-            self.downstream_items, self.successful_steps, self.policy.lookback_days
+            self.downstream_items, self.with_copies.successful_steps, self.policy.lookback_days
         )
 
     @cached_property
     def findings(self) -> DataFrame:
         return rules.detect_violations(
             self.git_status,
-            self.downstream_items,
+            self.with_copies.downstream_items,
             self.last_promotions,
             self.last_commits,
             self.policy.lookback_days,
@@ -148,15 +158,15 @@ class Audit:
 
     @cached_property
     def deployment_log(self) -> DataFrame:
-        return history.deployment_log(self.operations, self.stages)
+        return history.deployment_log(self.with_copies.operations, self.stages)
 
     @cached_property
     def commit_log(self) -> DataFrame:
-        return history.commit_log(self.item_changes)
+        return history.commit_log(self.with_copies.item_changes)
 
     @cached_property
     def promotion_history(self) -> DataFrame:
-        return history.promotion_history(self.successful_steps)
+        return history.promotion_history(self.with_copies.successful_steps)
 
     @cached_property
     def last_deployments(self) -> DataFrame:

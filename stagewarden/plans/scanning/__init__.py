@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagewarden.algorithms.joins import KEY_HASH
 from stagewarden.operators import commits, deployments, directories, profiling, rules
 from stagewarden.operators.items import GIT_WORKING_COLUMNS
 from stagewarden.plans.audit import Audit, Policy
@@ -53,7 +54,7 @@ def last_commit_per_item(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The latest commit that touched each item, per scan."""
-    return _all_scans(spark, data_dir, lookback_days).last_commits
+    return _all_scans(spark, data_dir, lookback_days).last_commits.drop(KEY_HASH)
 
 
 def recent_commits(
@@ -70,7 +71,7 @@ def last_promotion(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The latest successful promotion of each item to any stage, per scan."""
-    return _all_scans(spark, data_dir, lookback_days).last_promotions.drop("reached")
+    return _all_scans(spark, data_dir, lookback_days).last_promotions.drop(KEY_HASH, "reached")
 
 
 def last_promotion_by_stage(

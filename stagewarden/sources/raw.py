@@ -76,13 +76,10 @@ def _parse_sealed(kind: ResponseKind) -> Column:
 
 
 def _unseal(kind: ResponseKind) -> Column:
-    """The parsed body under its column names, or null if it was not one well-formed object."""
-    parsed = f"`{kind.table}`"
-    body = F.expr(
-        f"IF({parsed}._corrupt IS NULL AND get({parsed}.parts, 1)._seal = seal, "
-        f"get({parsed}.parts, 0), NULL)"
-    )
-    return body.dropFields("_seal").cast(kind.body)
+    """The parsed body, or null if it was not one well-formed object."""
+    parts = f"{kind.table}.parts"
+    whole = f"{kind.table}._corrupt IS NULL AND get({parts}, 1)._seal = seal"
+    return F.expr(f"IF({whole}, get({parts}, 0), NULL)")
 
 
 def parse_responses(raw: DataFrame) -> DataFrame:
@@ -119,8 +116,11 @@ def distinct_parsed(raw: DataFrame) -> DataFrame:
 
 def typed_rows(parsed: DataFrame, kind: ResponseKind) -> DataFrame:
     """The responses of one kind in the layout of its table."""
-    return parsed.where(F.col("kind") == kind.name).select(
-        *ENVELOPE.names, *kind.request_columns, f"{kind.table}.*"
+    body = F.col(kind.table).dropFields("_seal").cast(kind.body)
+    return (
+        parsed.where(F.col("kind") == kind.name)
+        .withColumn("body", body)
+        .select(*ENVELOPE.names, *kind.request_columns, "body.*")
     )
 
 

@@ -8,12 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
-from stagewarden.jobs.publishing import publish, snapshot_facts
+from stagewarden.jobs.publishing import (
+    publish,
+    published_summaries,
+    snapshot_facts,
+    write_current_summaries,
+)
 from stagewarden.operators.scans import newer_than, newest_scans, scan_verdicts, usable_scans
-from stagewarden.operators.summaries import critical_alerts, scan_summary
+from stagewarden.operators.summaries import critical_alerts
 from stagewarden.plans.audit import Audit, Policy
 from stagewarden.session import materialize, output_folder
-from stagewarden.sinks.schemas import FINDINGS
 from stagewarden.sinks.tables import StoredTable
 from stagewarden.sinks.warehouse import PUBLISHED_SCANS, Warehouse
 from stagewarden.sources.landing import Landing, stream_table
@@ -54,10 +58,11 @@ def refresh_on_arrival(
         audit = Audit.of_selection(landing, current, Policy(lookback_days))
         if not audit.scans.isEmpty():
             publish(warehouse, audit.scans, snapshot_facts(audit))
+        write_current_summaries(warehouse)
 
     manifests = stream_table(spark, data_dir, "scan_runs", files_per_batch)
     run_stream(manifests, refresh, warehouse.folder, "refresh", every)
-    return scan_summary(warehouse.read(PUBLISHED_SCANS), warehouse.read(FINDINGS)).selectExpr(
+    return published_summaries(warehouse).selectExpr(
         "triplet_name",
         "scan_id",
         "scan_timestamp AS as_of",

@@ -111,7 +111,8 @@ def _fields(rng, struct, path):
 
 def _corrupt(response):
     body = response["body"]
-    damaged = [body[:-1], body + "}", f"[{body}]", None, "", "<html>", '{"value":1,"changes":[1]}']
+    misshapen = '{"value": 1, "changes": [1], "stages": {}, "executionPlan": []}'
+    damaged = [body[:-1], body + "}", f"[{body}]", None, "", "<html>", misshapen]
     choice = random.Random(response["response_id"]).randrange(250)
     if choice == len(damaged):
         return {**response, "kind": "Items"}

@@ -41,7 +41,9 @@ def write_tables(folder, tables):
         if tables.get(name) or not table_folder.exists():
             table_folder.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-            pq.write_table(rows, table_folder / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must never see a half-written file.
+            pq.write_table(rows, table_folder / "_arriving")
+            (table_folder / "_arriving").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
