@@ -1,21 +1,27 @@
-"""Predicting which deployments will fail."""
+"""Predicting which deployments will fail.
+
+The model is a logistic regression on the size and timing of a deployment and on the track
+record of its triplet, performer, target stage and item types. Track records are a table that is
+joined in, so no part of the model that is held in memory grows with the number of triplets.
+"""
 
 from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewarden.algorithms.joins import lookup
+from stagewarden.functions.measures import or_zero
 from stagewarden.functions.times import as_utc
-from stagewarden.models.features import describe_deployments
+from stagewarden.models.features import DEPLOYMENT, describe_deployments
 from stagewarden.plans.audit import Audit
 from stagewarden.session import materialize, output_folder
 from stagewarden.sinks.tables import StoredTable
@@ -28,77 +34,106 @@ logger = logging.getLogger(__name__)
 # Deployments that started before this are learned from unless the caller says otherwise.
 TRAIN_BEFORE = datetime(2026, 5, 8, tzinfo=UTC)
 
-# Labels are hashed into this many weights, so the model's size does not grow with the data.
-LABEL_SLOTS = 2**16
-# Each weight is pulled towards 0 as by a normal prior of this variance. A triplet or person with
-# few deployments thus stays close to the average.
-PRIOR_VARIANCE = 0.1
+# A track record starts out as this many deployments with the overall failure rate.
+PRIOR_DEPLOYMENTS = 30
 
-_NUMBERS = ["log_steps", "size_unknown", "off_hours", "on_weekend"]
-_LABELS = ["triplet_name", "performer_id", "source_stage", "target_stage"]
+REPORT = "failure_model_report"
 
+_CIRCUMSTANCES = ("log1p(steps)", "steps IS NULL", "off_hours", "on_weekend")
+_TRAITS = {
+    "triplet": "array(triplet_name)",
+    "performer": "array(performer_id)",
+    "stage": "array(target_stage)",
+    "item_type": "array_distinct(item_types)",
+}
 
-def _model_inputs(deployments: DataFrame) -> DataFrame:
-    labels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _LABELS))
-    return deployments.fillna(False, ["off_hours", "on_weekend"]).withColumns(
-        {
-            "log_steps": F.log1p(F.coalesce("steps", F.lit(0))),
-            "size_unknown": F.isnull("steps"),
-            "labels": F.concat(labels, F.coalesce("item_types", F.array())),
-        }
-    )
 
+def _trait_values(deployments: DataFrame) -> DataFrame:
+    """One row per deployment, ``trait`` and ``value``."""
+    traits = ", ".join(f"'{name}', {values}" for name, values in _TRAITS.items())
+    lists = deployments.selectExpr("*", f"stack({len(_TRAITS)}, {traits}) AS (trait, value)")
+    return lists.withColumn("value", F.explode("value"))
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to described deployments with a ``failed`` flag.
 
-    Returns ``None`` unless both outcomes occur.
-    """
-    total, failures = examples.agg(F.count("*"), F.count_if("failed")).first()
-    if failures in (0, total):
-        return None
-    regression = LogisticRegression(
-        regParam=1 / (PRIOR_VARIANCE * total), standardization=False, maxIter=60, tol=1e-4
+def _with_features(deployments: DataFrame, records: DataFrame, in_records: bool) -> DataFrame:
+    """Add ``features``. A deployment that is ``in_records`` does not get to see its own outcome."""
+    own, own_failure = ("1", "int(failed)") if in_records else ("0", "0")
+    lift = F.expr(
+        f"ln((failures - {own_failure} + {PRIOR_DEPLOYMENTS} * overall_rate)"
+        f" / ((seen - {own} + {PRIOR_DEPLOYMENTS}) * overall_rate))"
+    )
+    lifts = {f"{name}_lift": F.sum(F.when(F.col("trait") == name, lift)) for name in _TRAITS}
+    per_deployment = (
+        lookup(_trait_values(deployments), records, ["trait", "value"], "inner")
+        .groupBy(*DEPLOYMENT)
+        .agg(*(total.alias(name) for name, total in lifts.items()))
+    )
+    inputs = [or_zero(F.expr(value).cast("double")) for value in (*_CIRCUMSTANCES, *lifts)]
+    return deployments.join(per_deployment, DEPLOYMENT, "left").select(
+        *deployments.columns, array_to_vector(F.array(*inputs)).alias("features")
     )
-    stages = [
-        HashingTF(inputCol="labels", outputCol="hashed", numFeatures=LABEL_SLOTS, binary=True),
-        VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features"),
-        regression,
-    ]
-    labelled = _model_inputs(examples).withColumn("label", F.col("failed").cast("double"))
-    return Pipeline(stages=stages).fit(labelled)
-
-
-def score(model: PipelineModel | None, deployments: DataFrame) -> DataFrame:
-    """Add ``failure_probability`` to described deployments; without a model it is one half."""
-    if model is None:
-        return deployments.withColumn("failure_probability", F.lit(0.5))
-    probability = vector_to_array(F.col("probability"))[1].alias("failure_probability")
-    return model.transform(_model_inputs(deployments)).select(*deployments.columns, probability)
-
-
-def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
-    """The model that :func:`predict_deployment_failure` last stored in ``output_dir``."""
-    output = Folder(spark, output_dir)
-    report = StoredTable(output / "failure_model_report").read().first()
-    return PipelineModel.load((output / report.model_folder).path)
 
 
-def _store(model: PipelineModel, held_out: DataFrame, output: Folder) -> None:
-    """Save the model under a new name, then make it the current one together with its quality."""
-    model_folder = f"failure_models/{uuid.uuid4().hex}"
-    model.save((output / model_folder).path)
-    totals = held_out.agg(F.count("*").alias("examples"), F.count_if("failed").alias("failures"))
-    examples, failures = totals.first()
-    area = None
-    if 0 < failures < examples:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
-        area = evaluator.evaluate(held_out.withColumn("label", F.col("failed").cast("double")))
-    report = totals.withColumns(
-        {"area_under_roc": F.lit(area).cast("double"), "model_folder": F.lit(model_folder)}
-    )
-    StoredTable(output / "failure_model_report").replace(report)
+def _outcome_counts(examples: DataFrame) -> DataFrame:
+    return examples.agg(F.count("*").alias("examples"), F.count_if("failed").alias("failures"))
+
+
+def _labelled(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("label", F.col("failed").cast("double"))
+
+
+@dataclass(frozen=True, eq=False)
+class FailureModel:
+    """Track records per trait value, and the regression over them."""
+
+    records: DataFrame
+    regression: LogisticRegressionModel
+
+    @classmethod
+    def train(cls, examples: DataFrame, folder: Folder) -> FailureModel | None:
+        """Learn from described deployments with a ``failed`` flag, and save to a new ``folder``.
+
+        Returns ``None`` unless both outcomes occur.
+        """
+        total, failures = _outcome_counts(examples).first()
+        if failures in (0, total):
+            return None
+        records = (
+            _trait_values(examples)
+            .groupBy("trait", "value")
+            .agg(F.count("*").alias("seen"), F.count_if("failed").alias("failures"))
+            .withColumn("overall_rate", F.lit(failures / total))
+        )
+        records = StoredTable(folder / "records").replace(records).read()
+        inputs = _labelled(_with_features(examples, records, in_records=True))
+        learner = LogisticRegression(regParam=1 / total, standardization=False, tol=1e-4)
+        regression = learner.fit(materialize(inputs.select("label", "features")))
+        regression.save((folder / "regression").path)
+        return cls(records, regression)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str) -> FailureModel:
+        """The model that :func:`predict_deployment_failure` last stored in ``output_dir``."""
+        output = Folder(spark, output_dir)
+        folder = output / StoredTable(output / REPORT).read().first().model_folder
+        regression = LogisticRegressionModel.load((folder / "regression").path)
+        return cls(StoredTable(folder / "records").read(), regression)
+
+    def score(self, deployments: DataFrame) -> DataFrame:
+        """Add ``failure_probability`` to described deployments, finished or not."""
+        inputs = _with_features(deployments, self.records, in_records=False)
+        probability = vector_to_array(F.col("probability"))[1].alias("failure_probability")
+        return self.regression.transform(inputs).select(*deployments.columns, probability)
+
+
+def _quality(scored: DataFrame) -> DataFrame:
+    """One row of outcome counts with the area under the ROC curve, if both outcomes occur."""
+    counts = _outcome_counts(scored)
+    examples, failures = counts.first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
+    area = evaluator.evaluate(_labelled(scored)) if 0 < failures < examples else None
     logger.info("Area under the ROC curve on %d held-out deployments: %s", examples, area)
+    return counts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
 def predict_deployment_failure(
@@ -109,8 +144,9 @@ def predict_deployment_failure(
 ) -> DataFrame:
     """Learn from earlier deployments which ones fail, and score the finished ones since.
 
-    The model is stored with its quality on these later deployments in ``failure_model_report``.
+    ``failure_model_report`` names the stored model and gives its quality on these later ones.
     """
+    output = output_folder(spark, output_dir)
     audit = Audit.of_all_scans(Landing.at(spark, data_dir))
     finished = audit.deployment_log.where(
         F.col("operation_status").isin(SUCCEEDED, FAILED) & F.isnotnull("created_at")
@@ -118,12 +154,15 @@ def predict_deployment_failure(
     described = describe_deployments(finished, audit.landing["operation_details"], audit.scans)
     examples = materialize(described.withColumn("failed", F.col("operation_status") == FAILED))
     is_past = F.col("created_at") < as_utc(train_before)
-    model = train(examples.where(is_past))
-    held_out = score(model, examples.where(~is_past)).select(
-        "triplet_name", "operation_id", "failed", "failure_probability"
-    )
+    held_out = examples.where(~is_past)
+    reported = ("triplet_name", "operation_id", "failed")
+
+    model_folder = f"failure_models/{uuid.uuid4().hex}"
+    model = FailureModel.train(examples.where(is_past), output / model_folder)
     if model is None:
         logger.warning("Learning needs both failed and succeeded deployments; no model is stored.")
-    else:
-        _store(model, held_out, output_folder(spark, output_dir))
-    return held_out
+        return held_out.select(*reported, F.lit(0.5).alias("failure_probability"))
+    scored = materialize(model.score(held_out).select(*reported, "failure_probability"))
+    report = _quality(scored).withColumn("model_folder", F.lit(model_folder))
+    StoredTable(output / REPORT).replace(report)
+    return scored
