@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
-from stagewarden.session import materialize
+from stagewarden.storage.scratch import materialize
 
 
 def _pull_towards_roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

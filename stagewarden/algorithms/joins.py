@@ -43,7 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salt(*columns: Column | str, salts: int = SALTS) -> Column:
-    """A number below ``salts`` that depends only on the row, so a retried task repeats it."""
+    """An evenly spread number below ``salts``: a hash, so that a retried task repeats it."""
     return F.pmod(F.hash(*columns), F.lit(salts))
 
 

@@ -11,10 +11,10 @@ from stagewarden.operators import compliance_measures as measures
 from stagewarden.operators import compliance_model as model
 from stagewarden.operators.reconciliation import assess_objects, compliance_tables
 from stagewarden.plans.audit import Audit
-from stagewarden.session import materialize, output_folder
-from stagewarden.sinks.tables import replace_together
 from stagewarden.sources.compliance import read_compliance_tables
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import replace_together
 
 
 def refresh_compliance_model(

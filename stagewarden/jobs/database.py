@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.jobs.publishing import snapshot_facts
 from stagewarden.plans.audit import Audit
-from stagewarden.session import materialize, materialize_all
 from stagewarden.sinks.database import Database, embedded_database
 from stagewarden.sinks.schemas import FACT_SCHEMAS, FINDINGS
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize, materialize_all
 
 logger = logging.getLogger(__name__)
 

@@ -5,35 +5,34 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import stack
 from stagewarden.jobs.publishing import publish_in_order
 from stagewarden.jobs.validation import report_verdicts
 from stagewarden.operators.scans import usable_scans
 from stagewarden.plans.audit import Audit, Policy
-from stagewarden.session import concurrently, materialize, output_folder
-from stagewarden.sinks.tables import StoredTable
+from stagewarden.session import concurrently
 from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.sources import raw
-from stagewarden.sources.landing import read_table
+from stagewarden.sources.landing import QUARANTINE, Landing, read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import StoredTable
 from stagewarden.vocabulary import LOOKBACK_DAYS
 
 logger = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
 
-
-def _parse_landed(data_dir: str, json_lines: bool, output: Folder) -> DataFrame:
-    if not json_lines:
-        return materialize(raw.distinct_parsed(read_table(output.spark, data_dir, "raw_responses")))
-    responses, other_lines = raw.read_landed_json(output.spark, data_dir)
-    unreadable = StoredTable(output / "unreadable_lines").replace(other_lines)
-    if count := unreadable.read().count():
-        logger.warning("%d lines are not responses; see %s.", count, unreadable.folder.path)
-    return materialize(raw.distinct_parsed(responses))
+def _parse_landed(data_dir: str, json_lines: bool, output: Folder) -> dict[str, DataFrame]:
+    if json_lines:
+        responses, other_lines = raw.read_landed_json(output.spark, data_dir)
+        unreadable = StoredTable(output / "unreadable_lines").replace(other_lines)
+        if count := unreadable.read().count():
+            logger.warning("%d lines are not responses; see %s.", count, unreadable.folder.path)
+    else:
+        responses = read_table(output.spark, data_dir, "raw_responses")
+    return raw.split_by_kind(materialize(raw.distinct_parsed(responses)))
 
 
 def ingest_raw_responses(
@@ -42,13 +41,11 @@ def ingest_raw_responses(
     """Parse landed responses into one typed table per kind, and quarantine the bad ones.
 
     Reads the table ``raw_responses``, or with ``json_lines`` a folder of JSON Lines files. A
-    response is stored once however often the job runs. Returns the verdict of each stored one.
+    response is stored once however often the job runs, and every batch query on scans can then
+    take ``output_dir`` as its data folder. Returns the verdict of each stored response.
     """
     output = output_folder(spark, output_dir)
-    parsed = _parse_landed(data_dir, json_lines, output)
-    accepted = parsed.where(F.col("verdict") == raw.ACCEPTED)
-    contents = {kind.table: raw.typed_rows(accepted, kind) for kind in RESPONSE_KINDS}
-    contents[QUARANTINE] = raw.quarantined(parsed)
+    contents = _parse_landed(data_dir, json_lines, output)
 
     def store(name: str) -> DataFrame:
         return StoredTable(output / name).append_unseen(contents[name], "response_id").read()
@@ -74,10 +71,11 @@ def scan_raw_responses(
     """
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
     output = warehouse.folder
-    parsed = _parse_landed(data_dir, json_lines, output)
-    StoredTable(output / QUARANTINE).append_unseen(raw.quarantined(parsed), "response_id")
-    landing = raw.as_landing(parsed)
-    audit = Audit(landing, usable_scans(report_verdicts(landing, output)), Policy(lookback_days))
+    tables = _parse_landed(data_dir, json_lines, output)
+    StoredTable(output / QUARANTINE).append_unseen(tables[QUARANTINE], "response_id")
+    landing = Landing.of_ingested(tables.__getitem__)
+    usable = usable_scans(report_verdicts(landing, output))
+    audit = Audit.of_selection(landing, usable, Policy(lookback_days))
     findings = StoredTable(output / "findings").replace(audit.findings).read()
     publish_in_order(warehouse, audit, findings)
     return findings.select(

@@ -9,8 +9,8 @@ from stagewarden.algorithms.joins import lookup
 from stagewarden.algorithms.ordering import top_per_key
 from stagewarden.models.features import DEPLOYMENT, describe_deployments
 from stagewarden.plans.audit import Audit
-from stagewarden.session import materialize
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize
 
 # Added to every count of a value, so that one seen never before has a small, non-zero chance.
 SMOOTHING = 0.5

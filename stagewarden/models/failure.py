@@ -23,10 +23,10 @@ from stagewarden.functions.measures import or_zero
 from stagewarden.functions.times import as_utc
 from stagewarden.models.features import DEPLOYMENT, describe_deployments
 from stagewarden.plans.audit import Audit
-from stagewarden.session import materialize, output_folder
-from stagewarden.sinks.tables import StoredTable
 from stagewarden.sources.landing import Landing
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import StoredTable
 from stagewarden.vocabulary import FAILED, SUCCEEDED
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ _TRAITS = {
 def _trait_values(deployments: DataFrame) -> DataFrame:
     """One row per deployment, ``trait`` and ``value``."""
     traits = ", ".join(f"'{name}', {values}" for name, values in _TRAITS.items())
-    lists = deployments.selectExpr("*", f"stack({len(_TRAITS)}, {traits}) AS (trait, value)")
+    lists = deployments.selectExpr("*", f"explode(map({traits})) AS (trait, value)")
     return lists.withColumn("value", F.explode("value"))
 
 

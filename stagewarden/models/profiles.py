@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewarden.session import concurrently, materialize
+from stagewarden.session import concurrently
 from stagewarden.sources.compliance import read_compliance_table
+from stagewarden.storage.scratch import materialize
 from stagewarden.vocabulary import IN_SYNC
 
 SHARES = ("synced_share", "git_share", "test_share", "prod_share")

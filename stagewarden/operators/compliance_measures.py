@@ -160,7 +160,8 @@ def violation_type_share(violations: DataFrame) -> DataFrame:
 
 def violation_heatmap(violations: DataFrame) -> DataFrame:
     """The triplet by violation type matrix, with the colour band of each cell."""
-    of_type = {name.lower(): F.count_if(F.col("violation_type") == name) for name in VIOLATION_TYPES}
+    violation_type = F.col("violation_type")
+    of_type = {name.lower(): F.count_if(violation_type == name) for name in VIOLATION_TYPES}
     cells = {**of_type, "other_types": F.count("*") - sum(of_type.values())}
 
     def band(cell: Column) -> Column:

@@ -110,14 +110,19 @@ def filter_values(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     return values(marked, "inventory").union(values(violations, "violations")).distinct()
 
 
+def _sorted_by_triplet(rows: DataFrame) -> DataFrame:
+    """Sorting by the other columns too lets a large triplet span many partitions."""
+    return rows.orderBy("triplet_name", *(name for name in rows.columns if name != "triplet_name"))
+
+
 def violations_detail(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     """The distinct violation records with their Dev and Git marks, sorted by triplet."""
     records = violations.select(
         "triplet_name", "workspace", "object_name", "object_type", "violation_type", "sync_state"
     )
-    return violation_presence(records.distinct(), inventory).orderBy("triplet_name")
+    return _sorted_by_triplet(violation_presence(records.distinct(), inventory))
 
 
 def inventory_detail(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     """The distinct inventory rows with their violation flag, sorted by triplet."""
-    return violation_flag(inventory.distinct(), violations).orderBy("triplet_name")
+    return _sorted_by_triplet(violation_flag(inventory.distinct(), violations))

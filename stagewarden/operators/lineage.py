@@ -9,7 +9,7 @@ from stagewarden.algorithms.graphs import chain_origins, connected_components
 from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.algorithms.ordering import Events, as_of_join
 from stagewarden.operators.controls import promotions_to
-from stagewarden.session import materialize
+from stagewarden.storage.scratch import materialize
 from stagewarden.vocabulary import DEV, PROD, TRIPLET_ITEM
 
 

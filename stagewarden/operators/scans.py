@@ -45,8 +45,12 @@ def _list_states(landing: Landing) -> DataFrame:
     return stack(map(responses, REQUIRED_TABLES)).groupBy("scan_id").agg(*whole, unauthorized)
 
 
-def scan_verdicts(manifests: DataFrame, landing: Landing) -> DataFrame:
-    """Each manifest with its ``verdict`` and the required lists that failed or are missing."""
+def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame:
+    """Each scan's ``verdict`` and the required lists that failed or are missing.
+
+    ``among`` gives the manifests to look at in place of all landed ones.
+    """
+    manifests = landing["scan_runs"] if among is None else among
 
     def lists_in_state(state: bool | None) -> Column:
         names = [F.when(F.col(name).eqNullSafe(state), name) for name in REQUIRED_LISTS]
@@ -71,7 +75,9 @@ def scan_verdicts(manifests: DataFrame, landing: Landing) -> DataFrame:
 def with_skipped_responses(scans: DataFrame, landing: Landing) -> DataFrame:
     """Add the faults that do not abort a scan: failed optional responses and no stage list."""
     failed = stack(
-        landing[table].where(~is_answered()).select("scan_id", "response_id", F.lit(table).alias("table"))
+        landing[table]
+        .where(~is_answered())
+        .select("scan_id", "response_id", F.lit(table).alias("table"))
         for table in OPTIONAL_TABLES
     )
     skipped = failed.distinct().groupBy("scan_id").agg(F.count("*").alias("skipped"))
@@ -115,7 +121,7 @@ def newer_than(scans: DataFrame, published: DataFrame) -> DataFrame:
 
 def mark_current(verdicts: DataFrame) -> DataFrame:
     """Add ``is_current``, true for the newest usable scan of each triplet."""
-    current = newest_scans(usable_scans(verdicts)).select("scan_id", F.lit(True).alias("is_current"))
+    current = newest_scans(usable_scans(verdicts)).selectExpr("scan_id", "true AS is_current")
     return verdicts.join(current, "scan_id", "left").withColumn("is_current", is_true("is_current"))
 
 
@@ -124,6 +130,25 @@ def of_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
     return lookup(rows, scans.select("scan_id"), ["scan_id"], "left_semi")
 
 
+def narrowed(landing: Landing, scans: DataFrame) -> Landing:
+    """The landing without the responses of other scans, as far as dropping them early pays.
+
+    The range of the ids goes down to the file scan, which skips the older files when a few new
+    scans are audited. Tables that are otherwise never joined to the manifests are filtered by a
+    join of their own if most scans are left out.
+    """
+    landed = landing["scan_runs"].agg(F.count("*")).scalar()
+    first, last, minority = scans.agg(
+        F.min("scan_id"), F.max("scan_id"), 2 * F.count("*") < landed
+    ).first()
+
+    def responses(table: str) -> DataFrame:
+        in_range = landing[table].where(F.col("scan_id").between(first, last))
+        return of_scans(in_range, scans) if minority and table in OPTIONAL_TABLES else in_range
+
+    return Landing(responses)
+
+
 def scan_coverage(verdicts: DataFrame) -> DataFrame:
     """Per triplet: how old its current scan is, and what went wrong since."""
     usable = F.col("verdict") == USABLE

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stagewarden.algorithms.ordering import exact_median
 from stagewarden.functions.times import DAY
 from stagewarden.operators.compliance_model import with_object_key
-from stagewarden.session import materialize
+from stagewarden.storage.scratch import materialize
 
 
 def violation_aging(violations: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from stagewarden.algorithms.joins import lookup
 from stagewarden.functions.times import within_lookback
 from stagewarden.operators import commits, deployments, directories, history, items, rules
-from stagewarden.operators.scans import newest_scans, of_scans, scan_verdicts, usable_scans
-from stagewarden.session import materialize
+from stagewarden.operators.scans import narrowed, newest_scans, scan_verdicts, usable_scans
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize
 from stagewarden.vocabulary import LOOKBACK_DAYS
 
 
@@ -36,44 +36,43 @@ DEFAULT_POLICY = Policy()
 class Audit:
     """Every intermediate result of auditing ``scans``, each a lazy DataFrame.
 
-    Scans never affect each other, so one plan audits any number of them.
+    Scans never affect each other, so one plan audits any number of them. ``responses`` is the part
+    of ``landing`` that is read for them. Use the ``of_`` methods to make an audit.
     """
 
     landing: Landing
     scans: DataFrame
+    responses: Landing
     policy: Policy = DEFAULT_POLICY
-    selective: bool = False
     distinct: bool = True
 
     @classmethod
     def of_all_scans(cls, landing: Landing, policy: Policy = DEFAULT_POLICY) -> Audit:
         """Every scan that has a manifest, complete or not."""
-        return cls(landing, landing["scan_runs"], policy)
+        return cls(landing, landing["scan_runs"], landing, policy)
+
+    @classmethod
+    def of_selection(
+        cls, landing: Landing, scans: DataFrame, policy: Policy = DEFAULT_POLICY
+    ) -> Audit:
+        """Some of the landed scans, worked out once since every input is joined to them."""
+        scans = materialize(scans)
+        return cls(landing, scans, narrowed(landing, scans), policy)
 
     @classmethod
     def of_usable_scans(
         cls, landing: Landing, policy: Policy = DEFAULT_POLICY, among: DataFrame | None = None
     ) -> Audit:
         """Every scan whose required lists are whole, of all manifests or ``among`` some."""
-        verdicts = scan_verdicts(landing["scan_runs"] if among is None else among, landing)
-        return cls(landing, materialize(usable_scans(verdicts)), policy)
-
-    @classmethod
-    def of_current_scans(cls, landing: Landing, policy: Policy = DEFAULT_POLICY) -> Audit:
-        """The newest usable scan of each triplet."""
-        verdicts = scan_verdicts(landing["scan_runs"], landing)
-        return cls.of_selection(landing, newest_scans(usable_scans(verdicts)), policy)
+        return cls.of_selection(landing, usable_scans(scan_verdicts(landing, among)), policy)
 
     @classmethod
-    def of_selection(
-        cls, landing: Landing, scans: DataFrame, policy: Policy = DEFAULT_POLICY
+    def of_current_scans(
+        cls, landing: Landing, policy: Policy = DEFAULT_POLICY, among: DataFrame | None = None
     ) -> Audit:
-        """A small share of the landed scans; the responses of the others are dropped early."""
-        return cls(landing, materialize(scans), policy, selective=True)
-
-    def responses(self, table: str) -> DataFrame:
-        """A table that is only looked up in. Narrowing it pays off when most scans are left out."""
-        return of_scans(self.landing[table], self.scans) if self.selective else self.landing[table]
+        """The newest usable scan of each triplet, of all manifests or ``among`` some."""
+        current = newest_scans(usable_scans(scan_verdicts(landing, among)))
+        return cls.of_selection(landing, current, policy)
 
     @cached_property
     def with_copies(self) -> Audit:
@@ -88,35 +87,38 @@ class Audit:
 
     @cached_property
     def git_status(self) -> DataFrame:
-        return items.flatten_git_status(self.landing["git_status_pages"], self.scans, self.distinct)
+        pages = self.responses["git_status_pages"]
+        return items.flatten_git_status(pages, self.scans, self.distinct)
 
     @cached_property
     def downstream_items(self) -> DataFrame:
-        return items.flatten_workspace_items(self.landing["item_pages"], self.scans, self.distinct)
+        pages = self.responses["item_pages"]
+        return items.flatten_workspace_items(pages, self.scans, self.distinct)
 
     @cached_property
     def users(self) -> DataFrame:
-        return directories.user_directory(self.responses("role_pages"))
+        return directories.user_directory(self.responses["role_pages"])
 
     @cached_property
     def stages(self) -> DataFrame:
-        return directories.stage_directory(self.responses("stage_lists"), self.policy.stage_aliases)
+        return directories.stage_directory(self.responses["stage_lists"], self.policy.stage_aliases)
 
     @cached_property
     def operations(self) -> DataFrame:
         """All listed deployments, however old."""
-        pages = self.landing["operation_pages"]
+        pages = self.responses["operation_pages"]
         return deployments.flatten_operations(pages, self.scans, self.distinct)
 
+    @cached_property
+    def recent_operations(self) -> DataFrame:
+        return self._filter_lookback(self.operations, "created_at")
+
     @cached_property
     def steps(self) -> DataFrame:
         """The deployed items of the lookback window."""
-        operations = (
-            self._filter_lookback(self.operations, "created_at")
-            .transform(directories.resolve_stages, self.stages)
-            .transform(directories.resolve_users, self.users)
-        )
-        return deployments.flatten_deployment_steps(operations, self.responses("operation_details"))
+        routed = directories.resolve_stages(self.recent_operations, self.stages)
+        named = directories.resolve_users(routed, self.users)
+        return deployments.flatten_deployment_steps(named, self.responses["operation_details"])
 
     @cached_property
     def successful_steps(self) -> DataFrame:
@@ -129,12 +131,12 @@ class Audit:
     @cached_property
     def commits(self) -> DataFrame:
         """The commits of the lookback window."""
-        listed = commits.flatten_commits(self.landing["commit_pages"], self.scans, self.distinct)
+        listed = commits.flatten_commits(self.responses["commit_pages"], self.scans, self.distinct)
         return self._filter_lookback(listed, "committed_at")
 
     @cached_property
     def item_changes(self) -> DataFrame:
-        return commits.flatten_commit_changes(self.commits, self.responses("commit_changes"))
+        return commits.flatten_commit_changes(self.commits, self.responses["commit_changes"])
 
     @cached_property
     def last_commits(self) -> DataFrame:
@@ -175,7 +177,7 @@ class Audit:
         The audit must be of at most one scan per triplet.
         """
         witnesses = lookup(self.landing["scan_runs"], self.scans, ["triplet_name"], "left_semi")
-        promotions = Audit(self.landing, witnesses, self.policy).promotion_history
+        promotions = Audit.of_selection(self.landing, witnesses, self.policy).promotion_history
         return history.last_deployments(promotions, self.scans)
 
     def with_last_deployments(self, findings: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH cards AS (
   SELECT
     grouping(triplet_name) = 1 AS is_total, triplet_name, count(*) AS total_objects,
-    count(*) FILTER (exists_in_dev) AS objects_in_dev, count(*) FILTER (exists_in_git) AS git_backed,
+    count(*) FILTER (exists_in_dev) AS objects_in_dev,
+    count(*) FILTER (exists_in_git) AS git_backed,
     count(*) FILTER (sync_state = 'Synced' AND exists_in_dev AND exists_in_test AND exists_in_prod)
       AS fully_synced
   FROM inventory

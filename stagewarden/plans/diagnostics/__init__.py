@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.operators import controls, diagnostics, reconciliation, scans, summaries
 from stagewarden.plans.audit import Audit, Policy
-from stagewarden.session import materialize
 from stagewarden.sources.compliance import read_compliance_tables
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize
 from stagewarden.vocabulary import DOWNSTREAM_STAGES, LOOKBACK_DAYS, SCAN_ITEM
 
 
@@ -21,7 +21,7 @@ def _current_scans(spark: SparkSession, data_dir: str, lookback_days: int = LOOK
 def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triplets whose audit has silently gone stale, for instance through an expired token."""
     landing = Landing.at(spark, data_dir)
-    return scans.scan_coverage(materialize(scans.scan_verdicts(landing["scan_runs"], landing)))
+    return scans.scan_coverage(materialize(scans.scan_verdicts(landing)))
 
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def expiring_verifications(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS, warning_days: int = 7
 ) -> DataFrame:
     """Items that rule v4 will flag soon only because their last deployment ages out."""
-    audit = _current_scans(spark, data_dir, lookback_days)
+    audit = _current_scans(spark, data_dir, lookback_days).with_copies
     return diagnostics.expiring_verifications(
         audit.downstream_items, audit.successful_steps, lookback_days, warning_days
     )
@@ -70,13 +70,13 @@ def failed_step_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different items that share one name key, and so wrongly share their history."""
-    audit = _current_scans(spark, data_dir)
+    audit = _current_scans(spark, data_dir).with_copies
     return diagnostics.name_collisions(audit.git_status, audit.downstream_items)
 
 
 def similar_name_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """The deployed items that an unverified item may be a renamed or mistyped copy of."""
-    audit = _current_scans(spark, data_dir)
+    audit = _current_scans(spark, data_dir).with_copies
     deployed = controls.promotions_to(audit.successful_steps, *DOWNSTREAM_STAGES).selectExpr(
         *SCAN_ITEM, "triplet_name", "target_stage AS stage"
     )
@@ -87,15 +87,15 @@ def similar_name_matches(spark: SparkSession, data_dir: str, max_distance: int =
 
 def unlisted_deployers(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who deployed to a workspace in which they hold no role."""
-    audit = _current_scans(spark, data_dir)
+    audit = _current_scans(spark, data_dir).with_copies
     return controls.unlisted_deployers(
-        audit.operations, audit.stages, audit.responses("role_pages")
+        audit.operations, audit.stages, audit.responses["role_pages"]
     )
 
 
 def reconcile_scan_with_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test and Prod objects on which the scans and the dashboard's files disagree."""
-    audit = _current_scans(spark, data_dir)
+    audit = _current_scans(spark, data_dir).with_copies
     return reconciliation.reconcile_scan_with_dashboard(
         audit.scans,
         audit.downstream_items,

@@ -8,8 +8,8 @@ from stagewarden.operators import controls, lineage, profiling, rules, trends
 from stagewarden.operators.scans import scan_verdicts, usable_scans
 from stagewarden.operators.summaries import scan_summary
 from stagewarden.plans.audit import Audit
-from stagewarden.session import materialize, materialize_all
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize, materialize_all
 from stagewarden.vocabulary import DOWNSTREAM_STAGES, PROD, TRIPLET_ITEM
 
 
@@ -38,15 +38,16 @@ def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downstream_item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When Test and Prod items appeared, changed name or type, and vanished."""
-    audit = _usable_scans(spark, data_dir)
-    return trends.downstream_item_versions(audit.downstream_items, trends.scan_sequence(audit.scans))
+    audit = _usable_scans(spark, data_dir).with_copies
+    sequence = trends.scan_sequence(audit.scans)
+    return trends.downstream_item_versions(audit.downstream_items, sequence)
 
 
 def violation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open violations across all triplets, day by day."""
     landing = Landing.at(spark, data_dir)
-    usable = usable_scans(scan_verdicts(landing["scan_runs"], landing))
-    audit = Audit(landing, materialize(trends.last_scans_of_day(usable)))
+    usable = usable_scans(scan_verdicts(landing))
+    audit = Audit.of_selection(landing, trends.last_scans_of_day(usable))
     return trends.violation_trend(scan_summary(audit.scans, audit.findings))
 
 
@@ -102,7 +103,7 @@ def deployment_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rename_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that one item has had, linked through any chain of renames."""
-    audit = _all_scans(spark, data_dir)
+    audit = _all_scans(spark, data_dir).with_copies
     return lineage.item_rename_groups(audit.git_status, audit.downstream_items)
 
 
@@ -119,7 +120,7 @@ def promotion_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct items and authors active in commits, per day and over seven days."""
-    return profiling.active_items(_all_scans(spark, data_dir).item_changes)
+    return profiling.active_items(_all_scans(spark, data_dir).with_copies.item_changes)
 
 
 def approx_drift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

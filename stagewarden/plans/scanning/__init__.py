@@ -8,7 +8,7 @@ from stagewarden.algorithms.joins import KEY_HASH
 from stagewarden.operators import commits, deployments, directories, profiling, rules
 from stagewarden.operators.items import GIT_WORKING_COLUMNS
 from stagewarden.plans.audit import Audit, Policy
-from stagewarden.sources.landing import Landing, read_table
+from stagewarden.sources.landing import Landing
 from stagewarden.vocabulary import LOOKBACK_DAYS
 
 
@@ -35,12 +35,12 @@ def load_deployment_steps(
 
 def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable name of each user id, per scan."""
-    return directories.user_directory(read_table(spark, data_dir, "role_pages"))
+    return directories.user_directory(Landing.at(spark, data_dir)["role_pages"])
 
 
 def stage_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and position of each deployment stage id, per scan."""
-    return directories.stage_directory(read_table(spark, data_dir, "stage_lists"))
+    return directories.stage_directory(Landing.at(spark, data_dir)["stage_lists"])
 
 
 def commit_item_changes(

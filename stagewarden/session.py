@@ -1,17 +1,14 @@
-"""Session settings, shared scratch space and concurrent Spark actions."""
+"""Session settings and concurrent Spark actions."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from stagewarden.storage import Folder
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -48,51 +45,14 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not runs_on_one_machine(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stagewarden-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A folder of a new name below the shared ``spark.checkpoint.dir``."""
-    return Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
-    """Where a job writes: the caller's folder, or a new one for a trial run."""
-    return Folder(spark, output_dir) if output_dir else scratch_folder(spark, "trial")
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage, for results that are read several times.
-
-    The copy outlives any executor, and Spark plans later joins from its real size. It is removed
-    when the application ends. ``spark`` names another session to continue in, which frees a
-    micro-batch from the restricted session of its stream.
-    """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that their stages share the cluster."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return {item: future.result() for item, future in zip(items, running)}
-
-
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """:func:`materialize` several independent results side by side."""
-    return list(concurrently(frames[0].sparkSession, materialize, frames).values())

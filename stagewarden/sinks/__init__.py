@@ -1 +1 @@
-"""Writers that leave either the old or the new contents when they are stopped."""
+"""Where findings are published: tables in the Spark catalog, or a relational database."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
-from stagewarden.sinks.tables import StoredTable
 from stagewarden.sources.schemas import TABLE_SCHEMAS
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.tables import StoredTable
 
 
 def read_compliance_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

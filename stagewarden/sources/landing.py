@@ -6,8 +6,21 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stagewarden.sources.schemas import TABLE_SCHEMAS
+from stagewarden.algorithms.joins import stack
+from stagewarden.sources.schemas import (
+    ENVELOPE,
+    HTTP_OK,
+    RESPONSE_KINDS,
+    TABLE_SCHEMAS,
+    ResponseKind,
+)
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.tables import StoredTable
+
+# The table of responses that could not be ingested.
+QUARANTINE = "quarantine"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,7 +49,43 @@ class Landing:
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Landing:
+        """The tables of a landing folder, or those that the ingestion job has stored there."""
+        folder = Folder(spark, data_dir)
+        if (folder / QUARANTINE).exists() and not (folder / "scan_runs.parquet").exists():
+            return cls.of_ingested(lambda name: StoredTable(folder / name).read())
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    @classmethod
+    def of_ingested(cls, open_table: Callable[[str], DataFrame]) -> Landing:
+        """Accepted responses per kind plus a quarantine, whose rows all count as failed.
+
+        There are no manifests: every scan is taken as finished, and dated by its first response.
+        """
+        ingested = cls(open_table)
+        kinds = {kind.table: kind for kind in RESPONSE_KINDS}
+
+        def manifests() -> DataFrame:
+            envelopes = [ingested[name].select(*ENVELOPE.names) for name in (*kinds, QUARANTINE)]
+            return (
+                stack(envelopes)
+                .groupBy("scan_id")
+                .agg(
+                    F.min("triplet_name").alias("triplet_name"),
+                    F.min("fetched_at").alias("as_of"),
+                    F.max("fetched_at").alias("landed_at"),
+                )
+            )
+
+        def responses(kind: ResponseKind) -> DataFrame:
+            rejected = (
+                ingested[QUARANTINE]
+                .where(F.col("kind") == kind.name)
+                .select(*ENVELOPE.names, *kind.request_columns)
+                .withColumn("http_status", F.nullif("http_status", F.lit(HTTP_OK)))
+            )
+            return stack([ingested[kind.table], rejected])
+
+        return cls(lambda name: manifests() if name == "scan_runs" else responses(kinds[name]))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

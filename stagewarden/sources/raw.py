@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from stagewarden.functions.measures import or_zero
-from stagewarden.sources.landing import Landing
+from stagewarden.sources.landing import QUARANTINE
 from stagewarden.sources.schemas import (
     ENVELOPE,
     HTTP_OK,
@@ -114,19 +114,19 @@ def distinct_parsed(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.when(F.col("verdict") != ACCEPTED, F.col("body")))
 
 
-def typed_rows(parsed: DataFrame, kind: ResponseKind) -> DataFrame:
-    """The responses of one kind in the layout of its table."""
-    body = F.col(kind.table).dropFields("_seal").cast(kind.body)
-    return (
-        parsed.where(F.col("kind") == kind.name)
-        .withColumn("body", body)
-        .select(*ENVELOPE.names, *kind.request_columns, "body.*")
-    )
+def split_by_kind(parsed: DataFrame) -> dict[str, DataFrame]:
+    """By table name: the accepted responses of each kind, and the quarantine with all others."""
+    accepted = F.col("verdict") == ACCEPTED
 
+    def typed(kind: ResponseKind) -> DataFrame:
+        return (
+            parsed.where(accepted & (F.col("kind") == kind.name))
+            .withColumn("body", F.col(kind.table).dropFields("_seal").cast(kind.body))
+            .select(*ENVELOPE.names, *kind.request_columns, "body.*")
+        )
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """The responses that were not accepted, with their original body and their verdict."""
-    return parsed.where(F.col("verdict") != ACCEPTED).select(*RAW_RESPONSES.names, "verdict")
+    quarantine = parsed.where(~accepted).select(*RAW_RESPONSES.names, "verdict")
+    return {**{kind.table: typed(kind) for kind in RESPONSE_KINDS}, QUARANTINE: quarantine}
 
 
 def receipts(typed: DataFrame, kind: ResponseKind) -> DataFrame:
@@ -139,21 +139,3 @@ def receipts(typed: DataFrame, kind: ResponseKind) -> DataFrame:
         F.lit(ACCEPTED).alias("verdict"),
         or_zero(F.array_size(kind.list_path)).alias("entry_count"),
     )
-
-
-def as_landing(parsed: DataFrame) -> Landing:
-    """Present parsed responses as landed tables, with a manifest derived for every scan.
-
-    A malformed response counts as a failed one.
-    """
-    manifests = parsed.groupBy("scan_id").agg(
-        F.min("triplet_name").alias("triplet_name"),
-        F.min("fetched_at").alias("as_of"),
-        F.max("fetched_at").alias("landed_at"),
-    )
-    status = F.when(F.col("verdict") != MALFORMED, F.col("http_status"))
-    responses = parsed.withColumn("http_status", status)
-    kinds = {kind.table: kind for kind in RESPONSE_KINDS}
-    return Landing(
-        lambda table: manifests if table == "scan_runs" else typed_rows(responses, kinds[table])
-    )

@@ -18,40 +18,40 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
+    def hadoop_path(self):
+        """The JVM objects for the file system and the path."""
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def absolute(self) -> Folder:
         """The same folder with its scheme and full path spelled out."""
-        files, location = self._resolve()
+        files, location = self.hadoop_path()
         return Folder(self.spark, files.makeQualified(location).toString())
 
     def exists(self) -> bool:
-        files, location = self._resolve()
+        files, location = self.hadoop_path()
         return files.exists(location)
 
     def create(self) -> Folder:
-        files, location = self._resolve()
+        files, location = self.hadoop_path()
         files.mkdirs(location)
         return self
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this run has just made removed when the application ends."""
-        files, location = self._resolve()
-        files.deleteOnExit(location)
+    def _matches(self, pattern: str):
+        files, location = (self / pattern).hadoop_path()
+        return files.globStatus(location) or []
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries that are not hidden; none if the folder is absent."""
-        files, location = self._resolve()
-        if not files.exists(location):
-            return []
-        entries = files.listStatus(location)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a pattern; none if the folder is absent."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        files, location = (self / name)._resolve()
+        files, location = (self / name).hadoop_path()
         stream = files.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -60,8 +60,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
-        files, target = (self / name)._resolve()
-        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
+        files, target = (self / name).hadoop_path()
+        _, draft = (self / f"_draft-{uuid.uuid4().hex}").hadoop_path()
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())

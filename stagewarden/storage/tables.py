@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagewarden.session import concurrently
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
 
-# Reduces rows to one per key. It must give the same result for any order, grouping or repetition.
+# Reduces rows to one per key. It must give the same result for any order and grouping.
 Fold = Callable[[DataFrame], DataFrame]
 
 # This many merged batches of one level are folded into one batch of the next level.
@@ -40,12 +40,14 @@ class StoredTable:
         self.version = 0
         self.batches: list[str] = []
         self.schema: StructType | None = None
+        self.last_micro_batch = -1
         self._versions = folder / "versions"
-        if names := self._versions.names():
-            current = json.loads(self._versions.read_text(names[-1]))
+        if name := self._versions.last_name("*.json"):
+            current = json.loads(self._versions.read_text(name))
             self.version = current["version"]
             self.batches = current["batches"]
             self.schema = StructType.fromJson(current["schema"])
+            self.last_micro_batch = current["last_micro_batch"]
 
     def create(self, schema: StructType) -> StoredTable:
         """Create the table without rows, unless it exists."""
@@ -86,22 +88,35 @@ class StoredTable:
         """Add rows to a batch that has not been committed."""
         rows.write.format(self.file_format).mode("append").save((self.folder / batch).path)
 
-    def commit(self, batches: Sequence[str]) -> None:
+    def commit(self, batches: Sequence[str], micro_batch: int | None = None) -> None:
         """Make exactly these batches the contents of the table, in one step."""
         version = self.version + 1
-        state = {"version": version, "batches": list(batches), "schema": self.schema.jsonValue()}
+        last_micro_batch = self.last_micro_batch if micro_batch is None else micro_batch
+        state = {
+            "version": version,
+            "batches": list(batches),
+            "last_micro_batch": last_micro_batch,
+            "schema": self.schema.jsonValue(),
+        }
         self._versions.create_text(f"{version:010d}.json", json.dumps(state))
-        self.version, self.batches = version, list(batches)
+        self.version, self.batches, self.last_micro_batch = version, list(batches), last_micro_batch
 
     def replace(self, rows: DataFrame) -> StoredTable:
         self.commit([self.stage(rows)])
         return self
 
-    def append(self, rows: DataFrame) -> StoredTable:
-        """Add all of the rows or, if the run is stopped, none of them."""
+    def append(self, rows: DataFrame, micro_batch: int | None = None) -> StoredTable:
+        """Add all of the rows or, if the run is stopped, none of them.
+
+        A stream passes the number of its ``micro_batch``, so that a replay is not added twice.
+        """
+        if micro_batch is not None and micro_batch < self.last_micro_batch:
+            raise RuntimeError(f"{self.folder.path} is ahead of its stream's checkpoint.")
+        # Even a replay is computed: that is what brings the stream's own state up to date.
         batch = self.stage(rows)
-        if not self.batches or not self.read([batch]).isEmpty():
-            self.commit([*self.batches, batch])
+        replayed = micro_batch == self.last_micro_batch
+        if not replayed and not (self.batches and self.read([batch]).isEmpty()):
+            self.commit([*self.batches, batch], micro_batch)
         return self
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
@@ -117,7 +132,7 @@ class StoredTable:
 
     def unused_batches(self) -> list[str]:
         """Paths of superseded and abandoned batches, for a retention job to remove."""
-        names = [name for name in self.folder.names() if name.startswith("batch-")]
+        names = self.folder.names("batch-*")
         return [(self.folder / name).path for name in names if name not in self.batches]
 
 
@@ -132,9 +147,9 @@ class MergedTable:
         self.stored = StoredTable(folder)
         self._fold = fold
 
-    def merge(self, rows: DataFrame) -> MergedTable:
-        """Upsert rows that are unique by key. Merging the same rows again changes nothing."""
-        table = self.stored.append(rows)
+    def merge(self, rows: DataFrame, micro_batch: int | None = None) -> MergedTable:
+        """Upsert rows that are unique by key. See :meth:`StoredTable.append`."""
+        table = self.stored.append(rows, micro_batch)
         level = 0
         while len(peers := self._batches_of(level)) >= BATCHES_PER_LEVEL:
             level += 1

@@ -1,23 +1,23 @@
 """Running counts over landed responses.
 
-Spark's state store removes repeats and keeps the counts. A count only ever grows, so the stored
-table takes the greatest value per key, and a repeated batch changes nothing.
+Spark's state store remembers which events have been seen. Each micro-batch counts only the new
+ones, and the stored table adds these counts up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.functions.times import utc_date
 from stagewarden.operators.deployments import flatten_operations
-from stagewarden.session import output_folder
-from stagewarden.sinks.tables import MergedTable
 from stagewarden.sources import raw
 from stagewarden.sources.landing import stream_table
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.scratch import output_folder
+from stagewarden.storage.tables import MergedTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import FAILED, SUCCEEDED
 
@@ -27,52 +27,40 @@ UNAUTHORIZED_STATUSES = (401, 403)
 THROTTLED_STATUS = 429
 
 
-def deployment_counts(operation_pages: DataFrame) -> DataFrame:
-    """Distinct succeeded and failed deployments per triplet and UTC date of their end."""
-    status = F.col("operation_status")
-    return (
-        flatten_operations(operation_pages, distinct=False)
-        .where(status.isin(SUCCEEDED, FAILED))
-        .select("triplet_name", utc_date("completed_at").alias("end_date"), "operation_id", status)
-        .where("operation_id IS NOT NULL AND end_date IS NOT NULL")
-        .distinct()
-        .groupBy("triplet_name", "end_date")
-        .agg(
-            F.count_if(status == SUCCEEDED).alias("succeeded"),
-            F.count_if(status == FAILED).alias("failed"),
-        )
-    )
-
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the micro-batch that first brings it.
 
-def fetch_errors(raw_responses: DataFrame) -> DataFrame:
-    """Distinct responses per half hour and kind, and how many went wrong in which way."""
-    status, verdict = F.col("http_status"), F.col("verdict")
-    counts = {
-        "responses": F.count("*"),
-        "failed": F.count_if(verdict == raw.FAILED),
-        "unauthorized": F.count_if(status.isin(*UNAUTHORIZED_STATUSES)),
-        "throttled": F.count_if(status == THROTTLED_STATUS),
-        "timed_out": F.count_if(status.isNull()),
-        "malformed": F.count_if(verdict == raw.MALFORMED),
-    }
-    # Parsing comes first so that no body is shuffled.
+    Unlike ``dropDuplicates`` an aggregate combines copies before the shuffle, so a flood of one
+    event does not end up in one task. In a stream the current time is that of the micro-batch,
+    and a replay gets the same one.
+    """
     return (
-        raw.parse_responses(raw_responses)
-        .select("response_id", "fetched_at", "kind", status, verdict)
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("fetched_at", ERROR_WINDOW), "kind")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(F.col("window.start").alias("window_start"), "kind", *counts)
+        events.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
 def _keep_counts(
-    counts: DataFrame, keys: Sequence[str], output: Folder, name: str, every: str | None
+    events: DataFrame,
+    keys: Sequence[str],
+    conditions: Mapping[str, Column],
+    output: Folder,
+    name: str,
+    every: str | None,
 ) -> DataFrame:
-    greatest = [F.max(column).alias(column) for column in counts.columns if column not in keys]
-    table = MergedTable(output / name, lambda rows: rows.groupBy(*keys).agg(*greatest))
-    table.stored.create(counts.schema)
-    run_stream(counts, table.merge, output, name, every)
+    """Keep the table ``name``: per key, how many distinct events meet each of the conditions."""
+    counts = [F.count_if(condition).alias(column) for column, condition in conditions.items()]
+    sums = [F.sum(column).alias(column) for column in conditions]
+    table = MergedTable(output / name, lambda rows: rows.groupBy(*keys).agg(*sums))
+    table.stored.create(events.groupBy(*keys).agg(*counts).schema)
+
+    def add(new_events: DataFrame, micro_batch: int) -> None:
+        table.merge(new_events.groupBy(*keys).agg(*counts), micro_batch)
+
+    run_stream(first_sightings(events), add, output, name, every)
     return table.read()
 
 
@@ -84,9 +72,18 @@ def stream_deployment_counts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``deployment_counts``: finished deployments per day, however often scans list them."""
-    counts = deployment_counts(stream_table(spark, data_dir, "operation_pages", files_per_batch))
+    pages = stream_table(spark, data_dir, "operation_pages", files_per_batch)
+    status = F.col("operation_status")
+    finished = (
+        flatten_operations(pages, distinct=False)
+        .where(status.isin(SUCCEEDED, FAILED))
+        .select("operation_id", "triplet_name", utc_date("completed_at").alias("end_date"), status)
+        .where("operation_id IS NOT NULL AND end_date IS NOT NULL")
+    )
+    outcomes = {"succeeded": status == SUCCEEDED, "failed": status == FAILED}
+    day = ["triplet_name", "end_date"]
     output = output_folder(spark, output_dir)
-    return _keep_counts(counts, ["triplet_name", "end_date"], output, "deployment_counts", every)
+    return _keep_counts(finished, day, outcomes, output, "deployment_counts", every)
 
 
 def stream_fetch_errors(
@@ -97,6 +94,17 @@ def stream_fetch_errors(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``fetch_errors``: expired tokens, throttling and broken documents per half hour."""
-    counts = fetch_errors(stream_table(spark, data_dir, "raw_responses", files_per_batch))
+    parsed = raw.parse_responses(stream_table(spark, data_dir, "raw_responses", files_per_batch))
+    status, verdict = F.col("http_status"), F.col("verdict")
+    window_start = F.window("fetched_at", ERROR_WINDOW)["start"].alias("window_start")
+    responses = parsed.select("response_id", window_start, "kind", status, verdict)
+    faults = {
+        "responses": F.lit(True),
+        "failed": verdict == raw.FAILED,
+        "unauthorized": status.isin(*UNAUTHORIZED_STATUSES),
+        "throttled": status == THROTTLED_STATUS,
+        "timed_out": status.isNull(),
+        "malformed": verdict == raw.MALFORMED,
+    }
     output = output_folder(spark, output_dir)
-    return _keep_counts(counts, ["window_start", "kind"], output, "fetch_errors", every)
+    return _keep_counts(responses, ["window_start", "kind"], faults, output, "fetch_errors", every)

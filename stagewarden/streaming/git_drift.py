@@ -9,9 +9,9 @@ from stagewarden.algorithms.joins import lookup
 from stagewarden.functions.grading import classify_sync_state
 from stagewarden.functions.text import name_key
 from stagewarden.operators.items import GIT_CHANGES
-from stagewarden.session import output_folder
-from stagewarden.sinks.tables import MergedTable
 from stagewarden.sources.landing import stream_table
+from stagewarden.storage.scratch import output_folder
+from stagewarden.storage.tables import MergedTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import TRIPLET_ITEM, UNCOMMITTED
 
@@ -73,5 +73,9 @@ def stream_git_drift(
     sightings = drift_sightings(stream_table(spark, data_dir, "git_status_pages", files_per_batch))
     table = MergedTable(output / "git_drift", fold_sightings)
     table.stored.create(sightings.schema)
-    run_stream(sightings, lambda new: table.merge(fold_sightings(new)), output, "git_drift", every)
+
+    def upsert(arrived: DataFrame, _micro_batch: int) -> None:
+        table.merge(fold_sightings(arrived))
+
+    run_stream(sightings, upsert, output, "git_drift", every)
     return drifting_items(table.read())

@@ -13,9 +13,9 @@ from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.functions.times import HOUR, floor_div, within_lookback
 from stagewarden.operators.deployments import flatten_operations
 from stagewarden.operators.responses import is_answered
-from stagewarden.session import materialize, output_folder
-from stagewarden.sinks.tables import MergedTable, StoredTable
 from stagewarden.sources.landing import stream_table
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import MergedTable, StoredTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import LOOKBACK_DAYS
 
@@ -81,14 +81,14 @@ def stream_missing_details(
     known_answers = MergedTable(output / "detail_answers", lambda rows: rows.distinct())
     known_answers.stored.create(answered.schema)
 
-    def settle(events: DataFrame) -> None:
+    def settle(events: DataFrame, _micro_batch: int) -> None:
         events = materialize(events.distinct(), spark)
         known_answers.merge(events.where("answered_at IS NOT NULL").select(*answered.columns))
         new_listings = events.where("listed_at IS NOT NULL").select(*listed.columns)
         candidates = open_listings.read().union(new_listings).distinct()
-        # Only answers to requests that occur in this batch can settle anything.
-        touched = events.select(*REQUEST).distinct()
-        relevant = lookup(known_answers.stored.read(), touched, REQUEST, "left_semi")
+        # Only answers of this batch's scans can settle anything; the range skips older files.
+        first, last = events.agg(F.min("scan_id"), F.max("scan_id")).first()
+        relevant = known_answers.stored.read().where(F.col("scan_id").between(first, last))
         open_listings.replace(unanswered(candidates, relevant))
 
     run_stream(stack([listed, answered]), settle, output, "missing_details", every)

@@ -6,28 +6,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.scratch import scratch_scope
 
 
 def run_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame], object],
+    handle: Callable[[DataFrame, int], object],
     output: Folder,
     name: str,
     every: str | None,
 ) -> None:
-    """Pass the new or changed rows of each micro-batch to ``handle`` until the stream ends.
+    """Pass each micro-batch's new or changed rows and its number to ``handle``.
 
     With ``every``, such as ``"30 minutes"``, it runs on that interval until it is stopped;
     without, once over what has arrived. Progress is kept in ``output``, so the next run resumes.
     Spark repeats the last batch after a failure, so handling a batch twice must do no harm.
     """
+
+    def handle_and_tidy_up(rows: DataFrame, micro_batch: int) -> None:
+        with scratch_scope():
+            handle(rows, micro_batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (output / "checkpoints" / name).path)
         .trigger(**trigger)
-        .foreachBatch(lambda rows, _batch_id: handle(rows))
+        .foreachBatch(handle_and_tidy_up)
         .start()
     )
     try:

@@ -14,14 +14,14 @@ from stagewarden.jobs.publishing import (
     snapshot_facts,
     write_current_summaries,
 )
-from stagewarden.operators.scans import newer_than, newest_scans, scan_verdicts, usable_scans
+from stagewarden.operators.scans import newer_than
 from stagewarden.operators.summaries import critical_alerts
 from stagewarden.plans.audit import Audit, Policy
-from stagewarden.session import materialize, output_folder
-from stagewarden.sinks.tables import StoredTable
 from stagewarden.sinks.warehouse import PUBLISHED_SCANS, Warehouse
 from stagewarden.sources.landing import Landing, stream_table
 from stagewarden.sources.schemas import TEXT, TIME, record
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import StoredTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import LOOKBACK_DAYS
 
@@ -51,11 +51,10 @@ def refresh_on_arrival(
     """
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
 
-    def refresh(manifests: DataFrame) -> None:
+    def refresh(manifests: DataFrame, _micro_batch: int) -> None:
         landing = Landing.at(spark, data_dir)
         arrivals = newer_than(materialize(manifests, spark), warehouse.read(PUBLISHED_SCANS))
-        current = newest_scans(usable_scans(scan_verdicts(arrivals, landing)))
-        audit = Audit.of_selection(landing, current, Policy(lookback_days))
+        audit = Audit.of_current_scans(landing, Policy(lookback_days), among=arrivals)
         if not audit.scans.isEmpty():
             publish(warehouse, audit.scans, snapshot_facts(audit))
         write_current_summaries(warehouse)
@@ -87,11 +86,10 @@ def stream_critical_alerts(
     output = output_folder(spark, output_dir)
     outbox = StoredTable(output / "alert_outbox").create(ALERT)
 
-    def raise_alerts(manifests: DataFrame) -> None:
+    def raise_alerts(manifests: DataFrame, _micro_batch: int) -> None:
         landing = Landing.at(spark, data_dir)
         arrivals = outbox.unseen(materialize(manifests, spark).distinct(), "scan_id")
-        usable = usable_scans(scan_verdicts(arrivals, landing))
-        audit = Audit.of_selection(landing, usable, Policy(lookback_days))
+        audit = Audit.of_usable_scans(landing, Policy(lookback_days), among=arrivals)
         if not audit.scans.isEmpty():
             outbox.append(critical_alerts(audit.findings))
 

@@ -4,17 +4,17 @@ from contextlib import contextmanager
 
 import pytest
 
-from stagewarden.sinks.tables import StoredTable
+from stagewarden.storage.tables import StoredTable
 
 
 @contextmanager
 def _stop_at_commit(table_name, commit_first):
     commit = StoredTable.commit
 
-    def stopping_commit(table, batches):
+    def stopping_commit(table, batches, *others):
         stops = bool(batches) and table.folder.path.endswith(f"/{table_name}")
         if commit_first or not stops:
-            commit(table, batches)
+            commit(table, batches, *others)
         if stops:
             raise RuntimeError("stopped by the test")
 

@@ -49,8 +49,9 @@ def test_as_of_join(spark, rng, forward, strict):
         return (min if forward else max)(found)[1] if found else None
 
     rows, events = timed(300, "aabc"), timed(60, "aabd")
-    right = ordering.Events(frame_of(spark, "id int, key string, at timestamp", events), "at", strict)
-    left = frame_of(spark, "id int, key string, at timestamp", rows)
+    schema = "id int, key string, at timestamp"
+    left = frame_of(spark, schema, rows)
+    right = ordering.Events(frame_of(spark, schema, events), "at", strict)
     joined = ordering.as_of_join(left, ["key"], "at", forward=forward, event=right)
     expected = [(number, nearest(key, time)) for number, key, time in rows]
     assert tuples_of(joined, "id", F.col("event.id").alias("event")) == expected
@@ -81,7 +82,7 @@ def test_runs_are_joined_across_slices(spark, rng):
 
 
 def test_top_per_key_breaks_ties_by_identity(spark, rng):
-    rows = [("hot" if number % 500 else "cold", rng.randrange(50), number) for number in range(3000)]
+    rows = [("hot" if n % 500 else "cold", rng.randrange(50), n) for n in range(3000)]
     frame = frame_of(spark, "key string, score int, id int", rows)
     top = ordering.top_per_key(frame, ["key"], F.desc("score"), ["id"], 70, "rank")
     expected = []
@@ -116,7 +117,8 @@ def test_chain_origins_of_a_deep_forest(spark, rng):
     parents = {n: None if n % 300 == 0 else max(0, n - rng.randrange(1, 3)) for n in range(700)}
     reached = {}
     for node, parent in parents.items():
-        reached[node] = (node, 0) if parent is None else (reached[parent][0], reached[parent][1] + 1)
+        origin, distance = reached.get(parent, (node, -1))
+        reached[node] = (origin, distance + 1)
     rows = [("deep", *link) for link in parents.items()] + [("flat", 5, None)]
     origins = chain_origins(frame_of(spark, "graph string, node int, parent int", rows), ["graph"])
     expected = [("deep", node, *end) for node, end in reached.items()] + [("flat", 5, 5, 0)]

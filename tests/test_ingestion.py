@@ -4,11 +4,12 @@ import json
 from collections import defaultdict
 
 from stagewarden.jobs.ingestion import ingest_raw_responses, scan_raw_responses
+from stagewarden.plans.scanning import detect_violations
 from stagewarden.sinks.schemas import FINDINGS
-from stagewarden.sinks.tables import StoredTable
 from stagewarden.sources.landing import read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.tables import StoredTable
 from tests.support.faults import stop_after_commit
 from tests.support.landing import Fleet, as_raw_responses, utc, write_tables
 from tests.support.results import assert_same_rows, expected_rows, rows_of, tuples_of
@@ -98,6 +99,10 @@ def test_auditing_json_equals_auditing_the_parsed_responses(spark, hostile, host
     assert expected
     assert_same_rows(rows_of(findings), [{c: row[c] for c in findings.columns} for row in expected])
 
+    ingested = str(tmp_path / "ingested")
+    ingest_raw_responses(spark, hostile_dir, ingested)
+    assert_same_rows(rows_of(detect_violations(spark, ingested)), expected)
+
 
 def test_a_folder_of_json_lines_is_audited_despite_bad_lines(spark, tmp_path, output_dir):
     fleet = Fleet().scan(1, "a", "2026-05-01", {"sales": "Uncommitted"}, prod="costs")

@@ -132,7 +132,8 @@ def test_causes_and_blind_spots_of_rule_v4(spark, data_dir):
         ("echo", "Test", "no_record"),
         ("golf", "Prod", "no_record"),
     ]
-    assert tuples_of(diagnostics.failed_step_promotions(spark, data_dir), "name_key") == [("hotel",)]
+    never_arrived = diagnostics.failed_step_promotions(spark, data_dir)
+    assert tuples_of(never_arrived, "name_key") == [("hotel",)]
 
 
 def test_a_longer_lookback_verifies_older_deployments(spark, data_dir):

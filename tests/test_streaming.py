@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stagewarden.sinks.schemas import FINDINGS
-from stagewarden.sinks.tables import StoredTable
-from stagewarden.storage import Folder
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.tables import StoredTable
 from stagewarden.streaming import counters, git_drift, missing_details, scans
 from tests.support.faults import stop_after_commit
 from tests.support.landing import Fleet, write_tables

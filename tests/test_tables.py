@@ -4,10 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stagewarden import session
-from stagewarden.sinks import tables
-from stagewarden.sinks.tables import MergedTable, StoredTable, replace_together
-from stagewarden.storage import Folder
+from stagewarden.storage import scratch, tables
+from stagewarden.storage.folders import Folder
+from stagewarden.storage.tables import MergedTable, StoredTable, replace_together
 from tests.support.results import tuples_of
 
 
@@ -52,6 +51,14 @@ def test_a_second_writer_fails_instead_of_losing_the_first_ones_rows(spark, fold
     assert tuples_of(StoredTable(folder).read()) == [(0,)]
 
 
+def test_a_replayed_micro_batch_is_added_once_and_a_lost_checkpoint_is_noticed(spark, folder):
+    for micro_batch in (0, 1, 1):
+        StoredTable(folder).append(spark.range(1), micro_batch)
+    assert StoredTable(folder).read().count() == 2
+    with pytest.raises(RuntimeError, match="ahead of"):
+        StoredTable(folder).append(spark.range(1), 0)
+
+
 def test_rows_of_another_schema_are_refused(spark, folder):
     StoredTable(folder).append(spark.range(1))
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
@@ -78,14 +85,22 @@ def test_merged_batches_are_folded_level_by_level(spark, folder, monkeypatch):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = session.materialize(spark.range(3)).inputFiles()
+    files = scratch.materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope():
+        inside = scratch.materialize_all(spark.range(2), outside)
+    kept = [Folder(spark, rows.inputFiles()[0]).exists() for rows in (outside, *inside)]
+    assert kept == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.scratch_folder(spark, "step")
+        scratch.materialize(spark.range(1))
