@@ -32,6 +32,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files of one landed table as they arrive, with its declared schema."""
+    if not (Folder(spark, data_dir) / f"{name}.parquet").exists():
+        raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}.")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # By default the file source skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")

@@ -66,3 +66,8 @@ def test_a_scheduled_stream_picks_up_new_pages_until_it_is_stopped(spark, tmp_pa
                 query.processAllAvailable()
                 query.stop()
     assert tuples_of(running.result(), "name_key", "still_dirty") == [("sales", False)]
+
+
+def test_a_missing_table_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_responses.parquet"):
+        counters.stream_fetch_errors(spark, str(tmp_path))
