@@ -6,26 +6,33 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import get_args, get_type_hints
 
-from stagewarden.catalog import QUERIES, Query
+from stagewarden.catalog import QUERIES
+from stagewarden.plans.audit import Policy
 from stagewarden.session import build_session
 
 # How option text becomes a value. Lists and mappings are given as JSON.
 _READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
-    hints = get_type_hints(query)
-    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Add an option for each parameter that has a default. A policy adds those of its fields."""
+    hints = get_type_hints(function)
+    for name, parameter in inspect.signature(function).parameters.items():
+        if parameter.default is parameter.empty:
+            continue
         kind = hints[name]
         if isinstance(kind, UnionType):
             (kind,) = (member for member in get_args(kind) if member is not NoneType)
         flag = "--" + name.replace("_", "-")
-        if kind is bool:
+        if kind is Policy:
+            _add_options(command, Policy)
+        elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:
             command.add_argument(
@@ -57,7 +64,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, save, show = (arguments.pop(option) for option in ("command", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stagewarden").setLevel(logging.INFO)
-    result = QUERIES[name](build_session(f"stagewarden {name}"), **arguments)
+    query = QUERIES[name]
+    if "policy" in inspect.signature(query).parameters:
+        arguments["policy"] = Policy(**{f.name: arguments.pop(f.name) for f in fields(Policy)})
+    result = query(build_session(f"stagewarden {name}"), **arguments)
     if save:
         result.write.parquet(save)
     else:

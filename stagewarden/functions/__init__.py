@@ -1 +1,4 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions shared by the operators. All of them run inside the JVM.
+
+Building an expression takes a call into the JVM per node, so the large ones are cached.
+"""

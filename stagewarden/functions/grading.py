@@ -5,10 +5,13 @@ The rules read the standard column names of a finding.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stagewarden.functions.measures import is_true
+from stagewarden.functions.times import hours_between
 from stagewarden.vocabulary import (
     COMMITTED,
     CONFLICT,
@@ -36,6 +39,7 @@ RULE_POINTS = {
 SEVERITY_FROM_POINTS = {HIGH: 4, MEDIUM: 2, LOW: 1}
 
 
+@cache
 def classify_sync_state(workspace_change: str, remote_change: str, conflict_type: str) -> Column:
     """The Git state of an item, from which side changed it and whether Git reports a conflict."""
     changed_here = F.col(workspace_change) != ""
@@ -49,21 +53,31 @@ def classify_sync_state(workspace_change: str, remote_change: str, conflict_type
     )
 
 
+@cache
 def flag_uncommitted() -> Column:
     """Rule v1: the Dev item has changes that are not in Git."""
     return is_true("is_uncommitted")
 
 
+@cache
 def flag_promoted_while_dirty() -> Column:
     """Rule v2: the item is uncommitted now and was promoted at some time in the window."""
     return flag_uncommitted() & F.col("last_promoted_at").isNotNull()
 
 
+@cache
 def flag_modified_after_commit() -> Column:
     """Rule v3: the item was edited after its last commit."""
     return is_true(F.col("last_modified_at") > F.col("last_commit_at"))
 
 
+@cache
+def drift_hours() -> Column:
+    """Hours from an item's last commit to a later edit; null unless rule v3 is broken."""
+    return F.when(flag_modified_after_commit(), hours_between("last_commit_at", "last_modified_at"))
+
+
+@cache
 def flag_pending_promotion() -> Column:
     """The item is committed and its last commit still waits for deployment. Not a violation."""
     deployed_since = is_true(F.col("last_promoted_at") >= F.col("last_commit_at"))
@@ -71,6 +85,7 @@ def flag_pending_promotion() -> Column:
     return committed & F.col("last_commit_at").isNotNull() & ~deployed_since
 
 
+@cache
 def score_severity() -> Column:
     """CRITICAL for an unverified Prod item; otherwise by the points of the broken rules."""
     points = sum(F.col(rule).cast("int") * worth for rule, worth in RULE_POINTS.items())
@@ -80,6 +95,7 @@ def score_severity() -> Column:
     return severity.otherwise(NONE)
 
 
+@cache
 def flag_violation() -> Column:
     """Whether any rule is broken."""
     return F.greatest("v4_direct_edit_prod", *RULE_POINTS)

@@ -1,4 +1,4 @@
-"""Counts, rates and flags."""
+"""Flags, counts and rates."""
 
 from __future__ import annotations
 

@@ -75,6 +75,7 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / HOUR
 
 
+@cache
 def within_lookback(time: str, as_of: str, days: int) -> Column:
     """Whether ``time`` is at most ``days`` before ``as_of``. An unknown time never ages out."""
     return F.coalesce(F.col(time) >= plus_days(as_of, -days), F.lit(True))

@@ -10,9 +10,8 @@ from stagewarden.jobs.publishing import row_counts
 from stagewarden.operators import compliance_measures as measures
 from stagewarden.operators import compliance_model as model
 from stagewarden.operators.reconciliation import assess_objects, compliance_tables
-from stagewarden.plans.audit import Audit
+from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
 from stagewarden.sources.compliance import read_compliance_tables
-from stagewarden.sources.landing import Landing
 from stagewarden.storage.scratch import materialize, output_folder
 from stagewarden.storage.tables import replace_together
 
@@ -52,14 +51,17 @@ def export_dashboard_pages(
 
 
 def build_compliance_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Derive the dashboard's ``inventory`` and ``violations`` from the current scans.
 
     Every dashboard query can then take ``output_dir`` as its data folder. Returns the rows of
     both tables, told apart by ``table_name``.
     """
-    audit = Audit.of_current_scans(Landing.at(spark, data_dir))
+    audit = audit_current_scans(spark, data_dir, policy)
     objects = assess_objects(
         audit.git_status, audit.downstream_items, audit.last_promotions, audit.last_commits
     )

@@ -8,10 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.jobs.publishing import snapshot_facts
-from stagewarden.plans.audit import Audit
+from stagewarden.operators.report_views import REPORT_VIEWS, at_report_time, evaluate
+from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy, audit_current_scans
 from stagewarden.sinks.database import Database, embedded_database
-from stagewarden.sinks.schemas import FACT_SCHEMAS, FINDINGS
-from stagewarden.sources.landing import Landing
+from stagewarden.sinks.schemas import FACT_SCHEMAS, FINDINGS, VIEW_INPUTS
 from stagewarden.storage.scratch import materialize, materialize_all
 
 logger = logging.getLogger(__name__)
@@ -19,6 +19,21 @@ logger = logging.getLogger(__name__)
 URL_SETTING = "spark.stagewarden.jdbc.url"
 
 
+def _contents(audit: Audit, with_reports: bool) -> dict[str, DataFrame]:
+    """The rows to load by table name, each computed once since a load reads them repeatedly."""
+    facts = snapshot_facts(audit)
+    declared = (rows.select(*FACT_SCHEMAS[name].names) for name, rows in facts.items())
+    tables = dict(zip(facts, materialize_all(*declared)))
+    if with_reports:
+        inputs = {role: tables[name] for role, name in VIEW_INPUTS.items()}
+        reports = (
+            evaluate(at_report_time(view, None), scans=audit.scans, **inputs)
+            for view in REPORT_VIEWS.values()
+        )
+        tables.update(zip(REPORT_VIEWS, materialize_all(*reports)))
+    return tables
+
+
 def publish_to_database(
     spark: SparkSession,
     data_dir: str,
@@ -26,27 +41,34 @@ def publish_to_database(
     schema_name: str = "release_audit",
     properties: Mapping[str, str] | None = None,
     connections: int = 8,
+    with_reports: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Reload the four fact tables in a database; return the findings as read back from it.
 
-    The JDBC URL comes from ``url`` or the setting ``spark.stagewarden.jdbc.url``. With neither, a
-    local session makes a trial run against a database inside its own process.
+    ``with_reports`` loads the results of the seven report views as tables too. The JDBC URL comes
+    from ``url`` or the setting ``spark.stagewarden.jdbc.url``. With neither, a local session makes
+    a trial run against a database inside its own process.
     """
-    url = url or spark.conf.get(URL_SETTING, None)
-    if url is None:
-        with embedded_database(spark) as trial_url:
-            return materialize(publish_to_database(spark, data_dir, trial_url, schema_name))
-
-    database = Database(spark, url, schema_name, properties or {}, connections)
-    database.create_schema()
-    facts = snapshot_facts(Audit.of_current_scans(Landing.at(spark, data_dir)))
-    contents = materialize_all(*(facts[name].select(*FACT_SCHEMAS[name].names) for name in facts))
-    for name, rows in zip(facts, contents):
-        if loaded := database.reload(name, rows):
-            logger.info("%s: loaded %d rows.", name, loaded)
-        else:
-            logger.warning("%s: nothing to load; the old rows stay.", name)
 
+    def load_into(target_url: str) -> DataFrame:
+        database = Database(spark, target_url, schema_name, properties or {}, connections)
+        database.create_schema()
+        audit = audit_current_scans(spark, data_dir, policy)
+        for name, rows in _contents(audit, with_reports).items():
+            if loaded := database.reload(name, rows):
+                logger.info("%s: loaded %d rows.", name, loaded)
+            else:
+                logger.warning("%s: nothing to load; the old rows stay.", name)
+        return _loaded_findings(database)
+
+    if url := url or spark.conf.get(URL_SETTING, None):
+        return load_into(url)
+    with embedded_database(spark) as trial_url:
+        return materialize(load_into(trial_url))
+
+
+def _loaded_findings(database: Database) -> DataFrame:
     findings = database.read(FINDINGS)
     details = findings.drop(
         "scan_id", "scan_timestamp", "v4_last_deployed_test", "v4_last_deployed_prod"

@@ -10,7 +10,7 @@ from stagewarden.algorithms.joins import stack
 from stagewarden.jobs.publishing import publish_in_order
 from stagewarden.jobs.validation import report_verdicts
 from stagewarden.operators.scans import usable_scans
-from stagewarden.plans.audit import Audit, Policy
+from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
 from stagewarden.session import concurrently
 from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.sources import raw
@@ -19,7 +19,6 @@ from stagewarden.sources.schemas import RESPONSE_KINDS
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.scratch import materialize, output_folder
 from stagewarden.storage.tables import StoredTable
-from stagewarden.vocabulary import LOOKBACK_DAYS
 
 logger = logging.getLogger(__name__)
 
@@ -60,8 +59,8 @@ def scan_raw_responses(
     data_dir: str,
     output_dir: str | None = None,
     json_lines: bool = False,
-    lookback_days: int = LOOKBACK_DAYS,
     schema_name: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run the whole audit on landed JSON text and return the findings of all its usable scans.
 
@@ -75,7 +74,7 @@ def scan_raw_responses(
     StoredTable(output / QUARANTINE).append_unseen(tables[QUARANTINE], "response_id")
     landing = Landing.of_ingested(tables.__getitem__)
     usable = usable_scans(report_verdicts(landing, output))
-    audit = Audit.of_selection(landing, usable, Policy(lookback_days))
+    audit = Audit.of_selection(landing, usable, policy)
     findings = StoredTable(output / "findings").replace(audit.findings).read()
     publish_in_order(warehouse, audit, findings)
     return findings.select(

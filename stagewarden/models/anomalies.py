@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from stagewarden.algorithms.joins import lookup
 from stagewarden.algorithms.ordering import top_per_key
 from stagewarden.models.features import DEPLOYMENT, describe_deployments
-from stagewarden.plans.audit import Audit
-from stagewarden.sources.landing import Landing
+from stagewarden.plans.audit import audit_all_scans
 from stagewarden.storage.scratch import materialize
 
 # Added to every count of a value, so that one seen never before has a small, non-zero chance.
@@ -88,7 +87,7 @@ def rank_unusual(deployments: DataFrame, per_triplet: int) -> DataFrame:
 
 def unusual_deployments(spark: SparkSession, data_dir: str, per_triplet: int = 20) -> DataFrame:
     """For an auditor: the deployments least like their triplet's usual people, hours and sizes."""
-    audit = Audit.of_all_scans(Landing.at(spark, data_dir))
+    audit = audit_all_scans(spark, data_dir)
     described = describe_deployments(
         audit.deployment_log, audit.landing["operation_details"], audit.scans
     )

@@ -22,8 +22,7 @@ from stagewarden.algorithms.joins import lookup
 from stagewarden.functions.measures import or_zero
 from stagewarden.functions.times import as_utc
 from stagewarden.models.features import DEPLOYMENT, describe_deployments
-from stagewarden.plans.audit import Audit
-from stagewarden.sources.landing import Landing
+from stagewarden.plans.audit import audit_all_scans
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.scratch import materialize, output_folder
 from stagewarden.storage.tables import StoredTable
@@ -147,7 +146,7 @@ def predict_deployment_failure(
     ``failure_model_report`` names the stored model and gives its quality on these later ones.
     """
     output = output_folder(spark, output_dir)
-    audit = Audit.of_all_scans(Landing.at(spark, data_dir))
+    audit = audit_all_scans(spark, data_dir)
     finished = audit.deployment_log.where(
         F.col("operation_status").isin(SUCCEEDED, FAILED) & F.isnotnull("created_at")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup
 from stagewarden.algorithms.ordering import top_per_key
 from stagewarden.functions.measures import percent
+from stagewarden.functions.snippets import named
 from stagewarden.functions.text import (
     follows_ticket_convention,
     has_path_segment,
@@ -51,11 +52,12 @@ def flatten_commit_changes(commits: DataFrame, commit_changes: DataFrame) -> Dat
         request,
         "inner",
     )
-    item = path_to_item("path")
     return (
         CHANGED_PATHS.explode(with_paths, "change_pos")
         .where(has_path_segment("path"))
-        .select(
+        .withColumn("repo_item_name", path_to_item("path"))
+        .withColumn("name_key", name_key("repo_item_name"))
+        .selectExpr(
             "response_id",
             "entry_pos",
             "change_pos",
@@ -65,8 +67,8 @@ def flatten_commit_changes(commits: DataFrame, commit_changes: DataFrame) -> Dat
             "committed_by",
             "committed_at",
             "commit_msg",
-            item.alias("repo_item_name"),
-            name_key(item).alias("name_key"),
+            "repo_item_name",
+            "name_key",
             "scan_timestamp",
         )
     )
@@ -74,21 +76,19 @@ def flatten_commit_changes(commits: DataFrame, commit_changes: DataFrame) -> Dat
 
 def last_commit_per_item(changes: DataFrame) -> DataFrame:
     """Per scan and item, the latest commit as a whole. The first one listed wins a tie."""
-    first_listed = [F.bitwise_not(name) for name in ("response_id", "entry_pos", "change_pos")]
-    commit = F.struct(
-        "committed_at", *first_listed, "repo_item_name", "commit_id", "committed_by", "commit_msg"
-    )
+    latest_first_listed = "committed_at, ~response_id, ~entry_pos, ~change_pos"
+    commit = "repo_item_name, commit_id, committed_by, commit_msg"
     return (
         group_by_hash(changes, SCAN_ITEM)
-        .agg(F.max(commit).alias("last"))
-        .select(
+        .agg(*named(last=f"max(struct({latest_first_listed}, {commit}))"))
+        .selectExpr(
             KEY_HASH,
             *SCAN_ITEM,
             "last.repo_item_name",
-            F.col("last.commit_id").alias("last_commit_id"),
-            F.col("last.committed_by").alias("last_commit_by"),
-            F.col("last.committed_at").alias("last_commit_at"),
-            F.col("last.commit_msg").alias("last_commit_msg"),
+            "last.commit_id AS last_commit_id",
+            "last.committed_by AS last_commit_by",
+            "last.committed_at AS last_commit_at",
+            "last.commit_msg AS last_commit_msg",
         )
     )
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup
+from stagewarden.functions.snippets import named, per_stage
 from stagewarden.functions.text import name_key, non_empty, normalize_item_type
 from stagewarden.functions.times import parse_time_text
 from stagewarden.operators.responses import EntryList
-from stagewarden.vocabulary import DOWNSTREAM_STAGES, SCAN_ITEM, SUCCEEDED
+from stagewarden.vocabulary import SCAN_ITEM, SUCCEEDED
 
 OPERATIONS = EntryList(
     "entries",
@@ -56,8 +57,13 @@ def flatten_deployment_steps(operations: DataFrame, operation_details: DataFrame
     """
     request = ["operation_id", "scan_id"]
     detailed = lookup(operations, STEPS.last_answers(operation_details, request), request)
-    has_step = F.col("step_pos").isNotNull()
-    return STEPS.explode(detailed, "step_pos", keep_empty=True).select(
+    has_step = F.isnotnull("step_pos")
+    derived = {
+        "name_key": F.when(has_step, name_key("item_display_name")),
+        "item_type": F.when(has_step, normalize_item_type("item_type")),
+    }
+    steps = STEPS.explode(detailed, "step_pos", keep_empty=True)
+    return steps.withColumns(derived).selectExpr(
         "scan_id",
         "triplet_name",
         "operation_id",
@@ -69,8 +75,8 @@ def flatten_deployment_steps(operations: DataFrame, operation_details: DataFrame
         "completed_at",
         "item_id",
         "item_display_name",
-        F.when(has_step, name_key("item_display_name")).alias("name_key"),
-        F.when(has_step, normalize_item_type("item_type")).alias("item_type"),
+        "name_key",
+        "item_type",
         "item_deploy_status",
         "pre_deployment_state",
         "scan_timestamp",
@@ -79,48 +85,43 @@ def flatten_deployment_steps(operations: DataFrame, operation_details: DataFrame
 
 def successful_deployments(steps: DataFrame) -> DataFrame:
     """The named steps of deployments that succeeded. A step's own status is not looked at."""
-    return steps.where((F.col("operation_status") == SUCCEEDED) & (F.col("name_key") != ""))
+    return steps.where(f"operation_status = '{SUCCEEDED}' AND name_key != ''")
 
 
-def _latest_with(column: str) -> Column:
-    """The end time, id and ``value`` of the latest deployment in which the column is known."""
-    return F.expr(
-        f"max(struct(completed_at, operation_id, {column} AS value)) "
-        f"FILTER (WHERE {column} IS NOT NULL)"
-    )
+def _latest_with(column: str) -> str:
+    """SQL for the end time, id and ``value`` of the latest deployment that knows the column."""
+    deployment = f"struct(completed_at, operation_id, {column} AS value)"
+    return f"(max({deployment}) FILTER (WHERE {column} IS NOT NULL))"
 
 
 def last_promotion(successful: DataFrame) -> DataFrame:
     """Per scan and item: its latest promotion, and in ``reached`` a flag per downstream stage.
 
     Each column is filled on its own, so an older deployment supplies the promoter if the latest
-    one names nobody.
+    one names nobody. A stage is never null.
     """
-    reached = [
-        F.bool_or(F.col("target_stage") == stage).alias(stage) for stage in DOWNSTREAM_STAGES
-    ]
-    # A stage is never null, so this is the latest deployment of all.
     latest = _latest_with("target_stage")
-    return group_by_hash(successful, SCAN_ITEM).agg(
-        latest["completed_at"].alias("last_promoted_at"),
-        latest["value"].alias("promoted_to_stage"),
-        _latest_with("source_stage")["value"].alias("promoted_from_stage"),
-        _latest_with("triggered_by")["value"].alias("promoted_by"),
-        latest["operation_id"].alias("operation_id"),
-        F.struct(*reached).alias("reached"),
+    columns = named(
+        last_promoted_at=f"{latest}.completed_at",
+        promoted_to_stage=f"{latest}.value",
+        promoted_from_stage=f"{_latest_with('source_stage')}.value",
+        promoted_by=f"{_latest_with('triggered_by')}.value",
+        operation_id=f"{latest}.operation_id",
+        reached=per_stage("bool_or(target_stage = '{stage}')"),
     )
+    return group_by_hash(successful, SCAN_ITEM).agg(*columns)
 
 
 def last_promotion_by_stage(successful: DataFrame) -> DataFrame:
     """Per scan, item and target stage: the latest promotion, filled column by column."""
     latest = _latest_with("source_stage")
-    promotions = group_by_hash(successful, [*SCAN_ITEM, "target_stage"]).agg(
-        latest["completed_at"].alias("completed_at"),
-        _latest_with("triggered_by")["value"].alias("triggered_by"),
-        latest["value"].alias("source_stage"),
-        latest["operation_id"].alias("operation_id"),
+    columns = named(
+        completed_at=f"{latest}.completed_at",
+        triggered_by=f"{_latest_with('triggered_by')}.value",
+        source_stage=f"{latest}.value",
+        operation_id=f"{latest}.operation_id",
     )
-    return promotions.drop(KEY_HASH)
+    return group_by_hash(successful, [*SCAN_ITEM, "target_stage"]).agg(*columns).drop(KEY_HASH)
 
 
 def deployment_stats(steps: DataFrame, scans: DataFrame) -> DataFrame:

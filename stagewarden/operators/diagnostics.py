@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.algorithms.similarity import near_matches
 from stagewarden.functions.grading import stage_severity
 from stagewarden.functions.measures import is_true
+from stagewarden.functions.snippets import named, of_own_stage, per_stage
 from stagewarden.functions.text import non_empty, normalize_item_type
 from stagewarden.functions.times import DAY, hours_between, plus_days
-from stagewarden.operators.deployments import last_promotion_by_stage
-from stagewarden.vocabulary import DEV, DOWNSTREAM_STAGES, FAILED, PROD, SCAN_ITEM, SUCCEEDED, TEST
+from stagewarden.vocabulary import DEV, FAILED, SCAN_ITEM, SUCCEEDED
 
 STAGE_ITEM = [*SCAN_ITEM, "stage"]
 _REPORT_KEY = ("triplet_name", "stage", "name_key")
@@ -44,9 +44,7 @@ def _evidence(successful: DataFrame) -> DataFrame:
 
 def edited_after_deployment(downstream: DataFrame, successful: DataFrame) -> DataFrame:
     """Items that pass rule v4 but were edited in place after their last deployment."""
-    deployed = last_promotion_by_stage(successful).selectExpr(
-        *SCAN_ITEM, "target_stage AS stage", "completed_at AS last_deployed_at"
-    )
+    deployed = _evidence(successful).withColumnRenamed("last_completed_at", "last_deployed_at")
     return (
         lookup(downstream, deployed, STAGE_ITEM, "inner")
         .where("item_modified_at > last_deployed_at")
@@ -116,37 +114,27 @@ def unverified_causes(
     downstream: DataFrame, steps: DataFrame, stages: DataFrame, last_deployments: DataFrame
 ) -> DataFrame:
     """For each name that breaks rule v4 in a stage, the most specific ``cause`` that applies."""
-
-    def per_stage(flag: Column, stage_column: str) -> Column:
-        in_stage = {stage: F.col(stage_column) == stage for stage in DOWNSTREAM_STAGES}
-        return F.struct(*(F.bool_or(flag & here).alias(stage) for stage, here in in_stage.items()))
-
-    def in_own_stage(flags: str) -> Column:
-        return F.when(F.col("stage") == PROD, F.col(flags)[PROD]).otherwise(F.col(flags)[TEST])
-
-    succeeded = F.col("operation_status") == SUCCEEDED
-    attempts = (
-        steps.where("name_key != ''")
-        .groupBy(*SCAN_ITEM)
-        .agg(
-            per_stage(F.lit(True), "target_stage").alias("attempted"),
-            per_stage(succeeded, "target_stage").alias("reached"),
-            F.bool_or(succeeded).alias("promoted"),
-        )
+    succeeded = f"operation_status = '{SUCCEEDED}'"
+    outcomes = named(
+        attempted=per_stage("bool_or(target_stage = '{stage}')"),
+        reached=per_stage("bool_or(target_stage = '{stage}' AND " + succeeded + ")"),
+        promoted=f"bool_or({succeeded})",
     )
-    defined = stages.groupBy("scan_id").agg(per_stage(F.lit(True), "stage_name").alias("defined"))
+    attempts = steps.where("name_key != ''").groupBy(*SCAN_ITEM).agg(*outcomes)
+    has_stage = per_stage("bool_or(stage_name = '{stage}')")
+    defined = stages.groupBy("scan_id").agg(*named(defined=has_stage))
     cause = (
         F.when(F.col("name_key") == "", "no_name")
-        .when(~is_true(in_own_stage("defined")), "stage_not_defined")
-        .when(in_own_stage("attempted"), "not_succeeded")
-        .when(in_own_stage("deployed_at").isNotNull(), "deployed_earlier")
+        .when(~is_true(of_own_stage("defined")), "stage_not_defined")
+        .when(of_own_stage("attempted"), "not_succeeded")
+        .when(of_own_stage("deployed_at").isNotNull(), "deployed_earlier")
         .when(F.col("promoted"), "other_stage_only")
         .otherwise("no_record")
     )
     unverified = (
         _stage_names(downstream)
         .join(attempts, list(SCAN_ITEM), "left")
-        .where(~is_true(in_own_stage("reached")))
+        .where(~is_true(of_own_stage("reached")))
         .join(last_deployments, list(SCAN_ITEM), "left")
     )
     return lookup(unverified, defined, ["scan_id"]).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup
+from stagewarden.functions.snippets import named
 from stagewarden.functions.text import non_empty
 from stagewarden.operators.responses import EntryList
 from stagewarden.vocabulary import STAGES, UNKNOWN
@@ -23,17 +24,20 @@ MEMBERS = EntryList(
 
 STAGE_DEFINITIONS = EntryList("stages", {"stage_id": "id", "display_name": "display_name"})
 
+_STAGE_NAMES = f"array{STAGES}"
+
 
 def user_directory(role_pages: DataFrame) -> DataFrame:
     """Per scan and user id, the name at the first sighting, going from Dev to Prod."""
-    members = MEMBERS.entries(role_pages, distinct=False).where(F.col("user_id") != "")
-    stage_number = F.array_position(F.lit(list(STAGES)), F.col("stage"))
-    sighting = F.struct(stage_number == 0, stage_number, "response_id", "entry_pos")
-    name = F.coalesce(non_empty("principal_name"), non_empty("display_name"), "user_id")
+    stage_number = f"array_position({_STAGE_NAMES}, stage)"
+    sighting = f"struct({stage_number} = 0, {stage_number}, response_id, entry_pos)"
+    name = "coalesce(nullif(principal_name, ''), nullif(display_name, ''), user_id)"
     return (
-        members.select("scan_id", "user_id", name.alias("name"), sighting.alias("sighting"))
+        MEMBERS.entries(role_pages, distinct=False)
+        .where("user_id != ''")
+        .selectExpr("scan_id", "user_id", f"{name} AS name", f"{sighting} AS sighting")
         .groupBy("scan_id", "user_id")
-        .agg(F.min_by("name", "sighting").alias("user_name"))
+        .agg(*named(user_name="min_by(name, sighting)"))
     )
 
 
@@ -43,30 +47,23 @@ def stage_directory(stage_lists: DataFrame, aliases: Mapping[str, str] | None =
     The rules know only the names Test and Prod. ``aliases`` maps others onto them, as in
     ``{"Production": "Prod"}``.
     """
-    stages = STAGE_DEFINITIONS.entries(stage_lists, distinct=False)
-    last = (
-        stages.where(F.col("stage_id").isNotNull())
+    by_position = f"coalesce(get({_STAGE_NAMES}, stage_pos), 'Stage' || string(stage_pos))"
+    stages = (
+        STAGE_DEFINITIONS.entries(stage_lists, distinct=False)
+        .where("stage_id IS NOT NULL")
         .groupBy("scan_id", "stage_id")
-        .agg(F.max(F.struct("response_id", "entry_pos", "display_name")).alias("last"))
-    )
-    position = F.col("last.entry_pos")
-    name = F.coalesce(
-        non_empty("last.display_name"),
-        F.get(F.lit(list(STAGES)), position),
-        F.concat(F.lit("Stage"), position.cast("string")),
-    )
-    named = last.select(
-        "scan_id", "stage_id", position.alias("stage_pos"), name.alias("stage_name")
+        .agg(*named(last="max(struct(response_id, entry_pos, display_name))"))
+        .selectExpr("scan_id", "stage_id", "last.entry_pos AS stage_pos", "last.display_name")
+        .withColumn("stage_name", F.coalesce(non_empty("display_name"), F.expr(by_position)))
+        .drop("display_name")
     )
-    return named.replace(dict(aliases), subset=["stage_name"]) if aliases else named
+    return stages.replace(dict(aliases), subset=["stage_name"]) if aliases else stages
 
 
 def resolve_stages(operations: DataFrame, stages: DataFrame) -> DataFrame:
     """Add ``source_stage`` and ``target_stage``; an id that the scan does not know is Unknown."""
     for end in ("source_stage", "target_stage"):
-        names = stages.select(
-            "scan_id", F.col("stage_id").alias(f"{end}_id"), F.col("stage_name").alias(end)
-        )
+        names = stages.selectExpr("scan_id", f"stage_id AS {end}_id", f"stage_name AS {end}")
         operations = lookup(operations, names, ["scan_id", f"{end}_id"])
     return operations.fillna(UNKNOWN, ["source_stage", "target_stage"])
 
@@ -74,7 +71,6 @@ def resolve_stages(operations: DataFrame, stages: DataFrame) -> DataFrame:
 def resolve_users(operations: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``triggered_by``: the performer's name, or the id of someone who is not a member."""
     names = users.withColumnRenamed("user_id", "performer_id")
-    named = lookup(operations, names, ["scan_id", "performer_id"])
-    return named.select(
-        *operations.columns, F.coalesce("user_name", "performer_id").alias("triggered_by")
+    return lookup(operations, names, ["scan_id", "performer_id"]).selectExpr(
+        *operations.columns, "coalesce(user_name, performer_id) AS triggered_by"
     )

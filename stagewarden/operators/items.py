@@ -45,19 +45,27 @@ def flatten_git_status(
 ) -> DataFrame:
     """One row per Dev item that a scan's Git status lists, with its state against Git."""
     state = classify_sync_state("workspace_change", "remote_change", "conflict_type")
-    return GIT_CHANGES.entries(git_status_pages, scans, distinct).select(
+    derived = {
+        "name_key": name_key("item_display_name"),
+        "item_type": normalize_item_type("item_type"),
+        "git_sync_state": state,
+        "is_uncommitted": state == UNCOMMITTED,
+        "last_modified_at": parse_time_text("modified_text"),
+    }
+    entries = GIT_CHANGES.entries(git_status_pages, scans, distinct)
+    return entries.withColumns(derived).selectExpr(
         "scan_id",
         "triplet_name",
         "item_id",
         "item_display_name",
-        name_key("item_display_name").alias("name_key"),
-        normalize_item_type("item_type").alias("item_type"),
-        state.alias("git_sync_state"),
-        (state == UNCOMMITTED).alias("is_uncommitted"),
+        "name_key",
+        "item_type",
+        "git_sync_state",
+        "is_uncommitted",
         "last_modified_by",
-        parse_time_text("modified_text").alias("last_modified_at"),
-        F.col("workspace_head").alias("workspace_version"),
-        F.col("remote_commit_hash").alias("remote_version"),
+        "last_modified_at",
+        "workspace_head AS workspace_version",
+        "remote_commit_hash AS remote_version",
         "workspace_id",
         "scan_timestamp",
         *GIT_WORKING_COLUMNS,
@@ -69,7 +77,12 @@ def flatten_workspace_items(
 ) -> DataFrame:
     """One row per item on any page of a scan's Test and Prod lists."""
     downstream_pages = item_pages.where(F.col("stage").isin(*DOWNSTREAM_STAGES))
-    return WORKSPACE_ITEMS.entries(downstream_pages, scans, distinct).select(
+    derived = {
+        "name_key": name_key("item_display_name"),
+        "item_modified_at": parse_time_text("modified_text"),
+    }
+    entries = WORKSPACE_ITEMS.entries(downstream_pages, scans, distinct)
+    return entries.withColumns(derived).selectExpr(
         "response_id",
         "entry_pos",
         "scan_id",
@@ -78,9 +91,9 @@ def flatten_workspace_items(
         "stage",
         "item_id",
         "item_display_name",
-        name_key("item_display_name").alias("name_key"),
+        "name_key",
         "item_type",
-        parse_time_text("modified_text").alias("item_modified_at"),
+        "item_modified_at",
         "item_modified_by",
         "scan_timestamp",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import group_by_hash, lookup, stack
 from stagewarden.functions.measures import is_true
+from stagewarden.functions.snippets import of_own_stage
 from stagewarden.functions.text import name_key
 from stagewarden.operators.compliance_model import with_object_key
 from stagewarden.operators.rules import NAME_GROUP
@@ -144,12 +145,10 @@ def assess_objects(
     )
     recently_active = F.isnotnull("reached") | F.isnotnull("repo_item_name")
     in_dev, in_git = F.coalesce("in_dev", recently_active), F.coalesce("in_git", recently_active)
-    reached = F.col("reached")
-    deployed_here = F.when(stage == PROD, reached[PROD]).otherwise(reached[TEST])
     violation_type = (
         F.when(stage == DEV, F.when(F.col("differs"), UNSYNCED))
         .when(~in_dev & ~in_git, ORPHANED_OBJECT)
-        .when(deployed_here & F.col("is_uncommitted"), UNCOMMITTED_PROMOTION)
+        .when(of_own_stage("reached") & F.col("is_uncommitted"), UNCOMMITTED_PROMOTION)
     )
     sync_state = F.when(F.coalesce("differs", "name_differs"), OUT_OF_SYNC).otherwise(IN_SYNC)
     assessed = lookup(items, names, SCAN_ITEM).withColumns(

@@ -14,7 +14,7 @@ from stagewarden.sources.schemas import HTTP_OK
 
 def is_answered() -> Column:
     """Whether a response succeeded. A timeout has no status and counts as failed."""
-    return F.col("http_status").eqNullSafe(HTTP_OK)
+    return F.expr(f"http_status <=> {HTTP_OK}")
 
 
 @dataclass(frozen=True)

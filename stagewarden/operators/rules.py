@@ -8,13 +8,12 @@ v4  a Test or Prod item has no successful deployment to that stage in the lookba
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup, salt, stack, with_key_hash
 from stagewarden.functions import grading
-from stagewarden.functions.measures import is_true
-from stagewarden.functions.times import hours_between
+from stagewarden.functions.snippets import named, per_stage
 from stagewarden.vocabulary import DOWNSTREAM_STAGES, LOOKBACK_DAYS, PROD, SCAN_ITEM, TEST, UNKNOWN
 
 # The join key of results that have one row per scan and name.
@@ -48,6 +47,19 @@ DEV_COLUMNS = (
     "v3_modified_after_commit",
     "pending_promotion",
 )
+FINDING_COLUMNS = (
+    *DEV_COLUMNS,
+    "v4_direct_edit_test",
+    "v4_direct_edit_prod",
+    "v4_test_modified_at",
+    "v4_test_modified_by",
+    "v4_prod_modified_at",
+    "v4_prod_modified_by",
+    "is_violation",
+    "severity",
+    "scan_timestamp",
+    "v4_note",
+)
 
 
 def attach_last_promotion(items: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -60,13 +72,6 @@ def attach_last_commit(items: DataFrame, commits: DataFrame) -> DataFrame:
     return lookup(items, commits.select(*SCAN_ITEM, *COMMIT_COLUMNS), SCAN_ITEM)
 
 
-def drift_hours() -> Column:
-    """Hours from an item's last commit to a later edit; null unless rule v3 is broken."""
-    return F.when(
-        grading.flag_modified_after_commit(), hours_between("last_commit_at", "last_modified_at")
-    )
-
-
 def _apply_dev_rules(items: DataFrame) -> DataFrame:
     return items.withColumns(
         {
@@ -74,7 +79,7 @@ def _apply_dev_rules(items: DataFrame) -> DataFrame:
             "v2_promoted_while_dirty": grading.flag_promoted_while_dirty(),
             "v3_modified_after_commit": grading.flag_modified_after_commit(),
             "pending_promotion": grading.flag_pending_promotion(),
-            "drift_hours": drift_hours(),
+            "drift_hours": grading.drift_hours(),
         }
     )
 
@@ -82,7 +87,7 @@ def _apply_dev_rules(items: DataFrame) -> DataFrame:
 def dev_item_flags(git_status: DataFrame, promotions: DataFrame, commits: DataFrame) -> DataFrame:
     """Each Dev item with its latest commit and promotion, checked against rules v1 to v3."""
     items = attach_last_commit(attach_last_promotion(git_status, promotions), commits)
-    return _apply_dev_rules(items).select(*DEV_COLUMNS)
+    return _apply_dev_rules(items).selectExpr(*DEV_COLUMNS)
 
 
 def unverified_downstream(
@@ -108,36 +113,32 @@ def unverified_downstream(
 
 def _names_in_workspaces(dev_items: DataFrame, downstream: DataFrame) -> DataFrame:
     """Per scan and name: the salts of its Dev rows, and its first and last item in each stage."""
-
-    def per_stage(pick: str, values: str) -> Column:
-        picked = [
-            f"{pick}(struct(response_id, entry_pos, {values})) "
-            f"FILTER (WHERE stage = '{stage}') AS {stage}"
-            for stage in DOWNSTREAM_STAGES
-        ]
-        return F.expr(f"struct({', '.join(picked)})")
-
-    salts = "filter(sequence(min(salt), max(salt)), s -> getbit(bit_or(1L << salt), s) = 1)"
-    dev_names = dev_items.select(*SCAN_ITEM, "triplet_name", "scan_timestamp", "salt")
-    return group_by_hash(stack([dev_names, downstream]), SCAN_ITEM).agg(
-        F.any_value("triplet_name").alias("triplet_name"),
-        F.any_value("scan_timestamp").alias("scan_timestamp"),
-        F.expr(salts).alias("salts"),
-        F.isnotnull(F.min("salt")).alias("in_dev"),
-        per_stage("min", "item_display_name, item_type").alias("first"),
-        per_stage("max", "item_modified_at, item_modified_by").alias("last"),
+    first = "min(struct(response_id, entry_pos, item_display_name, item_type))"
+    last = "max(struct(response_id, entry_pos, item_modified_at, item_modified_by))"
+    in_stage = " FILTER (WHERE stage = '{stage}')"
+    columns = named(
+        triplet_name="any_value(triplet_name)",
+        scan_timestamp="any_value(scan_timestamp)",
+        in_dev="min(salt) IS NOT NULL",
+        salts="filter(sequence(min(salt), max(salt)), s -> getbit(bit_or(1L << salt), s) = 1)",
+        first=per_stage(first + in_stage),
+        last=per_stage(last + in_stage),
     )
+    dev_names = dev_items.select(*SCAN_ITEM, "triplet_name", "scan_timestamp", "salt")
+    return group_by_hash(stack([dev_names, downstream]), SCAN_ITEM).agg(*columns)
 
 
 def _apply_downstream_rule(names: DataFrame) -> DataFrame:
     """Flag names by rule v4, and drop those that are neither in Dev nor unverified."""
-
-    def unverified_in(stage: str) -> Column:
-        return F.isnotnull(f"first.{stage}") & ~is_true(f"reached.{stage}")
-
-    flagged = names.withColumns(
-        {"v4_direct_edit_test": unverified_in(TEST), "v4_direct_edit_prod": unverified_in(PROD)}
-    )
+    columns = []
+    for stage in DOWNSTREAM_STAGES:
+        unverified = f"if(reached.{stage}, NULL, last.{stage})"
+        columns += [
+            f"{unverified} IS NOT NULL AS v4_direct_edit_{stage.lower()}",
+            f"{unverified}.item_modified_at AS v4_{stage.lower()}_modified_at",
+            f"{unverified}.item_modified_by AS v4_{stage.lower()}_modified_by",
+        ]
+    flagged = names.selectExpr("*", *columns)
     return flagged.where("in_dev OR v4_direct_edit_test OR v4_direct_edit_prod")
 
 
@@ -147,20 +148,21 @@ def _merge_downstream_findings(names: DataFrame, dev_items: DataFrame) -> DataFr
     Spark cannot split a hot key on the optional side of an outer join, so this join is salted.
     A name is repeated only for the salts that its Dev rows have, which is usually one.
     """
-    salted = names.withColumn("salt", F.explode_outer("salts"))
+    history = (*COMMIT_COLUMNS, *PROMOTION_COLUMNS)
+    first_unverified = f"if(v4_direct_edit_test, first.{TEST}, first.{PROD})"
+    salted = names.selectExpr(
+        *(name for name in names.columns if name not in history),
+        *(f"if(in_dev, {name}, NULL) AS {name}" for name in history),
+        f"if(in_dev, NULL, {first_unverified}) AS stand_in",
+        "explode_outer(salts) AS salt",
+    )
     dev_rows = with_key_hash(dev_items.drop("triplet_name", "scan_timestamp"), SCAN_ITEM)
-    merged = salted.join(dev_rows, [*NAME_GROUP, "salt"], "left")
-    in_dev = F.col("in_dev")
-    first = F.col("first")
-    stand_in = F.when(F.col("v4_direct_edit_test"), first[TEST]).otherwise(first[PROD])
-    bare_row = {
-        "item_display_name": stand_in["item_display_name"],
-        "item_type": stand_in["item_type"],
-        "git_sync_state": UNKNOWN,
-        **dict.fromkeys((*COMMIT_COLUMNS, *PROMOTION_COLUMNS)),
-    }
-    return merged.withColumns(
-        {name: F.when(in_dev, F.col(name)).otherwise(bare) for name, bare in bare_row.items()}
+    return salted.join(dev_rows, [*NAME_GROUP, "salt"], "left").withColumns(
+        {
+            "item_display_name": F.coalesce("item_display_name", "stand_in.item_display_name"),
+            "item_type": F.coalesce("item_type", "stand_in.item_type"),
+            "git_sync_state": F.coalesce("git_sync_state", F.lit(UNKNOWN)),
+        }
     )
 
 
@@ -183,25 +185,14 @@ def detect_violations(
         .transform(_apply_downstream_rule)
         .join(commits, NAME_GROUP, "left")
     )
-    last = F.col("last")
-    test_edit = F.when(F.col("v4_direct_edit_test"), last[TEST])
-    prod_edit = F.when(F.col("v4_direct_edit_prod"), last[PROD])
-    worst_stage = F.when(F.col("v4_direct_edit_prod"), PROD).when(
-        F.col("v4_direct_edit_test"), TEST
-    )
-    return _apply_dev_rules(_merge_downstream_findings(names, dev_items)).select(
-        *DEV_COLUMNS,
-        "v4_direct_edit_test",
-        "v4_direct_edit_prod",
-        test_edit["item_modified_at"].alias("v4_test_modified_at"),
-        test_edit["item_modified_by"].alias("v4_test_modified_by"),
-        prod_edit["item_modified_at"].alias("v4_prod_modified_at"),
-        prod_edit["item_modified_by"].alias("v4_prod_modified_by"),
-        grading.flag_violation().alias("is_violation"),
-        grading.score_severity().alias("severity"),
-        "scan_timestamp",
-        grading.unverified_note(worst_stage, lookback_days).alias("v4_note"),
-    )
+    worst_stage = f"if(v4_direct_edit_prod, '{PROD}', if(v4_direct_edit_test, '{TEST}', NULL))"
+    grades = {
+        "is_violation": grading.flag_violation(),
+        "severity": grading.score_severity(),
+        "v4_note": grading.unverified_note(F.expr(worst_stage), lookback_days),
+    }
+    items = _apply_dev_rules(_merge_downstream_findings(names, dev_items))
+    return items.withColumns(grades).selectExpr(*FINDING_COLUMNS)
 
 
 def list_violations(findings: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
-from stagewarden.functions.measures import is_true, or_zero
+from stagewarden.functions.measures import is_true
+from stagewarden.functions.snippets import named
 from stagewarden.functions.times import hours_between
 from stagewarden.operators.responses import is_answered
 from stagewarden.sources.landing import Landing
@@ -34,15 +35,16 @@ def _list_states(landing: Landing) -> DataFrame:
     """Per scan, one flag per required list: true if whole, false if a page failed, else null."""
 
     def responses(table: str) -> DataFrame:
-        name = F.concat(F.lit("item_pages_"), "stage") if table == "item_pages" else F.lit(table)
-        return landing[table].select("scan_id", "http_status", name.alias("list"))
+        name = "'item_pages_' || stage" if table == "item_pages" else f"'{table}'"
+        return landing[table].selectExpr("scan_id", "http_status", f"{name} AS list")
 
-    whole = [
-        F.bool_and(F.when(F.col("list") == name, is_answered())).alias(name)
-        for name in REQUIRED_LISTS
-    ]
-    unauthorized = F.bool_or(F.col("http_status") == HTTP_UNAUTHORIZED).alias("unauthorized")
-    return stack(map(responses, REQUIRED_TABLES)).groupBy("scan_id").agg(*whole, unauthorized)
+    whole = {name: f"bool_and(answered) FILTER (WHERE list = '{name}')" for name in REQUIRED_LISTS}
+    return (
+        stack(map(responses, REQUIRED_TABLES))
+        .withColumn("answered", is_answered())
+        .groupBy("scan_id")
+        .agg(*named(**whole, unauthorized=f"bool_or(http_status = {HTTP_UNAUTHORIZED})"))
+    )
 
 
 def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame:
@@ -50,52 +52,48 @@ def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame
 
     ``among`` gives the manifests to look at in place of all landed ones.
     """
-    manifests = landing["scan_runs"] if among is None else among
 
-    def lists_in_state(state: bool | None) -> Column:
-        names = [F.when(F.col(name).eqNullSafe(state), name) for name in REQUIRED_LISTS]
-        return F.array_compact(F.array(*names))
+    def lists_that_are(state: str) -> str:
+        names = (f"if({name} IS {state}, '{name}', NULL)" for name in REQUIRED_LISTS)
+        return f"array_compact(array({', '.join(names)}))"
 
-    bad_lists = sum((~is_true(name)).cast("int") for name in REQUIRED_LISTS)
-    verdict = (
-        F.when(F.col("landed_at").isNull(), UNFINISHED)
-        .when(bad_lists > 0, ABORTED)
-        .otherwise(USABLE)
-    )
-    return manifests.join(_list_states(landing), "scan_id", "left").select(
+    manifests = landing["scan_runs"] if among is None else among
+    bad_lists = " + ".join(f"int({name} IS NOT TRUE)" for name in REQUIRED_LISTS)
+    return manifests.join(_list_states(landing), "scan_id", "left").selectExpr(
         *SCAN_COLUMNS,
-        verdict.alias("verdict"),
-        bad_lists.alias("bad_lists"),
-        lists_in_state(False).alias("failed_lists"),
-        lists_in_state(None).alias("missing_lists"),
-        is_true("unauthorized").alias("unauthorized"),
+        f"""CASE WHEN landed_at IS NULL THEN '{UNFINISHED}'
+                 WHEN {bad_lists} > 0 THEN '{ABORTED}'
+                 ELSE '{USABLE}' END AS verdict""",
+        f"{bad_lists} AS bad_lists",
+        f"{lists_that_are('FALSE')} AS failed_lists",
+        f"{lists_that_are('NULL')} AS missing_lists",
+        "unauthorized IS TRUE AS unauthorized",
     )
 
 
 def with_skipped_responses(scans: DataFrame, landing: Landing) -> DataFrame:
     """Add the faults that do not abort a scan: failed optional responses and no stage list."""
-    failed = stack(
-        landing[table]
-        .where(~is_answered())
-        .select("scan_id", "response_id", F.lit(table).alias("table"))
+    failed = ~is_answered()
+    failures = stack(
+        landing[table].where(failed).selectExpr("scan_id", "response_id", f"'{table}' AS source")
         for table in OPTIONAL_TABLES
     )
-    skipped = failed.distinct().groupBy("scan_id").agg(F.count("*").alias("skipped"))
+    skipped = failures.distinct().groupBy("scan_id").agg(F.count("*").alias("skipped"))
     staged = landing["stage_lists"].groupBy("scan_id").agg(F.bool_or(is_answered()).alias("staged"))
     return (
         scans.join(skipped, "scan_id", "left")
         .join(staged, "scan_id", "left")
-        .select(
+        .selectExpr(
             *scans.columns,
-            or_zero("skipped").alias("skipped_responses"),
-            (~is_true("staged")).alias("stages_missing"),
+            "coalesce(skipped, 0) AS skipped_responses",
+            "staged IS NOT TRUE AS stages_missing",
         )
     )
 
 
 def usable_scans(verdicts: DataFrame) -> DataFrame:
     """The scans that are complete enough to audit."""
-    return verdicts.where(F.col("verdict") == USABLE).select(*SCAN_COLUMNS)
+    return verdicts.where(f"verdict = '{USABLE}'").selectExpr(*SCAN_COLUMNS)
 
 
 def scan_order() -> Column:
@@ -137,14 +135,15 @@ def narrowed(landing: Landing, scans: DataFrame) -> Landing:
     scans are audited. Tables that are otherwise never joined to the manifests are filtered by a
     join of their own if most scans are left out.
     """
-    landed = landing["scan_runs"].agg(F.count("*")).scalar()
-    first, last, minority = scans.agg(
-        F.min("scan_id"), F.max("scan_id"), 2 * F.count("*") < landed
+    ids = stack([scans.selectExpr("scan_id AS chosen"), landing["scan_runs"].select("scan_id")])
+    first, last, minority = ids.selectExpr(
+        "min(chosen)", "max(chosen)", "2 * count(chosen) < count(scan_id)"
     ).first()
+    in_range = F.col("scan_id").between(first, last)
 
     def responses(table: str) -> DataFrame:
-        in_range = landing[table].where(F.col("scan_id").between(first, last))
-        return of_scans(in_range, scans) if minority and table in OPTIONAL_TABLES else in_range
+        rows = landing[table].where(in_range)
+        return of_scans(rows, scans) if minority and table in OPTIONAL_TABLES else rows
 
     return Landing(responses)
 

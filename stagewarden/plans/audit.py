@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.algorithms.joins import lookup
 from stagewarden.functions.times import within_lookback
@@ -177,9 +177,28 @@ class Audit:
         The audit must be of at most one scan per triplet.
         """
         witnesses = lookup(self.landing["scan_runs"], self.scans, ["triplet_name"], "left_semi")
-        promotions = Audit.of_selection(self.landing, witnesses, self.policy).promotion_history
-        return history.last_deployments(promotions, self.scans)
+        past = Audit(self.landing, witnesses, narrowed(self.landing, witnesses), self.policy)
+        return history.last_deployments(past.promotion_history, self.scans)
 
     def with_last_deployments(self, findings: DataFrame) -> DataFrame:
         """Findings of the audited scans in the form that is published and reported on."""
         return history.with_last_deployments(findings, self.last_deployments)
+
+
+def audit_all_scans(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Audit:
+    """:meth:`Audit.of_all_scans` for a data folder."""
+    return Audit.of_all_scans(Landing.at(spark, data_dir), policy)
+
+
+def audit_usable_scans(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> Audit:
+    """:meth:`Audit.of_usable_scans` for a data folder."""
+    return Audit.of_usable_scans(Landing.at(spark, data_dir), policy)
+
+
+def audit_current_scans(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> Audit:
+    """:meth:`Audit.of_current_scans` for a data folder."""
+    return Audit.of_current_scans(Landing.at(spark, data_dir), policy)

@@ -16,14 +16,13 @@ from stagewarden.jobs.publishing import (
 )
 from stagewarden.operators.scans import newer_than
 from stagewarden.operators.summaries import critical_alerts
-from stagewarden.plans.audit import Audit, Policy
+from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
 from stagewarden.sinks.warehouse import PUBLISHED_SCANS, Warehouse
 from stagewarden.sources.landing import Landing, stream_table
 from stagewarden.sources.schemas import TEXT, TIME, record
 from stagewarden.storage.scratch import materialize, output_folder
 from stagewarden.storage.tables import StoredTable
 from stagewarden.streaming.runner import run_stream
-from stagewarden.vocabulary import LOOKBACK_DAYS
 
 ALERT = record(
     scan_id=LongType(),
@@ -41,8 +40,8 @@ def refresh_on_arrival(
     output_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
     schema_name: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Audit scans as their manifests arrive and keep the fact tables at the newest usable one.
 
@@ -54,7 +53,7 @@ def refresh_on_arrival(
     def refresh(manifests: DataFrame, _micro_batch: int) -> None:
         landing = Landing.at(spark, data_dir)
         arrivals = newer_than(materialize(manifests, spark), warehouse.read(PUBLISHED_SCANS))
-        audit = Audit.of_current_scans(landing, Policy(lookback_days), among=arrivals)
+        audit = Audit.of_current_scans(landing, policy, among=arrivals)
         if not audit.scans.isEmpty():
             publish(warehouse, audit.scans, snapshot_facts(audit))
         write_current_summaries(warehouse)
@@ -77,7 +76,7 @@ def stream_critical_alerts(
     output_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Add one alert to ``alert_outbox`` for every arriving scan with critical findings.
 
@@ -89,7 +88,7 @@ def stream_critical_alerts(
     def raise_alerts(manifests: DataFrame, _micro_batch: int) -> None:
         landing = Landing.at(spark, data_dir)
         arrivals = outbox.unseen(materialize(manifests, spark).distinct(), "scan_id")
-        audit = Audit.of_usable_scans(landing, Policy(lookback_days), among=arrivals)
+        audit = Audit.of_usable_scans(landing, policy, among=arrivals)
         if not audit.scans.isEmpty():
             outbox.append(critical_alerts(audit.findings))
 

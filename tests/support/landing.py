@@ -86,8 +86,18 @@ class Fleet:
         self._response_ids = count(1)
 
     def scan(
-        self, scan_id, triplet, as_of, dev=None, test="", prod="", deployments=(), commits=None,
-        finished=True, failing=(), stage_names=("Dev", "Test", "Prod"),
+        self,
+        scan_id,
+        triplet,
+        as_of,
+        dev=None,
+        test="",
+        prod="",
+        deployments=(),
+        commits=None,
+        finished=True,
+        failing=(),
+        stage_names=("Dev", "Test", "Prod"),
     ):
         """Add a scan. ``dev`` maps names to Git states, ``commits`` names to dates."""
         time = utc(as_of)

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from stagewarden import cli
-from tests.support.results import tuples_of
 
 
 def test_options_follow_the_parameters_of_each_query():
@@ -19,6 +18,5 @@ def test_a_result_is_printed_or_saved(spark, sample_dir, output_dir, capsys, mon
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["executive_kpis", sample_dir])
     assert "compliance_rate" in capsys.readouterr().out
-    choices = ["--inventory-choices", '{"workspace": ["Dev"]}']
-    cli.main(["filtered_inventory", sample_dir, *choices, "--save", output_dir])
-    assert set(tuples_of(spark.read.parquet(output_dir), "workspace")) == {("Dev",)}
+    cli.main(["unverified_downstream", sample_dir, "--lookback-days", "7", "--save", output_dir])
+    assert "last 7 days" in spark.read.parquet(output_dir).first().v4_note

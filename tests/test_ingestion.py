@@ -1,10 +1,10 @@
 """From JSON text to typed tables and findings. The broken documents are made up for the tests."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from stagewarden.jobs.ingestion import ingest_raw_responses, scan_raw_responses
-from stagewarden.plans.scanning import detect_violations
+from stagewarden.plans.scanning import detect_violations, response_field_profile
 from stagewarden.sinks.schemas import FINDINGS
 from stagewarden.sources.landing import read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
@@ -119,3 +119,34 @@ def test_a_folder_of_json_lines_is_audited_despite_bad_lines(spark, tmp_path, ou
     assert tuples_of(stored(spark, output_dir, FINDINGS), "triplet_name") == [("a",), ("a",)]
     assert tuples_of(stored(spark, output_dir, "quarantine"), "scan_id") == [(2,)]
     assert stored(spark, output_dir, "unreadable_lines").count() == 2
+
+
+def test_the_field_profile_counts_every_value(spark, hostile, hostile_dir):
+    def paths(value, prefix=""):
+        for entry in value if isinstance(value, list) else [value]:
+            for name, member in entry.items() if isinstance(entry, dict) else ():
+                if member is not None:
+                    yield prefix + name
+                    yield from paths(member, f"{prefix}{name}.")
+
+    bodies = {row["response_id"]: row["body"] for row in hostile["raw_responses"]}
+    expected = Counter(
+        (receipt["kind"], path)
+        for receipt in expected_rows("ingest_raw_responses", hostile_dir)
+        if receipt["verdict"] == "accepted"
+        for path in paths(json.loads(bodies[receipt["response_id"]]))
+    )
+    profile = tuples_of(response_field_profile(spark, hostile_dir))
+    assert profile == sorted((*field, count, "filled") for field, count in expected.items())
+
+
+def test_the_field_profile_shows_a_renamed_field(spark, tmp_path):
+    body = '{"stages": [{"id": "s1", "name": "Dev"}, {"id": "s2", "name": {"en": "Test"}}]}'
+    response = {"response_id": 1, "http_status": 200, "kind": "stages", "body": body}
+    data_dir = write_tables(tmp_path, {"raw_responses": [response, response]})
+    assert tuples_of(response_field_profile(spark, data_dir)) == [
+        ("stages", "stages", 1, "filled"),
+        ("stages", "stages.displayName", 0, "never_filled"),
+        ("stages", "stages.id", 2, "filled"),
+        ("stages", "stages.name", 2, "undeclared"),
+    ]

@@ -137,7 +137,7 @@ def test_causes_and_blind_spots_of_rule_v4(spark, data_dir):
 
 
 def test_a_longer_lookback_verifies_older_deployments(spark, data_dir):
-    unverified = scanning.unverified_downstream(spark, data_dir, lookback_days=60)
+    unverified = scanning.unverified_downstream(spark, data_dir, Policy(lookback_days=60))
     (row,) = rows_of(unverified.where("stage = 'Prod'"))
     assert row["name_key"] == "echo" and "last 60 days" in row["v4_note"]
 
