@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
-from stagewarden.algorithms.ordering import top_per_key
+from stagewarden.algorithms.joins import SALTS, lookup, salt
+from stagewarden.algorithms.ordering import running
+from stagewarden.functions.snippets import named
+from stagewarden.functions.text import non_empty
 from stagewarden.models.features import DEPLOYMENT, describe_deployments
 from stagewarden.plans.audit import audit_all_scans
 from stagewarden.storage.scratch import materialize
@@ -16,16 +18,14 @@ SMOOTHING = 0.5
 # A trait is named as a reason from this many bits on: four times rarer than a usual value.
 NOTABLE_BITS = 2.0
 
-
-def _traits() -> dict[str, Column]:
-    """The habits that are learned, each as a label that is null where it is unknown."""
-    shift = (
-        F.when(F.col("on_weekend"), "weekend")
-        .when(F.col("off_hours"), "night")
-        .when(~F.col("off_hours"), "day")
-    )
-    size_class = F.floor(F.log2(F.col("steps") + 1) / 2).cast("string")
-    return {"deployer": F.col("performer_id"), "time": shift, "size": size_class}
+# The habits that are learned, each as a label that is null where it is unknown: who deploys, in
+# which four hours of the day, whether at weekends, and the number of items in powers of four.
+TRAITS = {
+    "deployer": "performer_id",
+    "hour": "string(start_hour DIV 4)",
+    "day": "string(on_weekend)",
+    "size": "string(floor(log2(steps + 1) / 2))",
+}
 
 
 def surprise(deployments: DataFrame) -> DataFrame:
@@ -35,10 +35,9 @@ def surprise(deployments: DataFrame) -> DataFrame:
     triplet's own variety: a new deployer surprises where one robot does all the work, but not
     where everybody deploys once. ``deployments`` is read several times.
     """
-    traits = _traits()
     observed = (
-        deployments.withColumns(traits)
-        .unpivot(DEPLOYMENT, list(traits), "trait", "value")
+        deployments.select(*DEPLOYMENT, *named(**TRAITS))
+        .unpivot(DEPLOYMENT, list(TRAITS), "trait", "value")
         .where("value IS NOT NULL")
     )
     habit, value = ["triplet_name", "trait"], ["triplet_name", "trait", "value"]
@@ -52,43 +51,44 @@ def surprise(deployments: DataFrame) -> DataFrame:
     rarity = lookup(counts, usual, habit).select(*value, excess.alias("bits"))
     bits = [
         F.max(F.when(F.col("trait") == name, F.col("bits")).otherwise(0.0)).alias(f"{name}_bits")
-        for name in traits
+        for name in TRAITS
     ]
     return lookup(observed, rarity, value).groupBy(*DEPLOYMENT).agg(*bits)
 
 
-def rank_unusual(deployments: DataFrame, per_triplet: int) -> DataFrame:
-    """Each triplet's most surprising deployments, among those with at least one notable trait."""
-    bits = {name: F.col(f"{name}_bits") for name in _traits()}
-    notable = [F.when(amount >= NOTABLE_BITS, name) for name, amount in bits.items()]
+def rank_by_surprise(deployments: DataFrame) -> DataFrame:
+    """Every deployment with its ``score``, its ``rank`` in its triplet, and any notable traits."""
+    bits = {trait: f"{trait}_bits" for trait in TRAITS}
+    notable = [F.when(F.col(amount) >= NOTABLE_BITS, trait) for trait, amount in bits.items()]
+    score = F.round(sum(map(F.col, bits.values())), 3)
+    # Many deployments share a score, so a hash both orders them and spreads them over slices.
+    place = salt("operation_id") - F.round(score * 1000).cast("long") * SALTS
     scored = (
-        surprise(deployments)
-        .withColumns(
-            {"score": F.round(sum(bits.values()), 3), "reasons": F.concat_ws(", ", *notable)}
+        deployments.join(surprise(deployments), DEPLOYMENT, "left")
+        .fillna(0.0, list(bits.values()))
+        .select(
+            "triplet_name",
+            F.lit(1).alias("rank"),
+            "operation_id",
+            "created_at",
+            "target_stage",
+            "performer_id",
+            "steps",
+            *bits.values(),
+            score.alias("score"),
+            non_empty(F.concat_ws(", ", *notable)).alias("reasons"),
+            place.alias("place"),
         )
-        .where("reasons != ''")
-    )
-    ranked = top_per_key(
-        scored, ["triplet_name"], F.desc("score"), ["operation_id"], per_triplet, "rank"
-    )
-    return ranked.join(deployments, DEPLOYMENT).select(
-        "triplet_name",
-        "rank",
-        "operation_id",
-        "created_at",
-        "target_stage",
-        "performer_id",
-        "steps",
-        *bits.values(),
-        "score",
-        "reasons",
     )
+    counted = {"rank": F.sum}
+    ranked = running(materialize(scored), ["triplet_name"], "place", counted, ["operation_id"], 1)
+    return ranked.drop("place")
 
 
-def unusual_deployments(spark: SparkSession, data_dir: str, per_triplet: int = 20) -> DataFrame:
-    """For an auditor: the deployments least like their triplet's usual people, hours and sizes."""
+def unusual_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For an auditor: deployments ranked by how unlike their triplet's habits they are."""
     audit = audit_all_scans(spark, data_dir)
     described = describe_deployments(
         audit.deployment_log, audit.landing["operation_details"], audit.scans
     )
-    return rank_unusual(materialize(described), per_triplet)
+    return rank_by_surprise(materialize(described))

@@ -50,6 +50,7 @@ def describe_deployments(
         "target_stage",
         "performer_id",
         "created_at",
+        hour.alias("start_hour"),
         (~hour.between(*WORKING_HOURS)).alias("off_hours"),
         (F.weekday(utc_date("created_at")) >= 5).alias("on_weekend"),
         "steps",

@@ -57,7 +57,9 @@ def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame
         names = (f"if({name} IS {state}, '{name}', NULL)" for name in REQUIRED_LISTS)
         return f"array_compact(array({', '.join(names)}))"
 
-    manifests = landing["scan_runs"] if among is None else among
+    manifests = landing["scan_runs"]
+    if among is not None:
+        manifests, landing = among, narrowed(landing, among)
     bad_lists = " + ".join(f"int({name} IS NOT TRUE)" for name in REQUIRED_LISTS)
     return manifests.join(_list_states(landing), "scan_id", "left").selectExpr(
         *SCAN_COLUMNS,

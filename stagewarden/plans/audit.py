@@ -110,13 +110,13 @@ class Audit:
         return deployments.flatten_operations(pages, self.scans, self.distinct)
 
     @cached_property
-    def recent_operations(self) -> DataFrame:
+    def operations_in_window(self) -> DataFrame:
         return self._filter_lookback(self.operations, "created_at")
 
     @cached_property
     def steps(self) -> DataFrame:
         """The deployed items of the lookback window."""
-        routed = directories.resolve_stages(self.recent_operations, self.stages)
+        routed = directories.resolve_stages(self.operations_in_window, self.stages)
         named = directories.resolve_users(routed, self.users)
         return deployments.flatten_deployment_steps(named, self.responses["operation_details"])
 
@@ -129,14 +129,14 @@ class Audit:
         return deployments.last_promotion(self.with_copies.successful_steps)
 
     @cached_property
-    def commits(self) -> DataFrame:
-        """The commits of the lookback window."""
+    def commits_in_window(self) -> DataFrame:
         listed = commits.flatten_commits(self.responses["commit_pages"], self.scans, self.distinct)
         return self._filter_lookback(listed, "committed_at")
 
     @cached_property
     def item_changes(self) -> DataFrame:
-        return commits.flatten_commit_changes(self.commits, self.responses["commit_changes"])
+        changes = self.responses["commit_changes"]
+        return commits.flatten_commit_changes(self.commits_in_window, changes)
 
     @cached_property
     def last_commits(self) -> DataFrame:

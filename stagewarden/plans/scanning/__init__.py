@@ -74,7 +74,8 @@ def recent_commits(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The newest commits of each scan's lookback window, ranked."""
-    return commits.recent_commits(audit_all_scans(spark, data_dir, policy).commits, limit)
+    audit = audit_all_scans(spark, data_dir, policy)
+    return commits.recent_commits(audit.commits_in_window, limit)
 
 
 def last_promotion(

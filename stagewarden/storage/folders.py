@@ -16,11 +16,11 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
     def hadoop_path(self):
         """The JVM objects for the file system and the path."""
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def absolute(self) -> Folder:
