@@ -41,7 +41,7 @@ def path_to_item(path: Column | str) -> Column:
 
 def has_path_segment(path: Column | str) -> Column:
     """Whether a path holds anything besides slashes."""
-    return F.ltrim(path, F.lit("/")) != ""
+    return F.replace(path, F.lit("/")) != ""
 
 
 def follows_ticket_convention(message: Column | str) -> Column:

@@ -21,7 +21,7 @@ URL_SETTING = "spark.stagewarden.jdbc.url"
 
 def _contents(audit: Audit, with_reports: bool) -> dict[str, DataFrame]:
     """The rows to load by table name, each computed once since a load reads them repeatedly."""
-    facts = snapshot_facts(audit)
+    facts = snapshot_facts(audit, audit.triplet_promotions)
     declared = (rows.select(*FACT_SCHEMAS[name].names) for name, rows in facts.items())
     tables = dict(zip(facts, materialize_all(*declared)))
     if with_reports:

@@ -44,6 +44,28 @@ def fold_commit_log(rows: DataFrame) -> DataFrame:
     return _fold_sightings(rows, ["commit_id", "triplet_name", "name_key"])
 
 
+def fold_promotion_log(rows: DataFrame) -> DataFrame:
+    """One row per triplet, deployment and item, with the greatest values of the newest scan."""
+    sighting = F.struct(
+        "last_seen_at", "scan_id", "completed_at", "target_stage", "source_stage", "triggered_by"
+    )
+    return (
+        rows.groupBy("operation_id", "triplet_name", "name_key")
+        .agg(F.max(sighting).alias("newest"))
+        .selectExpr(
+            "triplet_name",
+            "operation_id",
+            "name_key",
+            "newest.source_stage",
+            "newest.target_stage",
+            "newest.completed_at",
+            "newest.triggered_by",
+            "newest.last_seen_at",
+            "newest.scan_id",
+        )
+    )
+
+
 def deployment_log(operations: DataFrame, stages: DataFrame) -> DataFrame:
     """The log of all listed deployments. Stages are named by the scan of the newest sighting."""
     sightings = operations.where("operation_id IS NOT NULL").selectExpr(
@@ -86,27 +108,12 @@ def commit_log(item_changes: DataFrame) -> DataFrame:
     return fold_commit_log(sightings)
 
 
-def promotion_history(successful: DataFrame) -> DataFrame:
-    """One row per finished deployment to a known stage and item, as the newest scan saw it."""
-    promotions = successful.dropna(subset=["operation_id", "completed_at"]).where(
-        F.col("target_stage") != UNKNOWN
-    )
-    sighting = F.struct(
-        "scan_timestamp", "scan_id", "completed_at", "target_stage", "source_stage", "triggered_by"
-    )
-    return (
-        promotions.groupBy("operation_id", "triplet_name", "name_key")
-        .agg(F.max(sighting).alias("newest"))
-        .select(
-            "triplet_name",
-            "operation_id",
-            "name_key",
-            "newest.source_stage",
-            "newest.target_stage",
-            "newest.completed_at",
-            "newest.triggered_by",
-        )
+def promotion_log(successful: DataFrame) -> DataFrame:
+    """The log of which finished deployment brought which item to a known stage."""
+    sightings = successful.where(
+        f"operation_id IS NOT NULL AND completed_at IS NOT NULL AND target_stage != '{UNKNOWN}'"
     )
+    return fold_promotion_log(sightings.withColumnRenamed("scan_timestamp", "last_seen_at"))
 
 
 def last_deployments(history: DataFrame, scans: DataFrame) -> DataFrame:

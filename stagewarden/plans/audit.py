@@ -167,22 +167,20 @@ class Audit:
         return history.commit_log(self.with_copies.item_changes)
 
     @cached_property
-    def promotion_history(self) -> DataFrame:
-        return history.promotion_history(self.with_copies.successful_steps)
+    def promotion_log(self) -> DataFrame:
+        return history.promotion_log(self.with_copies.successful_steps)
 
     @cached_property
-    def last_deployments(self) -> DataFrame:
-        """When items last reached Test and Prod, as told by every landed scan of their triplet.
-
-        The audit must be of at most one scan per triplet.
-        """
+    def triplet_promotions(self) -> DataFrame:
+        """The promotion log of all landed scans of the audited triplets."""
         witnesses = lookup(self.landing["scan_runs"], self.scans, ["triplet_name"], "left_semi")
-        past = Audit(self.landing, witnesses, narrowed(self.landing, witnesses), self.policy)
-        return history.last_deployments(past.promotion_history, self.scans)
+        responses = narrowed(self.landing, witnesses)
+        return Audit(self.landing, witnesses, responses, self.policy).promotion_log
 
-    def with_last_deployments(self, findings: DataFrame) -> DataFrame:
-        """Findings of the audited scans in the form that is published and reported on."""
-        return history.with_last_deployments(findings, self.last_deployments)
+    def with_last_deployments(self, findings: DataFrame, promotions: DataFrame) -> DataFrame:
+        """Findings as they are published and reported on. It takes one scan per triplet."""
+        latest = history.last_deployments(promotions, self.scans)
+        return history.with_last_deployments(findings, latest)
 
 
 def audit_all_scans(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Audit:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.operators import controls, diagnostics, reconciliation, scans, summaries
+from stagewarden.operators.history import last_deployments
 from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
 from stagewarden.sources.compliance import read_compliance_tables
 from stagewarden.sources.landing import Landing
@@ -39,9 +40,8 @@ def unverified_causes(
 ) -> DataFrame:
     """The cause of each rule v4 finding: a real bypass, a set-up fault or an old deployment."""
     audit = audit_current_scans(spark, data_dir, policy)
-    return diagnostics.unverified_causes(
-        audit.downstream_items, audit.steps, audit.stages, audit.last_deployments
-    )
+    earlier = last_deployments(audit.triplet_promotions, audit.scans)
+    return diagnostics.unverified_causes(audit.downstream_items, audit.steps, audit.stages, earlier)
 
 
 def lookback_sensitivity(

@@ -23,7 +23,7 @@ from stagewarden.vocabulary import DOWNSTREAM_STAGES, PROD, TRIPLET_ITEM
 
 def _promotions(audit: Audit, stages: tuple[str, ...], *columns: str) -> DataFrame:
     """The promotions to ``stages`` with only the further columns that a query needs."""
-    history = controls.promotions_to(audit.promotion_history, *stages)
+    history = controls.promotions_to(audit.promotion_log, *stages)
     return history.select(*TRIPLET_ITEM, "target_stage", "completed_at", *columns)
 
 
@@ -35,7 +35,7 @@ def promotion_history(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Every successful item promotion that any scan has seen, beyond a single scan's window."""
-    return audit_all_scans(spark, data_dir, policy).promotion_history
+    return audit_all_scans(spark, data_dir, policy).promotion_log.drop("last_seen_at", "scan_id")
 
 
 def downstream_item_versions(spark: SparkSession, data_dir: str) -> DataFrame:

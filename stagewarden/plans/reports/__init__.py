@@ -15,7 +15,8 @@ def violation_summary(
 ) -> DataFrame:
     """Every violating item with readable flags, its drift band and its deployment context."""
     audit = audit_current_scans(spark, data_dir, policy)
-    return views.evaluate(views.VIOLATION_SUMMARY, audit.with_last_deployments(audit.findings))
+    findings = audit.with_last_deployments(audit.findings, audit.triplet_promotions)
+    return views.evaluate(views.VIOLATION_SUMMARY, findings)
 
 
 def direct_edits_downstream(
@@ -23,7 +24,7 @@ def direct_edits_downstream(
 ) -> DataFrame:
     """Items that bypassed deployment, once per affected stage, and when they last went through."""
     audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.with_last_deployments(audit.findings)
+    findings = audit.with_last_deployments(audit.findings, audit.triplet_promotions)
     return views.evaluate(views.DIRECT_EDITS_DOWNSTREAM, findings)
 
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -34,9 +34,14 @@ SETTINGS = {
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start a session. The recommended settings yield to what the cluster or the caller sets."""
+    chosen = list((overrides or {}).items())
+    # A configuration sees the cluster's defaults and ``--conf`` only once the JVM is running.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
+    for key, value in SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

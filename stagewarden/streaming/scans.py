@@ -8,12 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
-from stagewarden.jobs.publishing import (
-    publish,
-    published_summaries,
-    snapshot_facts,
-    write_current_summaries,
-)
+from stagewarden.jobs.publishing import publish, published_summaries, write_current_summaries
 from stagewarden.operators.scans import newer_than
 from stagewarden.operators.summaries import critical_alerts
 from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
@@ -55,7 +50,7 @@ def refresh_on_arrival(
         arrivals = newer_than(materialize(manifests, spark), warehouse.read(PUBLISHED_SCANS))
         audit = Audit.of_current_scans(landing, policy, among=arrivals)
         if not audit.scans.isEmpty():
-            publish(warehouse, audit.scans, snapshot_facts(audit))
+            publish(warehouse, audit)
         write_current_summaries(warehouse)
 
     manifests = stream_table(spark, data_dir, "scan_runs", files_per_batch)

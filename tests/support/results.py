@@ -30,7 +30,7 @@ def tuples_of(frame, *columns):
 
 def expected_rows(name, data_dir):
     """The result of a query's DuckDB statement."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
