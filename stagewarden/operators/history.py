@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup
+from stagewarden.functions.snippets import named, per_stage
 from stagewarden.operators.directories import resolve_stages
-from stagewarden.vocabulary import DOWNSTREAM_STAGES, PROD, SCAN_ITEM, TEST, UNKNOWN
+from stagewarden.vocabulary import PROD, SCAN_ITEM, TEST, TRIPLET_ITEM, UNKNOWN
 
 # Where a log row was last sighted. Together with ``last_seen_at`` it decides which row is newer.
 SIGHTING = ("scan_id", "response_id", "entry_pos")
@@ -121,15 +122,13 @@ def last_deployments(history: DataFrame, scans: DataFrame) -> DataFrame:
 
     ``scans`` holds at most one scan per triplet.
     """
-    latest = [
-        F.max(F.when(F.col("target_stage") == stage, F.col("completed_at"))).alias(stage)
-        for stage in DOWNSTREAM_STAGES
-    ]
+    arrivals = history.select(*TRIPLET_ITEM, "target_stage", "completed_at")
+    latest = per_stage("max(completed_at) FILTER (WHERE target_stage = '{stage}')")
     return (
-        lookup(history, scans, ["triplet_name"], "inner")
+        lookup(arrivals, scans, ["triplet_name"], "inner")
         .where("completed_at <= as_of")
         .groupBy(*SCAN_ITEM)
-        .agg(F.struct(*latest).alias("deployed_at"))
+        .agg(*named(deployed_at=latest))
     )
 
 
