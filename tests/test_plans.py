@@ -11,6 +11,9 @@ from stagewarden.algorithms.ordering import Events, as_of_join
 from stagewarden.catalog import QUERIES
 from tests.support.landing import Fleet
 
+# The JVM only interprets methods with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
 # What a large input brings about by itself: no broadcasts, and no merging of tiny partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,6 +83,15 @@ def test_findings_read_the_two_largest_tables_once(plan_of):
     assert [plan.count(f"{t}.parquet") for t in ("operation_details", "commit_changes")] == [1, 1]
 
 
+@pytest.mark.parametrize("name", ["load_deployment_steps", "detect_violations"])
+def test_generated_methods_stay_short_enough_to_be_compiled(spark, sample_dir, capsys, name):
+    result = QUERIES[name](spark, sample_dir)
+    result.toArrow()
+    result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id % 999) AS key", "id")
     with as_if_large(spark):
