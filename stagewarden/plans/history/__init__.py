@@ -131,14 +131,18 @@ def item_rename_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.item_rename_groups(audit.git_status, audit.downstream_items)
 
 
-def release_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_bundles(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Items that reach Prod together, directly or through others: what a rollback would touch."""
-    return lineage.release_bundles(promotion_history(spark, data_dir))
+    return lineage.release_bundles(promotion_history(spark, data_dir, policy))
 
 
-def promotion_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_chains(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Chain of custody: each Prod promotion traced back, stage by stage, to its origin."""
-    history = promotion_history(spark, data_dir).drop("triggered_by")
+    history = promotion_history(spark, data_dir, policy).drop("triggered_by")
     return lineage.promotion_chains(materialize(history))
 
 
@@ -146,7 +150,8 @@ def approx_active_items(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Estimated distinct items and authors active in commits, per day and over seven days."""
-    return profiling.active_items(audit_all_scans(spark, data_dir, policy).with_copies.item_changes)
+    audit = audit_all_scans(spark, data_dir, policy).with_copies
+    return profiling.active_items(audit.item_changes)
 
 
 def approx_drift_quantiles(

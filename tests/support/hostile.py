@@ -21,7 +21,8 @@ EVENT_TIMES = [
     for scan in SCAN_TIMES
     for days, early in ((-1, 0), (0, 0), (0.00625, 0), (7, 0), (23, 0), (30, 0), (30, 1))
 ]
-UNREADABLE_TIMES = ["", "n/a", "2026-02-30", "T08:15:00", "2026-03-01 ", "9" * 20, "0"]
+ODD_TIMES = ["", "n/a", "2026-02-30", "T08:15:00", "2026-03-01 ", "9" * 20]
+ODD_TIMES += ["0", "0001-01-01T00:00:00", "1969-12-31T23:30:00Z", "9999-12-31T23:59:59Z"]
 
 NAMES = ["Sales", " SALES", "sales\t", " Sales\x1f", "sale", "Übersicht", "在庫", "😀", "～"]
 NAMES += ["", " ", "Plan v3.1", "Plan v3", "Costs", "Cost", "Stock", "Risk", "x" * 300]
@@ -82,7 +83,7 @@ def _time_text(rng):
         time.strftime("%Y-%m-%d"),
         str(int(time.timestamp())),
         str(int(time.timestamp() * 1000)),
-        rng.choice(UNREADABLE_TIMES),
+        rng.choice(ODD_TIMES),
     ]
     return rng.choice(forms)
 
