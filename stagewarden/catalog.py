@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from stagewarden.jobs import dashboard as dashboard_jobs
 from stagewarden.jobs import database, ingestion, logs, publishing, validation
 from stagewarden.models import anomalies, failure, profiles
-from stagewarden.plans import dashboard, diagnostics, history, reports, scanning
+from stagewarden.plans.dashboard import queries as dashboard
+from stagewarden.plans.diagnostics import queries as diagnostics
+from stagewarden.plans.history import queries as history
+from stagewarden.plans.reports import queries as reports
+from stagewarden.plans.scanning import queries as scanning
 from stagewarden.streaming import counters, git_drift, missing_details, scans
 
 Query = Callable[..., DataFrame]

@@ -1,3 +1,4 @@
+-- DuckDB check. The size of each dashboard extract.
 SELECT 'executive_kpis' AS extract_name, count(*) AS row_count FROM @executive_kpis
 UNION ALL SELECT 'workspace_compliance', count(*) FROM @workspace_compliance
 UNION ALL SELECT 'violation_type_share', count(*) FROM @violation_type_share

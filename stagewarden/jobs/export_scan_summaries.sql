@@ -1,3 +1,4 @@
+-- DuckDB check. The JSON summary of every usable scan.
 SELECT
   scan_id, triplet_name,
   to_json(struct_pack(

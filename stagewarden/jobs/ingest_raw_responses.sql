@@ -1,3 +1,4 @@
+-- DuckDB check. The verdict and list length of every distinct raw response.
 WITH kinds(kind, list_path, object_paths) AS (VALUES
   ('git_status', '$.changes', ['', '.itemMetadata', '.itemMetadata.itemIdentifier']),
   ('items', '$.value', ['']),

@@ -1,3 +1,4 @@
+-- DuckDB check. Every commit of an item once, as last sighted.
 SELECT
   triplet_name, commit_id, name_key, committed_by, committed_at, commit_msg,
   min(as_of) OVER sightings AS first_seen_at

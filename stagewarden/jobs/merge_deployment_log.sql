@@ -1,3 +1,4 @@
+-- DuckDB check. Every listed deployment once, as last sighted.
 SELECT
   triplet_name, operation_id, operation_status, source_stage, target_stage, performer_id,
   created_at, completed_at, min(as_of) OVER sightings AS first_seen_at,

@@ -1,3 +1,4 @@
+-- DuckDB check. Which scan each fact table holds per triplet after all usable scans are published.
 WITH sizes AS (
   SELECT table_name, scan_id, count(*) AS row_count
   FROM (

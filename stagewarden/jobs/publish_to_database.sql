@@ -1 +1,2 @@
+-- DuckDB check. The findings that a database load holds.
 SELECT * EXCLUDE (scan_id, name_key, v4_note) FROM @current_findings

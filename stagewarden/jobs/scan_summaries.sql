@@ -1,3 +1,4 @@
+-- DuckDB check. The figures of every usable scan; the rate goes half to even in integer arithmetic.
 WITH git AS (
   SELECT s.scan_id, count(g.scan_id) AS tracked, count(*) FILTER (is_uncommitted) AS dirty
   FROM @usable_scans s LEFT JOIN @load_git_status g ON g.scan_id = s.scan_id

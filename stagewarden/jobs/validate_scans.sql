@@ -1,3 +1,4 @@
+-- DuckDB check. Each scan's verdict, faults and whether it is current.
 WITH whole_lists AS (
   SELECT scan_id, list FROM @required_responses
   WHERE list IN ('git', 'items Test', 'items Prod', 'operations', 'commits')

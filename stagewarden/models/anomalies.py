@@ -17,6 +17,7 @@ from stagewarden.storage.scratch import materialize
 SMOOTHING = 0.5
 # A trait is named as a reason from this many bits on: four times rarer than a usual value.
 NOTABLE_BITS = 2.0
+_SLICES_PER_SCORE = 32
 
 # The habits that are learned, each as a label that is null where it is unknown: who deploys, in
 # which four hours of the day, whether at weekends, and the number of items in powers of four.
@@ -80,8 +81,14 @@ def rank_by_surprise(deployments: DataFrame) -> DataFrame:
             place.alias("place"),
         )
     )
-    counted = {"rank": F.sum}
-    ranked = running(materialize(scored), ["triplet_name"], "place", counted, ["operation_id"], 1)
+    ranked = running(
+        materialize(scored),
+        ["triplet_name"],
+        "place",
+        {"rank": F.sum},
+        then_by=["operation_id"],
+        slice_width=SALTS // _SLICES_PER_SCORE,
+    )
     return ranked.drop("place")
 
 

@@ -1,128 +1 @@
-"""The queries behind the compliance dashboard, over ``inventory`` and ``violations``."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from stagewarden.operators import compliance_measures as measures
-from stagewarden.operators import compliance_model as model
-from stagewarden.operators import reconciliation, violation_records
-from stagewarden.operators.compliance_model import Choices
-from stagewarden.sources.compliance import read_compliance_table, read_compliance_tables
-from stagewarden.vocabulary import DOWNSTREAM_STAGES, ORPHANED_OBJECT, UNSYNCED
-
-# The slicer choices that apply unless the caller makes others.
-FLAGGED_DOWNSTREAM_CONTENT: Choices = {
-    "workspace": DOWNSTREAM_STAGES,
-    "object_type": ("Report", "Notebook"),
-    "has_violation": ("Yes",),
-}
-UNSYNCED_OR_ORPHANED: Choices = {"violation_type": (UNSYNCED, ORPHANED_OBJECT)}
-CRITICAL_ORPHANS: Choices = {"violation_type": (ORPHANED_OBJECT,), "workspace": DOWNSTREAM_STAGES}
-
-
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline cards: objects, violations, critical orphans and compliance rate."""
-    return measures.executive_kpis(*read_compliance_tables(spark, data_dir))
-
-
-def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory page's five cards, overall and with each single triplet selected."""
-    return measures.inventory_kpis(*read_compliance_tables(spark, data_dir))
-
-
-def workspace_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compliance rate of each workspace stage."""
-    return measures.workspace_compliance(*read_compliance_tables(spark, data_dir))
-
-
-def environment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per triplet: how much of Dev is present in Test and in Prod."""
-    return measures.environment_coverage(read_compliance_table(spark, data_dir, "inventory"))
-
-
-def violation_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations by type, largest first, with each type's share of the total."""
-    return measures.violation_type_share(read_compliance_table(spark, data_dir, "violations"))
-
-
-def violation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triplet by violation type matrix, with colour bands."""
-    return measures.violation_heatmap(read_compliance_table(spark, data_dir, "violations"))
-
-
-def object_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The object type by workspace matrix, with row, column and grand totals."""
-    return measures.object_distribution(read_compliance_table(spark, data_dir, "inventory"))
-
-
-def triplet_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triplets ranked by violations, with their most frequent type and compliance rate."""
-    return measures.triplet_health(*read_compliance_tables(spark, data_dir))
-
-
-def slicer_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, precomputed for every single-value combination of three inventory slicers."""
-    return measures.slicer_kpi_cube(*read_compliance_tables(spark, data_dir))
-
-
-def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices that the eight slicers offer."""
-    return model.filter_values(*read_compliance_tables(spark, data_dir))
-
-
-def apply_filters(
-    spark: SparkSession,
-    data_dir: str,
-    inventory_choices: Choices = FLAGGED_DOWNSTREAM_CONTENT,
-    violation_choices: Choices = UNSYNCED_OR_ORPHANED,
-) -> DataFrame:
-    """The violations that remain under slicer choices on both tables."""
-    tables = read_compliance_tables(spark, data_dir)
-    _, violations = model.apply_filters(*tables, inventory_choices, violation_choices)
-    return violations
-
-
-def filtered_inventory(
-    spark: SparkSession, data_dir: str, inventory_choices: Choices = FLAGGED_DOWNSTREAM_CONTENT
-) -> DataFrame:
-    """The inventory rows that remain under slicer choices: the other half of ``apply_filters``."""
-    tables = read_compliance_tables(spark, data_dir)
-    inventory, _ = model.apply_filters(*tables, inventory_choices, {})
-    return inventory
-
-
-def violations_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violation records, showing whether each object exists in Dev and in Git."""
-    return model.violations_detail(*read_compliance_tables(spark, data_dir))
-
-
-def inventory_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full inventory, with each object's violation type or Clean."""
-    return model.inventory_detail(*read_compliance_tables(spark, data_dir))
-
-
-def drill_through(
-    spark: SparkSession, data_dir: str, selection: Choices = CRITICAL_ORPHANS
-) -> DataFrame:
-    """The inventory rows behind a selection of violations."""
-    inventory, violations = read_compliance_tables(spark, data_dir)
-    return model.drill_through(inventory, model.choose(violations, "violations", selection))
-
-
-def violation_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the recorded violations have been known, by triplet and type."""
-    return violation_records.violation_aging(read_compliance_table(spark, data_dir, "violations"))
-
-
-def frequent_violating_names(
-    spark: SparkSession, data_dir: str, min_share: float = 0.002
-) -> DataFrame:
-    """Object names behind many violations across all triplets, such as a shared template."""
-    violations = read_compliance_table(spark, data_dir, "violations")
-    return violation_records.frequent_names(violations, min_share)
-
-
-def reconcile_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported orphans in Test and Prod, checked against what the inventory says."""
-    return reconciliation.reconcile_orphans(*read_compliance_tables(spark, data_dir))
+"""Queries behind the compliance dashboard, with the DuckDB statements that check them."""

@@ -1,3 +1,4 @@
+-- DuckDB check. The inventory rows behind a selection of violations.
 SELECT * FROM @inventory_rows i
 WHERE EXISTS (
   FROM violations v

@@ -1,3 +1,4 @@
+-- DuckDB check. Per triplet: how much of Dev is present in Test and in Prod.
 SELECT
   triplet_name, count(*) FILTER (exists_in_dev) AS in_dev,
   count(*) FILTER (exists_in_test) AS in_test, count(*) FILTER (exists_in_prod) AS in_prod,

@@ -1,3 +1,4 @@
+-- DuckDB check. The headline cards: objects, violations, critical orphans and compliance rate.
 SELECT *, 100 * (total_objects - total_violations) / nullif(total_objects, 0) AS compliance_rate
 FROM (
   SELECT

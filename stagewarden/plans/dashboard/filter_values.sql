@@ -1,3 +1,4 @@
+-- DuckDB check. The choices that the eight slicers offer.
 SELECT 'inventory' AS table_name, 'triplet_name' AS column_name, triplet_name AS filter_value
 FROM inventory
 UNION SELECT 'inventory', 'workspace', workspace FROM inventory

@@ -1,3 +1,4 @@
+-- DuckDB check. The full inventory, with each object's violation type or Clean.
 SELECT i.*, coalesce(min(v.violation_type), 'Clean') AS violation_flag
 FROM @inventory_rows i
 LEFT JOIN violations v

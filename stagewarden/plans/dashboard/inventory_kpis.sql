@@ -1,3 +1,4 @@
+-- DuckDB check. The inventory page's five cards, overall and with each single triplet selected.
 WITH cards AS (
   SELECT
     grouping(triplet_name) = 1 AS is_total, triplet_name, count(*) AS total_objects,

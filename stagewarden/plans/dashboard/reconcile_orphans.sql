@@ -1,3 +1,4 @@
+-- DuckDB check. The reported orphans in Test and Prod, checked against what the inventory says.
 WITH listed AS (
   SELECT triplet_name, workspace, lower(object_name) AS object_key, count(*) AS listed_rows,
     count(*) FILTER (exists_in_dev OR exists_in_git) = 0 AS orphan

@@ -1,3 +1,5 @@
+-- DuckDB check. The cards, precomputed for every single-value combination of three inventory
+-- slicers.
 WITH selections AS (
   SELECT
     workspace, object_type, has_violation, grouping(workspace) = 1 AS all_workspaces,

@@ -1,3 +1,4 @@
+-- DuckDB check. Triplets ranked by violations, with their most frequent type and compliance rate.
 WITH per_triplet AS (
   SELECT
     triplet_name, sum(reports)::BIGINT AS total_violations,

@@ -1,3 +1,4 @@
+-- DuckDB check. How long the recorded violations have been known, by triplet and type.
 WITH cases AS (
   SELECT
     triplet_name, violation_type, count(*) AS n,

@@ -1,3 +1,4 @@
+-- DuckDB check. The triplet by violation type matrix, with colour bands.
 SELECT *, ['0', '1-3', '1-3', '1-3', '4+'][
   1 + least(COLUMNS('^(unsynced|orphaned_object|uncommitted_promotion|other_types)$'), 4)
 ] AS "\1_band"

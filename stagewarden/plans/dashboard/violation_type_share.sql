@@ -1,3 +1,4 @@
+-- DuckDB check. Violations by type, largest first, with each type's share of the total.
 SELECT
   violation_type, count(*) AS total_violations,
   100 * count(*) / (SELECT count(*) FROM violations) AS share_pct,

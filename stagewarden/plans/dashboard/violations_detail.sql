@@ -1,3 +1,4 @@
+-- DuckDB check. The violation records, showing whether each object exists in Dev and in Git.
 SELECT
   v.triplet_name, v.workspace, v.object_name, v.object_type, v.violation_type, v.sync_state,
   if(bool_or(i.exists_in_dev), '✓', '✗') AS exists_in_dev,

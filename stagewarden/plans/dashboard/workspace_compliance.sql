@@ -1,3 +1,4 @@
+-- DuckDB check. The compliance rate of each workspace stage.
 WITH related AS (
   SELECT workspace, count(*) AS reports
   FROM violations v

@@ -1,115 +1 @@
-"""Checks on each triplet's current scan that explain, qualify or add to its findings."""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from stagewarden.operators import controls, diagnostics, reconciliation, scans, summaries
-from stagewarden.operators.history import last_deployments
-from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
-from stagewarden.sources.compliance import read_compliance_tables
-from stagewarden.sources.landing import Landing
-from stagewarden.storage.scratch import materialize
-from stagewarden.vocabulary import DOWNSTREAM_STAGES, LOOKBACK_DAYS, SCAN_ITEM
-
-
-def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triplets whose audit has silently gone stale, for instance through an expired token."""
-    landing = Landing.at(spark, data_dir)
-    return scans.scan_coverage(materialize(scans.scan_verdicts(landing)))
-
-
-def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release gate: a triplet may promote only while Dev has no uncommitted item or conflict."""
-    audit = audit_current_scans(spark, data_dir)
-    return summaries.promotion_gate(audit.landing["scan_runs"], audit.scans, audit.git_status)
-
-
-def edited_after_deployment(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Test and Prod items edited in place after their last deployment, which rule v4 misses."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return diagnostics.edited_after_deployment(audit.downstream_items, audit.successful_steps)
-
-
-def unverified_causes(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The cause of each rule v4 finding: a real bypass, a set-up fault or an old deployment."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    earlier = last_deployments(audit.triplet_promotions, audit.scans)
-    return diagnostics.unverified_causes(audit.downstream_items, audit.steps, audit.stages, earlier)
-
-
-def lookback_sensitivity(
-    spark: SparkSession,
-    data_dir: str,
-    windows: Sequence[int] = (7, 14, 21, LOOKBACK_DAYS),
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """How many Test and Prod items rule v4 would flag under other lookback windows."""
-    audit = audit_current_scans(spark, data_dir, Policy(max(windows), policy.stage_aliases))
-    return diagnostics.lookback_sensitivity(audit.downstream_items, audit.successful_steps, windows)
-
-
-def expiring_verifications(
-    spark: SparkSession, data_dir: str, warning_days: int = 7, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Items that rule v4 will flag soon only because their last deployment ages out."""
-    audit = audit_current_scans(spark, data_dir, policy).with_copies
-    return diagnostics.expiring_verifications(
-        audit.downstream_items, audit.successful_steps, policy.lookback_days, warning_days
-    )
-
-
-def failed_step_promotions(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Items that pass rule v4 although every step that deployed them failed."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return diagnostics.failed_step_promotions(audit.downstream_items, audit.successful_steps)
-
-
-def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different items that share one name key, and so wrongly share their history."""
-    audit = audit_current_scans(spark, data_dir).with_copies
-    return diagnostics.name_collisions(audit.git_status, audit.downstream_items)
-
-
-def similar_name_matches(
-    spark: SparkSession, data_dir: str, max_distance: int = 2, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The deployed items that an unverified item may be a renamed or mistyped copy of."""
-    audit = audit_current_scans(spark, data_dir, policy).with_copies
-    deployed = controls.promotions_to(audit.successful_steps, *DOWNSTREAM_STAGES).selectExpr(
-        *SCAN_ITEM, "triplet_name", "target_stage AS stage"
-    )
-    return diagnostics.similar_name_matches(
-        audit.downstream_items, materialize(deployed.distinct()), max_distance
-    )
-
-
-def unlisted_deployers(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """People who deployed to a workspace in which they hold no role."""
-    audit = audit_current_scans(spark, data_dir, policy).with_copies
-    return controls.unlisted_deployers(
-        audit.operations, audit.stages, audit.responses["role_pages"]
-    )
-
-
-def reconcile_scan_with_dashboard(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Test and Prod objects on which the scans and the dashboard's files disagree."""
-    audit = audit_current_scans(spark, data_dir, policy).with_copies
-    return reconciliation.reconcile_scan_with_dashboard(
-        audit.scans,
-        audit.downstream_items,
-        audit.successful_steps,
-        *read_compliance_tables(spark, data_dir),
-    )
+"""Queries that explain and qualify findings, with the DuckDB statements that check them."""

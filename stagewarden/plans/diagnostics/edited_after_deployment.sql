@@ -1,3 +1,5 @@
+-- DuckDB check. Test and Prod items edited in place after their last deployment, which rule v4
+-- misses.
 SELECT
   response_id, entry_pos, triplet_name, stage, item_display_name, item_modified_by,
   item_modified_at, completed_at AS last_deployed_at,

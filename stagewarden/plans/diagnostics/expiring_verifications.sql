@@ -1,3 +1,4 @@
+-- DuckDB check. Items that rule v4 will flag soon only because their last deployment ages out.
 SELECT
   triplet_name, stage, name_key, max(created_at) + INTERVAL 30 DAY AS expires_at,
   $hours(expires_at - scan_timestamp) AS hours_left,

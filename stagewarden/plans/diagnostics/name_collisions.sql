@@ -1,3 +1,4 @@
+-- DuckDB check. Different items that share one name key, and so wrongly share their history.
 SELECT
   triplet_name, coalesce(stage, 'Dev') AS stage, name_key, count(DISTINCT item_id) AS item_ids,
   count(DISTINCT nullif(replace(item_type, 'Synapse', ''), '')) AS item_types,

@@ -1,3 +1,5 @@
+-- DuckDB check. Release gate: a triplet may promote only while Dev has no uncommitted item or
+-- conflict.
 WITH checked AS (
   SELECT triplet_name, scan_id, count(*) FILTER (git_sync_state = 'Uncommitted') AS "uncommitted",
     count(*) FILTER (git_sync_state = 'Conflict') AS conflicts

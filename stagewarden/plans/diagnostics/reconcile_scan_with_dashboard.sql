@@ -1,3 +1,4 @@
+-- DuckDB check. Test and Prod objects on which the scans and the dashboard's files disagree.
 WITH mentions(source, triplet_name, stage, name_key) AS (
   SELECT 'scan', triplet_name, stage, name_key FROM @current_items
   UNION SELECT 'unverified', triplet_name, stage, name_key

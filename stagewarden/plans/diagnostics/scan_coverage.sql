@@ -1,3 +1,5 @@
+-- DuckDB check. Triplets whose audit has silently gone stale, for instance through an expired
+-- token.
 SELECT
   s.triplet_name, count(*) AS scans, count(*) FILTER (verdict = 'usable') AS usable_scans,
   c.as_of AS last_usable_at,

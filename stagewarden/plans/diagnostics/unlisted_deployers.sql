@@ -1,3 +1,4 @@
+-- DuckDB check. People who deployed to a workspace in which they hold no role.
 SELECT
   o.triplet_name, target_stage, performer_id, user_name,
   count(DISTINCT operation_id) AS operations, max(created_at) AS last_started_at

@@ -1,3 +1,5 @@
+-- DuckDB check. The cause of each rule v4 finding: a real bypass, a set-up fault or an old
+-- deployment.
 SELECT triplet_name, stage, name_key, item_rows, CASE
   WHEN name_key = '' THEN 'no_name'
   WHEN NOT EXISTS (FROM @stage_directory s WHERE s.scan_id = u.scan_id AND stage_name = stage)

@@ -1,163 +1 @@
-"""Queries that span scans: trends, release controls and lineage."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from stagewarden.functions.grading import drift_hours
-from stagewarden.operators import controls, lineage, profiling, rules, trends
-from stagewarden.operators.commits import message_compliance
-from stagewarden.operators.scans import scan_verdicts, usable_scans
-from stagewarden.operators.summaries import scan_summary
-from stagewarden.plans.audit import (
-    DEFAULT_POLICY,
-    Audit,
-    Policy,
-    audit_all_scans,
-    audit_usable_scans,
-)
-from stagewarden.sources.landing import Landing
-from stagewarden.storage.scratch import materialize, materialize_all
-from stagewarden.vocabulary import DOWNSTREAM_STAGES, PROD, TRIPLET_ITEM
-
-
-def _promotions(audit: Audit, stages: tuple[str, ...], *columns: str) -> DataFrame:
-    """The promotions to ``stages`` with only the further columns that a query needs."""
-    history = controls.promotions_to(audit.promotion_log, *stages)
-    return history.select(*TRIPLET_ITEM, "target_stage", "completed_at", *columns)
-
-
-def _commits(audit: Audit, *columns: str) -> DataFrame:
-    return audit.commit_log.select(*TRIPLET_ITEM, "commit_id", "committed_at", *columns)
-
-
-def promotion_history(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Every successful item promotion that any scan has seen, beyond a single scan's window."""
-    return audit_all_scans(spark, data_dir, policy).promotion_log.drop("last_seen_at", "scan_id")
-
-
-def downstream_item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When Test and Prod items appeared, changed name or type, and vanished."""
-    audit = audit_usable_scans(spark, data_dir).with_copies
-    sequence = trends.scan_sequence(audit.scans)
-    return trends.downstream_item_versions(audit.downstream_items, sequence)
-
-
-def violation_trend(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Open violations across all triplets, day by day."""
-    landing = Landing.at(spark, data_dir)
-    usable = usable_scans(scan_verdicts(landing))
-    audit = Audit.of_selection(landing, trends.last_scans_of_day(usable), policy)
-    return trends.violation_trend(scan_summary(audit.scans, audit.findings))
-
-
-def finding_transitions(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """What opened, was resolved, escalated or eased from one scan to the next."""
-    audit = audit_usable_scans(spark, data_dir, policy)
-    sequence = materialize(trends.scan_sequence(audit.scans))
-    return trends.finding_transitions(audit.findings, sequence)
-
-
-def violation_episodes(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """How long each item stayed in violation, and which ones relapsed."""
-    audit = audit_usable_scans(spark, data_dir, policy)
-    return trends.violation_episodes(audit.findings, trends.scan_sequence(audit.scans))
-
-
-def dirty_at_promotion(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Whether an item was really uncommitted when it was promoted, rather than only now."""
-    usable = audit_usable_scans(spark, data_dir, policy)
-    all_scans = Audit.of_all_scans(usable.landing, policy)
-    history = _promotions(all_scans, DOWNSTREAM_STAGES, "operation_id")
-    return controls.dirty_at_promotion(materialize(history), usable.scans, usable.git_status)
-
-
-def prod_without_test(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Prod promotions that no fresh Test promotion of the item came before."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    history = _promotions(audit, DOWNSTREAM_STAGES, "operation_id", "triggered_by")
-    return controls.prod_without_test(materialize(history))
-
-
-def self_promoted_changes(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Separation of duties: Prod promotions made by the author of the item's latest commit."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    history, commits = materialize_all(
-        _promotions(audit, (PROD,), "operation_id", "triggered_by"), _commits(audit, "committed_by")
-    )
-    return controls.self_promoted_changes(history, commits)
-
-
-def commit_to_prod_lead_time(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """How long each committed change waited to reach Test and Prod."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    commits, history = materialize_all(_commits(audit), _promotions(audit, DOWNSTREAM_STAGES))
-    return controls.commit_to_prod_lead_time(commits, history)
-
-
-def deployment_reliability(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Weekly deployment frequency, failure rate and time to recover, per triplet and stage."""
-    log = audit_all_scans(spark, data_dir, policy).deployment_log
-    outcomes = log.select("triplet_name", "target_stage", "operation_status", "created_at")
-    return controls.deployment_reliability(materialize(outcomes))
-
-
-def commit_message_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per triplet and author: how many commit messages start with a ticket id."""
-    return message_compliance(Landing.at(spark, data_dir)["commit_pages"])
-
-
-def item_rename_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that one item has had, linked through any chain of renames."""
-    audit = audit_all_scans(spark, data_dir).with_copies
-    return lineage.item_rename_groups(audit.git_status, audit.downstream_items)
-
-
-def release_bundles(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Items that reach Prod together, directly or through others: what a rollback would touch."""
-    return lineage.release_bundles(promotion_history(spark, data_dir, policy))
-
-
-def promotion_chains(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Chain of custody: each Prod promotion traced back, stage by stage, to its origin."""
-    history = promotion_history(spark, data_dir, policy).drop("triggered_by")
-    return lineage.promotion_chains(materialize(history))
-
-
-def approx_active_items(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Estimated distinct items and authors active in commits, per day and over seven days."""
-    audit = audit_all_scans(spark, data_dir, policy).with_copies
-    return profiling.active_items(audit.item_changes)
-
-
-def approx_drift_quantiles(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Estimated typical and extreme hours between last commit and last edit, by item type."""
-    audit = audit_usable_scans(spark, data_dir, policy)
-    items = rules.attach_last_commit(audit.git_status, audit.last_commits)
-    return profiling.drift_quantiles(items.withColumn("drift_hours", drift_hours()))
+"""Queries that span scans, with the DuckDB statements that check them."""

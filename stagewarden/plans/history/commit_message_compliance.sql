@@ -1,3 +1,4 @@
+-- DuckDB check. Per triplet and author: how many commit messages start with a ticket id.
 SELECT
   triplet_name, lower(committed_by) AS author, count(*) AS commits,
   count(*) FILTER (regexp_matches(message, '^[A-Z][A-Z0-9]*-[0-9]+: [^\t-\r\x1c-\x1f\x{85}\p{Z}]'))

@@ -1,3 +1,4 @@
+-- DuckDB check. How long each committed change waited to reach Test and Prod.
 SELECT *, $hours(reached_test_at - committed_at) AS hours_to_test,
   $hours(reached_prod_at - committed_at) AS hours_to_prod
 FROM (

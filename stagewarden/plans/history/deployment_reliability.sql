@@ -1,3 +1,5 @@
+-- DuckDB check. Weekly deployment frequency, failure rate and time to recover, per triplet and
+-- stage.
 WITH operations AS (
   SELECT *, (
     SELECT min(fix.created_at) FROM @merge_deployment_log fix

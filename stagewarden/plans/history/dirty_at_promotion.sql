@@ -1,3 +1,4 @@
+-- DuckDB check. Whether an item was really uncommitted when it was promoted, rather than only now.
 WITH witnessed AS (
   SELECT h.*, s.scan_id, s.as_of
   FROM @promotion_history h

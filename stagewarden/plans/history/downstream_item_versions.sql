@@ -1,3 +1,4 @@
+-- DuckDB check. When Test and Prod items appeared, changed name or type, and vanished.
 WITH listed AS (
   FROM @load_downstream_items JOIN @usable_scans USING (scan_id, triplet_name)
   WHERE item_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- DuckDB check. What opened, was resolved, escalated or eased from one scan to the next.
 WITH earlier AS (
   SELECT next_scan_id AS scan_id, name_key, severity, weight
   FROM @worst_severities JOIN @usable_scans USING (scan_id)

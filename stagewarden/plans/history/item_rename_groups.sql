@@ -1,3 +1,4 @@
+-- DuckDB check. The names that one item has had, linked through any chain of renames.
 WITH RECURSIVE members AS (
   SELECT DISTINCT triplet_name, name_key, item_id
   FROM (FROM @load_git_status UNION ALL BY NAME FROM @load_downstream_items)

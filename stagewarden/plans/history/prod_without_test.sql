@@ -1,3 +1,4 @@
+-- DuckDB check. Prod promotions that no fresh Test promotion of the item came before.
 SELECT *, if(last_test_at IS NULL, 'never_tested', 'not_retested') AS reason
 FROM (
   SELECT

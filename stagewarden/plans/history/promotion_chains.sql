@@ -1,3 +1,4 @@
+-- DuckDB check. Chain of custody: each Prod promotion traced back, stage by stage, to its origin.
 WITH RECURSIVE predecessors AS (
   SELECT triplet_name, name_key, later.operation_id AS origin_operation_id, earlier
   FROM @promotion_history later JOIN @promotion_history earlier USING (triplet_name, name_key)

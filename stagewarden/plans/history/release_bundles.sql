@@ -1,3 +1,5 @@
+-- DuckDB check. Items that reach Prod together, directly or through others: what a rollback would
+-- touch.
 WITH RECURSIVE members AS (
   SELECT triplet_name, name_key, operation_id FROM @promotion_history WHERE target_stage = 'Prod'
 ), labels(triplet_name, name_key, bundle_key) USING KEY (triplet_name, name_key) AS (

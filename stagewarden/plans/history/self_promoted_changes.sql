@@ -1,3 +1,5 @@
+-- DuckDB check. Separation of duties: Prod promotions made by the author of the item's latest
+-- commit.
 SELECT
   triplet_name, operation_id, name_key, triggered_by, completed_at, min(commit_id) AS commit_id,
   committed_at

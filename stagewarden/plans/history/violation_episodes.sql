@@ -1,3 +1,4 @@
+-- DuckDB check. How long each item stayed in violation, and which ones relapsed.
 SELECT
   triplet_name, name_key,
   row_number() OVER (PARTITION BY triplet_name, name_key ORDER BY run)::INT AS episode,

@@ -1,3 +1,4 @@
+-- DuckDB check. Open violations across all triplets, day by day.
 WITH represented AS (
   SELECT scan_date, s.*
   FROM (SELECT DISTINCT as_of::DATE AS scan_date FROM @usable_scans)

@@ -1,73 +1 @@
-"""The seven report views for each triplet's current scan, computed without publishing first."""
-
-from __future__ import annotations
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from stagewarden.operators import report_views as views
-from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
-
-
-def violation_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Every violating item with readable flags, its drift band and its deployment context."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.with_last_deployments(audit.findings, audit.triplet_promotions)
-    return views.evaluate(views.VIOLATION_SUMMARY, findings)
-
-
-def direct_edits_downstream(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Items that bypassed deployment, once per affected stage, and when they last went through."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.with_last_deployments(audit.findings, audit.triplet_promotions)
-    return views.evaluate(views.DIRECT_EDITS_DOWNSTREAM, findings)
-
-
-def pending_promotions(
-    spark: SparkSession,
-    data_dir: str,
-    report_time: datetime | None = views.REPORT_TIME,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The queue of committed, clean items, with the hours they have waited for deployment."""
-    view = views.at_report_time(views.PENDING_PROMOTIONS, report_time)
-    return views.evaluate(view, audit_current_scans(spark, data_dir, policy).findings)
-
-
-def git_health_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Each triplet's headline figures on Git state and violations."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return views.evaluate(
-        views.GIT_HEALTH_SUMMARY, audit.findings, git_status=audit.git_status, scans=audit.scans
-    )
-
-
-def violations_by_person(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """A leaderboard that keeps forgotten commits apart from direct Test and Prod edits."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return views.evaluate(views.VIOLATIONS_BY_PERSON, audit.findings)
-
-
-def deployment_ops_with_status(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Recent deployments beside the present severity and Git state of each deployed item."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return views.evaluate(views.DEPLOYMENT_OPS_WITH_STATUS, audit.findings, steps=audit.steps)
-
-
-def item_type_breakdown(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Violations per triplet and item type, split by severity."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return views.evaluate(views.ITEM_TYPE_BREAKDOWN, audit.findings)
+"""The report views as queries, with the DuckDB statements that check them."""

@@ -1,3 +1,4 @@
+-- DuckDB check. Current findings with the last deployment to each stage that flags them.
 SELECT
   *,
   (SELECT max(completed_at) FROM @promotion_history h

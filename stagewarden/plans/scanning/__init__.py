@@ -1,145 +1 @@
-"""The steps of the audit, from landed responses to findings."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from stagewarden.algorithms.joins import KEY_HASH
-from stagewarden.operators import (
-    commits,
-    deployments,
-    directories,
-    profiling,
-    response_fields,
-    rules,
-)
-from stagewarden.operators.items import GIT_WORKING_COLUMNS
-from stagewarden.plans.audit import (
-    DEFAULT_POLICY,
-    Policy,
-    audit_all_scans,
-    audit_current_scans,
-    audit_usable_scans,
-)
-from stagewarden.sources import raw
-from stagewarden.sources.landing import Landing, read_table
-from stagewarden.storage.scratch import materialize
-
-
-def load_git_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Dev item of every scan, classified by its state against Git."""
-    return audit_all_scans(spark, data_dir).git_status.drop(*GIT_WORKING_COLUMNS)
-
-
-def load_downstream_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Test and Prod item of every scan, from all pages of the item lists."""
-    return audit_all_scans(spark, data_dir).downstream_items
-
-
-def load_deployment_steps(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Every item deployed within each scan's lookback window, with people and stages named."""
-    return audit_all_scans(spark, data_dir, policy).steps.drop("scan_timestamp")
-
-
-def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable name of each user id, per scan."""
-    return directories.user_directory(Landing.at(spark, data_dir)["role_pages"])
-
-
-def stage_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and position of each deployment stage id, per scan."""
-    return directories.stage_directory(Landing.at(spark, data_dir)["stage_lists"])
-
-
-def commit_item_changes(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Every path changed within each scan's lookback window, attributed to an item."""
-    return audit_all_scans(spark, data_dir, policy).item_changes.drop("scan_timestamp")
-
-
-def last_commit_per_item(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The latest commit that touched each item, per scan."""
-    return audit_all_scans(spark, data_dir, policy).last_commits.drop(KEY_HASH)
-
-
-def recent_commits(
-    spark: SparkSession,
-    data_dir: str,
-    limit: int = commits.RECENT_COMMITS,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The newest commits of each scan's lookback window, ranked."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    return commits.recent_commits(audit.commits_in_window, limit)
-
-
-def last_promotion(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The latest successful promotion of each item to any stage, per scan."""
-    return audit_all_scans(spark, data_dir, policy).last_promotions.drop(KEY_HASH, "reached")
-
-
-def last_promotion_by_stage(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The latest successful promotion of each item to each stage, per scan."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    return deployments.last_promotion_by_stage(audit.successful_steps)
-
-
-def deployment_stats(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Per scan: how many deployments it found, and how many of their rows lack an item name."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    return deployments.deployment_stats(audit.steps, audit.scans)
-
-
-def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct time text of the deployment and commit logs with its UTC reading, if any."""
-    landing = Landing.at(spark, data_dir)
-    return profiling.normalize_timestamps(landing["operation_pages"], landing["commit_pages"])
-
-
-def response_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields that each kind of raw response holds, to notice when a service changes."""
-    responses = read_table(spark, data_dir, "raw_responses").dropDuplicates(["response_id"])
-    checked = raw.parse_responses(responses).select("kind", "body", "verdict")
-    accepted = materialize(checked).where(f"verdict = '{raw.ACCEPTED}'")
-    return response_fields.response_field_profile(accepted)
-
-
-def dev_item_flags(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Every Dev item of every scan, checked against rules v1 to v3."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    return rules.dev_item_flags(audit.git_status, audit.last_promotions, audit.last_commits)
-
-
-def unverified_downstream(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Rule v4: the Test and Prod items of every scan that no recent deployment put there."""
-    return audit_all_scans(spark, data_dir, policy).unverified
-
-
-def detect_violations(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The findings of every usable scan: each item with its rule flags and severity."""
-    return audit_usable_scans(spark, data_dir, policy).findings
-
-
-def list_violations(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The violating items of each triplet's current scan, with the note that explains rule v4."""
-    audit = audit_current_scans(spark, data_dir, policy)
-    return rules.list_violations(audit.findings)
+"""Queries for each step of the audit, with the DuckDB statements that check them."""

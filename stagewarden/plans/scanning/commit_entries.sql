@@ -1,3 +1,4 @@
+-- DuckDB check. Every entry of the distinct answered commit lists, with its date parsed.
 SELECT
   response_id, (pos - 1)::INT AS entry_pos, scan_id, triplet_name, fetched_at, e.commit_id,
   e.author.email AS committed_by, e.author.date AS author_date,

@@ -1,3 +1,4 @@
+-- DuckDB check. Every path changed within each scan's lookback window, attributed to an item.
 WITH paths AS (
   SELECT scan_id, commit_id, unnest(changes) AS e, generate_subscripts(changes, 1) AS pos
   FROM (SELECT * FROM commit_changes WHERE http_status = 200

@@ -1,3 +1,5 @@
+-- DuckDB check. Per scan: how many deployments it found, and how many of their rows lack an item
+-- name.
 SELECT
   s.scan_id, s.triplet_name, count(DISTINCT operation_id) AS operations,
   count(item_display_name) AS named_rows,

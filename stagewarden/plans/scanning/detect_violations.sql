@@ -1,3 +1,4 @@
+-- DuckDB check. The findings of every usable scan: each item with its rule flags and severity.
 WITH subjects AS (
   FROM @dev_item_flags
   UNION ALL BY NAME

@@ -1,3 +1,4 @@
+-- DuckDB check. Every Dev item of every scan, checked against rules v1 to v3.
 SELECT
   scan_id, triplet_name, name_key, item_id, item_display_name, item_type, git_sync_state,
   last_modified_by, last_modified_at, last_commit_at, last_commit_by, last_commit_msg,

@@ -1,3 +1,4 @@
+-- DuckDB check. Every entry of the distinct answered Git status pages, with its state.
 SELECT
   scan_id, triplet_name, $utc(fetched_at) AS fetched_at, workspace_id, workspace_head,
   remote_commit_hash, e, $name_key(e.item_metadata.display_name) AS name_key,

@@ -1,3 +1,4 @@
+-- DuckDB check. The latest successful promotion of each item to any stage, per scan.
 SELECT
   scan_id, name_key, any_value(completed_at ORDER BY place) AS last_promoted_at,
   any_value(target_stage ORDER BY place, target_stage DESC) AS promoted_to_stage,

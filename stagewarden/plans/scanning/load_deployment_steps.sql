@@ -1,3 +1,5 @@
+-- DuckDB check. Every item deployed within each scan's lookback window, with people and stages
+-- named.
 WITH steps AS (
   SELECT scan_id, operation_id, true AS present, unnest(execution_plan.steps) AS step
   FROM (SELECT * FROM operation_details WHERE http_status = 200

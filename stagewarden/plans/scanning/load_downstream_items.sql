@@ -1,3 +1,4 @@
+-- DuckDB check. Every Test and Prod item of every scan, from all pages of the item lists.
 SELECT
   response_id, (pos - 1)::INT AS entry_pos, scan_id, s.triplet_name, workspace_id, stage,
   e.id AS item_id, e.display_name AS item_display_name, $name_key(e.display_name) AS name_key,

@@ -1,3 +1,4 @@
+-- DuckDB check. Every Dev item of every scan, classified by its state against Git.
 SELECT
   scan_id, s.triplet_name, e.item_metadata.item_identifier.object_id AS item_id,
   e.item_metadata.display_name AS item_display_name, name_key,

@@ -1,3 +1,5 @@
+-- DuckDB check. Each distinct time text of the deployment and commit logs with its UTC reading, if
+-- any.
 SELECT source_field, raw_text, parsed_at, count(*) AS occurrences
 FROM (
   SELECT 'execution_start_time', execution_start_time, created_at FROM @operation_entries

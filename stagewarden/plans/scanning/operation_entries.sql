@@ -1,3 +1,4 @@
+-- DuckDB check. Every entry of the distinct answered deployment lists, with its times parsed.
 SELECT
   response_id, pos, scan_id, triplet_name, $utc(fetched_at) AS fetched_at, e.id AS operation_id,
   e.status AS operation_status, e.source_stage_id, e.target_stage_id,

@@ -1,3 +1,4 @@
+-- DuckDB check. The newest commits of each scan's lookback window, ranked.
 SELECT
   scan_id,
   row_number() OVER (PARTITION BY scan_id ORDER BY committed_at DESC, response_id, entry_pos)::INT

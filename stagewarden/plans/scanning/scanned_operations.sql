@@ -1,3 +1,4 @@
+-- DuckDB check. The listed deployments of scans that have a manifest, with their stages named.
 SELECT
   o.* REPLACE (s.triplet_name AS triplet_name), as_of,
   coalesce(origin.stage_name, 'Unknown') AS source_stage,

@@ -1,3 +1,4 @@
+-- DuckDB check. The name and position of each deployment stage id, per scan.
 SELECT
   scan_id, e.id AS stage_id, (pos - 1)::INT AS stage_pos,
   coalesce(nullif(e.display_name, ''), ['Dev', 'Test', 'Prod'][pos], 'Stage' || (pos - 1))

@@ -1,3 +1,4 @@
+-- DuckDB check. Rule v4: the Test and Prod items of every scan that no recent deployment put there.
 SELECT
   response_id, entry_pos, scan_id, triplet_name, stage, item_display_name, name_key, item_type,
   item_modified_at, item_modified_by, if(stage = 'Prod', 'CRITICAL', 'MEDIUM') AS v4_severity,

@@ -1,3 +1,4 @@
+-- DuckDB check. The readable name of each user id, per scan.
 SELECT
   scan_id, e.principal.id AS user_id,
   coalesce(nullif(e.principal.user_principal_name, ''), nullif(e.principal.display_name, ''),

@@ -1,3 +1,4 @@
+-- DuckDB check. One alert per usable scan with critical findings.
 SELECT
   scan_id, triplet_name, scan_timestamp AS as_of,
   count(*) FILTER (severity = 'CRITICAL') AS critical_violations,

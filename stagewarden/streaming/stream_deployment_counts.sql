@@ -1,3 +1,4 @@
+-- DuckDB check. Distinct finished deployments per triplet and day.
 SELECT
   triplet_name, completed_at::DATE AS end_date,
   count(DISTINCT operation_id) FILTER (operation_status = 'Succeeded') AS succeeded,

@@ -1,3 +1,4 @@
+-- DuckDB check. Distinct responses and their faults per half hour and kind.
 SELECT
   time_bucket(INTERVAL 30 MINUTE, $utc(fetched_at)) AS window_start, kind, count(*) AS responses,
   count(*) FILTER (http_status IS DISTINCT FROM 200) AS failed,

@@ -1,3 +1,4 @@
+-- DuckDB check. Each name ever seen uncommitted, and whether it still is.
 WITH newest AS (
   SELECT triplet_name, last(scan_id ORDER BY fetched_at, scan_id) AS newest_scan_id
   FROM git_status_pages WHERE http_status = 200 GROUP BY ALL

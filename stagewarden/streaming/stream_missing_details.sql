@@ -1,3 +1,4 @@
+-- DuckDB check. The listed deployments with no detail response within half an hour.
 SELECT DISTINCT scan_id, operation_id, fetched_at AS listed_at
 FROM @operation_entries o
 WHERE operation_id IS NOT NULL

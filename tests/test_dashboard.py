@@ -6,7 +6,7 @@ import pytest
 
 from stagewarden.jobs.dashboard import build_compliance_tables, refresh_compliance_model
 from stagewarden.operators.compliance_model import apply_filters
-from stagewarden.plans import dashboard
+from stagewarden.plans.dashboard import queries as dashboard
 from stagewarden.sources.compliance import read_compliance_table, read_compliance_tables
 from stagewarden.sources.schemas import INVENTORY
 from tests.support.landing import Deployment, Fleet, write_tables

@@ -5,8 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from stagewarden.plans.diagnostics import similar_name_matches
-from stagewarden.plans.history import approx_active_items, approx_drift_quantiles
+from stagewarden.plans.diagnostics.queries import similar_name_matches
+from stagewarden.plans.history.queries import approx_active_items, approx_drift_quantiles
 from tests.support.brute_force import edit_distance
 from tests.support.results import expected_rows, rows_of, tuples_of
 

@@ -4,7 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 from stagewarden.jobs.ingestion import ingest_raw_responses, scan_raw_responses
-from stagewarden.plans.scanning import detect_violations, response_field_profile
+from stagewarden.plans.scanning.queries import detect_violations, response_field_profile
 from stagewarden.sinks.schemas import FINDINGS
 from stagewarden.sources.landing import read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS

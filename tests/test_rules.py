@@ -6,8 +6,10 @@ from datetime import datetime
 import pytest
 
 from stagewarden.jobs.publishing import export_scan_summaries
-from stagewarden.plans import diagnostics, reports, scanning
 from stagewarden.plans.audit import Audit, Policy
+from stagewarden.plans.diagnostics import queries as diagnostics
+from stagewarden.plans.reports import queries as reports
+from stagewarden.plans.scanning import queries as scanning
 from stagewarden.sources.landing import Landing
 from tests.support.landing import Deployment, Fleet
 from tests.support.results import rows_of, tuples_of
