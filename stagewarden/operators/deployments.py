@@ -50,13 +50,17 @@ def flatten_operations(
     )
 
 
-def flatten_deployment_steps(operations: DataFrame, operation_details: DataFrame) -> DataFrame:
-    """One row per deployed item of ``operations``, whose stages and performers are named.
+def attach_steps(operations: DataFrame, operation_details: DataFrame) -> DataFrame:
+    """Add to each deployment the steps of its last details, as one list per field."""
+    request = ["operation_id", "scan_id"]
+    return lookup(operations, STEPS.last_answers(operation_details, request), request)
+
+
+def flatten_deployment_steps(detailed: DataFrame) -> DataFrame:
+    """One row per deployed item, from deployments with their stages, performer and steps.
 
     A deployment without steps, or whose details did not land, keeps one row without an item.
     """
-    request = ["operation_id", "scan_id"]
-    detailed = lookup(operations, STEPS.last_answers(operation_details, request), request)
     has_step = F.isnotnull("step_pos")
     derived = {
         "name_key": F.when(has_step, name_key("item_display_name")),

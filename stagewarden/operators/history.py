@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup
 from stagewarden.functions.snippets import named, per_stage
+from stagewarden.functions.text import name_key
 from stagewarden.operators.directories import resolve_stages
-from stagewarden.vocabulary import PROD, SCAN_ITEM, TEST, TRIPLET_ITEM, UNKNOWN
+from stagewarden.vocabulary import PROD, SCAN_ITEM, SUCCEEDED, TEST, TRIPLET_ITEM, UNKNOWN
 
 # Where a log row was last sighted. Together with ``last_seen_at`` it decides which row is newer.
 SIGHTING = ("scan_id", "response_id", "entry_pos")
@@ -45,18 +46,18 @@ def fold_commit_log(rows: DataFrame) -> DataFrame:
     return _fold_sightings(rows, ["commit_id", "triplet_name", "name_key"])
 
 
-def fold_promotion_log(rows: DataFrame) -> DataFrame:
+def fold_promotion_log(rows: DataFrame, item: str = "name_key") -> DataFrame:
     """One row per triplet, deployment and item, with the greatest values of the newest scan."""
     sighting = F.struct(
         "last_seen_at", "scan_id", "completed_at", "target_stage", "source_stage", "triggered_by"
     )
     return (
-        rows.groupBy("operation_id", "triplet_name", "name_key")
+        rows.groupBy("operation_id", "triplet_name", item)
         .agg(F.max(sighting).alias("newest"))
         .selectExpr(
             "triplet_name",
             "operation_id",
-            "name_key",
+            item,
             "newest.source_stage",
             "newest.target_stage",
             "newest.completed_at",
@@ -109,12 +110,22 @@ def commit_log(item_changes: DataFrame) -> DataFrame:
     return fold_commit_log(sightings)
 
 
-def promotion_log(successful: DataFrame) -> DataFrame:
-    """The log of which finished deployment brought which item to a known stage."""
-    sightings = successful.where(
-        f"operation_id IS NOT NULL AND completed_at IS NOT NULL AND target_stage != '{UNKNOWN}'"
+def promotion_log(detailed: DataFrame) -> DataFrame:
+    """The log of which successful deployment brought which named item to a known stage.
+
+    Most scans report a deployment with the same list of items. These repeats are folded while
+    they are still one row each, before the lists are taken apart.
+    """
+    sightings = detailed.where(
+        f"operation_status = '{SUCCEEDED}' AND completed_at IS NOT NULL "
+        f"AND target_stage != '{UNKNOWN}'"
+    ).withColumnRenamed("scan_timestamp", "last_seen_at")
+    return fold_promotion_log(
+        fold_promotion_log(sightings, item="item_display_name")
+        .withColumn("name", F.explode("item_display_name"))
+        .withColumn("name_key", name_key("name"))
+        .where("name_key != ''")
     )
-    return fold_promotion_log(sightings.withColumnRenamed("scan_timestamp", "last_seen_at"))
 
 
 def last_deployments(history: DataFrame, scans: DataFrame) -> DataFrame:

@@ -114,11 +114,15 @@ class Audit:
         return self._filter_lookback(self.operations, "created_at")
 
     @cached_property
-    def steps(self) -> DataFrame:
-        """The deployed items of the lookback window."""
+    def detailed_operations(self) -> DataFrame:
+        """The deployments of the lookback window with their stages, performer and steps."""
         routed = directories.resolve_stages(self.operations_in_window, self.stages)
         named = directories.resolve_users(routed, self.users)
-        return deployments.flatten_deployment_steps(named, self.responses["operation_details"])
+        return deployments.attach_steps(named, self.responses["operation_details"])
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        return deployments.flatten_deployment_steps(self.detailed_operations)
 
     @cached_property
     def successful_steps(self) -> DataFrame:
@@ -168,7 +172,7 @@ class Audit:
 
     @cached_property
     def promotion_log(self) -> DataFrame:
-        return history.promotion_log(self.with_copies.successful_steps)
+        return history.promotion_log(self.with_copies.detailed_operations)
 
     @cached_property
     def triplet_promotions(self) -> DataFrame:
