@@ -83,7 +83,7 @@ def within_lookback(time: str, as_of: str, days: int) -> Column:
 
 def utc_date(time: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(time), DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))
 
 
 def utc_week_start(time: Column | str) -> Column:

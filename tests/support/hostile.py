@@ -24,7 +24,7 @@ EVENT_TIMES = [
 ODD_TIMES = ["", "n/a", "2026-02-30", "T08:15:00", "2026-03-01 ", "9" * 20]
 ODD_TIMES += ["0", "0001-01-01T00:00:00", "1969-12-31T23:30:00Z", "9999-12-31T23:59:59Z"]
 
-NAMES = ["Sales", " SALES", "sales\t", " Sales\x1f", "sale", "Übersicht", "在庫", "😀", "～"]
+NAMES = ["Sales", " SALES", "sales\t", "\xa0Sales\x1f", "sale", "Übersicht", "在庫", "😀", "～"]
 NAMES += ["", " ", "Plan v3.1", "Plan v3", "Costs", "Cost", "Stock", "Risk", "x" * 300]
 CHANGES = ["Added", "Modified", "Deleted", "", "", "", ""]
 TYPES = ["Report", "Notebook", "SynapseNotebook", "SynapseJobSynapse", "Synapse", ""]
@@ -57,7 +57,7 @@ POOLS = {
     "violation_type": ["UNSYNCED", "ORPHANED_OBJECT", "UNCOMMITTED_PROMOTION", "unsynced", ""],
     "type": TYPES,
     "status": ["Succeeded"] * 5 + ["Failed", "Failed", "Running", "succeeded"],
-    "comment": ["OPS-1: Fix", "A1-22: é\nmore", "OPS-1:  x", "ops-1: x", "", "😀" * 201],
+    "comment": ["OPS-1: Fix", "A1-22: é\nmore", "OPS-1: \xa0x", "ops-1: x", "", "😀" * 201],
     "path": [f"/{name}.Report/a" for name in NAMES] + ["/", "", "//Risk//a", "/.config", "Stock"],
     "workspace": ["Dev", "Test", "Prod", "prod"],
     "sync_state": ["Synced", "Unsynced", "synced"],

@@ -75,7 +75,7 @@ def test_dates_and_weeks_are_those_of_utc(check):
 def test_name_key_strips_exactly_unicode_white_space(check):
     spaces = [chr(point) for point in range(sys.maxunicode + 1) if chr(point).isspace()]
     expected = {f"{space}A{space}B{space}": f"a{space}b" for space in spaces}
-    expected |= {None: "", " \t": "", "​Ä": "​ä", "ΟΔΟΣ": "οδος", "à…": "à…"}
+    expected |= {None: "", " \t": "", "\u200bÄ": "\u200bä", "ΟΔΟΣ": "οδος", "à…": "à…"}
     check(text.name_key, expected)
 
 
