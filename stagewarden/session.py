@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -44,6 +45,25 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to its largest shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master

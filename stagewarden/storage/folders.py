@@ -59,12 +59,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, contents: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         files, target = (self / name).hadoop_path()
         _, draft = (self / f"_draft-{uuid.uuid4().hex}").hadoop_path()
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if files.exists(target) or not files.rename(draft, target):

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, output_dir) if output_dir else _new_folder(spark, "trial")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new shared folder that goes when the application or the :func:`scratch_scope` ends."""
+    folder = _new_folder(spark, label).create()
+    files, made_here = folder.hadoop_path()
+    if scope := _scope.get():
+        scope.callback(files.delete, made_here, True)
+    else:
+        files.deleteOnExit(made_here)
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a new shared folder, for results that are read several times.
 
@@ -44,13 +55,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     session to continue in, which frees a micro-batch from the restricted session of its stream.
     """
     spark = spark or rows.sparkSession
-    folder = _new_folder(spark, "step")
+    folder = scratch_folder(spark, "step") / "rows"
     rows.write.parquet(folder.path)
-    files, made_here = folder.hadoop_path()
-    if scope := _scope.get():
-        scope.callback(files.delete, made_here, True)
-    else:
-        files.deleteOnExit(made_here)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -59,6 +65,13 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return list(concurrently(frames[0].sparkSession, materialize, frames).values())
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove what it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block materializes as soon as it ends, as a long-running stream must."""
