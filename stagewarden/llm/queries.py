@@ -9,12 +9,37 @@ from stagewarden.llm import recipe
 from stagewarden.llm.columns import or_empty, word_count
 from stagewarden.llm.curriculum import cycle_schedules, plan_curriculum, training_order
 from stagewarden.llm.exact_dedup import mark_exact_copies
+from stagewarden.llm.jaccard_join import jaccard_components
+from stagewarden.llm.packing import pack_by_retrieval
+from stagewarden.llm.quality_classifier import grade_documents
+from stagewarden.llm.quality_rules import (
+    apply_quality_rules,
+    calibrate_anomaly_rule,
+    rule_statistics,
+)
 from stagewarden.llm.recipe import read_corpus_table
 from stagewarden.llm.sharding import assign_shards
+from stagewarden.llm.toxicity import score_toxicity, train_toxicity_model
 from stagewarden.llm.url_filter import judge_urls, rule_table
 from stagewarden.storage.scratch import materialize
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a fixed fifth are ``held_out`` of the fit."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    held_out = remainder.eqNullSafe(0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = train_toxicity_model(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, in the order of first reading."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -42,6 +67,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being more than junk, and whether it stays."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return grade_documents(docs, recipe.quality_model(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard and slot for each document, with even row counts and equal texts kept together."""
     contents = or_empty("text").cast("binary")
@@ -62,6 +93,38 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among its lexical neighbours, with a checksum."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack_by_retrieval(docs, recipe.tokenizer_file(tokenizer_dir), recipe.END_OF_DOCUMENT_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "instance"
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether it passes the base rules and the forest."""
+    statistics = materialize(rule_statistics(read_corpus_table(spark, data_dir, "documents")))
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    return apply_quality_rules(statistics, calibrate_anomaly_rule(statistics, labels)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "anomaly",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard of 0.75 over 5-word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by its longest site ``rule``, else by an unwanted ``pattern``."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagewarden.llm.ordinal import OrdinalModel
+from stagewarden.llm.quality_classifier import train_quality_classifier
 from stagewarden.llm.url_filter import ALLOW, BLOCK, Rule, site_rule
 
 # Weights at the start, the middle and the end of training, dealt to the sources in turn. They
@@ -12,6 +17,12 @@ SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 0.75, 2.0))
 
 SHARDS = 40
 
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 1
+
+# The grades of the quality classifier, from worst to best. Selection asks for more than junk.
+JUNK, WELL_FORMED_BUT_TOXIC, WELL_FORMED = GRADES = range(3)
+
 SITE_RULES = (
     site_rule(ALLOW, "com", "/"),
     site_rule(BLOCK, "example.com", "/en/"),
@@ -40,3 +51,17 @@ URL_RULES = (*SITE_RULES, *(Rule(pattern, pattern) for pattern in UNWANTED_PATTE
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<name>.parquet`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer in the given folder, or in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
+    """The classifier for the ``GRADES`` that the ``quality`` and ``toxic`` labels add up to."""
+    well_formed = F.when(F.col("toxic") > 0, WELL_FORMED_BUT_TOXIC).otherwise(WELL_FORMED)
+    grade = F.when(F.col("quality") > 0, well_formed).when(F.col("quality") == 0, JUNK)
+    ratings = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("label"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return train_quality_classifier(docs, ratings, len(GRADES))
