@@ -35,6 +35,7 @@ PRIOR_TEXTS = 2.0
 # A word enters the lexicon with at least these log-odds and this likelihood-ratio statistic.
 MIN_LOG_ODDS = 1.0
 MIN_G_STATISTIC = 12.0
+CHANCE_EXAMPLES = 100
 
 TOXICITY_SCHEMA = (
     "score double, passages array<struct<start: long, end: long, score: double, p_value: double>>"
@@ -190,7 +191,8 @@ def _unseen_passages(examples: DataFrame, lexicons: Sequence[Lexicon]) -> pa.Tab
             found = lexicon.passages(tokens)
             lengths, scores = pa.array(np.diff(tokens.bounds)), to_lists(found.scores, found.bounds)
             parts.append((rows["family"], rows["toxic"], lengths, scores))
-        return dict(zip(("family", "toxic", "tokens", "scores"), map(pa.concat_arrays, zip(*parts))))
+        columns = map(pa.concat_arrays, zip(*parts))
+        return dict(zip(("family", "toxic", "tokens", "scores"), columns))
 
     schema = "family long, toxic int, tokens long, scores array<double>"
     return map_chunks(examples, search, schema).toArrow().sort_by("family")
@@ -219,9 +221,12 @@ def train_toxicity_model(
     owners = owners_of(bounds)
     law = ExtremeValueLaw.fit(scores[toxic[owners] == 0], int(tokens[toxic == 0].sum()))
     surprises = -law.log_p_values(scores, tokens[owners])
-    # The empty text is added as one more harmless example.
-    evidence = _evidence(surprises, np.append(bounds, bounds[-1]), significance)
-    curve = fit_ordinal(evidence, 1, np.append(toxic, 0), n_grades=2, penalty=0.1)
+    # By chance, p-values are uniform. Harmless examples at even steps down to the significance
+    # level keep the curve low there, however few real ones came close.
+    by_chance = -np.log(np.linspace(significance, 1, CHANCE_EXAMPLES))
+    bounds = np.append(bounds, bounds[-1] + 1 + np.arange(CHANCE_EXAMPLES))
+    evidence = _evidence(np.append(surprises, by_chance), bounds, significance)
+    curve = fit_ordinal(evidence, 1, np.pad(toxic, (0, CHANCE_EXAMPLES)), n_grades=2, penalty=0.1)
     return ToxicityModel(lexicon, law, curve, significance)
 
 
