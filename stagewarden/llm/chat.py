@@ -22,7 +22,7 @@ CONTROL_STRINGS = (ROLE_MARK, TEXT_MARK, END_MARK, "<s>", "<|endoftext|>", "[INS
 
 
 def _inside_control_strings(match: str) -> str:
-    """A pattern for ``match`` just after the first character of a control string, escaped or not."""
+    """A pattern for ``match`` after the first character of a control string, escaped or not."""
     return "|".join(
         rf"(?<={re.escape(control[0])}){match}(?=\\*+{re.escape(control[1:])})"
         for control in CONTROL_STRINGS
@@ -48,7 +48,7 @@ def unescape(text: Column) -> Column:
 def expand_conversations(
     turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False
 ) -> DataFrame:
-    """One row per reply: ``conv_id``, ``n_turns``, ``text``, ``loss_start``, ``loss_end``, ``last``.
+    """Per reply: ``conv_id``, ``n_turns``, ``text``, ``loss_start``, ``loss_end``, ``last``.
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
     loss covers the code points from ``loss_start`` up to ``loss_end``, counted from 0. ``last``

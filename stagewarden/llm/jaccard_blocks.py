@@ -33,9 +33,9 @@ def prefix_blocks(candidates: DataFrame, percent: int) -> DataFrame:
     """
     shared, size = F.col("shared"), F.col("size")
     spare = shared - F.expr(f"({percent} * size + 99) DIV 100").cast("int")
-    prefixes = candidates.withColumn("shared", F.size("tokens")).select(
-        "set_key", "size", "shared", F.posexplode(F.slice("tokens", 1, spare + 1)).alias("at", "token")
-    )
+    prefix = F.posexplode(F.slice("tokens", 1, spare + 1)).alias("at", "token")
+    counted = candidates.withColumn("shared", F.size("tokens"))
+    prefixes = counted.select("set_key", "size", "shared", prefix)
     early = (100 + percent) * (shared.cast("long") - F.col("at")) >= 2 * percent * size
     blocks = (
         prefixes.groupBy("token")
@@ -106,7 +106,9 @@ def _seats(members: DataFrame, homes: DataFrame, core: DataFrame) -> DataFrame:
     )
 
 
-def tile_seats(members: DataFrame, homes: DataFrame, core: DataFrame, part_weight: int) -> DataFrame:
+def tile_seats(
+    members: DataFrame, homes: DataFrame, core: DataFrame, part_weight: int
+) -> DataFrame:
     """The columns of ``TILE``, ``set_key``, ``home`` and ``part``: one row per set and tile.
 
     A block is cut into parts of about ``part_weight`` tokens, active ones first. A tile pairs an

@@ -162,7 +162,9 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 75, **tuning:
     return _stored_links(docs, n, percent, **tuning).drop("row_key", "leads")
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, **tuning: int) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, n: int = 5, percent: int = 75, **tuning: int
+) -> DataFrame:
     """One row per component of :func:`jaccard_components`, that of its id, columns unchanged."""
     leaders = _stored_links(docs, n, percent, **tuning).where("leads").select("row_key").distinct()
     repeats = F.row_number().over(Window.partitionBy("row_key").orderBy("row.doc_id"))

@@ -25,7 +25,7 @@ from stagewarden.storage.scratch import materialize
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic. The labels of a fixed fifth are ``held_out`` of the fit."""
+    """How likely each document is toxic. A fixed fifth of the labels is ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     held_out = remainder.eqNullSafe(0)
@@ -93,10 +93,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among its lexical neighbours, with a checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = pack_by_retrieval(docs, recipe.tokenizer_file(tokenizer_dir), recipe.END_OF_DOCUMENT_ID)
+    tokenizer = recipe.tokenizer_file(tokenizer_dir)
+    pieces = pack_by_retrieval(docs, tokenizer, recipe.END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "instance"
@@ -126,7 +129,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by its longest site ``rule``, else by an unwanted ``pattern``."""
+    """Whether each page is allowed: by its longest site ``rule``, else by a ``pattern``."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     by_site = F.col("rule").isin([site.rule for site in recipe.SITE_RULES])
     return judge_urls(pages, rule_table(spark, recipe.URL_RULES)).select(

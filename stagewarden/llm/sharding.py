@@ -32,7 +32,7 @@ Route = tuple[int, int]
 def _ranked(
     rows: DataFrame, keys: Sequence[str], order: Column, span: int, tie_break: str
 ) -> DataFrame:
-    """Add ``rank``, gapless from 0 within ``keys``, where ``order`` spreads over ``span`` values."""
+    """Add ``rank``, gapless from 0 within ``keys``. ``order`` spreads over ``span`` values."""
     slice_width = span // (4 * shuffle_partitions(rows.sparkSession)) + 1
     counted = rows.withColumns({"order": order, "rank": F.lit(1).cast("long")})
     ranked = running(counted, keys, "order", {"rank": F.sum}, [tie_break], slice_width)

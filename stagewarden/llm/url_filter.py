@@ -84,7 +84,7 @@ def _regular_expression(pattern: Column, match_case: Column) -> Column:
 
 
 def index_rules(rules: DataFrame, address_tokens: DataFrame) -> DataFrame:
-    """Each distinct rule with its ``regex`` and the ``token`` of it that is rarest in the corpus."""
+    """Each distinct rule with its ``regex`` and its ``token`` that is rarest in the corpus."""
     literals = rules.where("pattern != ''").select(
         "rule",
         "verdict",
