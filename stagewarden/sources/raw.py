@@ -28,6 +28,18 @@ _STRICT_JSON = {
 }
 _CORRUPT = StructField("_corrupt", TEXT)
 
+# From the end of the last match, over strings, integers and punctuation, to the next other number.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}\]])"
+)
+
+
+def _with_fractions_as_text(json: str) -> Column:
+    """Quote fractional numbers, which Spark would respell when it reads them as text."""
+    quoted = F.regexp_replace(json, _UP_TO_FRACTION, '$1"$2"')
+    return F.when(F.col(json).rlike(r'"\s*:\s*-?\d+[.eE]'), quoted).otherwise(F.col(json))
+
 
 def read_landed_json(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read JSON Lines files with one response per line; return the responses and the other lines.
@@ -35,7 +47,8 @@ def read_landed_json(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     A line has the fields of ``raw_responses``. Its ``body`` may be text or an embedded object.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where("trim(value) != ''")
-    response = F.from_json("value", StructType([*RAW_RESPONSES, _CORRUPT]), _STRICT_JSON)
+    line = _with_fractions_as_text("value")
+    response = F.from_json(line, StructType([*RAW_RESPONSES, _CORRUPT]), _STRICT_JSON)
     # Spreading the fields with a generator keeps later filters from parsing each line again.
     parsed = lines.select(
         F.col("_metadata.file_path").alias("file"),
@@ -70,7 +83,7 @@ def _parse_sealed(kind: ResponseKind) -> Column:
     ``from_json`` stops after the first JSON value and ignores whatever follows. The seal is found
     in second place only if the body was exactly one value.
     """
-    sealed = F.expr("""concat('{"parts":[', body, ',{"_seal":"', seal, '"}]}')""")
+    sealed = F.expr("""concat('{"parts":[', exact_body, ',{"_seal":"', seal, '"}]}')""")
     part = json_type(kind.body).add("_seal", TEXT)
     return F.from_json(sealed, record(parts=ArrayType(part)).add(_CORRUPT), _STRICT_JSON)
 
@@ -101,16 +114,21 @@ def parse_responses(raw: DataFrame) -> DataFrame:
     )
     return (
         raw.withColumn("seal", F.xxhash64("body").cast("string"))
+        .withColumn("exact_body", _with_fractions_as_text("body"))
         .withColumns(sealed)
         .withColumns({kind.table: _unseal(kind) for kind in RESPONSE_KINDS})
         .withColumn("verdict", verdict)
-        .drop("seal")
+        .drop("seal", "exact_body")
     )
 
 
 def distinct_parsed(raw: DataFrame) -> DataFrame:
-    """Parse each response once however often it landed, keeping the text of rejected ones only."""
-    parsed = parse_responses(raw.dropDuplicates(["response_id"]))
+    """Parse each response once however often it landed, keeping the text of rejected ones only.
+
+    The one shuffle also lays the responses out by scan, so that an audit can skip whole files.
+    """
+    in_order = ["scan_id", "response_id"]
+    parsed = parse_responses(raw.repartitionByRange(*in_order).dropDuplicates(in_order))
     return parsed.withColumn("body", F.when(F.col("verdict") != ACCEPTED, F.col("body")))
 
 
