@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagewarden.algorithms.joins import stack
 from stagewarden.operators import compliance_measures as measures
 from stagewarden.operators import compliance_model as model
 from stagewarden.operators import reconciliation, violation_records
 from stagewarden.operators.compliance_model import Choices
 from stagewarden.sources.compliance import read_compliance_table, read_compliance_tables
-from stagewarden.vocabulary import DOWNSTREAM_STAGES, ORPHANED_OBJECT, UNSYNCED
+from stagewarden.vocabulary import (
+    DOWNSTREAM_STAGES,
+    ORPHANED_OBJECT,
+    UNCOMMITTED_PROMOTION,
+    UNSYNCED,
+)
 
 # The slicer choices that apply unless the caller makes others.
 FLAGGED_DOWNSTREAM_CONTENT: Choices = {
@@ -19,6 +26,24 @@ FLAGGED_DOWNSTREAM_CONTENT: Choices = {
 }
 UNSYNCED_OR_ORPHANED: Choices = {"violation_type": (UNSYNCED, ORPHANED_OBJECT)}
 CRITICAL_ORPHANS: Choices = {"violation_type": (ORPHANED_OBJECT,), "workspace": DOWNSTREAM_STAGES}
+DOWNSTREAM_BYPASSES: Choices = {
+    "workspace": DOWNSTREAM_STAGES,
+    "violation_type": (UNCOMMITTED_PROMOTION, ORPHANED_OBJECT),
+}
+
+
+def _sliced(
+    spark: SparkSession,
+    data_dir: str,
+    inventory_choices: Choices | None,
+    violation_choices: Choices | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The two tables as the visuals of a page with these slicer choices see them."""
+    inventory, violations = read_compliance_tables(spark, data_dir)
+    objects, reports = model.apply_filters(
+        inventory, violations, inventory_choices or {}, violation_choices or {}
+    )
+    return objects.drop("has_violation") if inventory_choices else inventory, reports
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +51,11 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.executive_kpis(*read_compliance_tables(spark, data_dir))
 
 
-def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_kpis(
+    spark: SparkSession, data_dir: str, inventory_choices: Choices | None = None
+) -> DataFrame:
     """The inventory page's five cards, overall and with each single triplet selected."""
-    return measures.inventory_kpis(*read_compliance_tables(spark, data_dir))
+    return measures.inventory_kpis(*_sliced(spark, data_dir, inventory_choices))
 
 
 def workspace_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +63,12 @@ def workspace_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.workspace_compliance(*read_compliance_tables(spark, data_dir))
 
 
-def environment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def environment_coverage(
+    spark: SparkSession, data_dir: str, inventory_choices: Choices | None = None
+) -> DataFrame:
     """Per triplet: how much of Dev is present in Test and in Prod."""
-    return measures.environment_coverage(read_compliance_table(spark, data_dir, "inventory"))
+    inventory, _ = _sliced(spark, data_dir, inventory_choices)
+    return measures.environment_coverage(inventory)
 
 
 def violation_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +81,12 @@ def violation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.violation_heatmap(read_compliance_table(spark, data_dir, "violations"))
 
 
-def object_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_distribution(
+    spark: SparkSession, data_dir: str, inventory_choices: Choices | None = None
+) -> DataFrame:
     """The object type by workspace matrix, with row, column and grand totals."""
-    return measures.object_distribution(read_compliance_table(spark, data_dir, "inventory"))
+    inventory, _ = _sliced(spark, data_dir, inventory_choices)
+    return measures.object_distribution(inventory)
 
 
 def triplet_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +125,39 @@ def filtered_inventory(
     return inventory
 
 
-def violations_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def violations_detail(
+    spark: SparkSession, data_dir: str, violation_choices: Choices | None = None
+) -> DataFrame:
     """The violation records, showing whether each object exists in Dev and in Git."""
-    return model.violations_detail(*read_compliance_tables(spark, data_dir))
+    return model.violations_detail(*_sliced(spark, data_dir, None, violation_choices))
 
 
-def inventory_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_detail(
+    spark: SparkSession, data_dir: str, inventory_choices: Choices | None = None
+) -> DataFrame:
     """The full inventory, with each object's violation type or Clean."""
-    return model.inventory_detail(*read_compliance_tables(spark, data_dir))
+    return model.inventory_detail(*_sliced(spark, data_dir, inventory_choices))
+
+
+def slice_detail_pages(
+    spark: SparkSession,
+    data_dir: str,
+    inventory_choices: Choices = FLAGGED_DOWNSTREAM_CONTENT,
+    violation_choices: Choices = DOWNSTREAM_BYPASSES,
+) -> DataFrame:
+    """All five visuals of the two detail pages under their slicers, told apart by ``visual``.
+
+    The choices of a page act on that page only. For a visual with just its own columns, and for
+    the sorted detail tables, call the query of that name with the same choices.
+    """
+    inventory_page = (inventory_kpis, environment_coverage, object_distribution, inventory_detail)
+    visuals = {query: query(spark, data_dir, inventory_choices) for query in inventory_page}
+    records = violations_detail(spark, data_dir, violation_choices)
+    marks = {"exists_in_dev": "dev_mark", "exists_in_git": "git_mark"}
+    visuals[violations_detail] = records.withColumnsRenamed(marks)
+    return stack(
+        rows.select(F.lit(query.__name__).alias("visual"), "*") for query, rows in visuals.items()
+    )
 
 
 def drill_through(
