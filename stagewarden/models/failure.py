@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -30,8 +30,8 @@ from stagewarden.vocabulary import FAILED, SUCCEEDED
 
 logger = logging.getLogger(__name__)
 
-# Deployments that started before this are learned from unless the caller says otherwise.
-TRAIN_BEFORE = datetime(2026, 5, 8, tzinfo=UTC)
+# Unless the caller names a date, about this share of the deployments, the oldest, is learned from.
+TRAINING_SHARE = 0.7
 
 # A track record starts out as this many deployments with the overall failure rate.
 PRIOR_DEPLOYMENTS = 30
@@ -89,24 +89,26 @@ class FailureModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame, folder: Folder) -> FailureModel | None:
+    def train(cls, examples: DataFrame, folder: Folder) -> FailureModel:
         """Learn from described deployments with a ``failed`` flag, and save to a new ``folder``.
 
-        Returns ``None`` unless both outcomes occur.
+        One featureless example of each outcome is added as a prior, so there is a model even
+        where the past is empty or holds only one outcome.
         """
         total, failures = _outcome_counts(examples).first()
-        if failures in (0, total):
-            return None
         records = (
             _trait_values(examples)
             .groupBy("trait", "value")
             .agg(F.count("*").alias("seen"), F.count_if("failed").alias("failures"))
-            .withColumn("overall_rate", F.lit(failures / total))
+            .withColumn("overall_rate", F.lit((failures + 1) / (total + 2)))
         )
-        records = StoredTable(folder / "records").replace(records).read()
+        records.write.parquet((folder / "records").path)
+        records = folder.spark.read.parquet((folder / "records").path)
         inputs = _labelled(_with_features(examples, records, in_records=True))
-        learner = LogisticRegression(regParam=1 / total, standardization=False, tol=1e-4)
-        regression = learner.fit(materialize(inputs.select("label", "features")))
+        no_features = array_to_vector(F.lit([0.0] * (len(_CIRCUMSTANCES) + len(_TRAITS))))
+        prior = folder.spark.range(0, 2, 1, 1).select(F.col("id").cast("double"), no_features)
+        learner = LogisticRegression(regParam=1 / (total + 2), standardization=False, tol=1e-4)
+        regression = learner.fit(materialize(inputs.select("label", "features").union(prior)))
         regression.save((folder / "regression").path)
         return cls(records, regression)
 
@@ -114,9 +116,9 @@ class FailureModel:
     def load(cls, spark: SparkSession, output_dir: str) -> FailureModel:
         """The model that :func:`predict_deployment_failure` last stored in ``output_dir``."""
         output = Folder(spark, output_dir)
-        folder = output / StoredTable(output / REPORT).read().first().model_folder
+        folder = output / spark.read.parquet((output / REPORT).path).first().model_folder
         regression = LogisticRegressionModel.load((folder / "regression").path)
-        return cls(StoredTable(folder / "records").read(), regression)
+        return cls(spark.read.parquet((folder / "records").path), regression)
 
     def score(self, deployments: DataFrame) -> DataFrame:
         """Add ``failure_probability`` to described deployments, finished or not."""
@@ -139,7 +141,7 @@ def predict_deployment_failure(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    train_before: datetime = TRAIN_BEFORE,
+    train_before: datetime | None = None,
 ) -> DataFrame:
     """Learn from earlier deployments which ones fail, and score the finished ones since.
 
@@ -152,15 +154,13 @@ def predict_deployment_failure(
     )
     described = describe_deployments(finished, audit.landing["operation_details"], audit.scans)
     examples = materialize(described.withColumn("failed", F.col("operation_status") == FAILED))
-    is_past = F.col("created_at") < as_utc(train_before)
+    by_share = examples.agg(F.approx_percentile("created_at", TRAINING_SHARE)).scalar()
+    is_past = F.col("created_at") < (as_utc(train_before) if train_before else by_share)
     held_out = examples.where(~is_past)
     reported = ("triplet_name", "operation_id", "failed")
 
     model_folder = f"failure_models/{uuid.uuid4().hex}"
     model = FailureModel.train(examples.where(is_past), output / model_folder)
-    if model is None:
-        logger.warning("Learning needs both failed and succeeded deployments; no model is stored.")
-        return held_out.select(*reported, F.lit(0.5).alias("failure_probability"))
     scored = materialize(model.score(held_out).select(*reported, "failure_probability"))
     report = _quality(scored).withColumn("model_folder", F.lit(model_folder))
     StoredTable(output / REPORT).replace(report)

@@ -27,11 +27,9 @@ def triplet_profiles(inventory: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add a ``cluster_id`` below ``clusters`` by k-means. ``profiles`` is read many times."""
     profile = F.array(*SHARES)
-    distinct = [shares for (shares,) in profiles.select(profile).distinct().take(clusters + 1)]
-    if len(distinct) <= clusters:
-        # Each profile can have a cluster of its own, and k-means fails on a single point.
-        known = F.lit(sorted(distinct)).cast("array<array<double>>")
-        return profiles.withColumn("cluster_id", (F.array_position(known, profile) - 1).cast("int"))
+    if profiles.select(profile).distinct().limit(2).count() < 2:
+        # k-means cannot be fitted to a single point.
+        return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(profile))
 
     def fit(seed: int) -> KMeansModel:
