@@ -8,8 +8,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from stagewarden.jobs import archiving
 from stagewarden.jobs import dashboard as dashboard_jobs
-from stagewarden.jobs import database, ingestion, logs, publishing, validation
+from stagewarden.jobs import database, findings_history, ingestion, logs, publishing, validation
 from stagewarden.models import anomalies, failure, profiles
 from stagewarden.plans.dashboard import queries as dashboard
 from stagewarden.plans.diagnostics import queries as diagnostics
@@ -21,7 +22,8 @@ from stagewarden.streaming import counters, git_drift, missing_details, scans
 Query = Callable[..., DataFrame]
 
 _MODULES = (
-    *(publishing, validation, ingestion, database, logs, dashboard_jobs),
+    *(publishing, validation, ingestion, database, dashboard_jobs),
+    *(logs, findings_history, archiving),
     *(scanning, reports, diagnostics, history, dashboard),
     *(scans, counters, git_drift, missing_details),
     *(failure, anomalies, profiles),

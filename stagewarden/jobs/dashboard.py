@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from stagewarden.jobs.publishing import row_counts
 from stagewarden.operators import compliance_measures as measures
 from stagewarden.operators import compliance_model as model
 from stagewarden.operators.reconciliation import assess_objects, compliance_tables
-from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
+from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy, audit_current_scans
 from stagewarden.sources.compliance import read_compliance_tables
 from stagewarden.storage.scratch import materialize, output_folder
 from stagewarden.storage.tables import replace_together
+from stagewarden.vocabulary import TRIPLET_ITEM
+
+# A lookback window that leaves no date out.
+ALL_DAYS = date.max.toordinal()
 
 
 def refresh_compliance_model(
@@ -50,21 +56,31 @@ def export_dashboard_pages(
     return row_counts(stored, "extract_name")
 
 
+def _ever_in_dev_or_git(audit: Audit) -> DataFrame:
+    """The names that any scan of a triplet shows in Dev, committed or promoted, at any time."""
+    past = audit.of_triplet_history(audit.scans, Policy(lookback_days=ALL_DAYS))
+    sightings = (past.git_status, past.item_changes, past.successful_steps)
+    return stack(rows.select(*TRIPLET_ITEM) for rows in sightings)
+
+
 def build_compliance_tables(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Derive the dashboard's ``inventory`` and ``violations`` from the current scans.
+    """Write the dashboard's ``inventory.parquet`` and ``violations.parquet`` from current scans.
 
     Every dashboard query can then take ``output_dir`` as its data folder. Returns the rows of
     both tables, told apart by ``table_name``.
     """
     audit = audit_current_scans(spark, data_dir, policy)
     objects = assess_objects(
-        audit.git_status, audit.downstream_items, audit.last_promotions, audit.last_commits
+        audit.git_status, audit.downstream_items, audit.last_promotions, _ever_in_dev_or_git(audit)
     )
     tables = compliance_tables(materialize(objects))
-    stored = replace_together(output_folder(spark, output_dir), tables)
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in stored.items())
+    files = {f"{name}.parquet": rows for name, rows in tables.items()}
+    stored = replace_together(output_folder(spark, output_dir), files).values()
+    return stack(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in zip(tables, stored)
+    )

@@ -1,37 +1,67 @@
-"""Publishing the current scans to a relational database for reporting tools."""
+"""Publishing the current scans to a relational database for reporting tools.
+
+The JDBC URL comes from ``url`` or the setting ``spark.stagewarden.jdbc.url``. With neither, a
+local session makes a trial run against a database inside its own process.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stagewarden.jobs.publishing import snapshot_facts
-from stagewarden.operators.report_views import REPORT_VIEWS, at_report_time, evaluate
-from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy, audit_current_scans
+from stagewarden.algorithms.joins import stack
+from stagewarden.jobs.publishing import publication_record, snapshot_facts
+from stagewarden.operators.report_views import REPORT_VIEWS
+from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
 from stagewarden.sinks.database import Database, embedded_database
-from stagewarden.sinks.schemas import FACT_SCHEMAS, FINDINGS, VIEW_INPUTS
+from stagewarden.sinks.database_views import DatabaseViews
+from stagewarden.sinks.schemas import (
+    FACT_SCHEMAS,
+    FINDINGS,
+    PUBLISHED_ROWS,
+    PUBLISHED_SCANS,
+    VIEW_INPUTS,
+)
 from stagewarden.storage.scratch import materialize, materialize_all
 
 logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.stagewarden.jdbc.url"
 
+# The columns by which the rows of all views are listed together.
+_VIEW_OVERVIEW = (
+    *("view_name", "triplet_name", "item_name", "item_type", "severity", "drift_window"),
+    *("affected_stage", "context", "waiting_since", "bigint(total_items_tracked)"),
+    *("double(git_sync_rate_pct)", "stage", "developer", "bigint(total_violations)"),
+    *("bigint(critical)", "operation_id", "was_dirty_at_promotion", "current_severity"),
+    *("bigint(violation_count)", "last_scan_at"),
+)
+
 
-def _contents(audit: Audit, with_reports: bool) -> dict[str, DataFrame]:
-    """The rows to load by table name, each computed once since a load reads them repeatedly."""
-    facts = snapshot_facts(audit, audit.triplet_promotions)
+def _connected(spark: SparkSession, url: str | None, job: Callable[[str], DataFrame]) -> DataFrame:
+    if url := url or spark.conf.get(URL_SETTING, None):
+        return job(url)
+    with embedded_database(spark) as trial_url:
+        return materialize(job(trial_url))
+
+
+def _load(database: Database, data_dir: str, policy: Policy) -> None:
+    """Reload the fact tables that have new rows, and the record of which rows are current."""
+    audit = audit_current_scans(database.spark, data_dir, policy).with_stored_steps()
+    facts = snapshot_facts(audit, audit.traced(audit.findings))
     declared = (rows.select(*FACT_SCHEMAS[name].names) for name, rows in facts.items())
-    tables = dict(zip(facts, materialize_all(*declared)))
-    if with_reports:
-        inputs = {role: tables[name] for role, name in VIEW_INPUTS.items()}
-        reports = (
-            evaluate(at_report_time(view, None), scans=audit.scans, **inputs)
-            for view in REPORT_VIEWS.values()
-        )
-        tables.update(zip(REPORT_VIEWS, materialize_all(*reports)))
-    return tables
+    contents = dict(zip(facts, materialize_all(*declared)))
+    contents[PUBLISHED_SCANS] = materialize(publication_record(audit.scans, contents))
+    database.create_schema()
+    for name, loaded in database.reload(contents, keep_if_empty=FACT_SCHEMAS).items():
+        if loaded or name == PUBLISHED_SCANS:
+            logger.info("%s: loaded %d rows.", name, loaded)
+        else:
+            logger.warning("%s: nothing to load; the old rows stay.", name)
 
 
 def publish_to_database(
@@ -41,36 +71,56 @@ def publish_to_database(
     schema_name: str = "release_audit",
     properties: Mapping[str, str] | None = None,
     connections: int = 8,
-    with_reports: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Reload the four fact tables in a database; return the findings as read back from it.
+    """Reload the four fact tables in a database; return the findings as read back from it."""
 
-    ``with_reports`` loads the results of the seven report views as tables too. The JDBC URL comes
-    from ``url`` or the setting ``spark.stagewarden.jdbc.url``. With neither, a local session makes
-    a trial run against a database inside its own process.
-    """
-
-    def load_into(target_url: str) -> DataFrame:
+    def job(target_url: str) -> DataFrame:
         database = Database(spark, target_url, schema_name, properties or {}, connections)
-        database.create_schema()
-        audit = audit_current_scans(spark, data_dir, policy)
-        for name, rows in _contents(audit, with_reports).items():
-            if loaded := database.reload(name, rows):
-                logger.info("%s: loaded %d rows.", name, loaded)
-            else:
-                logger.warning("%s: nothing to load; the old rows stay.", name)
-        return _loaded_findings(database)
+        _load(database, data_dir, policy)
+        times = ("scan_timestamp", "v4_last_deployed_test", "v4_last_deployed_prod")
+        details = [c for c in FACT_SCHEMAS[FINDINGS].names if c not in ("scan_id", *times)]
+        return database.read(FINDINGS, split_by="scan_id").select(*details, *times)
+
+    return _connected(spark, url, job)
+
+
+def _view_inputs(database: Database) -> dict[str, str]:
+    """Subqueries without the old rows that a skipped table has kept."""
+    scans = database.subquery(PUBLISHED_SCANS)
+    facts = {
+        role: f"""(
+          SELECT fact.* FROM {database.subquery(name)} fact
+          JOIN {scans} published ON published.scan_id = fact.scan_id
+          WHERE published.{PUBLISHED_ROWS[name]} > 0
+        )"""
+        for role, name in VIEW_INPUTS.items()
+    }
+    return {"scans": scans, **facts}
 
-    if url := url or spark.conf.get(URL_SETTING, None):
-        return load_into(url)
-    with embedded_database(spark) as trial_url:
-        return materialize(load_into(trial_url))
 
+def publish_database_views(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    schema_name: str = "release_audit",
+    properties: Mapping[str, str] | None = None,
+    connections: int = 8,
+    report_time: datetime | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Load a database and define the seven report views in it; return the rows of all of them.
+
+    The views follow every later load, and any client can query them by name. Waiting hours run up
+    to ``report_time``, by default the time of reading. Each view is read over one connection.
+    """
+
+    def job(target_url: str) -> DataFrame:
+        database = Database(spark, target_url, schema_name, properties or {}, connections)
+        _load(database, data_dir, policy)
+        views = DatabaseViews(database.dialect, **_view_inputs(database), report_time=report_time)
+        database.replace_views({name: getattr(views, name)() for name in REPORT_VIEWS})
+        rows = (database.read(name).withColumn("view_name", F.lit(name)) for name in REPORT_VIEWS)
+        return stack(rows).selectExpr(*_VIEW_OVERVIEW)
 
-def _loaded_findings(database: Database) -> DataFrame:
-    findings = database.read(FINDINGS)
-    details = findings.drop(
-        "scan_id", "scan_timestamp", "v4_last_deployed_test", "v4_last_deployed_prod"
-    )
-    return findings.select(*details.columns, "scan_timestamp")
+    return _connected(spark, url, job)

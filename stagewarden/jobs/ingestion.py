@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.algorithms.joins import stack
+from stagewarden.jobs.incremental import take_in_scans
 from stagewarden.jobs.publishing import publish_in_order
 from stagewarden.jobs.validation import report_verdicts
-from stagewarden.operators.scans import usable_scans
+from stagewarden.operators.scans import of_other_scans, of_scans, usable_scans, with_response_counts
 from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
 from stagewarden.session import concurrently
 from stagewarden.sinks.warehouse import Warehouse
@@ -18,20 +19,30 @@ from stagewarden.sources.landing import QUARANTINE, Landing, read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.scratch import materialize, output_folder
-from stagewarden.storage.tables import StoredTable
+from stagewarden.storage.tables import AppendedTable, BucketedTable, StoredTable
 
 logger = logging.getLogger(__name__)
 
 
-def _parse_landed(data_dir: str, json_lines: bool, output: Folder) -> dict[str, DataFrame]:
-    if json_lines:
-        responses, other_lines = raw.read_landed_json(output.spark, data_dir)
-        unreadable = StoredTable(output / "unreadable_lines").replace(other_lines)
-        if count := unreadable.read().count():
-            logger.warning("%d lines are not responses; see %s.", count, unreadable.folder.path)
-    else:
-        responses = read_table(output.spark, data_dir, "raw_responses")
-    return raw.split_by_kind(materialize(raw.distinct_parsed(responses)))
+def _read_landed(data_dir: str, json_lines: bool, output: Folder) -> DataFrame:
+    if not json_lines:
+        return read_table(output.spark, data_dir, "raw_responses")
+    responses, other_lines = raw.read_landed_json(output.spark, data_dir)
+    unreadable = StoredTable(output / "unreadable_lines").replace(other_lines)
+    if count := unreadable.read().count():
+        logger.warning("%d lines are not responses; see %s.", count, unreadable.folder.path)
+    return responses
+
+
+def _ingest(data_dir: str, json_lines: bool, output: Folder) -> dict[str, DataFrame]:
+    """Parse and store only the responses that ``output`` lacks; return its tables by name."""
+    responses = _read_landed(data_dir, json_lines, output)
+    names = (*(kind.table for kind in RESPONSE_KINDS), QUARANTINE)
+    tables = {name: AppendedTable(output / name) for name in names}
+    if known := [table.read().select("response_id") for table in tables.values() if table.exists]:
+        responses = responses.join(stack(known), "response_id", "left_anti")
+    new = raw.split_by_kind(materialize(raw.distinct_parsed(responses)))
+    return concurrently(output.spark, lambda name: tables[name].append(new[name]).read(), names)
 
 
 def ingest_raw_responses(
@@ -43,13 +54,7 @@ def ingest_raw_responses(
     response is stored once however often the job runs, and every batch query on scans can then
     take ``output_dir`` as its data folder. Returns the verdict of each stored response.
     """
-    output = output_folder(spark, output_dir)
-    contents = _parse_landed(data_dir, json_lines, output)
-
-    def store(name: str) -> DataFrame:
-        return StoredTable(output / name).append_unseen(contents[name], "response_id").read()
-
-    stored = concurrently(spark, store, contents)
+    stored = _ingest(data_dir, json_lines, output_folder(spark, output_dir))
     receipts = [raw.receipts(stored[kind.table], kind) for kind in RESPONSE_KINDS]
     return stack([*receipts, stored[QUARANTINE]]).select(*receipts[0].columns)
 
@@ -64,19 +69,23 @@ def scan_raw_responses(
 ) -> DataFrame:
     """Run the whole audit on landed JSON text and return the findings of all its usable scans.
 
-    Reads the table ``raw_responses``, or with ``json_lines`` a folder of JSON Lines files. Bad
-    responses go to ``quarantine``, aborted scans to ``scan_verdicts``, all findings to
-    ``findings``, and each triplet's latest state to the four fact tables.
+    The responses are first stored as by :func:`ingest_raw_responses`, and only scans that have
+    gained one are audited. Aborted scans go to ``scan_verdicts``, all findings to ``findings``,
+    and each triplet's latest state to the four fact tables.
     """
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
     output = warehouse.folder
-    tables = _parse_landed(data_dir, json_lines, output)
-    StoredTable(output / QUARANTINE).append_unseen(tables[QUARANTINE], "response_id")
-    landing = Landing.of_ingested(tables.__getitem__)
-    usable = usable_scans(report_verdicts(landing, output))
-    audit = Audit.of_selection(landing, usable, policy)
-    findings = StoredTable(output / "findings").replace(audit.findings).read()
-    publish_in_order(warehouse, audit, findings)
+    landing = Landing.of_ingested(_ingest(data_dir, json_lines, output).__getitem__)
+    verdicts = report_verdicts(landing, output)
+    usable = usable_scans(verdicts)
+    findings = take_in_scans(
+        BucketedTable(output / "findings", "scan_id"),
+        with_response_counts(verdicts.select("scan_id"), landing),
+        policy,
+        lambda scans: Audit.of_selection(landing, of_scans(usable, scans), policy).findings,
+        lambda stored, arrived, scans: of_other_scans(stored, scans).union(arrived),
+    )
+    publish_in_order(warehouse, landing, usable, policy, findings)
     return findings.select(
         "scan_id",
         "triplet_name",

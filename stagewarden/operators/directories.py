@@ -62,10 +62,14 @@ def stage_directory(stage_lists: DataFrame, aliases: Mapping[str, str] | None =
 
 def resolve_stages(operations: DataFrame, stages: DataFrame) -> DataFrame:
     """Add ``source_stage`` and ``target_stage``; an id that the scan does not know is Unknown."""
-    for end in ("source_stage", "target_stage"):
-        names = stages.selectExpr("scan_id", f"stage_id AS {end}_id", f"stage_name AS {end}")
-        operations = lookup(operations, names, ["scan_id", f"{end}_id"])
-    return operations.fillna(UNKNOWN, ["source_stage", "target_stage"])
+    names = stages.groupBy("scan_id").agg(
+        *named(stage_names="map_from_entries(collect_list(struct(stage_id, stage_name)))")
+    )
+    ends = (
+        f"coalesce(try_element_at(stage_names, {end}_id), '{UNKNOWN}') AS {end}"
+        for end in ("source_stage", "target_stage")
+    )
+    return lookup(operations, names, ["scan_id"]).selectExpr(*operations.columns, *ends)
 
 
 def resolve_users(operations: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Lasting logs of the deployments, promotions and commits that overlapping scans report.
 
-Each scan sees about a month, so the same event is sighted many times. The ``fold`` functions
-reduce sightings to one row per event. They give the same result for any order, grouping or
-repetition of their input, which lets a stored log take new scans without being rewritten.
+Each scan sees about a month, so the same event is sighted many times. A log holds one row per
+event, with the values of its newest sighting.
 """
 
 from __future__ import annotations
@@ -12,60 +11,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import lookup, stack
+from stagewarden.functions.grading import severity_name, severity_order
 from stagewarden.functions.snippets import named, per_stage
 from stagewarden.functions.text import name_key
 from stagewarden.operators.directories import resolve_stages
 from stagewarden.vocabulary import PROD, SCAN_ITEM, SUCCEEDED, TEST, TRIPLET_ITEM, UNKNOWN
 
+DEPLOYMENT_KEY = ("operation_id", "triplet_name")
+COMMIT_KEY = ("commit_id", "triplet_name", "name_key")
+PROMOTION_KEY = (*DEPLOYMENT_KEY, "name_key")
+
 # Where a log row was last sighted. Together with ``last_seen_at`` it decides which row is newer.
 SIGHTING = ("scan_id", "response_id", "entry_pos")
 
+# What is known of a promotion. Within one scan the greatest values, in this order, count.
+PROMOTION_VALUES = ("completed_at", "target_stage", "source_stage", "triggered_by")
+
 _SEEN_NOW = ("scan_timestamp AS first_seen_at", "scan_timestamp AS last_seen_at", *SIGHTING)
 
 
-def _fold_sightings(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    order = ("last_seen_at", *SIGHTING)
-    values = [name for name in sightings.columns if name not in (*keys, *order, "first_seen_at")]
+def _newest(sightings: DataFrame, key: Sequence[str], then_by: Sequence[str]) -> DataFrame:
+    """Per key, the row seen last, and the earliest ``first_seen_at`` if there is such a column."""
+    order = ("last_seen_at", *then_by)
+    firsts = [name for name in sightings.columns if name == "first_seen_at"]
+    values = [name for name in sightings.columns if name not in (*key, *order, *firsts)]
     newest = F.max(F.struct(*order, *values)).alias("newest")
     return (
-        sightings.groupBy(*keys)
-        .agg(F.min("first_seen_at").alias("first_seen_at"), newest)
-        .select(*keys, "first_seen_at", "newest.*")
-        .select(*sightings.columns)
+        sightings.groupBy(*key)
+        .agg(newest, *(F.min(name).alias(name) for name in firsts))
+        .selectExpr(*key, *firsts, "newest.*")
+        .selectExpr(*sightings.columns)
     )
 
 
-def fold_deployment_log(rows: DataFrame) -> DataFrame:
-    """One row per triplet and deployment, with the values of its newest sighting."""
-    return _fold_sightings(rows, ["operation_id", "triplet_name"])
-
-
-def fold_commit_log(rows: DataFrame) -> DataFrame:
-    """One row per triplet, commit and item, with the values of its newest sighting."""
-    return _fold_sightings(rows, ["commit_id", "triplet_name", "name_key"])
-
-
-def fold_promotion_log(rows: DataFrame, item: str = "name_key") -> DataFrame:
-    """One row per triplet, deployment and item, with the greatest values of the newest scan."""
-    sighting = F.struct(
-        "last_seen_at", "scan_id", "completed_at", "target_stage", "source_stage", "triggered_by"
-    )
-    return (
-        rows.groupBy("operation_id", "triplet_name", item)
-        .agg(F.max(sighting).alias("newest"))
-        .selectExpr(
-            "triplet_name",
-            "operation_id",
-            item,
-            "newest.source_stage",
-            "newest.target_stage",
-            "newest.completed_at",
-            "newest.triggered_by",
-            "newest.last_seen_at",
-            "newest.scan_id",
-        )
-    )
+def merge_logs(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key: that of the newer scan or, from the same scan, the one that has arrived."""
+    both = stack([stored.selectExpr("*", "0 AS arrival"), arrived.selectExpr("*", "1 AS arrival")])
+    return _newest(both, key, ("scan_id", "arrival")).drop("arrival")
 
 
 def deployment_log(operations: DataFrame, stages: DataFrame) -> DataFrame:
@@ -81,7 +64,7 @@ def deployment_log(operations: DataFrame, stages: DataFrame) -> DataFrame:
         "completed_at",
         *_SEEN_NOW,
     )
-    return resolve_stages(fold_deployment_log(sightings), stages).select(
+    return resolve_stages(_newest(sightings, DEPLOYMENT_KEY, SIGHTING), stages).select(
         "triplet_name",
         "operation_id",
         "operation_status",
@@ -107,27 +90,50 @@ def commit_log(item_changes: DataFrame) -> DataFrame:
         "commit_msg",
         *_SEEN_NOW,
     )
-    return fold_commit_log(sightings)
+    return _newest(sightings, COMMIT_KEY, SIGHTING)
 
 
-def promotion_log(detailed: DataFrame) -> DataFrame:
-    """The log of which successful deployment brought which named item to a known stage.
+def _promoted_items(detailed: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The sightings of successful deployments to a known stage, one row per named item.
 
     Most scans report a deployment with the same list of items. These repeats are folded while
     they are still one row each, before the lists are taken apart.
     """
+    listing = (*DEPLOYMENT_KEY, "item_display_name")
     sightings = detailed.where(
         f"operation_status = '{SUCCEEDED}' AND completed_at IS NOT NULL "
         f"AND target_stage != '{UNKNOWN}'"
-    ).withColumnRenamed("scan_timestamp", "last_seen_at")
-    return fold_promotion_log(
-        fold_promotion_log(sightings, item="item_display_name")
+    ).selectExpr(*listing, "scan_timestamp AS last_seen_at", "scan_id", *values)
+    return (
+        _newest(sightings, listing, ["scan_id"])
         .withColumn("name", F.explode("item_display_name"))
         .withColumn("name_key", name_key("name"))
         .where("name_key != ''")
+        .drop("item_display_name", "name")
+    )
+
+
+def promotion_log(detailed: DataFrame) -> DataFrame:
+    """The log of which successful deployment brought which named item to a known stage."""
+    return _newest(_promoted_items(detailed, PROMOTION_VALUES), PROMOTION_KEY, ["scan_id"]).select(
+        "triplet_name",
+        "operation_id",
+        "name_key",
+        "source_stage",
+        "target_stage",
+        "completed_at",
+        "triggered_by",
+        "last_seen_at",
+        "scan_id",
     )
 
 
+def arrivals_of(detailed: DataFrame, items: DataFrame) -> DataFrame:
+    """Only the time and target stage from the promotion log, and only for the given items."""
+    sightings = _promoted_items(detailed, PROMOTION_VALUES[:2])
+    return _newest(lookup(sightings, items, TRIPLET_ITEM, "left_semi"), PROMOTION_KEY, ["scan_id"])
+
+
 def last_deployments(history: DataFrame, scans: DataFrame) -> DataFrame:
     """Per scan and item, in ``deployed_at``: when it last reached Test and Prod before the scan.
 
@@ -153,3 +159,16 @@ def with_last_deployments(findings: DataFrame, deployments: DataFrame) -> DataFr
             "v4_last_deployed_prod": F.when(F.col("v4_direct_edit_prod"), deployed_at[PROD]),
         }
     ).drop("deployed_at")
+
+
+def compare_findings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per scan and name that either side has: its worst severity and its rows on each side."""
+    sides = {"old": old, "new": new}
+    graded = stack(
+        findings.select(*SCAN_ITEM, "triplet_name", severity_order("severity").alias(side))
+        for side, findings in sides.items()
+    )
+    return graded.groupBy("scan_id", "name_key", "triplet_name").agg(
+        *(severity_name(F.min(side)).alias(f"{side}_severity") for side in sides),
+        *(F.count(side).alias(f"{side}_rows") for side in sides),
+    )

@@ -23,6 +23,7 @@ from stagewarden.vocabulary import (
     PROD,
     SCAN_ITEM,
     TEST,
+    TRIPLET_ITEM,
     UNCOMMITTED,
     UNCOMMITTED_PROMOTION,
     UNSYNCED,
@@ -103,7 +104,7 @@ def _exists_on_side(own_change: str, other_change: str, other_side_only: str) ->
 
 
 def assess_objects(
-    git_status: DataFrame, downstream: DataFrame, promotions: DataFrame, commits: DataFrame
+    git_status: DataFrame, downstream: DataFrame, promotions: DataFrame, rooted: DataFrame
 ) -> DataFrame:
     """One inventory row per named item and workspace, with its ``violation_type`` if it has one.
 
@@ -111,8 +112,9 @@ def assess_objects(
     * ORPHANED_OBJECT: a Test or Prod item with no sign of it in Dev or in Git.
     * UNCOMMITTED_PROMOTION: a Test or Prod item that was deployed there and is uncommitted in Dev.
 
-    A Git status may list only changed items. A name that it leaves out is therefore taken to be
-    in Dev and in Git if it was committed or promoted within the lookback window.
+    A Git status that lists an unchanged item is complete, and a name that it lacks is in neither
+    Dev nor Git. Any other lists only changes. A name that such a one leaves out is taken to be in
+    both if ``rooted`` has it for the triplet.
     """
     dev_items = git_status.withColumns(
         {
@@ -134,8 +136,11 @@ def assess_objects(
             F.bool_or(stage == PROD).alias("exists_in_prod"),
         )
         .join(promotions, NAME_GROUP, "left")
-        .join(commits, NAME_GROUP, "left")
     )
+    complete_lists = git_status.groupBy("scan_id").agg(
+        F.bool_or(F.col("git_sync_state") == COMMITTED).alias("complete")
+    )
+    with_roots = rooted.select(*TRIPLET_ITEM, F.lit(True).alias("rooted")).distinct()
     items = listed.groupBy(
         *SCAN_ITEM, "triplet_name", "stage", "item_id", "item_display_name", "item_type"
     ).agg(
@@ -143,8 +148,9 @@ def assess_objects(
         F.max("scan_timestamp").alias("detected_at"),
         F.bool_or("differs").alias("differs"),
     )
-    recently_active = F.isnotnull("reached") | F.isnotnull("repo_item_name")
-    in_dev, in_git = F.coalesce("in_dev", recently_active), F.coalesce("in_git", recently_active)
+    items = lookup(lookup(items, complete_lists, ["scan_id"]), with_roots, TRIPLET_ITEM)
+    unchanged = is_true("rooted") & ~is_true("complete")
+    in_dev, in_git = F.coalesce("in_dev", unchanged), F.coalesce("in_git", unchanged)
     violation_type = (
         F.when(stage == DEV, F.when(F.col("differs"), UNSYNCED))
         .when(~in_dev & ~in_git, ORPHANED_OBJECT)

@@ -6,13 +6,16 @@ lists would raise false alarms. Such scans are rejected as a whole.
 
 from __future__ import annotations
 
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.functions.measures import is_true
 from stagewarden.functions.snippets import named
-from stagewarden.functions.times import hours_between
+from stagewarden.functions.times import hours_between, plus_days
 from stagewarden.operators.responses import is_answered
 from stagewarden.sources.landing import Landing
 from stagewarden.vocabulary import DOWNSTREAM_STAGES
@@ -30,6 +33,9 @@ REQUIRED_LISTS = (
 )
 SCAN_COLUMNS = ("scan_id", "triplet_name", "as_of")
 
+# File scans get up to this many ranges of ids, found at a resolution of this many cells.
+_ID_RANGES, _ID_CELLS = 16, 4096
+
 
 def _list_states(landing: Landing) -> DataFrame:
     """Per scan, one flag per required list: true if whole, false if a page failed, else null."""
@@ -127,29 +133,65 @@ def mark_current(verdicts: DataFrame) -> DataFrame:
 
 def of_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
     """The rows that belong to one of ``scans``."""
-    return lookup(rows, scans.select("scan_id"), ["scan_id"], "left_semi")
+    return lookup(rows, scans.select("scan_id"), ["scan_id"], "left_semi").selectExpr(*rows.columns)
+
+
+def of_other_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
+    """The rows that belong to none of ``scans``."""
+    return lookup(rows, scans.select("scan_id"), ["scan_id"], "left_anti").selectExpr(*rows.columns)
+
+
+def near_scans(scans: DataFrame) -> Column:
+    """A filter that file scans can use: the ids of ``scans``, less the widest gaps between them.
+
+    Ids do not follow time, so a few new scans may lie far apart. Only the least and greatest id
+    in each of a fixed number of cells is gathered, however many scans there are.
+    """
+    width = scans.selectExpr(f"(double(max(scan_id)) - min(scan_id)) / {_ID_CELLS} + 1").scalar()
+    cells = scans.withColumn("cell", F.floor(F.col("scan_id") / width)).groupBy("cell")
+    spans = sorted(cells.agg(F.min("scan_id"), F.max("scan_id")).drop("cell").collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start > end + 1]
+    widest = nlargest(_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([spans[0][0], spans[-1][1], *chain.from_iterable(widest)])
+    return F.expr(" OR ".join(f"scan_id >= {a} AND scan_id <= {b}" for a, b in batched(edges, 2)))
 
 
 def narrowed(landing: Landing, scans: DataFrame) -> Landing:
-    """The landing without the responses of other scans, as far as dropping them early pays.
+    """The response tables as an audit of exactly ``scans`` reads them.
 
-    The range of the ids goes down to the file scan, which skips the older files when a few new
-    scans are audited. Tables that are otherwise never joined to the manifests are filtered by a
-    join of their own if most scans are left out.
+    Files that hold none of these scans are skipped. The required lists lose the remaining rows of
+    other scans when they meet their manifests, and the optional ones here.
     """
-    ids = stack([scans.selectExpr("scan_id AS chosen"), landing["scan_runs"].select("scan_id")])
-    first, last, minority = ids.selectExpr(
-        "min(chosen)", "max(chosen)", "2 * count(chosen) < count(scan_id)"
-    ).first()
-    in_range = F.col("scan_id").between(first, last)
+    wanted = near_scans(scans)
 
     def responses(table: str) -> DataFrame:
-        rows = landing[table].where(in_range)
-        return of_scans(rows, scans) if minority and table in OPTIONAL_TABLES else rows
+        rows = landing[table].where(wanted)
+        return of_scans(rows, scans) if table in OPTIONAL_TABLES else rows
 
     return Landing(responses)
 
 
+def with_response_counts(scans: DataFrame, landing: Landing) -> DataFrame:
+    """Add ``responses``, the number of rows that have landed for each scan so far."""
+    ids = stack(landing[table].select("scan_id") for table in (*REQUIRED_TABLES, *OPTIONAL_TABLES))
+    counts = ids.groupBy("scan_id").agg(F.count("*").alias("responses"))
+    return scans.join(counts, "scan_id", "left").fillna({"responses": 0})
+
+
+def aged_out(verdicts: DataFrame, retention_days: int) -> DataFrame:
+    """The scans before their triplet's current one that the newest scan of all has left behind."""
+    newest = newest_scans(usable_scans(verdicts))
+    current = newest.select("triplet_name", scan_order().alias("current"))
+    cutoff = verdicts.agg(plus_days(F.max("as_of"), -retention_days)).scalar()
+    return (
+        lookup(verdicts, current, ["triplet_name"], "inner")
+        .where((scan_order() < F.col("current")) & (F.col("as_of") < cutoff))
+        .select("scan_id")
+    )
+
+
 def scan_coverage(verdicts: DataFrame) -> DataFrame:
     """Per triplet: how old its current scan is, and what went wrong since."""
     usable = F.col("verdict") == USABLE

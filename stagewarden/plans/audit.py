@@ -14,7 +14,7 @@ from stagewarden.operators import commits, deployments, directories, history, it
 from stagewarden.operators.scans import narrowed, newest_scans, scan_verdicts, usable_scans
 from stagewarden.sources.landing import Landing
 from stagewarden.storage.scratch import materialize
-from stagewarden.vocabulary import LOOKBACK_DAYS
+from stagewarden.vocabulary import LOOKBACK_DAYS, TRIPLET_ITEM
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,11 @@ class Policy:
         if self.lookback_days < 0:
             raise ValueError(f"lookback_days must not be negative, got {self.lookback_days}.")
 
+    def settings(self) -> dict[str, object]:
+        """The policy as plain values, to be stored beside what was worked out under it."""
+        aliases = dict(self.stage_aliases or {})
+        return {"lookback_days": self.lookback_days, "stage_aliases": aliases}
+
 
 DEFAULT_POLICY = Policy()
 
@@ -37,7 +42,7 @@ class Audit:
     """Every intermediate result of auditing ``scans``, each a lazy DataFrame.
 
     Scans never affect each other, so one plan audits any number of them. ``responses`` is the part
-    of ``landing`` that is read for them. Use the ``of_`` methods to make an audit.
+    of ``landing`` that is read for them. Use the ``of`` methods to make an audit.
     """
 
     landing: Landing
@@ -45,19 +50,24 @@ class Audit:
     responses: Landing
     policy: Policy = DEFAULT_POLICY
     distinct: bool = True
+    stored_steps: DataFrame | None = None
 
     @classmethod
     def of_all_scans(cls, landing: Landing, policy: Policy = DEFAULT_POLICY) -> Audit:
         """Every scan that has a manifest, complete or not."""
         return cls(landing, landing["scan_runs"], landing, policy)
 
+    @classmethod
+    def of(cls, landing: Landing, scans: DataFrame, policy: Policy = DEFAULT_POLICY) -> Audit:
+        """Some of the landed scans, given as rows that are cheap to read many times."""
+        return cls(landing, scans, narrowed(landing, scans), policy)
+
     @classmethod
     def of_selection(
         cls, landing: Landing, scans: DataFrame, policy: Policy = DEFAULT_POLICY
     ) -> Audit:
         """Some of the landed scans, worked out once since every input is joined to them."""
-        scans = materialize(scans)
-        return cls(landing, scans, narrowed(landing, scans), policy)
+        return cls.of(landing, materialize(scans), policy)
 
     @classmethod
     def of_usable_scans(
@@ -82,6 +92,13 @@ class Audit:
         """
         return replace(self, distinct=False) if self.distinct else self
 
+    def with_stored_steps(self) -> Audit:
+        """The same audit with its deployment steps worked out once, for facts and findings."""
+        return replace(self, stored_steps=materialize(self.steps))
+
+    def _with_steps(self, operations: DataFrame) -> DataFrame:
+        return deployments.attach_steps(operations, self.responses["operation_details"])
+
     def _filter_lookback(self, events: DataFrame, time: str) -> DataFrame:
         return events.where(within_lookback(time, "scan_timestamp", self.policy.lookback_days))
 
@@ -113,15 +130,19 @@ class Audit:
     def operations_in_window(self) -> DataFrame:
         return self._filter_lookback(self.operations, "created_at")
 
+    @cached_property
+    def routed_operations(self) -> DataFrame:
+        return directories.resolve_stages(self.operations_in_window, self.stages)
+
     @cached_property
     def detailed_operations(self) -> DataFrame:
         """The deployments of the lookback window with their stages, performer and steps."""
-        routed = directories.resolve_stages(self.operations_in_window, self.stages)
-        named = directories.resolve_users(routed, self.users)
-        return deployments.attach_steps(named, self.responses["operation_details"])
+        return self._with_steps(directories.resolve_users(self.routed_operations, self.users))
 
     @cached_property
     def steps(self) -> DataFrame:
+        if self.stored_steps is not None:
+            return self.stored_steps
         return deployments.flatten_deployment_steps(self.detailed_operations)
 
     @cached_property
@@ -174,18 +195,28 @@ class Audit:
     def promotion_log(self) -> DataFrame:
         return history.promotion_log(self.with_copies.detailed_operations)
 
-    @cached_property
-    def triplet_promotions(self) -> DataFrame:
-        """The promotion log of all landed scans of the audited triplets."""
-        witnesses = lookup(self.landing["scan_runs"], self.scans, ["triplet_name"], "left_semi")
-        responses = narrowed(self.landing, witnesses)
-        return Audit(self.landing, witnesses, responses, self.policy).promotion_log
+    def of_triplet_history(self, triplets: DataFrame, policy: Policy | None = None) -> Audit:
+        """An audit of every landed scan of these triplets, in which copies make no difference."""
+        witnesses = lookup(self.landing["scan_runs"], triplets, ["triplet_name"], "left_semi")
+        return Audit.of_selection(self.landing, witnesses, policy or self.policy).with_copies
+
+    def arrivals_of(self, rows: DataFrame) -> DataFrame:
+        """When the items that ``rows`` name reached which stage, as far back as any scan knows."""
+        named = rows.select(*TRIPLET_ITEM).distinct()
+        past = self.of_triplet_history(self.scans)
+        return history.arrivals_of(past._with_steps(past.routed_operations), named)
 
     def with_last_deployments(self, findings: DataFrame, promotions: DataFrame) -> DataFrame:
         """Findings as they are published and reported on. It takes one scan per triplet."""
         latest = history.last_deployments(promotions, self.scans)
         return history.with_last_deployments(findings, latest)
 
+    def traced(self, findings: DataFrame) -> DataFrame:
+        """:meth:`with_last_deployments` without a stored log: only flagged names are looked up."""
+        findings = materialize(findings)
+        flagged = findings.where("v4_direct_edit_test OR v4_direct_edit_prod")
+        return self.with_last_deployments(findings, self.arrivals_of(flagged))
+
 
 def audit_all_scans(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Audit:
     """:meth:`Audit.of_all_scans` for a data folder."""

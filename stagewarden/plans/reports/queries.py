@@ -15,7 +15,7 @@ def violation_summary(
 ) -> DataFrame:
     """Every violating item with readable flags, its drift band and its deployment context."""
     audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.with_last_deployments(audit.findings, audit.triplet_promotions)
+    findings = audit.traced(audit.findings.where("is_violation"))
     return views.evaluate(views.VIOLATION_SUMMARY, findings)
 
 
@@ -24,17 +24,17 @@ def direct_edits_downstream(
 ) -> DataFrame:
     """Items that bypassed deployment, once per affected stage, and when they last went through."""
     audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.with_last_deployments(audit.findings, audit.triplet_promotions)
+    findings = audit.traced(audit.findings.where("is_violation"))
     return views.evaluate(views.DIRECT_EDITS_DOWNSTREAM, findings)
 
 
 def pending_promotions(
     spark: SparkSession,
     data_dir: str,
-    report_time: datetime | None = views.REPORT_TIME,
+    report_time: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The queue of committed, clean items, with the hours they have waited for deployment."""
+    """The queue of committed, clean items, with the hours waited up to now or a given time."""
     view = views.at_report_time(views.PENDING_PROMOTIONS, report_time)
     return views.evaluate(view, audit_current_scans(spark, data_dir, policy).findings)
 
@@ -44,9 +44,7 @@ def git_health_summary(
 ) -> DataFrame:
     """Each triplet's headline figures on Git state and violations."""
     audit = audit_current_scans(spark, data_dir, policy)
-    return views.evaluate(
-        views.GIT_HEALTH_SUMMARY, audit.findings, git_status=audit.git_status, scans=audit.scans
-    )
+    return views.evaluate(views.GIT_HEALTH_SUMMARY, audit.findings, scans=audit.scans)
 
 
 def violations_by_person(

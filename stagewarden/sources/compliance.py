@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
 from stagewarden.sources.schemas import TABLE_SCHEMAS
-from stagewarden.storage.folders import Folder
-from stagewarden.storage.tables import StoredTable
 
 
 def read_compliance_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``inventory`` or ``violations`` with exactly its declared columns and types.
 
-    The table is another tool's export ``<name>.parquet`` or one that a job here has stored. A
-    missing column is an error: read as null, it would only show up as a wrong figure. Times
+    A missing column is an error: read as null, it would only show up as a wrong figure. Times
     without a zone are UTC.
     """
-    folder = Folder(spark, data_dir)
-    export = folder / f"{name}.parquet"
-    rows = spark.read.parquet(export.path) if export.exists() else StoredTable(folder / name).read()
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     declared = TABLE_SCHEMAS[name]
     found = {field.name: field.dataType for field in rows.schema}
     if missing := [column for column in declared.names if column not in found]:

@@ -17,7 +17,7 @@ from stagewarden.sources.schemas import (
     ResponseKind,
 )
 from stagewarden.storage.folders import Folder
-from stagewarden.storage.tables import StoredTable
+from stagewarden.storage.tables import read_folders
 
 # The table of responses that could not be ingested.
 QUARANTINE = "quarantine"
@@ -25,14 +25,15 @@ QUARANTINE = "quarantine"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_folders(spark, TABLE_SCHEMAS[name], [Folder(spark, data_dir) / f"{name}.parquet"])
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files of one landed table as they arrive, with its declared schema."""
-    if not (Folder(spark, data_dir) / f"{name}.parquet").exists():
+    table = Folder(spark, data_dir) / f"{name}.parquet"
+    if not table.exists():
         raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}.")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # By default the file source skips files that are a week older than the newest one it has seen.
@@ -40,7 +41,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    source = table if table.names("*") else table.parent / f"{{{table.name}}}"
+    return reader.parquet(source.path).selectExpr(*TABLE_SCHEMAS[name].names)
 
 
 class Landing:
@@ -54,7 +56,8 @@ class Landing:
         """The tables of a landing folder, or those that the ingestion job has stored there."""
         folder = Folder(spark, data_dir)
         if (folder / QUARANTINE).exists() and not (folder / "scan_runs.parquet").exists():
-            return cls.of_ingested(lambda name: StoredTable(folder / name).read())
+            reader = spark.read.option("recursiveFileLookup", True)
+            return cls.of_ingested(lambda name: reader.parquet((folder / name).path))
         return cls(lambda name: read_table(spark, data_dir, name))
 
     @classmethod

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from dataclasses import dataclass
 
@@ -16,7 +17,15 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
+        return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}".rstrip("/"))
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(str(self.path).rstrip("/"))
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, posixpath.dirname(str(self.path).rstrip("/")) or ".")
 
     def hadoop_path(self):
         """The JVM objects for the file system and the path."""
@@ -37,6 +46,18 @@ class Folder:
         files.mkdirs(location)
         return self
 
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to a path that is still free."""
+        files, location = self.hadoop_path()
+        target.parent.create()
+        if target.exists() or not files.rename(location, target.hadoop_path()[1]):
+            raise OSError(f"{self.path} could not be renamed to {target.path}.")
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the present run has made itself."""
+        files, location = self.hadoop_path()
+        files.delete(location, True)
+
     def _matches(self, pattern: str):
         files, location = (self / pattern).hadoop_path()
         return files.globStatus(location) or []

@@ -27,22 +27,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, label: str) -> Folder:
-    return Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
-    """Where a job writes: the caller's folder, or a new one for a trial run."""
-    return Folder(spark, output_dir) if output_dir else _new_folder(spark, "trial")
+    """Where a job writes: the caller's folder, or a scratch folder for a trial run."""
+    return Folder(spark, output_dir) if output_dir else scratch_folder(spark, "trial")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new shared folder that goes when the application or the :func:`scratch_scope` ends."""
-    folder = _new_folder(spark, label).create()
-    files, made_here = folder.hadoop_path()
+    folder = (Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}").create()
     if scope := _scope.get():
-        scope.callback(files.delete, made_here, True)
+        scope.callback(folder.remove)
     else:
+        files, made_here = folder.hadoop_path()
         files.deleteOnExit(made_here)
     return folder
 

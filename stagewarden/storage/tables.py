@@ -1,60 +1,68 @@
-"""A folder of files that changes only by whole batches.
+"""Tables of plain Parquet or JSON files at a fixed path, which any tool can read.
 
 Spark's ``overwrite`` deletes the old files before the new ones exist, and a stopped ``append``
-leaves some of its files behind. Here each write goes to a new ``batch-*`` folder and counts only
-once a small version file lists it::
-
-    <table>/versions/0000000007.json    schema and live batches; the highest number is current
-    <table>/batch-<level>-<id>/         ordinary Parquet or JSON files
-
-Nothing is ever deleted, so a reader that has started is never disturbed. A table takes one
-writer at a time; a second one fails when it tries to commit.
+leaves some of its files behind. Here a write is finished outside the table, recorded in its
+ledger, and only then renamed into place. If it is stopped between the renames, the next job that
+opens the table completes them. The files that it displaces are kept in the ledger's folder.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagewarden.session import concurrently
+from stagewarden.storage.buckets import Buckets, bucket_folder, default_bucket_count
 from stagewarden.storage.folders import Folder
+from stagewarden.storage.ledger import Ledger
+
+# The part of a table that is all of it.
+_WHOLE = ""
 
-# Reduces rows to one per key. It must give the same result for any order and grouping.
-Fold = Callable[[DataFrame], DataFrame]
 
-# This many merged batches of one level are folded into one batch of the next level.
-BATCHES_PER_LEVEL = 8
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(schema).alias("r")).select("r.*").limit(0)
+
+
+def read_folders(
+    spark: SparkSession, schema: StructType, folders: Iterable[Folder], file_format: str = "parquet"
+) -> DataFrame:
+    """The files that are in the folders now, with exactly the columns of ``schema``."""
+    paths = [folder.path for folder in folders]
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).format(file_format).load(paths).selectExpr(*schema.names)
 
 
 class StoredTable:
-    """The table in ``folder``, as of when it was opened or last written through this object."""
+    """The writer of a table that is replaced as a whole. Readers need only its ``folder``."""
+
+    # The subfolder for the rows of a write that replaces everything.
+    _first_part = _WHOLE
 
     def __init__(self, folder: Folder, file_format: str = "parquet"):
         self.folder = folder
         self.file_format = file_format
-        self.version = 0
-        self.batches: list[str] = []
-        self.schema: StructType | None = None
-        self.last_micro_batch = -1
-        self._versions = folder / "versions"
-        if name := self._versions.last_name("*.json"):
-            current = json.loads(self._versions.read_text(name))
-            self.version = current["version"]
-            self.batches = current["batches"]
-            self.schema = StructType.fromJson(current["schema"])
-            self.last_micro_batch = current["last_micro_batch"]
-
-    def create(self, schema: StructType) -> StoredTable:
+        self.ledger = Ledger(folder)
+        if not self.exists and folder.exists():
+            raise FileExistsError(f"{folder.path} was not written by this library; it stays as is.")
+        self.schema = StructType.fromJson(self.ledger.state["schema"]) if self.exists else None
+        self._own_parts: set[str] = set()
+        self._switch()
+
+    @property
+    def exists(self) -> bool:
+        return bool(self.ledger.state)
+
+    def create(self, schema: StructType) -> Self:
         """Create the table without rows, unless it exists."""
         self._declare(schema)
-        if not self.version:
-            self.commit([])
-        return self
+        return self if self.exists else self.replace(no_rows(self.folder.spark, schema))
 
     def _declare(self, schema: StructType) -> None:
         if self.schema is None:
@@ -65,113 +73,112 @@ class StoredTable:
                 f"not {schema.simpleString()}."
             )
 
-    def read(
-        self, batches: Sequence[str] | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows of the live batches, or of the given ones."""
-        if self.schema is None:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows as they are now. Use them before the table is written again."""
+        if not self.exists:
             raise FileNotFoundError(f"There is no table in {self.folder.path}.")
-        spark, schema = self.folder.spark, schema or self.schema
-        paths = [(self.folder / name).path for name in batches or self.batches]
-        if not paths:
-            return spark.range(0).select(F.lit(None).cast(schema).alias("r")).select("r.*").limit(0)
-        return spark.read.schema(schema).format(self.file_format).load(paths)
-
-    def stage(self, rows: DataFrame, level: int = 0) -> str:
-        """Write rows as a new batch that no reader sees yet, and return its name."""
-        self._declare(rows.schema)
-        batch = f"batch-{level}-{uuid.uuid4().hex}"
-        rows.write.format(self.file_format).save((self.folder / batch).path)
-        return batch
-
-    def extend(self, batch: str, rows: DataFrame) -> None:
-        """Add rows to a batch that has not been committed."""
-        rows.write.format(self.file_format).mode("append").save((self.folder / batch).path)
-
-    def commit(self, batches: Sequence[str], micro_batch: int | None = None) -> None:
-        """Make exactly these batches the contents of the table, in one step."""
-        version = self.version + 1
-        last_micro_batch = self.last_micro_batch if micro_batch is None else micro_batch
-        state = {
-            "version": version,
-            "batches": list(batches),
-            "last_micro_batch": last_micro_batch,
-            "schema": self.schema.jsonValue(),
-        }
-        self._versions.create_text(f"{version:010d}.json", json.dumps(state))
-        self.version, self.batches, self.last_micro_batch = version, list(batches), last_micro_batch
-
-    def replace(self, rows: DataFrame) -> StoredTable:
-        self.commit([self.stage(rows)])
-        return self
+        return self._read([self.folder], schema)
 
-    def append(self, rows: DataFrame, micro_batch: int | None = None) -> StoredTable:
-        """Add all of the rows or, if the run is stopped, none of them.
-
-        A stream passes the number of its ``micro_batch``, so that a replay is not added twice.
-        """
-        if micro_batch is not None and micro_batch < self.last_micro_batch:
-            raise RuntimeError(f"{self.folder.path} is ahead of its stream's checkpoint.")
-        # Even a replay is computed: that is what brings the stream's own state up to date.
-        batch = self.stage(rows)
-        replayed = micro_batch == self.last_micro_batch
-        if not replayed and not (self.batches and self.read([batch]).isEmpty()):
-            self.commit([*self.batches, batch], micro_batch)
+    def _read(self, folders: Iterable[Folder], schema: StructType | None = None) -> DataFrame:
+        return read_folders(self.folder.spark, schema or self.schema, folders, self.file_format)
+
+    def _new_draft(self, schema: StructType) -> Folder:
+        self._declare(schema)
+        return self.ledger.folder / "drafts" / uuid.uuid4().hex
+
+    def stage(self, rows: DataFrame, part: str | None = None) -> Folder:
+        """Write rows where no reader sees them yet."""
+        draft = self._new_draft(rows.schema)
+        rows.write.format(self.file_format).save((draft / (part or self._first_part)).path)
+        return draft
+
+    def commit(self, draft: Folder, parts: Sequence[str] = (_WHOLE,), **notes: object) -> Self:
+        """Put a draft, or the given subfolders of it, into place; ``notes`` go to the ledger."""
+        schema = self.schema.jsonValue()
+        self.ledger.record(draft=draft.name, parts=list(parts), schema=schema, **notes)
+        self._switch()
+        displaced = self._own_parts.intersection(parts)
+        self.ledger.retire(self._superseded(draft.name) / part for part in displaced)
+        self._own_parts.update(parts)
+        if _WHOLE not in parts:
+            draft.remove()
         return self
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is not in the table yet."""
-        if not self.batches:
-            return rows
-        stored = self.read().select(key).distinct()
-        return rows.join(stored, key, "left_anti").select(*rows.columns)
+    def _superseded(self, draft_name: str) -> Folder:
+        return self.ledger.folder / "superseded" / draft_name
 
-    def append_unseen(self, rows: DataFrame, key: str) -> StoredTable:
-        """Append the rows with a new ``key``, so that a repeated run adds nothing."""
-        return self.append(self.unseen(rows, key))
+    def _switch(self) -> None:
+        for part in self.ledger.state.get("parts", ()):
+            name = self.ledger.state["draft"]
+            new, live = self.ledger.folder / "drafts" / name / part, self.folder / part
+            if new.exists():
+                if live.exists():
+                    live.move_to(self._superseded(name) / part)
+                new.move_to(live)
 
-    def unused_batches(self) -> list[str]:
-        """Paths of superseded and abandoned batches, for a retention job to remove."""
-        names = self.folder.names("batch-*")
-        return [(self.folder / name).path for name in names if name not in self.batches]
+    def replace(self, rows: DataFrame) -> Self:
+        return self.commit(self.stage(rows))
 
+    def unused_folders(self) -> list[str]:
+        """Paths of superseded and abandoned files, for a retention job to remove."""
+        kinds = (self.ledger.folder / "superseded", self.ledger.folder / "drafts")
+        return [(kind / name).path for kind in kinds for name in kind.names("*")]
 
-class MergedTable:
-    """A stored table with one row per key, upserted at the cost of the new rows alone.
 
-    A merge appends, and a read folds the batches together. Batches are folded on disk level by
-    level, so reads see few of them while each row is rewritten only a logarithmic number of times.
-    """
+class AppendedTable(StoredTable):
+    """A table that grows by one folder ``batch=<number>`` at a time."""
 
-    def __init__(self, folder: Folder, fold: Fold):
-        self.stored = StoredTable(folder)
-        self._fold = fold
-
-    def merge(self, rows: DataFrame, micro_batch: int | None = None) -> MergedTable:
-        """Upsert rows that are unique by key. See :meth:`StoredTable.append`."""
-        table = self.stored.append(rows, micro_batch)
-        level = 0
-        while len(peers := self._batches_of(level)) >= BATCHES_PER_LEVEL:
-            level += 1
-            folded = table.stage(self._fold(table.read(peers)), level)
-            table.commit([*(name for name in table.batches if name not in peers), folded])
-        return self
+    _first_part = "batch=0"
+
+    def append(self, rows: DataFrame, **notes: object) -> Self:
+        """Add all of the rows or, if the run is stopped, none of them."""
+        part = f"batch={self.ledger.state.get('version', 0)}"
+        draft = self.stage(rows, part)
+        if self.exists and self._read([draft]).isEmpty():
+            draft.remove()
+            return self
+        return self.commit(draft, [part if self.exists else _WHOLE], **notes)
+
+    def unseen(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows whose ``keys`` are not in the table yet."""
+        if not self.exists:
+            return rows
+        stored = self.read().select(*keys).distinct()
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+
+
+class BucketedTable(StoredTable):
+    """A table in folders ``bucket=<number>``, of which a write replaces only some."""
+
+    # Holds no rows, so that readers find the columns even when all buckets are empty.
+    _first_part = bucket_folder(-1)
+
+    def __init__(self, folder: Folder, column: str, count: int | None = None):
+        super().__init__(folder)
+        count = self.ledger.state.get("buckets") or count or default_bucket_count(folder.spark)
+        self.buckets = Buckets(column, count)
 
-    def _batches_of(self, level: int) -> list[str]:
-        return [name for name in self.stored.batches if name.startswith(f"batch-{level}-")]
+    def read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        present = set(self.folder.names("*")).intersection(map(bucket_folder, buckets))
+        return self._read(self.folder / name for name in sorted(present))
 
-    def read(self) -> DataFrame:
-        rows = self.stored.read()
-        return self._fold(rows) if len(self.stored.batches) > 1 else rows
+    def replace_buckets(self, buckets: Iterable[int], rows: DataFrame, **notes: object) -> Self:
+        """Make ``rows`` the whole contents of these buckets. They may be read from the table."""
+        self.create(rows.schema)
+        draft, parts = self._new_draft(rows.schema), list(map(bucket_folder, buckets))
+        self.buckets.write(rows, draft)
+        for part in parts:
+            (draft / part).create()
+        return self.commit(draft, parts, buckets=self.buckets.count, **notes)
 
 
 def replace_together(folder: Folder, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace several tables below ``folder`` and return them as stored.
+    """Replace several tables below ``folder``, in order, and return them as stored.
 
     None is switched until all have been written, so a failed computation changes none of them.
     """
     tables = {name: StoredTable(folder / name) for name in contents}
-    staged = concurrently(folder.spark, lambda name: tables[name].stage(contents[name]), tables)
+    drafts = concurrently(folder.spark, lambda name: tables[name].stage(contents[name]), tables)
     for name, table in tables.items():
-        table.commit([staged[name]])
+        table.commit(drafts[name])
     return {name: table.read() for name, table in tables.items()}

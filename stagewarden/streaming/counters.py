@@ -1,7 +1,7 @@
 """Running counts over landed responses.
 
 Spark's state store remembers which events have been seen. Each micro-batch counts only the new
-ones, and the stored table adds these counts up.
+ones and adds them to the stored table, which has one row per key.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from stagewarden.operators.deployments import flatten_operations
 from stagewarden.sources import raw
 from stagewarden.sources.landing import stream_table
 from stagewarden.storage.folders import Folder
-from stagewarden.storage.scratch import output_folder
-from stagewarden.storage.tables import MergedTable
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import BucketedTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import FAILED, SUCCEEDED
 
@@ -46,19 +46,29 @@ def first_sightings(events: DataFrame) -> DataFrame:
 def _keep_counts(
     events: DataFrame,
     keys: Sequence[str],
+    period: str,
     conditions: Mapping[str, Column],
     output: Folder,
     name: str,
     every: str | None,
 ) -> DataFrame:
-    """Keep the table ``name``: per key, how many distinct events meet each of the conditions."""
+    """Keep the table ``name``: per key, how many distinct events meet each of the conditions.
+
+    It is bucketed by the key ``period``, so a batch of recent events rewrites few buckets.
+    """
     counts = [F.count_if(condition).alias(column) for column, condition in conditions.items()]
     sums = [F.sum(column).alias(column) for column in conditions]
-    table = MergedTable(output / name, lambda rows: rows.groupBy(*keys).agg(*sums))
-    table.stored.create(events.groupBy(*keys).agg(*counts).schema)
+    table = BucketedTable(output / name, period).create(events.groupBy(*keys).agg(*counts).schema)
 
     def add(new_events: DataFrame, micro_batch: int) -> None:
-        table.merge(new_events.groupBy(*keys).agg(*counts), micro_batch)
+        last_added = table.ledger.state.get("micro_batch", -1)
+        if micro_batch < last_added:
+            raise RuntimeError(f"{table.folder.path} is ahead of its stream's checkpoint.")
+        # Even a replay is computed: that is what brings the stream's own state up to date.
+        increments = materialize(new_events.groupBy(*keys).agg(*counts), output.spark)
+        if micro_batch > last_added and (buckets := table.buckets.touched_by(increments)):
+            totals = table.read_buckets(buckets).union(increments).groupBy(*keys).agg(*sums)
+            table.replace_buckets(buckets, totals, micro_batch=micro_batch)
 
     run_stream(first_sightings(events), add, output, name, every)
     return table.read()
@@ -83,7 +93,7 @@ def stream_deployment_counts(
     outcomes = {"succeeded": status == SUCCEEDED, "failed": status == FAILED}
     day = ["triplet_name", "end_date"]
     output = output_folder(spark, output_dir)
-    return _keep_counts(finished, day, outcomes, output, "deployment_counts", every)
+    return _keep_counts(finished, day, "end_date", outcomes, output, "deployment_counts", every)
 
 
 def stream_fetch_errors(
@@ -106,5 +116,5 @@ def stream_fetch_errors(
         "timed_out": status.isNull(),
         "malformed": verdict == raw.MALFORMED,
     }
-    output = output_folder(spark, output_dir)
-    return _keep_counts(responses, ["window_start", "kind"], faults, output, "fetch_errors", every)
+    window, output = ["window_start", "kind"], output_folder(spark, output_dir)
+    return _keep_counts(responses, window, "window_start", faults, output, "fetch_errors", every)

@@ -10,8 +10,8 @@ from stagewarden.functions.grading import classify_sync_state
 from stagewarden.functions.text import name_key
 from stagewarden.operators.items import GIT_CHANGES
 from stagewarden.sources.landing import stream_table
-from stagewarden.storage.scratch import output_folder
-from stagewarden.storage.tables import MergedTable
+from stagewarden.storage.scratch import materialize, output_folder
+from stagewarden.storage.tables import BucketedTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import TRIPLET_ITEM, UNCOMMITTED
 
@@ -64,18 +64,22 @@ def stream_git_drift(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Upsert arriving Git status pages into ``git_drift`` and return the uncommitted items.
+    """Keep ``git_drift``: one row per Dev item that was seen uncommitted, and whether it still is.
 
-    The table holds sightings per scan. Whether an item is still dirty is decided on reading,
-    since one new page can change that for every item of a triplet.
+    One new page can change that for every item of a triplet. The sightings per scan are therefore
+    kept too, in the same buckets, and the list of a touched bucket is worked out from them.
     """
     output = output_folder(spark, output_dir)
     sightings = drift_sightings(stream_table(spark, data_dir, "git_status_pages", files_per_batch))
-    table = MergedTable(output / "git_drift", fold_sightings)
-    table.stored.create(sightings.schema)
+    seen = BucketedTable(output / "git_drift_sightings", "triplet_name").create(sightings.schema)
+    drift = BucketedTable(output / "git_drift", "triplet_name", seen.buckets.count)
+    drift.create(drifting_items(seen.read()).schema)
 
-    def upsert(arrived: DataFrame, _micro_batch: int) -> None:
-        table.merge(fold_sightings(arrived))
+    def upsert(pages: DataFrame, _micro_batch: int) -> None:
+        arrived = materialize(fold_sightings(pages), spark)
+        if buckets := seen.buckets.touched_by(arrived):
+            seen.replace_buckets(buckets, fold_sightings(seen.read_buckets(buckets).union(arrived)))
+            drift.replace_buckets(buckets, drifting_items(seen.read_buckets(buckets)))
 
     run_stream(sightings, upsert, output, "git_drift", every)
-    return drifting_items(table.read())
+    return drift.read()

@@ -13,9 +13,10 @@ from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.functions.times import HOUR, floor_div, within_lookback
 from stagewarden.operators.deployments import flatten_operations
 from stagewarden.operators.responses import is_answered
+from stagewarden.operators.scans import near_scans
 from stagewarden.sources.landing import stream_table
 from stagewarden.storage.scratch import materialize, output_folder
-from stagewarden.storage.tables import MergedTable, StoredTable
+from stagewarden.storage.tables import AppendedTable, BucketedTable
 from stagewarden.streaming.runner import run_stream
 from stagewarden.vocabulary import LOOKBACK_DAYS
 
@@ -77,19 +78,18 @@ def stream_missing_details(
     pages = stream_table(spark, data_dir, "operation_pages", files_per_batch)
     details = stream_table(spark, data_dir, "operation_details", files_per_batch)
     listed, answered = listings(pages, lookback_days), answers(details)
-    open_listings = StoredTable(output / "unanswered_listings").create(listed.schema)
-    known_answers = MergedTable(output / "detail_answers", lambda rows: rows.distinct())
-    known_answers.stored.create(answered.schema)
+    open_listings = BucketedTable(output / "unanswered_listings", "scan_id").create(listed.schema)
+    known_answers = AppendedTable(output / "detail_answers").create(answered.schema)
 
     def settle(events: DataFrame, _micro_batch: int) -> None:
         events = materialize(events.distinct(), spark)
-        known_answers.merge(events.where("answered_at IS NOT NULL").select(*answered.columns))
+        known_answers.append(events.where("answered_at IS NOT NULL").select(*answered.columns))
         new_listings = events.where("listed_at IS NOT NULL").select(*listed.columns)
-        candidates = open_listings.read().union(new_listings).distinct()
-        # Only answers of this batch's scans can settle anything; the range skips older files.
-        first, last = events.agg(F.min("scan_id"), F.max("scan_id")).first()
-        relevant = known_answers.stored.read().where(F.col("scan_id").between(first, last))
-        open_listings.replace(unanswered(candidates, relevant))
+        buckets = open_listings.buckets.touched_by(events)
+        candidates = open_listings.read_buckets(buckets).union(new_listings).distinct()
+        # Only answers of this batch's scans can settle anything.
+        relevant = known_answers.read().where(near_scans(events))
+        open_listings.replace_buckets(buckets, unanswered(candidates, relevant))
 
     run_stream(stack([listed, answered]), settle, output, "missing_details", every)
     return open_listings.read()

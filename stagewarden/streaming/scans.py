@@ -12,11 +12,12 @@ from stagewarden.jobs.publishing import publish, published_summaries, write_curr
 from stagewarden.operators.scans import newer_than
 from stagewarden.operators.summaries import critical_alerts
 from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
-from stagewarden.sinks.warehouse import PUBLISHED_SCANS, Warehouse
+from stagewarden.sinks.schemas import PUBLISHED_SCANS
+from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.sources.landing import Landing, stream_table
 from stagewarden.sources.schemas import TEXT, TIME, record
 from stagewarden.storage.scratch import materialize, output_folder
-from stagewarden.storage.tables import StoredTable
+from stagewarden.storage.tables import AppendedTable
 from stagewarden.streaming.runner import run_stream
 
 ALERT = record(
@@ -78,7 +79,7 @@ def stream_critical_alerts(
     Sending is left to a notifier that reads the outbox. Returns the whole outbox.
     """
     output = output_folder(spark, output_dir)
-    outbox = StoredTable(output / "alert_outbox").create(ALERT)
+    outbox = AppendedTable(output / "alert_outbox").create(ALERT)
 
     def raise_alerts(manifests: DataFrame, _micro_batch: int) -> None:
         landing = Landing.at(spark, data_dir)
