@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from stagewarden.catalog import QUERIES
 from stagewarden.session import build_session
 from tests.support.hostile import hostile_tables
 from tests.support.landing import write_tables
+from tests.support.results import tuples_of
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,13 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Lands a fleet's scans and gives a query's sorted rows, in all or the named columns."""
+
+    def run(query, fleet, columns=""):
+        return tuples_of(QUERIES[query](spark, fleet.land(tmp_path)), *columns.split())
+
+    return run

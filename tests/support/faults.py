@@ -4,30 +4,38 @@ from contextlib import contextmanager
 
 import pytest
 
+from stagewarden.storage.ledger import Ledger
 from stagewarden.storage.tables import StoredTable
 
 
 @contextmanager
-def _stop_at_commit(table_name, commit_first):
-    commit = StoredTable.commit
-
-    def stopping_commit(table, batches, *others):
-        stops = bool(batches) and table.folder.path.endswith(f"/{table_name}")
-        if commit_first or not stops:
-            commit(table, batches, *others)
+def _stop_at_commit(table_name, record_first):
+    record, create, creating = Ledger.record, StoredTable.create, set()
+
+    def undisturbed_create(table, schema):
+        creating.add(table.ledger)
+        create(table, schema)
+        creating.remove(table.ledger)
+        return table
+
+    def stopping_record(ledger, **changes):
+        stops = ledger.folder.name == table_name and ledger not in creating
+        if record_first or not stops:
+            record(ledger, **changes)
         if stops:
             raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
-        patch.setattr(StoredTable, "commit", stopping_commit)
+        patch.setattr(StoredTable, "create", undisturbed_create)
+        patch.setattr(Ledger, "record", stopping_record)
         yield
 
 
 def stop_before_commit(table_name):
-    """Expect the block to be stopped when rows for the table are written but not yet visible."""
-    return _stop_at_commit(table_name, commit_first=False)
+    """Expect the block to be stopped when rows for the table are written but not yet recorded."""
+    return _stop_at_commit(table_name, record_first=False)
 
 
 def stop_after_commit(table_name):
-    """Expect the block to be stopped right after rows became visible in the table."""
-    return _stop_at_commit(table_name, commit_first=True)
+    """Expect the block to be stopped when rows for the table are recorded but not yet in place."""
+    return _stop_at_commit(table_name, record_first=True)

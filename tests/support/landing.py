@@ -104,11 +104,10 @@ class Fleet:
         scan = {"scan_id": scan_id, "triplet_name": triplet}
         landed_at = time + timedelta(minutes=5) if finished else None
         self.tables["scan_runs"].append({**scan, "as_of": time, "landed_at": landed_at})
+        self._last_scan = {"fetched_at": time, **scan}
 
         def respond(table, **columns):
-            status = 401 if table in failing else 200
-            envelope = {"response_id": next(self._response_ids), "fetched_at": time, **scan}
-            self.tables[table].append({**envelope, "http_status": status, **columns})
+            self.respond(table, http_status=401 if table in failing else 200, **columns)
 
         changes = [
             {"item_metadata": {"display_name": name, "item_type": "Report"}, **GIT_STATES[state]}
@@ -137,6 +136,19 @@ class Fleet:
             respond("commit_changes", commit_id=name, changes=[{"item": {"path": f"/{name}.R/x"}}])
         return self
 
+    def respond(self, table, http_status=200, **columns):
+        """Add one more response to the last scan."""
+        envelope = {"response_id": next(self._response_ids), **self._last_scan}
+        self.tables[table].append({**envelope, "http_status": http_status, **columns})
+        return self
+
+    def commit(self, commit_id, date, *paths, email=None, comment=None):
+        """Add a commit and its changed paths to the last scan."""
+        entry = {"commit_id": commit_id, "author": {"date": date, "email": email}}
+        self.respond("commit_pages", entries=[{**entry, "comment": comment}])
+        changes = [{"item": {"path": path}} for path in paths]
+        return self.respond("commit_changes", commit_id=commit_id, changes=changes)
+
     def land(self, folder):
         """Write the scans that were added since the last call."""
         tables, self.tables = self.tables, defaultdict(list)

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.dataset as ds
 import pytest
 
 from stagewarden.cross_checks import cross_check_sql
@@ -28,6 +29,21 @@ def tuples_of(frame, *columns):
     return sorted((tuple(row.values()) for row in rows_of(selected)), key=_sort_key)
 
 
+def stored_rows(folder, *columns, file_format="parquet"):
+    """What a tool that knows nothing of this library reads from a folder."""
+    table = ds.dataset(folder, format=file_format).to_table(list(columns) or None)
+    return [_plain(row) for row in table.to_pylist()]
+
+
+def stored_tuples(folder, *columns, **options):
+    rows = stored_rows(folder, *columns, **options)
+    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
+
+
+def files_in(folder):
+    return set(map(str, Path(folder).rglob("part-*")))
+
+
 def expected_rows(name, data_dir):
     """The result of a query's DuckDB statement."""
     with duckdb.connect(config={"threads": 1}) as database:

@@ -4,13 +4,17 @@ from datetime import datetime
 
 import pytest
 
-from stagewarden.jobs.dashboard import build_compliance_tables, refresh_compliance_model
+from stagewarden.jobs.dashboard import (
+    build_compliance_tables,
+    export_dashboard_pages,
+    refresh_compliance_model,
+)
 from stagewarden.operators.compliance_model import apply_filters
 from stagewarden.plans.dashboard import queries as dashboard
 from stagewarden.sources.compliance import read_compliance_table, read_compliance_tables
 from stagewarden.sources.schemas import INVENTORY
 from tests.support.landing import Deployment, Fleet, write_tables
-from tests.support.results import rows_of, tuples_of
+from tests.support.results import rows_of, stored_tuples, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +107,7 @@ def test_the_dashboard_runs_on_tables_derived_from_scans(spark, tmp_path, output
         ("dirty", "Dev", "UNSYNCED"),
         ("dirty", "Test", "UNCOMMITTED_PROMOTION"),
         ("draft", "Dev", "UNSYNCED"),
+        ("quiet", "Test", "ORPHANED_OBJECT"),
         ("remote", "Dev", "UNSYNCED"),
         ("stray", "Prod", "ORPHANED_OBJECT"),
     ]
@@ -115,11 +120,50 @@ def test_the_dashboard_runs_on_tables_derived_from_scans(spark, tmp_path, output
         "clean": "dev git prod",
         "dirty": "dev git test prod",
         "draft": "dev",
-        "quiet": "dev git test",
+        "quiet": "test",
         "remote": "git",
         "stray": "prod",
     }
-    assert tuples_of(dashboard.executive_kpis(spark, output_dir))[0][:3] == (9, 5, 1)
+    assert tuples_of(dashboard.executive_kpis(spark, output_dir))[0][:3] == (9, 6, 2)
+
+
+def test_where_git_lists_only_changes_any_past_sign_of_an_item_counts(spark, tmp_path, output_dir):
+    deployed, commits = [Deployment("promoted", "Prod", "2025-01-01")], {"committed": "2025-01-01"}
+    fleet = Fleet().scan(1, "a", "2026-01-01", {"edited": "New"}, "", "", deployed, commits)
+    build_compliance_tables(spark, fleet.land(tmp_path), output_dir)
+    fleet.scan(2, "a", "2026-05-01", prod="promoted committed edited stray")
+    fleet.scan(3, "b", "2026-05-01", prod="committed")
+    build_compliance_tables(spark, fleet.land(tmp_path), output_dir)
+    orphans = stored_tuples(f"{output_dir}/violations.parquet", "triplet_name", "object_name")
+    assert orphans == [("a", "stray"), ("b", "committed")]
+    assert len(stored_tuples(f"{output_dir}/inventory.parquet")) == 5
+
+
+def test_extracts_stay_at_one_path_over_several_refreshes(spark, data_dir, empty_dir, output_dir):
+    for folder in (empty_dir, data_dir):
+        export_dashboard_pages(spark, folder, output_dir)
+        refresh_compliance_model(spark, folder, output_dir)
+    assert stored_tuples(f"{output_dir}/extracts/executive_kpis") == [(2, 3, 1, -50.0)]
+    assert stored_tuples(f"{output_dir}/model/inventory", "has_violation") == [("No",), ("Yes",)]
+
+
+def test_each_detail_page_follows_only_its_own_slicers(spark, data_dir):
+    def visuals(*choices):
+        pages = dashboard.slice_detail_pages(spark, data_dir, *choices)
+        details = pages.where("object_name IS NOT NULL")
+        totals = pages.where("is_total OR (all_types AND all_workspaces)")
+        return (
+            tuples_of(details, "object_name", "violation_flag", "dev_mark"),
+            tuples_of(totals, "visual", "total_objects", "total_violations", "object_count"),
+        )
+
+    assert visuals({"workspace": ["Dev"]}, {"violation_type": ["ORPHANED_OBJECT"]}) == (
+        [("Costs ", None, "✗"), ("Sales", "UNSYNCED", None)],
+        [("inventory_kpis", 1, 2, None), ("object_distribution", None, None, 1)],
+    )
+    details, totals = visuals({}, {"triplet_name": ["a"]})
+    assert [row[0] for row in details] == ["Costs", "SALES", "Sales"]
+    assert totals == [("inventory_kpis", 2, 3, None), ("object_distribution", None, None, 2)]
 
 
 def test_derived_orphans_agree_with_the_derived_inventory(spark, hostile_dir, output_dir):

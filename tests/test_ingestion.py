@@ -6,13 +6,13 @@ from collections import Counter, defaultdict
 from stagewarden.jobs.ingestion import ingest_raw_responses, scan_raw_responses
 from stagewarden.plans.scanning.queries import detect_violations, response_field_profile
 from stagewarden.sinks.schemas import FINDINGS
+from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.sources.landing import read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
 from stagewarden.storage.folders import Folder
-from stagewarden.storage.tables import StoredTable
 from tests.support.faults import stop_after_commit
 from tests.support.landing import Fleet, as_raw_responses, utc, write_tables
-from tests.support.results import assert_same_rows, expected_rows, rows_of, tuples_of
+from tests.support.results import assert_same_rows, expected_rows, files_in, rows_of, tuples_of
 
 # Bodies of a commit list, with their number of entries if they are acceptable.
 BODIES = {
@@ -44,7 +44,7 @@ BODIES = {
 
 
 def stored(spark, output_dir, table):
-    return StoredTable(Folder(spark, output_dir) / table).read()
+    return spark.read.parquet(f"{output_dir}/{table}").drop("batch")
 
 
 def test_only_single_objects_of_the_declared_shape_are_accepted(spark, tmp_path, output_dir):
@@ -65,6 +65,35 @@ def test_only_single_objects_of_the_declared_shape_are_accepted(spark, tmp_path,
     assert (commit.author.date, commit.comment) == ("1777624200", "é\n")
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark, tmp_path, output_dir):
+    numbers = ["12345678.5", "1.50", "-0.0", "1e3", "2.5E-7", "123456789012345678901234567890"]
+    text = r'"\\\": 1.50, \\"'
+    values = [*numbers, text, "01.5", "1.", "1.5.5", "1.5, 2.5: 1"]
+    filler = '"x": [' + '"a", 1, ' * 20_000 + "0.10]"
+    envelope = {"scan_id": 1, "triplet_name": "a", "http_status": 200, "kind": "commits"}
+    responses = [
+        {"response_id": at, **envelope, "body": f'{{{filler}, "value": [{{"comment": {value} }}]}}'}
+        for at, value in enumerate(values)
+    ]
+    ingest_raw_responses(spark, write_tables(tmp_path, {"raw_responses": responses}), output_dir)
+    pages = stored(spark, output_dir, "commit_pages").sort("response_id").collect()
+    assert [page.entries[0].comment for page in pages] == [*numbers, json.loads(text)]
+
+
+def test_a_later_run_audits_only_the_scans_that_gained_a_response(spark, tmp_path, output_dir):
+    def audit(responses):
+        data_dir = write_tables(tmp_path, {"raw_responses": responses})
+        return tuples_of(scan_raw_responses(spark, data_dir, output_dir), "scan_id", "severity")
+
+    fleet = Fleet().scan(1, "a", "2026-05-01", test="costs").scan(2, "b", "2026-05-01", prod="x")
+    *early, late_commit_list = as_raw_responses(fleet.tables)
+    assert audit(early) == [(1, "MEDIUM")]
+    before = files_in(f"{output_dir}/findings") | files_in(f"{output_dir}/item_pages")
+    assert audit([late_commit_list]) == [(1, "MEDIUM"), (2, "CRITICAL")]
+    after = files_in(f"{output_dir}/findings") | files_in(f"{output_dir}/item_pages")
+    assert before < after and len(after - before) == 1
+
+
 def test_typed_tables_survive_the_trip_through_json_and_a_resumed_run(
     spark, hostile_dir, output_dir
 ):
@@ -116,7 +145,8 @@ def test_a_folder_of_json_lines_is_audited_despite_bad_lines(spark, tmp_path, ou
 
     findings = scan_raw_responses(spark, str(landed.parent), output_dir, json_lines=True)
     assert tuples_of(findings, "scan_id", "severity") == [(1, "CRITICAL"), (1, "LOW")]
-    assert tuples_of(stored(spark, output_dir, FINDINGS), "triplet_name") == [("a",), ("a",)]
+    published = Warehouse(Folder(spark, output_dir)).read(FINDINGS)
+    assert tuples_of(published, "triplet_name") == [("a",), ("a",)]
     assert tuples_of(stored(spark, output_dir, "quarantine"), "scan_id") == [(2,)]
     assert stored(spark, output_dir, "unreadable_lines").count() == 2
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stagewarden.algorithms.joins import lookup
 from stagewarden.algorithms.ordering import Events, as_of_join
 from stagewarden.catalog import QUERIES
+from stagewarden.operators.scans import near_scans
 from tests.support.landing import Fleet
 
 # The JVM only interprets methods with more bytes of code than this.
@@ -83,6 +84,24 @@ def test_findings_read_the_two_largest_tables_once(plan_of):
     assert [plan.count(f"{t}.parquet") for t in ("operation_details", "commit_changes")] == [1, 1]
 
 
+def test_the_health_summary_reads_no_more_than_the_findings_do(plan_of):
+    scans = [plan_of(name).count(".parquet]") for name in ("git_health_summary", "list_violations")]
+    assert scans[0] == scans[1] > 0
+
+
+def test_tracing_old_deployments_reads_no_members(plan_of):
+    plan = plan_of("violation_summary")
+    assert "operation_details" in plan and "role_pages" not in plan
+
+
+def test_a_few_scattered_scans_reach_the_file_scan_as_exact_ranges(spark):
+    everything = spark.range(-500, 6000).toDF("scan_id")
+    few, many = everything.where("scan_id % 499 = 0"), everything.where("scan_id % 7 = 0")
+    assert everything.where(near_scans(few)).count() == few.count()
+    assert many.where(near_scans(many)).count() == many.count()
+    assert everything.where(near_scans(few.limit(0))).count() == 0
+
+
 @pytest.mark.parametrize("name", ["load_deployment_steps", "detect_violations"])
 def test_generated_methods_stay_short_enough_to_be_compiled(spark, sample_dir, capsys, name):
     result = QUERIES[name](spark, sample_dir)

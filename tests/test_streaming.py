@@ -5,17 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stagewarden.sinks.schemas import FINDINGS
 from stagewarden.storage.folders import Folder
-from stagewarden.storage.tables import StoredTable
+from stagewarden.storage.ledger import Ledger
 from stagewarden.streaming import counters, git_drift, missing_details, scans
 from tests.support.faults import stop_after_commit
 from tests.support.landing import Fleet, write_tables
-from tests.support.results import assert_same_rows, expected_rows, rows_of, tuples_of
+from tests.support.results import assert_same_rows, expected_rows, rows_of, stored_rows, tuples_of
 
-# Each stream with the tables that it reads as streams and a table that it writes.
+# Each stream with the tables that it reads as streams and the table that it keeps.
 STREAMS = [
-    (scans.refresh_on_arrival, ["scan_runs"], FINDINGS),
+    (scans.refresh_on_arrival, ["scan_runs"], "facts"),
     (scans.stream_critical_alerts, ["scan_runs"], "alert_outbox"),
     (counters.stream_deployment_counts, ["operation_pages"], "deployment_counts"),
     (counters.stream_fetch_errors, ["raw_responses"], "fetch_errors"),
@@ -23,7 +22,7 @@ STREAMS = [
     (
         missing_details.stream_missing_details,
         ["operation_pages", "operation_details"],
-        "detail_answers",
+        "unanswered_listings",
     ),
 ]
 
@@ -44,12 +43,23 @@ def test_shuffled_arrival_and_a_replayed_batch(
     result = rows_of(stream(spark, data_dir, output_dir, files_per_batch=1))
     assert_same_rows(result, expected_rows(stream.__name__, hostile_dir))
     assert_same_rows(rows_of(stream(spark, data_dir, output_dir)), result)
+    if written != "facts":
+        assert_same_rows(stored_rows(f"{output_dir}/{written}"), result)
+
+
+def test_counts_that_are_ahead_of_their_checkpoint_are_noticed(spark, tmp_path, output_dir):
+    fleet = Fleet().scan(1, "a", "2026-05-01")
+    counters.stream_deployment_counts(spark, fleet.land(tmp_path), output_dir)
+    Ledger(Folder(spark, output_dir) / "deployment_counts").record(micro_batch=7)
+    data_dir = fleet.scan(2, "a", "2026-05-02").land(tmp_path)
+    with pytest.raises(Exception, match="ahead of its stream's checkpoint"):
+        counters.stream_deployment_counts(spark, data_dir, output_dir)
 
 
 def test_a_scheduled_stream_picks_up_new_pages_until_it_is_stopped(spark, tmp_path, output_dir):
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
-        while len(StoredTable(Folder(spark, output_dir) / "git_drift").batches) < count:
+        while Ledger(Folder(spark, output_dir) / "git_drift").state.get("version", 0) <= count:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 

@@ -1,13 +1,16 @@
-"""Stored tables change by whole batches or not at all."""
+"""Stored tables are plain files at a fixed path that change by whole writes or not at all."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
-from stagewarden.storage import scratch, tables
+from stagewarden.storage import scratch
 from stagewarden.storage.folders import Folder
-from stagewarden.storage.tables import MergedTable, StoredTable, replace_together
-from tests.support.results import tuples_of
+from stagewarden.storage.ledger import GRACE_WRITES
+from stagewarden.storage.tables import AppendedTable, BucketedTable, StoredTable, replace_together
+from tests.support.faults import stop_after_commit
+from tests.support.results import files_in, stored_tuples, tuples_of
 
 
 @pytest.fixture
@@ -15,6 +18,10 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "it's a table"))
 
 
+def ids_in(folder):
+    return [number for (number,) in stored_tuples(folder.path, "id")]
+
+
 def failing_midway(spark):
     """Rows whose last task fails after the others have written theirs."""
     return spark.range(0, 40, 1, 4).selectExpr("IF(id = 39, raise_error('stopped'), id) AS id")
@@ -22,66 +29,74 @@ def failing_midway(spark):
 
 def test_a_created_table_is_empty_and_creating_it_again_keeps_its_rows(spark, folder):
     schema = spark.range(0).schema
-    assert StoredTable(folder).create(schema).read().count() == 0
-    StoredTable(folder).append(spark.range(2))
-    assert tuples_of(StoredTable(folder).create(schema).read()) == [(0,), (1,)]
+    assert AppendedTable(folder).create(schema).read().count() == 0 and ids_in(folder) == []
+    AppendedTable(folder).append(spark.range(2)).append(spark.range(1))
+    assert tuples_of(AppendedTable(folder).create(schema).read()) == [(0,), (0,), (1,)]
+    assert spark.read.parquet(folder.path).count() == len(ids_in(folder)) == 3
 
 
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append])
+@pytest.mark.parametrize("write", [AppendedTable.replace, AppendedTable.append])
 def test_a_stopped_write_leaves_the_old_rows(spark, folder, write):
-    StoredTable(folder).replace(spark.range(2))
+    AppendedTable(folder).replace(spark.range(2))
     with pytest.raises(PySparkException, match="stopped"):
-        write(StoredTable(folder), failing_midway(spark))
-    assert tuples_of(StoredTable(folder).read()) == [(0,), (1,)]
+        write(AppendedTable(folder), failing_midway(spark))
+    assert ids_in(folder) == [0, 1]
+
+
+def test_a_recorded_write_is_completed_by_the_next_writer(spark, folder):
+    StoredTable(folder).replace(spark.range(2))
+    with stop_after_commit(folder.name):
+        StoredTable(folder).replace(spark.range(5, 6))
+    assert ids_in(folder) == [0, 1]
+    assert tuples_of(StoredTable(folder).read()) == [(5,)] and ids_in(folder) == [5]
 
 
-def test_a_reader_is_not_disturbed_by_a_replacement(spark, folder):
-    table = StoredTable(folder).replace(spark.range(2))
-    started = table.read()
-    table.replace(spark.range(5, 6))
-    assert (tuples_of(started), tuples_of(table.read())) == ([(0,), (1,)], [(5,)])
-    assert len(table.unused_batches()) == 1
+def test_a_run_removes_its_own_superseded_files_but_never_an_earlier_runs(spark, folder):
+    StoredTable(folder).replace(spark.range(100, 101))
+    table = StoredTable(folder)
+    for number in range(GRACE_WRITES + 3):
+        table.replace(spark.range(number, number + 1))
+    kept = sorted(ids_in(Folder(spark, path)) for path in table.unused_folders())
+    assert (ids_in(folder), kept) == ([4], [[2], [3], [100]])
+
+
+def test_a_folder_that_someone_else_wrote_is_refused(spark, folder):
+    spark.range(1).write.parquet(folder.path)
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        StoredTable(folder)
 
 
 def test_a_second_writer_fails_instead_of_losing_the_first_ones_rows(spark, folder):
-    first, second = StoredTable(folder), StoredTable(folder)
+    first, second = AppendedTable(folder), AppendedTable(folder)
     first.append(spark.range(1))
     with pytest.raises(FileExistsError):
         second.append(spark.range(7, 8))
-    assert tuples_of(StoredTable(folder).read()) == [(0,)]
-
-
-def test_a_replayed_micro_batch_is_added_once_and_a_lost_checkpoint_is_noticed(spark, folder):
-    for micro_batch in (0, 1, 1):
-        StoredTable(folder).append(spark.range(1), micro_batch)
-    assert StoredTable(folder).read().count() == 2
-    with pytest.raises(RuntimeError, match="ahead of"):
-        StoredTable(folder).append(spark.range(1), 0)
+    assert ids_in(folder) == [0]
 
 
 def test_rows_of_another_schema_are_refused(spark, folder):
-    StoredTable(folder).append(spark.range(1))
+    AppendedTable(folder).append(spark.range(1))
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
-        StoredTable(folder).append(spark.range(1).toDF("other"))
+        AppendedTable(folder).append(spark.range(1).toDF("other"))
 
 
 def test_no_table_is_replaced_unless_all_can_be(spark, folder):
     replace_together(folder, {"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(PySparkException, match="stopped"):
         replace_together(folder, {"a": spark.range(9), "b": failing_midway(spark)})
-    assert [StoredTable(folder / name).read().count() for name in "ab"] == [1, 1]
-
-
-def test_merged_batches_are_folded_level_by_level(spark, folder, monkeypatch):
-    def greatest(rows):
-        return rows.groupBy("id").agg(F.max("value").alias("value"))
-
-    monkeypatch.setattr(tables, "BATCHES_PER_LEVEL", 2)
-    for step in range(5):
-        rows = spark.range(step, step + 2).withColumn("value", F.lit(step))
-        table = MergedTable(folder, greatest).merge(rows)
-    assert [name[:7] for name in table.stored.batches] == ["batch-2", "batch-0"]
-    assert tuples_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert [ids_in(folder / name) for name in "ab"] == [[0], [0]]
+
+
+def test_only_the_touched_buckets_are_replaced(spark, folder):
+    BucketedTable(folder, "id", count=4).replace_buckets(range(4), spark.range(40))
+    before, table = files_in(folder.path), BucketedTable(folder, "id", count=9)
+    (bucket,) = table.buckets.touched_by(spark.range(7, 8))
+    table.replace_buckets([bucket], table.read_buckets([bucket]).where("id != 7"))
+    assert ids_in(folder) == [number for number in range(40) if number != 7]
+    changed = files_in(folder.path) ^ before
+    assert {Path(file).parent.name for file in changed} == {f"bucket={bucket}"}
+    table.replace_buckets(range(4), spark.range(0))
+    assert ids_in(folder) == []
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
