@@ -7,13 +7,14 @@ that only one set holds can be in no overlap and is merely counted. Each of the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stagewarden.llm.arrays import (
@@ -28,6 +29,7 @@ from stagewarden.llm.arrays import (
 )
 from stagewarden.llm.tasks import CHUNK_BYTES, Columns, map_chunks
 from stagewarden.llm.words import TextBatch, ngram_hashes
+from stagewarden.session import shuffle_partitions
 
 # One task sorts about this many occurrences of shingles at a time.
 BUCKET_SHINGLES = 2_000_000
@@ -35,6 +37,7 @@ BUCKET_SHINGLES = 2_000_000
 MAX_HOT_SHINGLES = 1_000_000
 
 _CHUNK_BYTES = 2 * CHUNK_BYTES
+_PACKED = "bucket int, holders array<long>, items array<long>"
 # A chunk reports the shingles that at least so many of its texts hold.
 _REPORTED_FROM = 3
 # A token is a frequency above a serial number. Hot shingles take the highest frequency.
@@ -73,7 +76,7 @@ def _describe(n: int, docs: pa.RecordBatch) -> Columns:
 
 
 def describe_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Per row of ``doc_id``, ``row_key`` and ``text``: the ``set_key``, null if empty, and ``size``.
+    """Per row: its ``doc_id`` and ``row_key``, and its set's ``size`` and key, null if empty.
 
     The first row of each chunk also lists the shingles that are ``repeated`` within the chunk.
     """
@@ -97,24 +100,35 @@ def hot_shingles(described: DataFrame, min_holders: int) -> np.ndarray:
     return hottest.toArrow()["shingle"].to_numpy()[::-1]
 
 
-def _postings(docs: pa.RecordBatch, n: int, sorted_hot: np.ndarray, buckets: int) -> Columns:
-    """One row per bucket with its shingles and their holders. A hot shingle is salted."""
-    shingles, bounds, keys = shingle_sets(docs["text"], n)
-    owners = owners_of(bounds)
-    address = np.where(find(sorted_hot, shingles) < 0, shingles, docs["salt"].to_numpy()[owners])
+def _dealt(address: np.ndarray, buckets: int, holders: np.ndarray, items: np.ndarray) -> Columns:
+    """Pairs of a set and one of its items, packed into one row of ``_PACKED`` per bucket."""
     bucket = (address % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     rows = run_bounds(bucket[order])
     return {
-        "bucket": bucket[order[rows[:-1]]].astype(np.int64),
-        "shingles": to_lists(shingles[order], rows),
-        "holders": to_lists(keys[owners[order]], rows),
+        "bucket": bucket[order[rows[:-1]]].astype(np.int32),
+        "holders": to_lists(holders[order], rows),
+        "items": to_lists(items[order], rows),
     }
 
 
-def _recurring(postings: pa.Table, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of holder and shingle, sorted, whose shingle is hot or came twice."""
-    shingles = from_lists(postings["shingles"])[0]
+def _distinct_pairs(holders: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((items, holders))
+    firsts = order[run_bounds(holders[order], items[order])[:-1]]
+    return holders[firsts], items[firsts]
+
+
+def _deal_shingles(docs: pa.RecordBatch, n: int, sorted_hot: np.ndarray, buckets: int) -> Columns:
+    """Send each shingle to its own bucket, or a hot one to that of its row's ``salt``."""
+    shingles, bounds, keys = shingle_sets(docs["text"], n)
+    owners = owners_of(bounds)
+    address = np.where(find(sorted_hot, shingles) < 0, shingles, docs["salt"].to_numpy()[owners])
+    return _dealt(address, buckets, keys[owners], shingles)
+
+
+def _recurring(bucket: pa.Table, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of holder and shingle whose shingle is hot or came twice."""
+    shingles = from_lists(bucket["items"])[0]
     order = np.argsort(shingles)
     shingles = shingles[order]
     again = shingles[1:] == shingles[:-1]
@@ -122,24 +136,40 @@ def _recurring(postings: pa.Table, hot: np.ndarray) -> tuple[np.ndarray, np.ndar
     wanted[1:] |= again
     hot_places = find(shingles, hot)
     wanted[hot_places[hot_places >= 0]] = True
-    shingles, holders = shingles[wanted], from_lists(postings["holders"])[0][order[wanted]]
-    order = np.argsort(holders, kind="stable")
-    distinct = order[run_bounds(holders[order], shingles[order])[:-1]]
-    return holders[distinct], shingles[distinct]
+    return _distinct_pairs(from_lists(bucket["holders"])[0][order[wanted]], shingles[wanted])
 
 
-def _tokens_by_set(postings: pa.Table, hot: np.ndarray, buckets: int) -> pa.Table:
-    holders, shingles = _recurring(postings, hot)
+def _deal_tokens(bucket: pa.Table, hot: np.ndarray, buckets: int) -> pa.Table:
+    """Turn the shared shingles of a bucket into tokens, and send them back to their sets."""
+    holders, shingles = _recurring(bucket, hot)
     distinct, which, frequency = np.unique(shingles, return_inverse=True, return_counts=True)
-    serial = np.arange(len(distinct)) * buckets + postings["bucket"][0].as_py()
+    serial = np.arange(len(distinct)) * buckets + bucket["bucket"][0].as_py()
     frequency = np.minimum(frequency, _HOT_FREQUENCY - 1)
     places = find(distinct, hot)
     present = np.flatnonzero(places >= 0)
     frequency[places[present]], serial[places[present]] = _HOT_FREQUENCY, present
     shared = frequency[which] > 1
     holders, tokens = holders[shared], (frequency << _SERIAL_BITS | serial)[which[shared]]
+    return pa.table(_dealt(holders, buckets, holders, tokens))
+
+
+def _gather_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket may send the hot tokens of a much-copied set, so repeats go along the way."""
+    parts, fresh = [], 0
+    for batch in batches:
+        parts.append([from_lists(batch[name])[0] for name in ("holders", "items")])
+        fresh += len(parts[-1][0])
+        if fresh > BUCKET_SHINGLES:
+            parts, fresh = [_distinct_pairs(*map(np.concatenate, zip(*parts)))], 0
+    holders, tokens = _distinct_pairs(*map(np.concatenate, zip(*parts)))
     rows = run_bounds(holders)
-    return pa.table({"set_key": holders[rows[:-1]], "tokens": to_lists(tokens, rows)})
+    yield pa.record_batch({"set_key": holders[rows[:-1]], "tokens": to_lists(tokens, rows)})
+
+
+def _by_bucket(packed: DataFrame) -> GroupedData:
+    """Buckets go to the tasks in turn; hashing so few large keys would load them unevenly."""
+    tasks = shuffle_partitions(packed.sparkSession)
+    return packed.repartitionById(tasks, "bucket").groupBy("bucket")
 
 
 def shared_tokens(docs: DataFrame, n: int, hot: np.ndarray, all_shingles: int) -> DataFrame:
@@ -153,15 +183,10 @@ def shared_tokens(docs: DataFrame, n: int, hot: np.ndarray, all_shingles: int) -
     buckets = max(all_shingles // BUCKET_SHINGLES + 1, context.defaultParallelism)
     by_frequency, by_hash = context.broadcast(hot), context.broadcast(np.sort(hot))
     salted = docs.select("text", F.xxhash64("doc_id", F.spark_partition_id()).alias("salt"))
-    postings = map_chunks(
-        salted,
-        lambda chunk: _postings(chunk, n, by_hash.value, buckets),
-        "bucket long, shingles array<long>, holders array<long>",
-        _CHUNK_BYTES,
+    shingles = map_chunks(
+        salted, lambda rows: _deal_shingles(rows, n, by_hash.value, buckets), _PACKED, _CHUNK_BYTES
     )
-    parts = postings.groupBy("bucket").applyInArrow(
-        lambda bucket: _tokens_by_set(bucket, by_frequency.value, buckets),
-        "set_key long, tokens array<long>",
+    tokens = _by_bucket(shingles).applyInArrow(
+        lambda bucket: _deal_tokens(bucket, by_frequency.value, buckets), _PACKED
     )
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_set("tokens"))))
-    return parts.groupBy("set_key").agg(tokens.alias("tokens"))
+    return _by_bucket(tokens).applyInArrow(_gather_sets, "set_key long, tokens array<long>")
