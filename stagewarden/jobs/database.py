@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import stack
-from stagewarden.jobs.publishing import publication_record, snapshot_facts
+from stagewarden.jobs.publishing import listed_facts, publication_record
 from stagewarden.operators.report_views import REPORT_VIEWS
 from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
 from stagewarden.sinks.database import Database, embedded_database
 from stagewarden.sinks.database_views import DatabaseViews
 from stagewarden.sinks.schemas import (
+    DEPLOYMENT_STEPS,
     FACT_SCHEMAS,
     FINDINGS,
     PUBLISHED_ROWS,
@@ -51,10 +52,12 @@ def _connected(spark: SparkSession, url: str | None, job: Callable[[str], DataFr
 
 def _load(database: Database, data_dir: str, policy: Policy) -> None:
     """Reload the fact tables that have new rows, and the record of which rows are current."""
-    audit = audit_current_scans(database.spark, data_dir, policy).with_stored_steps()
-    facts = snapshot_facts(audit, audit.traced(audit.findings))
-    declared = (rows.select(*FACT_SCHEMAS[name].names) for name, rows in facts.items())
-    contents = dict(zip(facts, materialize_all(*declared)))
+    audit = audit_current_scans(database.spark, data_dir, policy)
+    lists = listed_facts(audit)
+    declared = (rows.selectExpr(*FACT_SCHEMAS[name].names) for name, rows in lists.items())
+    contents = dict(zip(lists, materialize_all(*declared)))
+    findings = audit.traced(audit.with_stored_steps(contents[DEPLOYMENT_STEPS]).findings)
+    contents[FINDINGS] = materialize(findings.selectExpr(*FACT_SCHEMAS[FINDINGS].names))
     contents[PUBLISHED_SCANS] = materialize(publication_record(audit.scans, contents))
     database.create_schema()
     for name, loaded in database.reload(contents, keep_if_empty=FACT_SCHEMAS).items():

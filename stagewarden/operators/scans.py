@@ -6,7 +6,7 @@ lists would raise false alarms. Such scans are rejected as a whole.
 
 from __future__ import annotations
 
-from heapq import nlargest
+from collections.abc import Sequence
 from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ REQUIRED_LISTS = (
 SCAN_COLUMNS = ("scan_id", "triplet_name", "as_of")
 
 # File scans get up to this many ranges of ids, found at a resolution of this many cells.
-_ID_RANGES, _ID_CELLS = 16, 4096
+_ID_RANGES, _ID_CELLS = 64, 1024
 
 
 def _list_states(landing: Landing) -> DataFrame:
@@ -142,7 +142,7 @@ def of_other_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def near_scans(scans: DataFrame) -> Column:
-    """A filter that file scans can use: the ids of ``scans``, less the widest gaps between them.
+    """A filter that file scans can use: the range of ids of ``scans``, less its wide gaps.
 
     Ids do not follow time, so a few new scans may lie far apart. Only the least and greatest id
     in each of a fixed number of cells is gathered, however many scans there are.
@@ -152,9 +152,10 @@ def near_scans(scans: DataFrame) -> Column:
     spans = sorted(cells.agg(F.min("scan_id"), F.max("scan_id")).drop("cell").collect())
     if not spans:
         return F.lit(False)
-    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start > end + 1]
-    widest = nlargest(_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    edges = sorted([spans[0][0], spans[-1][1], *chain.from_iterable(widest)])
+    first, last = spans[0][0], spans[-1][1]
+    wide = (last - first) // _ID_RANGES + 1
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start - end > wide]
+    edges = [first, *chain.from_iterable(gaps), last]
     return F.expr(" OR ".join(f"scan_id >= {a} AND scan_id <= {b}" for a, b in batched(edges, 2)))
 
 
@@ -173,9 +174,11 @@ def narrowed(landing: Landing, scans: DataFrame) -> Landing:
     return Landing(responses)
 
 
-def with_response_counts(scans: DataFrame, landing: Landing) -> DataFrame:
+def with_response_counts(
+    scans: DataFrame, landing: Landing, tables: Sequence[str] = REQUIRED_TABLES + OPTIONAL_TABLES
+) -> DataFrame:
     """Add ``responses``, the number of rows that have landed for each scan so far."""
-    ids = stack(landing[table].select("scan_id") for table in (*REQUIRED_TABLES, *OPTIONAL_TABLES))
+    ids = stack(landing[table].select("scan_id") for table in tables)
     counts = ids.groupBy("scan_id").agg(F.count("*").alias("responses"))
     return scans.join(counts, "scan_id", "left").fillna({"responses": 0})
 

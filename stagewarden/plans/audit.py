@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.algorithms.joins import lookup
+from stagewarden.functions.text import name_key
 from stagewarden.functions.times import within_lookback
 from stagewarden.operators import commits, deployments, directories, history, items, rules
 from stagewarden.operators.scans import narrowed, newest_scans, scan_verdicts, usable_scans
@@ -92,9 +93,10 @@ class Audit:
         """
         return replace(self, distinct=False) if self.distinct else self
 
-    def with_stored_steps(self) -> Audit:
-        """The same audit with its deployment steps worked out once, for facts and findings."""
-        return replace(self, stored_steps=materialize(self.steps))
+    def with_stored_steps(self, steps: DataFrame) -> Audit:
+        """The same audit on a stored copy of its ``steps``, which saves their joins."""
+        keyed = steps.withColumn("name_key", name_key("item_display_name"))
+        return replace(self, stored_steps=keyed)
 
     def _with_steps(self, operations: DataFrame) -> DataFrame:
         return deployments.attach_steps(operations, self.responses["operation_details"])

@@ -39,7 +39,8 @@ def unverified_causes(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The cause of each rule v4 finding: a real bypass, a set-up fault or an old deployment."""
-    audit = audit_current_scans(spark, data_dir, policy).with_stored_steps()
+    audit = audit_current_scans(spark, data_dir, policy)
+    audit = audit.with_stored_steps(materialize(audit.steps))
     earlier = last_deployments(audit.arrivals_of(audit.with_copies.unverified), audit.scans)
     return diagnostics.unverified_causes(audit.downstream_items, audit.steps, audit.stages, earlier)
 

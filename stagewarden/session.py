@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # The plans are wide, and streams build the same ones for every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     # Without watermarks stream state only grows, so it is kept on disk.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,7 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, posixpath.dirname(str(self.path).rstrip("/")) or ".")
 
+    @cached_property
     def hadoop_path(self):
         """The JVM objects for the file system and the path."""
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
@@ -34,32 +36,33 @@ class Folder:
 
     def absolute(self) -> Folder:
         """The same folder with its scheme and full path spelled out."""
-        files, location = self.hadoop_path()
+        files, location = self.hadoop_path
         return Folder(self.spark, files.makeQualified(location).toString())
 
     def exists(self) -> bool:
-        files, location = self.hadoop_path()
+        files, location = self.hadoop_path
         return files.exists(location)
 
     def create(self) -> Folder:
-        files, location = self.hadoop_path()
-        files.mkdirs(location)
+        files, location = self.hadoop_path
+        if not files.exists(location):
+            files.mkdirs(location)
         return self
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder to a path that is still free."""
-        files, location = self.hadoop_path()
+        files, location = self.hadoop_path
         target.parent.create()
-        if target.exists() or not files.rename(location, target.hadoop_path()[1]):
+        if target.exists() or not files.rename(location, target.hadoop_path[1]):
             raise OSError(f"{self.path} could not be renamed to {target.path}.")
 
     def remove(self) -> None:
         """Delete the folder. Only for one that the present run has made itself."""
-        files, location = self.hadoop_path()
+        files, location = self.hadoop_path
         files.delete(location, True)
 
     def _matches(self, pattern: str):
-        files, location = (self / pattern).hadoop_path()
+        files, location = (self / pattern).hadoop_path
         return files.globStatus(location) or []
 
     def names(self, pattern: str) -> list[str]:
@@ -72,7 +75,7 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        files, location = (self / name).hadoop_path()
+        files, location = (self / name).hadoop_path
         stream = files.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -84,8 +87,8 @@ class Folder:
 
     def create_file(self, name: str, contents: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
-        files, target = (self / name).hadoop_path()
-        _, draft = (self / f"_draft-{uuid.uuid4().hex}").hadoop_path()
+        files, target = (self / name).hadoop_path
+        _, draft = (self / f"_draft-{uuid.uuid4().hex}").hadoop_path
         stream = files.create(draft, False)
         try:
             stream.write(contents)

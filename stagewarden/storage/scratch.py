@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     if scope := _scope.get():
         scope.callback(folder.remove)
     else:
-        files, made_here = folder.hadoop_path()
+        files, made_here = folder.hadoop_path
         files.deleteOnExit(made_here)
     return folder
 

@@ -61,10 +61,11 @@ class StoredTable:
 
     def create(self, schema: StructType) -> Self:
         """Create the table without rows, unless it exists."""
-        self._declare(schema)
+        self.declare(schema)
         return self if self.exists else self.replace(no_rows(self.folder.spark, schema))
 
-    def _declare(self, schema: StructType) -> None:
+    def declare(self, schema: StructType) -> Self:
+        """State the columns, which must be those of the table if it exists."""
         if self.schema is None:
             self.schema = schema
         elif schema.simpleString() != self.schema.simpleString():
@@ -72,6 +73,7 @@ class StoredTable:
                 f"{self.folder.path} holds {self.schema.simpleString()}, "
                 f"not {schema.simpleString()}."
             )
+        return self
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows as they are now. Use them before the table is written again."""
@@ -83,7 +85,7 @@ class StoredTable:
         return read_folders(self.folder.spark, schema or self.schema, folders, self.file_format)
 
     def _new_draft(self, schema: StructType) -> Folder:
-        self._declare(schema)
+        self.declare(schema)
         return self.ledger.folder / "drafts" / uuid.uuid4().hex
 
     def stage(self, rows: DataFrame, part: str | None = None) -> Folder:
@@ -164,9 +166,12 @@ class BucketedTable(StoredTable):
 
     def replace_buckets(self, buckets: Iterable[int], rows: DataFrame, **notes: object) -> Self:
         """Make ``rows`` the whole contents of these buckets. They may be read from the table."""
-        self.create(rows.schema)
         draft, parts = self._new_draft(rows.schema), list(map(bucket_folder, buckets))
-        self.buckets.write(rows, draft)
+        if not self.buckets.write(rows, draft):
+            no_rows(self.folder.spark, self.schema).write.parquet((draft / self._first_part).path)
+            parts.append(self._first_part)
+        if not self.exists:
+            parts = [_WHOLE]
         for part in parts:
             (draft / part).create()
         return self.commit(draft, parts, buckets=self.buckets.count, **notes)

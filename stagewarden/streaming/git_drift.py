@@ -71,9 +71,9 @@ def stream_git_drift(
     """
     output = output_folder(spark, output_dir)
     sightings = drift_sightings(stream_table(spark, data_dir, "git_status_pages", files_per_batch))
-    seen = BucketedTable(output / "git_drift_sightings", "triplet_name").create(sightings.schema)
+    seen = BucketedTable(output / "git_drift_sightings", "triplet_name").declare(sightings.schema)
     drift = BucketedTable(output / "git_drift", "triplet_name", seen.buckets.count)
-    drift.create(drifting_items(seen.read()).schema)
+    drift.declare(drifting_items(seen.read_buckets([])).schema)
 
     def upsert(pages: DataFrame, _micro_batch: int) -> None:
         arrived = materialize(fold_sightings(pages), spark)
@@ -82,4 +82,4 @@ def stream_git_drift(
             drift.replace_buckets(buckets, drifting_items(seen.read_buckets(buckets)))
 
     run_stream(sightings, upsert, output, "git_drift", every)
-    return drift.read()
+    return drift.create(drift.schema).read()

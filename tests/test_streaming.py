@@ -59,7 +59,7 @@ def test_counts_that_are_ahead_of_their_checkpoint_are_noticed(spark, tmp_path,
 def test_a_scheduled_stream_picks_up_new_pages_until_it_is_stopped(spark, tmp_path, output_dir):
     def wait_for_batches(count):
         deadline = time.monotonic() + 120
-        while Ledger(Folder(spark, output_dir) / "git_drift").state.get("version", 0) <= count:
+        while Ledger(Folder(spark, output_dir) / "git_drift").state.get("version", 0) < count:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
