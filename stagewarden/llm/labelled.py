@@ -1,4 +1,4 @@
-"""The bounded sample of labelled texts that models are fitted on."""
+"""The bounded sample of labelled documents that models are fitted on."""
 
 from __future__ import annotations
 
@@ -18,17 +18,17 @@ def settled_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_labelled`` documents.
+def labelled_sample(rows: DataFrame, value: str, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """``doc_id``, ``label`` and the column ``value`` of at most ``max_labelled`` documents.
 
-    The ids with the least hash are taken, which bounds the broadcast. An id with several texts
-    contributes one of them, and a null text teaches nothing.
+    The ids with the least hash are taken, which bounds the broadcast. An id with several values
+    contributes one of them, and a null value teaches nothing.
     """
     sample = settled_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     return (
-        docs.select("doc_id", "text")
+        rows.select("doc_id", value)
         .dropna()
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
+        .agg(F.max(value).alias(value))
     )

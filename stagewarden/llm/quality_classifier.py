@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.llm.arrays import from_lists, scramble, to_lists
-from stagewarden.llm.labelled import labelled_texts
+from stagewarden.llm.labelled import labelled_sample
 from stagewarden.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from stagewarden.llm.tasks import Columns, per_text
 from stagewarden.llm.words import Spans, TextBatch, count_per_text
@@ -75,7 +75,7 @@ def train_quality_classifier(
         in_range = ratings.where(F.col("label").between(0, n_grades - 1))
         hashed = per_text(_feature_lists, "columns array<int>, values array<float>")
         sample = (
-            labelled_texts(docs, in_range, max_labelled)
+            labelled_sample(docs, "text", in_range, max_labelled)
             .select("doc_id", "label", hashed.alias("hashed"))
             .select("doc_id", "label", "hashed.*")
             .toArrow()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stagewarden.llm.arrays import find, owners_of, row_sums
 from stagewarden.llm.isolation_forest import IsolationForest
-from stagewarden.llm.labelled import settled_labels
+from stagewarden.llm.labelled import labelled_sample, settled_labels
 from stagewarden.llm.tasks import Columns, per_text, ship_package
 from stagewarden.llm.words import Spans, TextBatch, ngram_hashes
 
@@ -144,15 +144,11 @@ def calibrate_anomaly_rule(
     ones are ignored. Only rows that pass the base rules count, as only they are left to the
     forest. Without both good and bad ones it rejects nothing. ``statistics`` is read twice.
     """
-    labelled = statistics.where("NOT base_failed").join(settled_labels(labels), "doc_id")
-    good, coordinates = F.col("label") > 0, _coordinates()
-    sample = (
-        labelled.where(good)
-        .select(F.xxhash64("doc_id").alias("ticket"), F.array(coordinates).alias("point"))
-        .orderBy("ticket", "point")
-        .limit(max_labelled)
-    )
-    points = np.reshape([row.point for row in sample.collect()], (-1, len(coordinates)))
+    passing, coordinates = statistics.where("NOT base_failed"), _coordinates()
+    labelled, good = passing.join(settled_labels(labels), "doc_id"), F.col("label") > 0
+    located = passing.withColumn("point", F.array(coordinates))
+    sample = labelled_sample(located, "point", settled_labels(labels).where(good), max_labelled)
+    points = np.reshape([row.point for row in sorted(sample.collect())], (-1, len(coordinates)))
     forest = IsolationForest.grow(points, seed=seed)
     counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     if len(points):

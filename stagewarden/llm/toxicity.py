@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.llm.arrays import bounds_of, find, from_lists, owners_of, row_sums, to_lists
-from stagewarden.llm.labelled import labelled_texts
+from stagewarden.llm.labelled import labelled_sample
 from stagewarden.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from stagewarden.llm.segments import ExtremeValueLaw, maximal_segments
 from stagewarden.llm.tasks import CHUNK_BYTES, Columns, map_chunks, per_text
@@ -213,7 +213,8 @@ def train_toxicity_model(
     significant with a p-value of at most ``significance``.
     """
     with scratch_scope():
-        examples = materialize(_distinct_examples(labelled_texts(docs, labels, max_labelled)))
+        sample = labelled_sample(docs, "text", labels, max_labelled)
+        examples = materialize(_distinct_examples(sample))
         lexicon, fold_lexicons = _fit_lexicons(examples, max_lexicon)
         unseen = _unseen_passages(examples, fold_lexicons)
     toxic, tokens = unseen["toxic"].to_numpy(), unseen["tokens"].to_numpy()
