@@ -70,5 +70,5 @@ def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow list column without nulls."""
     if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
+        lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())

@@ -7,13 +7,16 @@ regression.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from stagewarden.llm.arrays import row_sums
 
+# Products are formed for this many rows at a time, so they take little memory beside the rows.
+_ROWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -23,15 +26,24 @@ class SparseRows:
     values: np.ndarray
     bounds: np.ndarray
 
+    def _blocks(self) -> Iterator[tuple[int, np.ndarray, slice]]:
+        for first in range(0, len(self.bounds), _ROWS_AT_ONCE):
+            bounds = self.bounds[first : first + _ROWS_AT_ONCE + 1]
+            yield first, bounds - bounds[0], slice(bounds[0], bounds[-1])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        products = weights[self.columns]
-        products *= self.values
-        return row_sums(products, self.bounds)
+        sums = [
+            row_sums(weights.take(self.columns[part]) * self.values[part], bounds)
+            for _, bounds, part in self._blocks()
+        ]
+        return np.concatenate(sums)
 
     def weighted_column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
-        products = np.repeat(row_weights, np.diff(self.bounds))
-        products *= self.values
-        return np.bincount(self.columns, products, width)
+        sums = np.zeros(width)
+        for first, bounds, part in self._blocks():
+            repeated = np.repeat(row_weights[first : first + len(bounds) - 1], np.diff(bounds))
+            np.add.at(sums, self.columns[part], repeated * self.values[part])
+        return sums
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

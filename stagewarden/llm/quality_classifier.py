@@ -81,8 +81,9 @@ def train_quality_classifier(
             .toArrow()
             .sort_by("doc_id")
         )
+    pa.default_memory_pool().release_unused()
     columns, bounds = from_lists(sample["columns"])
-    features = SparseRows(columns.astype(np.intp), from_lists(sample["values"])[0], bounds)
+    features = SparseRows(columns, from_lists(sample["values"])[0], bounds)
     return fit_ordinal(features, 1 << FEATURE_BITS, sample["label"].to_numpy(), n_grades, penalty)
 
 
