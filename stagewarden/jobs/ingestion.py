@@ -69,9 +69,10 @@ def scan_raw_responses(
 ) -> DataFrame:
     """Run the whole audit on landed JSON text and return the findings of all its usable scans.
 
-    The responses are first stored as by :func:`ingest_raw_responses`, and only scans that have
-    gained one are audited. Aborted scans go to ``scan_verdicts``, all findings to ``findings``,
-    and each triplet's latest state to the four fact tables.
+    The table ``raw_responses``, or with ``json_lines`` a folder of JSON Lines files, is stored as
+    by :func:`ingest_raw_responses`, and only scans that have gained a response are audited.
+    Aborted scans go to ``scan_verdicts``, all findings to ``findings``, and each triplet's latest
+    state to the four fact tables.
     """
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
     output = warehouse.folder
