@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Some tests make stages fail on purpose, and several may fail the same one.
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
         },
     )
