@@ -12,6 +12,7 @@ is one shingle. Two documents link when their sets have a Jaccard similarity of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ def _ties(candidates: DataFrame, percent: int, part_weight: int) -> DataFrame:
 
 
 def _linked_rows(
-    docs: DataFrame, n: int, percent: int, hot_holders: int, part_weight: int
+    docs: DataFrame, n: int, percent: int, hot_holders: int, part_weight: int, waves: int
 ) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), _row_key(), or_empty("text").alias("text"))
     described = materialize(describe_sets(rows, n))
@@ -112,7 +113,7 @@ def _linked_rows(
         .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
     )
     all_shingles = described.agg(F.sum("size")).first()[0] or 0
-    tokens = shared_tokens(rows, n, hot_shingles(described, hot_holders), all_shingles)
+    tokens = shared_tokens(rows, n, hot_shingles(described, hot_holders), all_shingles, waves)
     shares_enough = 100 * F.size("tokens").cast("long") >= percent * F.col("size")
     candidates = materialize(tokens.join(sets.drop("first"), "set_key").where(shares_enough))
 
@@ -141,11 +142,15 @@ def _stored_links(
     percent: int = 75,
     hot_holders: int = 1000,
     part_weight: int = 1 << 17,
+    waves: int = 2,
 ) -> DataFrame:
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100.")
+    if waves < 1:
+        raise ValueError(f"waves must be at least 1, not {waves}.")
+    linked_rows = partial(_linked_rows, docs, n, percent, hot_holders, part_weight, waves)
     with setting(docs.sparkSession, _EARLY_SHUFFLE_CLEANUP, "true"):
-        return materialize_result(lambda: _linked_rows(docs, n, percent, hot_holders, part_weight))
+        return materialize_result(linked_rows)
 
 
 def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 75, **tuning: int) -> DataFrame:
@@ -156,8 +161,9 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 75, **tuning:
     null text or one without words links to nothing. Repeated rows link to each other, a null id
     leads a component only if all are null, other columns are ignored, and no rows give no rows.
 
-    ``tuning`` changes only the cost: a shingle with ``hot_holders`` holders is salted, and one
-    side of a tile holds about ``part_weight`` tokens.
+    ``tuning`` changes only the cost: a shingle with ``hot_holders`` holders is salted, one side of
+    a tile holds about ``part_weight`` tokens, and the shingles are shuffled in ``waves``. More
+    waves need less disk at a time, and each reads the texts again.
     """
     return _stored_links(docs, n, percent, **tuning).drop("row_key", "leads")
 

@@ -8,6 +8,7 @@ that only one set holds can be in no overlap and is merely counted. Each of the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stagewarden.algorithms.joins import stack
 from stagewarden.llm.arrays import (
     bounds_of,
     find,
@@ -30,6 +32,7 @@ from stagewarden.llm.arrays import (
 from stagewarden.llm.tasks import CHUNK_BYTES, Columns, map_chunks
 from stagewarden.llm.words import TextBatch, ngram_hashes
 from stagewarden.session import shuffle_partitions
+from stagewarden.storage.scratch import materialize
 
 # One task sorts about this many occurrences of shingles at a time.
 BUCKET_SHINGLES = 2_000_000
@@ -100,6 +103,22 @@ def hot_shingles(described: DataFrame, min_holders: int) -> np.ndarray:
     return hottest.toArrow()["shingle"].to_numpy()[::-1]
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """One of ``count`` equal parts of the shingles, with ``buckets`` of its own."""
+
+    number: int
+    count: int
+    buckets: int
+
+    def holds(self, shingles: np.ndarray) -> np.ndarray:
+        return (shingles >> 32) % self.count == self.number
+
+    def serials(self, bucket: int, needed: int) -> np.ndarray:
+        """Serial numbers that no other bucket of any wave gives out."""
+        return (np.arange(needed) * self.count + self.number) * self.buckets + bucket
+
+
 def _dealt(address: np.ndarray, buckets: int, holders: np.ndarray, items: np.ndarray) -> Columns:
     """Pairs of a set and one of its items, packed into one row of ``_PACKED`` per bucket."""
     bucket = (address % buckets).astype(np.min_scalar_type(buckets))
@@ -118,12 +137,13 @@ def _distinct_pairs(holders: np.ndarray, items: np.ndarray) -> tuple[np.ndarray,
     return holders[firsts], items[firsts]
 
 
-def _deal_shingles(docs: pa.RecordBatch, n: int, sorted_hot: np.ndarray, buckets: int) -> Columns:
-    """Send each shingle to its own bucket, or a hot one to that of its row's ``salt``."""
+def _deal_shingles(docs: pa.RecordBatch, n: int, sorted_hot: np.ndarray, wave: _Wave) -> Columns:
+    """Send each shingle of a wave to its own bucket, or a hot one to that of its row's ``salt``."""
     shingles, bounds, keys = shingle_sets(docs["text"], n)
-    owners = owners_of(bounds)
+    due = np.flatnonzero(wave.holds(shingles))
+    shingles, owners = shingles[due], owners_of(bounds)[due]
     address = np.where(find(sorted_hot, shingles) < 0, shingles, docs["salt"].to_numpy()[owners])
-    return _dealt(address, buckets, keys[owners], shingles)
+    return _dealt(address, wave.buckets, keys[owners], shingles)
 
 
 def _recurring(bucket: pa.Table, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,18 +159,18 @@ def _recurring(bucket: pa.Table, hot: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _distinct_pairs(from_lists(bucket["holders"])[0][order[wanted]], shingles[wanted])
 
 
-def _deal_tokens(bucket: pa.Table, hot: np.ndarray, buckets: int) -> pa.Table:
+def _deal_tokens(bucket: pa.Table, hot: np.ndarray, wave: _Wave) -> pa.Table:
     """Turn the shared shingles of a bucket into tokens, and send them back to their sets."""
     holders, shingles = _recurring(bucket, hot)
     distinct, which, frequency = np.unique(shingles, return_inverse=True, return_counts=True)
-    serial = np.arange(len(distinct)) * buckets + bucket["bucket"][0].as_py()
+    serial = wave.serials(bucket["bucket"][0].as_py(), len(distinct))
     frequency = np.minimum(frequency, _HOT_FREQUENCY - 1)
     places = find(distinct, hot)
     present = np.flatnonzero(places >= 0)
     frequency[places[present]], serial[places[present]] = _HOT_FREQUENCY, present
     shared = frequency[which] > 1
     holders, tokens = holders[shared], (frequency << _SERIAL_BITS | serial)[which[shared]]
-    return pa.table(_dealt(holders, buckets, holders, tokens))
+    return pa.table(_dealt(holders, wave.buckets, holders, tokens))
 
 
 def _gather_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,21 +192,32 @@ def _by_bucket(packed: DataFrame) -> GroupedData:
     return packed.repartitionById(tasks, "bucket").groupBy("bucket")
 
 
-def shared_tokens(docs: DataFrame, n: int, hot: np.ndarray, all_shingles: int) -> DataFrame:
+def shared_tokens(
+    docs: DataFrame, n: int, hot: np.ndarray, all_shingles: int, waves: int
+) -> DataFrame:
     """Per ``set_key`` that shares any shingle: its sorted ``tokens``.
 
     Every shingle of the corpus is shuffled once, in packed arrays, to a bucket that counts its
     holders. The ``hot`` ones are known to be frequent and need not meet, so no bucket is crowded.
     What a bucket receives does not depend on how the rows were batched, so tasks can be retried.
+
+    The shingles outweigh their texts, so they travel in ``waves``. Each wave reads all texts, and
+    its tokens are stored before the next one starts. Only one wave is on the disks at a time.
     """
     context = docs.sparkSession.sparkContext
-    buckets = max(all_shingles // BUCKET_SHINGLES + 1, context.defaultParallelism)
+    buckets = max(all_shingles // (waves * BUCKET_SHINGLES) + 1, context.defaultParallelism)
     by_frequency, by_hash = context.broadcast(hot), context.broadcast(np.sort(hot))
     salted = docs.select("text", F.xxhash64("doc_id", F.spark_partition_id()).alias("salt"))
-    shingles = map_chunks(
-        salted, lambda rows: _deal_shingles(rows, n, by_hash.value, buckets), _PACKED, _CHUNK_BYTES
-    )
-    tokens = _by_bucket(shingles).applyInArrow(
-        lambda bucket: _deal_tokens(bucket, by_frequency.value, buckets), _PACKED
-    )
-    return _by_bucket(tokens).applyInArrow(_gather_sets, "set_key long, tokens array<long>")
+
+    def tokens_of(wave: _Wave) -> DataFrame:
+        shingles = map_chunks(
+            salted, lambda rows: _deal_shingles(rows, n, by_hash.value, wave), _PACKED, _CHUNK_BYTES
+        )
+        tokens = _by_bucket(shingles).applyInArrow(
+            lambda bucket: _deal_tokens(bucket, by_frequency.value, wave), _PACKED
+        )
+        return _by_bucket(tokens).applyInArrow(_gather_sets, "set_key long, tokens array<long>")
+
+    parts = stack(materialize(tokens_of(_Wave(number, waves, buckets))) for number in range(waves))
+    merged = F.sort_array(F.flatten(F.collect_list("tokens")))
+    return parts.groupBy("set_key").agg(merged.alias("tokens"))

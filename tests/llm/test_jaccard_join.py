@@ -66,8 +66,8 @@ def test_the_trie_yields_exactly_the_similar_pairs(drawn, percent):
     ("n", "percent", "tuning"),
     [
         (5, 75, {}),
-        (1, 60, {"hot_holders": 60, "part_weight": 6000}),
-        (2, 50, {"part_weight": 3000}),
+        (1, 60, {"hot_holders": 60, "part_weight": 6000, "waves": 3}),
+        (2, 50, {"part_weight": 3000, "waves": 1}),
     ],
 )
 def test_drifting_families_of_edits_lose_no_link(spark, n, percent, tuning):
