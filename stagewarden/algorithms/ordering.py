@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, salt, stack
-from stagewarden.functions.times import HOUR, floor_div
+from stagewarden.functions.times import HOUR, SECOND, floor_div
 
 # Maps a column to ``F.sum``, ``F.min`` or ``F.max``: functions that can be applied in two steps.
 Aggregates = Mapping[str, Callable[[str], Column]]
 
 POSITIONS_PER_SLICE = 1024
 
+# A position that comes before all microseconds of the years 1 to 9999, in either direction.
+_BEFORE_ALL_TIMES = -(1 << 62)
+
 
 def running(
     rows: DataFrame,
@@ -73,11 +76,14 @@ def as_of_join(
     Each keyword adds a struct column of that name: the event's time and its other columns, or
     null without a match. Among events of the same time the greatest struct wins, going forward
     the least. Rows and events are merged into one timeline, so no pairs are ever formed.
+
+    A key is sliced by the second, so even a burst spreads over many tasks. Rows without a time
+    match nothing, and each input partition keeps them in a slice of its own.
     """
     direction, nearest = (-1, F.min) if forward else (1, F.max)
-    timeline = [
-        rows.withColumns({"_position": F.unix_micros(time) * direction, "_asks": F.lit(True)})
-    ]
+    undated = _BEFORE_ALL_TIMES - F.spark_partition_id().cast("long") * SECOND
+    asked_at = F.coalesce(F.unix_micros(time) * direction, undated)
+    timeline = [rows.withColumns({"_position": asked_at, "_asks": F.lit(True)})]
     for name, events in matches.items():
         values = [column for column in events.rows.columns if column not in (*keys, events.time)]
         position = F.unix_micros(events.time) * direction + int(events.strict)
@@ -86,7 +92,8 @@ def as_of_join(
                 *keys, position.alias("_position"), F.struct(events.time, *values).alias(name)
             )
         )
-    answered = running(stack(timeline), keys, "_position", dict.fromkeys(matches, nearest))
+    aggregates = dict.fromkeys(matches, nearest)
+    answered = running(stack(timeline), keys, "_position", aggregates, slice_width=SECOND)
     return answered.where("_asks").drop("_position", "_asks")
 
 

@@ -119,8 +119,13 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark):
         assert largest_task_share(lookup(rows, table, ["key"])) < 0.15
 
 
-def test_an_as_of_join_spreads_a_single_key(spark):
-    rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(id * 60) AS at")
+@pytest.mark.parametrize(
+    "time",
+    ["timestamp_seconds(id * 60)", "timestamp_millis(id * 15)", "timestamp(NULL)"],
+    ids=["two weeks", "a burst of five minutes", "undated"],
+)
+def test_an_as_of_join_spreads_a_single_key(spark, time):
+    rows = spark.range(0, 20_000, 1, 100).selectExpr("'hot' AS key", f"{time} AS at")
     with as_if_large(spark):
         joined = as_of_join(rows, ["key"], "at", previous=Events(rows, "at", strict=True))
         assert largest_task_share(joined) < 0.25
