@@ -91,6 +91,13 @@ def test_the_overflowing_document_seeds_the_next_window_and_copies_wait():
     assert order == [0, 3, 2, 4, 1]
 
 
+def test_a_document_that_just_fills_its_window_does_not_seed_the_next():
+    scores = {0: [9, 8, 7, 2, 1], 1: [0, 9, 8, 7, 1], 2: [0, 0, 9, 1, 5]}
+    lengths, texts = np.array([4, 6, 2, 2, 2]), np.arange(5)
+    order = fill_order(lambda seed: np.array(scores[seed], float), lengths, texts, window=10)
+    assert order == [0, 1, 2, 4, 3]
+
+
 def assert_packed(pieces, expected, window):
     """The pieces spell out the expected pairs of id and token ids, and fill their sequences."""
     spelled, filled = defaultdict(list), defaultdict(int)
