@@ -130,3 +130,13 @@ def count_per_text(
     runs = run_bounds(keys)
     distinct = keys[runs[:-1]]
     return distinct & ((1 << bits) - 1), np.diff(runs), np.searchsorted(distinct, firsts)
+
+
+def commonest_per_text(hashes: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
+    """Per text, the commonest value of the top ``bits`` of its hashes; 0 for one that has none.
+
+    The least value wins a tie.
+    """
+    values, counts, bounds = count_per_text(hashes, bounds, bits)
+    commonest_first = (-counts << bits | values).view(np.uint64)
+    return least_per_text(commonest_first, bounds) & ((1 << bits) - 1)

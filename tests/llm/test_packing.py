@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stagewarden.llm import bm25, queries, recipe, tokenizing
+from stagewarden.llm.arrays import bounds_of
 from stagewarden.llm.packing import assemble_sequences, fill_order, pack_by_retrieval
-from stagewarden.llm.words import count_per_text
+from stagewarden.llm.words import commonest_per_text, count_per_text
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support.results import rows_of, tuples_of
 
@@ -142,6 +143,27 @@ def test_each_seed_gets_its_best_unused_neighbours_whatever_the_partitions(spark
                 assert score(seed, doc_id) == pytest.approx(best, rel=1e-4)
 
 
+@given(st.lists(st.lists(st.integers(0, 7))))
+def test_the_commonest_value_of_each_text_and_the_least_in_a_tie(texts):
+    hashes = np.array(sum(texts, []), np.uint64) << 61
+    found = commonest_per_text(hashes, bounds_of(np.array(list(map(len, texts)), int)), bits=3)
+    assert found.tolist() == [max(sorted(text), key=text.count, default=0) for text in texts]
+
+
+def test_shards_keep_languages_apart(spark, tokenizer_file):
+    # Three made-up languages, each with one very common word and a large vocabulary of its own.
+    rng = random.Random(15)
+    rows = [
+        (n, " ".join(f"the{n % 3} w{n % 3}x{rng.randrange(5000)}" for _ in range(10)))
+        for n in range(600)
+    ]
+    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 512, 20_000)
+    placed = tuples_of(pieces, "sequence_id", "doc_id")
+    spoken = {(sequence >> 32, doc_id % 3) for sequence, doc_id in placed}
+    shards = {shard for shard, _ in spoken}
+    assert len(shards) >= 10 and len(spoken) <= len(shards) + 2
+
+
 def test_phases_order_the_sequences_and_padding_completes_them(spark, tokenizer_file, ids_of):
     docs = documents(spark, [(n, f"text {n}") for n in range(100, 200)])
     pieces = pack_by_retrieval(docs, tokenizer_file, 1, 64, 1000, phase=F.col("doc_id"))
