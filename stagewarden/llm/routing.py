@@ -1,0 +1,113 @@
+"""Deals documents into shards of even size, so that lexically related ones share a shard.
+
+Shards are cut from a line of *routes*. A document's commonest term, which mostly tells its
+language or genre, picks a stretch of that line. Its place there is the least hash of its terms,
+which two documents share as often as they share terms. A curriculum divides the line into one
+part per *phase*, and each part is a smaller copy of the whole.
+
+One pass over the corpus, the *census*, weighs every route. It also counts what BM25 needs to know.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stagewarden.llm.arrays import bounds_of, from_lists, to_lists
+from stagewarden.llm.bm25 import FREQUENCY_BITS, index_words
+from stagewarden.llm.tasks import Columns, chunks, per_text, ship_package, weights_of
+from stagewarden.llm.words import Spans, commonest_per_text, count_per_text, least_per_text
+from stagewarden.session import shuffle_partitions
+
+_STRETCHES, _PLACES = 1 << 8, 1 << 12
+ROUTES = _STRETCHES * _PLACES
+
+_COUNTERS_PER_BLOCK = 1 << 13
+_BLOCKS = ((1 << FREQUENCY_BITS) + ROUTES) // _COUNTERS_PER_BLOCK + 1
+_BLOCK_SCHEMA = "block long, counters array<long>"
+
+
+def _routes(terms: Spans, phases: pa.Array, n_phases: int) -> np.ndarray:
+    stretch = commonest_per_text(terms.hashes, terms.bounds, FREQUENCY_BITS) % _STRETCHES
+    place = least_per_text(terms.hashes, terms.bounds) % _PLACES
+    lexical, per_phase = (stretch * _PLACES + place).view(np.int64), ROUTES // n_phases
+    return phases.to_numpy() * per_phase + lexical * per_phase // ROUTES
+
+
+class Census:
+    """Counters of fixed size: documents per term, bytes per route, all documents and all words."""
+
+    def __init__(self, n_phases: int) -> None:
+        self.n_phases = n_phases
+        self.blocks = np.zeros((_BLOCKS, _COUNTERS_PER_BLOCK), np.int64)
+        cuts = np.cumsum([1 << FREQUENCY_BITS, ROUTES, 2])
+        self.frequencies, self.route_bytes, self.totals, _ = np.split(self.blocks.ravel(), cuts)
+
+    def count(self, docs: pa.RecordBatch) -> None:
+        words = index_words(docs["text"])
+        terms, _, _ = count_per_text(words.hashes, words.bounds, FREQUENCY_BITS)
+        routes = _routes(words, docs["phase"], self.n_phases)
+        np.add.at(self.frequencies, terms, 1)
+        np.add.at(self.route_bytes, routes, weights_of(docs["text"]))
+        self.totals += (len(docs), len(words.starts))
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        counters = from_lists(rows["counters"])[0].reshape(-1, _COUNTERS_PER_BLOCK)
+        for block, counts in zip(rows["block"].to_pylist(), counters):
+            self.blocks[block] += counts
+
+    def rows(self) -> pa.RecordBatch:
+        used = np.flatnonzero(self.blocks.any(axis=1))
+        bounds = np.arange(len(used) + 1) * _COUNTERS_PER_BLOCK
+        counters = to_lists(self.blocks[used].ravel(), bounds)
+        return pa.record_batch({"block": used, "counters": counters})
+
+
+def take_census(docs: DataFrame, n_phases: int) -> Census:
+    """The counters of all rows, which hold a ``text`` and a ``phase`` below ``n_phases``.
+
+    Every task reports its counters in a few hundred blocks. A large cluster has far more cores
+    than that, so the reports are first summed within teams of tasks, and then across the teams.
+    """
+    ship_package()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        census = Census(n_phases)
+        for chunk in chunks(batches):
+            census.count(chunk)
+        yield census.rows()
+
+    def total(batches: Iterable[pa.RecordBatch]) -> Census:
+        census = Census(n_phases)
+        for batch in batches:
+            census.add(batch)
+        return census
+
+    teams = shuffle_partitions(docs.sparkSession) // _BLOCKS + 1
+    reports = docs.select("text", "phase").mapInArrow(count, _BLOCK_SCHEMA)
+    reports = reports.withColumn("team", F.spark_partition_id() % teams)
+    for keys in (("block", "team"), ("block",)):
+        gathered = reports.repartition(*keys)
+        reports = gathered.mapInArrow(lambda batches: [total(batches).rows()], _BLOCK_SCHEMA)
+    return total(reports.toArrow().to_batches())
+
+
+def shard_of(census: Census, shard_bytes: int) -> Column:
+    """The shard of a counted row that also has a random ``ticket``.
+
+    A document lands at a random byte of its route, so a crowded route fills several shards.
+    """
+    known, n_phases = np.flatnonzero(census.route_bytes), census.n_phases
+    line = bounds_of(census.route_bytes[known])
+    even_bytes = line[-1] // (line[-1] // shard_bytes + 1) + 1
+
+    def shards(texts: pa.Array, phases: pa.Array, tickets: pa.Array) -> Columns:
+        route = np.searchsorted(known, _routes(index_words(texts), phases, n_phases))
+        byte = line[route] + tickets.to_numpy() % (line[route + 1] - line[route])
+        return {"shard": byte // even_bytes}
+
+    return per_text(shards, "shard int", "text", "phase", "ticket")["shard"]

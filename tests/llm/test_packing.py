@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from stagewarden.llm import bm25, queries, recipe, tokenizing
 from stagewarden.llm.arrays import bounds_of
 from stagewarden.llm.packing import assemble_sequences, fill_order, pack_by_retrieval
+from stagewarden.llm.routing import take_census
 from stagewarden.llm.words import commonest_per_text, count_per_text
+from stagewarden.session import setting
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support.results import rows_of, tuples_of
 
@@ -150,18 +152,32 @@ def test_the_commonest_value_of_each_text_and_the_least_in_a_tie(texts):
     assert found.tolist() == [max(sorted(text), key=text.count, default=0) for text in texts]
 
 
-def test_shards_keep_languages_apart(spark, tokenizer_file):
+@pytest.mark.parametrize("phases", [1, 2])
+def test_shards_keep_languages_apart_within_each_phase(spark, tokenizer_file, phases):
     # Three made-up languages, each with one very common word and a large vocabulary of its own.
     rng = random.Random(15)
     rows = [
         (n, " ".join(f"the{n % 3} w{n % 3}x{rng.randrange(5000)}" for _ in range(10)))
         for n in range(600)
     ]
-    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 512, 20_000)
+    phase = F.col("doc_id") % phases if phases > 1 else None
+    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 512, 20_000, phase)
     placed = tuples_of(pieces, "sequence_id", "doc_id")
-    spoken = {(sequence >> 32, doc_id % 3) for sequence, doc_id in placed}
-    shards = {shard for shard, _ in spoken}
-    assert len(shards) >= 10 and len(spoken) <= len(shards) + 2
+    spoken = sorted({(sequence >> 32, n % phases, n % 3) for sequence, n in placed})
+    shards, in_order, _ = zip(*spoken)
+    assert len(set(shards)) >= 10 and len(spoken) < len(set(shards)) + 3 * phases
+    assert list(in_order) == sorted(in_order)
+
+
+def test_the_census_is_the_same_when_teams_of_tasks_sum_it(spark):
+    rng = random.Random(16)
+    rows = [(n, prose(rng, 3, vocabulary=30)) for n in range(60)] + [(60, None)]
+    docs = documents(spark, rows, partitions=6).withColumn("phase", F.col("doc_id") % 2)
+    together = take_census(docs, n_phases=2)
+    with setting(spark, "spark.sql.shuffle.partitions", "600"):
+        in_teams = take_census(docs, n_phases=2)
+    assert together.totals.tolist() == [61, 180]
+    assert np.array_equal(in_teams.blocks, together.blocks)
 
 
 def test_phases_order_the_sequences_and_padding_completes_them(spark, tokenizer_file, ids_of):
