@@ -74,8 +74,14 @@ class Audit:
     def of_usable_scans(
         cls, landing: Landing, policy: Policy = DEFAULT_POLICY, among: DataFrame | None = None
     ) -> Audit:
-        """Every scan whose required lists are whole, of all manifests or ``among`` some."""
-        return cls.of_selection(landing, usable_scans(scan_verdicts(landing, among)), policy)
+        """Every scan whose required lists are whole, of all manifests or ``among`` some.
+
+        The audit of all manifests has no files to skip. Responses of rejected scans drop out in
+        its joins, which is cheaper than shuffling the largest tables once more to remove them.
+        """
+        usable = materialize(usable_scans(scan_verdicts(landing, among)))
+        responses = landing if among is None else narrowed(landing, usable)
+        return cls(landing, usable, responses, policy)
 
     @classmethod
     def of_current_scans(
@@ -205,7 +211,7 @@ class Audit:
     def arrivals_of(self, rows: DataFrame) -> DataFrame:
         """When the items that ``rows`` name reached which stage, as far back as any scan knows."""
         named = rows.select(*TRIPLET_ITEM).distinct()
-        past = self.of_triplet_history(self.scans)
+        past = Audit.of_all_scans(self.landing, self.policy).with_copies
         return history.arrivals_of(past._with_steps(past.routed_operations), named)
 
     def with_last_deployments(self, findings: DataFrame, promotions: DataFrame) -> DataFrame:

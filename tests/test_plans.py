@@ -69,6 +69,15 @@ def test_no_forced_broadcast_no_pairing_and_no_python(spark, plan_of, name):
         assert not re.search("Broadcast|Cartesian|Python|InPandas|InArrow", plan_of(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("load_deployment_steps", 13), ("detect_violations", 30), ("violation_summary", 19)],
+)
+def test_the_shuffles_of_a_large_audit(spark, plan_of, name, shuffles):
+    with as_if_large(spark):
+        assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
+
+
 def test_only_the_needed_fields_of_a_list_are_read(plan_of):
     read = " ".join(re.findall("ReadSchema: (.*)", plan_of("last_promotion")))
     assert "source_item_display_name" in read and "source_item_id" not in read
