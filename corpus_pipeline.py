@@ -43,7 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Pack lexical neighbours into sequences, and return the pieces with their token ids.
 
     Spark numbers the files of a sorted table in order. Packing within each file therefore keeps
-    the curriculum: sequence ids rise with the training position.
+    the curriculum: sequence ids rise from file to file, and so with the training position.
     """
     file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     tokenizer, end_id = recipe.tokenizer_file(), recipe.END_OF_DOCUMENT_ID
