@@ -1,0 +1,170 @@
+"""Fills many runs of sequences, the *lanes*, side by side from one pool of documents.
+
+The seeds of all lanes search together. The lanes then choose in turn, and each takes its best
+neighbours that are still unused. A lane whose neighbours all went to rivals searches again, so
+every choice is the best of the whole phase at that moment, however short the lists are.
+
+Only numbers are handled here: a byte per document, each lane's last window and one search's lists.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import batched
+from typing import NamedTuple
+
+from stagewarden.llm.retrieval import Neighbours, Query, Text
+
+# These bound the memory of a search. Further seeds and candidates come up in the next one.
+SEEDS_PER_SEARCH = 1 << 13
+CANDIDATES_PER_SEARCH = 1 << 19
+CANDIDATES_PER_SEED = 1 << 9
+
+Search = Callable[[Sequence[Query], bytearray, int], Sequence[Neighbours]]
+
+
+class Placement(NamedTuple):
+    """``length`` ids of a document, from ``start`` on, lie at ``position`` in a lane."""
+
+    document: int
+    start: int
+    length: int
+    lane: int
+    position: int
+
+
+class Pool:
+    """Which documents are used, and where those start whose first ids are placed already."""
+
+    def __init__(self, documents: int):
+        self.used = bytearray(documents)
+        self.starts: dict[int, int] = {}
+
+    def has(self, text: Text) -> bool:
+        return self.used.find(0, text.first, text.first + text.copies) >= 0
+
+    def take(self, text: Text) -> tuple[int, int]:
+        document = self.used.index(0, text.first, text.first + text.copies)
+        self.used[document] = 1
+        return document, self.starts.pop(document, 0)
+
+    def give_back(self, document: int, start: int) -> None:
+        self.used[document], self.starts[document] = 0, start
+
+
+class Lane:
+    """Documents laid end to end. A lane is ``stranded`` if its seed has no neighbour left."""
+
+    def __init__(self, number: int, phase: int, window: int, pool: Pool, opener: Text):
+        self.number, self.phase, self.window, self.pool = number, phase, window, pool
+        self.position, self.seed, self.stranded = 0, opener, False
+        self.settled: list[Placement] = []
+        self._since_seed: list[Placement] = []
+        self._held: set[int] = set()
+        self._take(opener)
+
+    def _take(self, text: Text) -> bool:
+        """Add a document with this text, and tell whether it is the next seed."""
+        document, start = self.pool.take(text)
+        offset, length = self.position % self.window, text.length - start
+        if seeds := offset == 0 or offset + length > self.window:
+            self.settled += self._since_seed
+            self.seed, self.stranded, self._since_seed, self._held = text, False, [], set()
+        self._since_seed.append(Placement(document, start, length, self.number, self.position))
+        self._held.add(text.text_hash)
+        self.position += length
+        return seeds
+
+    def query(self) -> Query:
+        return Query(self.phase, self.seed.first, self._held, self.stranded)
+
+    def fill(self, found: Neighbours) -> None:
+        """Take from the answer to :meth:`query` until there is a new seed. Copies come last."""
+        copies = []
+        for row in found.texts:
+            text = Text(*row.tolist())
+            if text.text_hash not in self._held and self.pool.has(text) and self._take(text):
+                return
+            copies.append(text)
+        if found.complete and self.stranded:
+            for text in copies:
+                while self.pool.has(text):
+                    if self._take(text):
+                        return
+        self.stranded |= found.complete
+
+    def close(self, padded: bool) -> Iterator[Placement]:
+        """The remaining placements. Unless ``padded``, an unfinished window returns to the pool."""
+        end = self.position if padded else self.position - self.position % self.window
+        for placed in self.settled + self._since_seed:
+            kept = min(max(end - placed.position, 0), placed.length)
+            if kept:
+                yield placed._replace(length=kept)
+            if kept < placed.length:
+                self.pool.give_back(placed.document, placed.start + kept)
+
+
+@dataclass
+class Phase:
+    """The ``documents`` that may meet, in so many ``shards``, and the texts that open its lanes.
+
+    It uses a lane number for each opener and each shard, from ``first_lane`` on.
+    """
+
+    number: int
+    documents: range
+    shards: int
+    openers: Sequence[Text]
+    first_lane: int
+    lanes: list[Lane] = field(default_factory=list)
+
+    def open_lanes(self, openers: Sequence[Text], first: int, window: int, pool: Pool) -> None:
+        self.lanes = [
+            Lane(number, self.number, window, pool, text)
+            for number, text in enumerate(openers, first)
+            if pool.has(text)
+        ]
+
+    def asking(self, pool: Pool) -> list[Lane]:
+        """Stranded lanes wait for the others, so as not to take their neighbours for filling."""
+        if pool.used.find(0, self.documents.start, self.documents.stop) < 0:
+            return []
+        return [lane for lane in self.lanes if not lane.stranded] or self.lanes
+
+
+def _use_up(pool: Pool, phases: Sequence[Phase], search: Search) -> Iterator[Placement]:
+    while asking := [lane for phase in phases for lane in phase.asking(pool)]:
+        # Long seeds agree most on their neighbours, so their lists would run out first.
+        asking.sort(key=lambda lane: -lane.seed.length)
+        for lanes in batched(asking, SEEDS_PER_SEARCH):
+            depth = min(CANDIDATES_PER_SEARCH // len(lanes), CANDIDATES_PER_SEED)
+            answers = search([lane.query() for lane in lanes], pool.used, depth)
+            for lane, found in zip(lanes, answers):
+                lane.fill(found)
+                yield from lane.settled
+                lane.settled.clear()
+
+
+def fill_lanes(
+    phases: Sequence[Phase], documents: int, window: int, search: Search
+) -> Iterator[Placement]:
+    """Place every id of the phases' documents, with at most one padded sequence per shard.
+
+    When the pool is empty, the unfinished windows of the many lanes are packed again in fewer.
+    """
+    pool = Pool(documents)
+    for phase in phases:
+        phase.open_lanes(phase.openers, phase.first_lane, window, pool)
+    yield from _use_up(pool, phases, search)
+    for phase in phases:
+        seeds = [lane.seed for lane in phase.lanes if lane.position % window]
+        if len(seeds) > phase.shards:
+            for lane in phase.lanes:
+                yield from lane.close(padded=False)
+            spread = [seeds[n * len(seeds) // phase.shards] for n in range(phase.shards)]
+            phase.open_lanes(spread, phase.first_lane + len(phase.openers), window, pool)
+    yield from _use_up(pool, phases, search)
+    for phase in phases:
+        for lane in phase.lanes:
+            yield from lane.close(padded=True)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stagewarden.llm import bm25, queries, recipe, tokenizing
+from stagewarden.llm import bm25, lanes, packing, queries, recipe, tokenizing
 from stagewarden.llm.arrays import bounds_of
 from stagewarden.llm.packing import assemble_sequences, fill_order, pack_by_retrieval
 from stagewarden.llm.routing import take_census
@@ -145,6 +145,57 @@ def test_each_seed_gets_its_best_unused_neighbours_whatever_the_partitions(spark
                 assert score(seed, doc_id) == pytest.approx(best, rel=1e-4)
 
 
+def test_a_seed_finds_its_only_neighbour_in_another_shard(spark, tokenizer_file, ids_of):
+    # Made-up pairs that share one word. Their commonest words differ, which routes them apart.
+    texts = [f"own{n} own{n} pair{n // 2}" for n in range(120)]
+    length = max(len(ids_of(text)) for text in texts)
+    rows = [(n, text + " ." * (length - len(ids_of(text)))) for n, text in enumerate(texts)]
+    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 2 * length, 3000)
+    windows = defaultdict(set)
+    for sequence, doc_id in tuples_of(pieces, "sequence_id", "doc_id"):
+        windows[doc_id // 2].add(sequence)
+    # Not all of them: where rivals hold both halves of a pair, they must fill up with others.
+    assert sum(len(sequences) == 1 for sequences in windows.values()) > 40
+
+
+def test_every_choice_is_the_best_of_all_shards(spark, tokenizer_file, ids_of, monkeypatch):
+    rng = random.Random(17)
+    texts = [prose(rng, rng.randrange(5, 40), 300) for _ in range(150)]
+    texts += texts[:10] + [texts[0]] * 10
+    docs, score = documents(spark, list(enumerate(texts))), textbook_bm25(texts)
+    hashes = dict(tuples_of(docs.select("doc_id", F.xxhash64("text").alias("text_hash"))))
+    example, unused = {own: n for n, own in hashes.items()}, Counter(hashes.values())
+    take, give_back, taken, choices = lanes.Lane._take, lanes.Pool.give_back, {}, []
+
+    def watched_take(lane, text):
+        if lane.position:
+            seed, held = example[lane.seed.text_hash], lane.query().held
+            scores = {own: -1 if own in held else score(seed, example[own]) for own in +unused}
+            choices.append((scores[text.text_hash], max(scores.values())))
+        unused[text.text_hash] -= 1
+        taken.update(dict.fromkeys(range(text.first, text.first + text.copies), text.text_hash))
+        return take(lane, text)
+
+    def watched_give_back(pool, document, start):
+        unused[taken[document]] += 1
+        give_back(pool, document, start)
+
+    monkeypatch.setattr(lanes.Lane, "_take", watched_take)
+    monkeypatch.setattr(lanes.Pool, "give_back", watched_give_back)
+    monkeypatch.setattr(lanes, "CANDIDATES_PER_SEED", 8)
+    monkeypatch.setattr(lanes, "SEEDS_PER_SEARCH", 24)
+    monkeypatch.setattr(packing, "WINDOWS_PER_LANE", 2)
+    pieces = rows_of(pack_by_retrieval(docs, tokenizer_file, 1, 200, 6000))
+    assert_packed(pieces, [(n, ids_of(text)) for n, text in enumerate(texts)], 200)
+    chosen, best = zip(*choices)
+    assert len(chosen) > 120 and chosen == pytest.approx(best, rel=1e-5)
+    shards, filled = {piece["instance"] >> 32 for piece in pieces}, Counter()
+    for piece in pieces:
+        filled[piece["sequence_id"]] += piece["length"]
+    assert len({sequence >> 32 for sequence in filled}) > 2 * len(shards) >= 20
+    assert sum(length < 200 for length in filled.values()) <= len(shards)
+
+
 @given(st.lists(st.lists(st.integers(0, 7))))
 def test_the_commonest_value_of_each_text_and_the_least_in_a_tie(texts):
     hashes = np.array(sum(texts, []), np.uint64) << 61
