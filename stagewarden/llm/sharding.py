@@ -9,6 +9,7 @@ swaps and shares of free room in place of their linear program.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -22,6 +23,8 @@ from stagewarden.llm.columns import constant, whole_row
 from stagewarden.session import shuffle_partitions
 from stagewarden.storage.scratch import materialize, materialize_result
 
+logger = logging.getLogger(__name__)
+
 # Quotas are worked out in one place from a count per pair of shards, which this bounds.
 MAX_SHARDS = 1024
 
@@ -126,7 +129,7 @@ def _moved(
 
 
 def _propagate(
-    edges: DataFrame, capacities: Sequence[int], max_rounds: int, tolerance: float
+    edges: DataFrame, capacities: Sequence[int], max_rounds: int
 ) -> tuple[DataFrame, list[int]]:
     """The shard of every linked node, and the room that this leaves in each shard."""
     shards, total = len(capacities), sum(capacities)
@@ -141,7 +144,11 @@ def _propagate(
                 demand[leads][shard, wanted] = count
         quotas = {leads: move_quotas(routes, room) for leads, routes in demand.items()}
         leaders = max(quotas, key=lambda leads: sum(quotas[leads].values()))
-        if not rounds_left or sum(quotas[leaders].values()) <= tolerance * (total - sum(room)):
+        moves = sum(quotas[leaders].values())
+        if not moves:
+            break
+        if not rounds_left:
+            logger.warning("Propagation reached max_rounds with %d moves still allowed.", moves)
             break
         placed = materialize(_moved(wishes, leaders, quotas[leaders], shards, total))
     return wishes.select("node", "shard"), room
@@ -169,14 +176,14 @@ def _seated(
 
 
 def assign_shards(
-    docs: DataFrame, link_keys: Column, shards: int, max_rounds: int = 12, tolerance: float = 0.005
+    docs: DataFrame, link_keys: Column, shards: int, max_rounds: int = 12
 ) -> DataFrame:
     """Per input row: the struct ``row``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     ``link_keys`` is an array of values such as a text hash, a thread or a cited address. Each
     document is linked to the first holder of each of its keys. The row counts of the shards
-    differ by at most one, so a group that outgrows a shard is split. Propagation ends after
-    ``max_rounds``, or once no more than the share ``tolerance`` of linked documents could move.
+    differ by at most one, so a group that outgrows a shard is split. Propagation ends when the
+    quotas allow no move, or with a warning after ``max_rounds``, since tangled links can oscillate.
 
     Null keys link nothing. Repeated rows and null ids each get a slot, and no rows give no rows.
     All columns of ``docs`` travel through three shuffles, so leave out those that are not needed.
@@ -188,7 +195,7 @@ def assign_shards(
         nodes = materialize(_numbered(docs, link_keys))
         even, extra = divmod(nodes.count(), shards)
         capacities = [even + (shard < extra) for shard in range(shards)]
-        placed, room = _propagate(materialize(_edges(nodes)), capacities, max_rounds, tolerance)
+        placed, room = _propagate(materialize(_edges(nodes)), capacities, max_rounds)
         return _seated(nodes, placed, capacities, room)
 
     return materialize_result(assignment)

@@ -43,6 +43,15 @@ def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark):
     assert max(Counter(tuples_of(assigned.where("row.text = 'same'"), "shard")).values()) >= 100
 
 
+def test_a_hot_group_leaves_no_pair_split(spark):
+    texts = ["same"] * 2000 + [f"pair {n // 2}" for n in range(500)]
+    texts += [f"text {n}" for n in range(3500)]
+    assigned = assign_shards(documents(spark, list(enumerate(texts))), F.array("text"), 40)
+    assert_even_and_gapless(assigned, 40)
+    pairs = set(tuples_of(assigned.where("row.text LIKE 'pair%'"), "row.text", "shard"))
+    assert len(pairs) == 250
+
+
 def test_swaps_cut_fewer_edges_when_every_document_is_linked(spark):
     rng, keys = random.Random(1), defaultdict(list)
     edges = [(n, n // 12 * 12 + rng.randrange(12)) for n in range(480) for _ in range(3)]
