@@ -10,7 +10,7 @@ from stagewarden.jobs.publishing import row_counts
 from stagewarden.operators.scans import aged_out, of_other_scans, of_scans, scan_verdicts
 from stagewarden.session import concurrently
 from stagewarden.sources.landing import Landing
-from stagewarden.sources.schemas import RESPONSE_KINDS
+from stagewarden.sources.schemas import RESPONSE_KINDS, TABLE_SCHEMAS
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.scratch import materialize, output_folder
 from stagewarden.storage.tables import AppendedTable, StoredTable, replace_together
@@ -44,7 +44,8 @@ def archive_old_scans(
     stopped run loses none. Returns the tier and the number of rows per table and scan.
     """
     output = output_folder(spark, output_dir)
-    given = Landing.at(spark, data_dir)
+    landed = Landing.at(spark, data_dir)
+    given = Landing(lambda name: landed[name].select(*TABLE_SCHEMAS[name].names))
     live, archive = (
         Landing(lambda name, tier=tier: _stored(output / tier, name, given[name])) for tier in TIERS
     )

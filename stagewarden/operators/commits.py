@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup
+from stagewarden.algorithms.joins import KEY_HASH, group_by_hash
 from stagewarden.algorithms.ordering import top_per_key
 from stagewarden.functions.measures import percent
 from stagewarden.functions.snippets import named
@@ -44,13 +44,9 @@ def flatten_commits(commit_pages: DataFrame, scans: DataFrame, distinct: bool =
 
 def flatten_commit_changes(commits: DataFrame, commit_changes: DataFrame) -> DataFrame:
     """One row per path that a commit changed, attributed to the item whose folder holds it."""
-    request = ["commit_id", "scan_id"]
     message = F.substring(F.coalesce("comment", F.lit("")), 1, SHOWN_MESSAGE_LENGTH)
-    with_paths = lookup(
-        commits.withColumn("commit_msg", message),
-        CHANGED_PATHS.last_answers(commit_changes, request),
-        request,
-        "inner",
+    with_paths = CHANGED_PATHS.attach_last_answers(
+        commits.withColumn("commit_msg", message), commit_changes, "commit_id", "inner"
     )
     return (
         CHANGED_PATHS.explode(with_paths, "change_pos")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup
+from stagewarden.algorithms.joins import KEY_HASH, group_by_hash
 from stagewarden.functions.snippets import named, per_stage
 from stagewarden.functions.text import name_key, non_empty, normalize_item_type
 from stagewarden.functions.times import parse_time_text
@@ -38,10 +40,13 @@ STEPS = EntryList(
 
 
 def flatten_operations(
-    operation_pages: DataFrame, scans: DataFrame | None = None, distinct: bool = True
+    operation_pages: DataFrame,
+    scans: DataFrame | None = None,
+    distinct: bool = True,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per listed deployment, with its times parsed. See :meth:`EntryList.entries`."""
-    return OPERATIONS.entries(operation_pages, scans, distinct).withColumns(
+    return OPERATIONS.entries(operation_pages, scans, distinct, carried).withColumns(
         {
             "created_at": parse_time_text("start_text"),
             "completed_at": parse_time_text("end_text"),
@@ -52,8 +57,7 @@ def flatten_operations(
 
 def attach_steps(operations: DataFrame, operation_details: DataFrame) -> DataFrame:
     """Add to each deployment the steps of its last details, as one list per field."""
-    request = ["operation_id", "scan_id"]
-    return lookup(operations, STEPS.last_answers(operation_details, request), request)
+    return STEPS.attach_last_answers(operations, operation_details, "operation_id", "left")
 
 
 def flatten_deployment_steps(detailed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.functions.snippets import named
 from stagewarden.functions.text import non_empty
 from stagewarden.operators.responses import EntryList
@@ -41,35 +41,66 @@ def user_directory(role_pages: DataFrame) -> DataFrame:
     )
 
 
+def _stage_sightings(stage_lists: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
+    """Per listed stage: ``scan_id`` and a ``sighting`` that sorts in list order."""
+    by_position = f"coalesce(get({_STAGE_NAMES}, entry_pos), 'Stage' || string(entry_pos))"
+    stages = (
+        STAGE_DEFINITIONS.entries(stage_lists, distinct=False)
+        .where("stage_id IS NOT NULL")
+        .withColumn("stage_name", F.coalesce(non_empty("display_name"), F.expr(by_position)))
+    )
+    if aliases:
+        stages = stages.replace(dict(aliases), subset=["stage_name"])
+    return stages.selectExpr(
+        "scan_id", "struct(response_id, entry_pos, stage_id, stage_name) AS sighting"
+    )
+
+
 def stage_directory(stage_lists: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Per scan and stage id, the name at the last sighting; a nameless stage is named by position.
 
     The rules know only the names Test and Prod. ``aliases`` maps others onto them, as in
     ``{"Production": "Prod"}``.
     """
-    by_position = f"coalesce(get({_STAGE_NAMES}, stage_pos), 'Stage' || string(stage_pos))"
-    stages = (
-        STAGE_DEFINITIONS.entries(stage_lists, distinct=False)
-        .where("stage_id IS NOT NULL")
-        .groupBy("scan_id", "stage_id")
-        .agg(*named(last="max(struct(response_id, entry_pos, display_name))"))
-        .selectExpr("scan_id", "stage_id", "last.entry_pos AS stage_pos", "last.display_name")
-        .withColumn("stage_name", F.coalesce(non_empty("display_name"), F.expr(by_position)))
-        .drop("display_name")
+    return (
+        _stage_sightings(stage_lists, aliases)
+        .groupBy("scan_id", F.col("sighting.stage_id").alias("stage_id"))
+        .agg(F.max("sighting").alias("last"))
+        .selectExpr("scan_id", "stage_id", "last.entry_pos AS stage_pos", "last.stage_name")
     )
-    return stages.replace(dict(aliases), subset=["stage_name"]) if aliases else stages
 
 
-def resolve_stages(operations: DataFrame, stages: DataFrame) -> DataFrame:
-    """Add ``source_stage`` and ``target_stage``; an id that the scan does not know is Unknown."""
-    names = stages.groupBy("scan_id").agg(
-        *named(stage_names="map_from_entries(collect_list(struct(stage_id, stage_name)))")
+def with_stage_names(
+    scans: DataFrame, stage_lists: DataFrame, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The manifests, each with its :func:`stage_directory` as the map ``stage_names``.
+
+    Pages meet their manifest anyway, so the few stages of a pipeline need no join of their own.
+    """
+    manifests = scans.select("scan_id", "triplet_name", "as_of")
+    ids = "array_distinct(last_first.stage_id)"
+    names = f"transform({ids}, id -> filter(last_first, seen -> seen.stage_id = id)[0].stage_name)"
+    gathered = named(
+        triplet_name="max(triplet_name)",
+        as_of="max(as_of)",
+        last_first="sort_array(collect_set(sighting), false)",
     )
+    return (
+        stack([manifests, _stage_sightings(stage_lists, aliases)])
+        .groupBy("scan_id")
+        .agg(*gathered)
+        .where("as_of IS NOT NULL")
+        .selectExpr(*manifests.columns, f"map_from_arrays({ids}, {names}) AS stage_names")
+    )
+
+
+def resolve_stages(operations: DataFrame) -> DataFrame:
+    """Replace ``stage_names`` by ``source_stage`` and ``target_stage``; a strange id is Unknown."""
     ends = (
         f"coalesce(try_element_at(stage_names, {end}_id), '{UNKNOWN}') AS {end}"
         for end in ("source_stage", "target_stage")
     )
-    return lookup(operations, names, ["scan_id"]).selectExpr(*operations.columns, *ends)
+    return operations.selectExpr("*", *ends).drop("stage_names")
 
 
 def resolve_users(operations: DataFrame, users: DataFrame) -> DataFrame:

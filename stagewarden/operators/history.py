@@ -15,7 +15,6 @@ from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.functions.grading import severity_name, severity_order
 from stagewarden.functions.snippets import named, per_stage
 from stagewarden.functions.text import name_key
-from stagewarden.operators.directories import resolve_stages
 from stagewarden.vocabulary import PROD, SCAN_ITEM, SUCCEEDED, TEST, TRIPLET_ITEM, UNKNOWN
 
 DEPLOYMENT_KEY = ("operation_id", "triplet_name")
@@ -51,20 +50,9 @@ def merge_logs(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> Dat
     return _newest(both, key, ("scan_id", "arrival")).drop("arrival")
 
 
-def deployment_log(operations: DataFrame, stages: DataFrame) -> DataFrame:
+def deployment_log(routed: DataFrame) -> DataFrame:
     """The log of all listed deployments. Stages are named by the scan of the newest sighting."""
-    sightings = operations.where("operation_id IS NOT NULL").selectExpr(
-        "triplet_name",
-        "operation_id",
-        "operation_status",
-        "source_stage_id",
-        "target_stage_id",
-        "performer_id",
-        "created_at",
-        "completed_at",
-        *_SEEN_NOW,
-    )
-    return resolve_stages(_newest(sightings, DEPLOYMENT_KEY, SIGHTING), stages).select(
+    sightings = routed.where("operation_id IS NOT NULL").selectExpr(
         "triplet_name",
         "operation_id",
         "operation_status",
@@ -73,10 +61,9 @@ def deployment_log(operations: DataFrame, stages: DataFrame) -> DataFrame:
         "performer_id",
         "created_at",
         "completed_at",
-        "first_seen_at",
-        "last_seen_at",
-        *SIGHTING,
+        *_SEEN_NOW,
     )
+    return _newest(sightings, DEPLOYMENT_KEY, SIGHTING)
 
 
 def commit_log(item_changes: DataFrame) -> DataFrame:

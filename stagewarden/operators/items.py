@@ -26,7 +26,7 @@ GIT_CHANGES = EntryList(
 )
 
 # Columns of a Git status row that other operators use but that are not reported.
-GIT_WORKING_COLUMNS = ("response_id", "workspace_change", "remote_change")
+GIT_WORKING_COLUMNS = ("response_id", "entry_pos", "workspace_change", "remote_change")
 
 WORKSPACE_ITEMS = EntryList(
     "entries",

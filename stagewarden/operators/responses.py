@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import KEY_HASH, lookup, with_key_hash
+from stagewarden.sources.files import ADDRESS, addressed
 from stagewarden.sources.schemas import HTTP_OK
 
 
@@ -17,6 +18,25 @@ def is_answered() -> Column:
     return F.expr(f"http_status <=> {HTTP_OK}")
 
 
+def _with_manifests(pages: DataFrame, scans: DataFrame | None, carried: Sequence[str]) -> DataFrame:
+    if scans is None:
+        return pages
+    manifests = scans.selectExpr("scan_id", "triplet_name", "as_of AS scan_timestamp", *carried)
+    return lookup(pages, manifests, ["scan_id"], "inner")
+
+
+def _first_copies(pages: DataFrame, scans: DataFrame | None, carried: Sequence[str]) -> DataFrame:
+    """One copy of each addressed page, chosen and given its manifest on the ids alone.
+
+    The choice is the least address per id: three longs, which Spark aggregates by hashing. The
+    lists then cross one exchange, by address, so they are never sorted and no task gets a whole
+    scan or all copies of a page.
+    """
+    chosen = pages.groupBy("response_id", "scan_id").agg(F.min(ADDRESS).alias(ADDRESS))
+    wanted = _with_manifests(chosen, scans, carried).hint("shuffle_hash")
+    return pages.join(wanted, [ADDRESS, "response_id", "scan_id"])
+
+
 @dataclass(frozen=True)
 class EntryList:
     """The list at ``path`` in a response, with the column name to give each field of an entry.
@@ -47,26 +67,42 @@ class EntryList:
         return entries.selectExpr(*others, position, first, *picked)
 
     def entries(
-        self, pages: DataFrame, scans: DataFrame | None = None, distinct: bool = True
+        self,
+        pages: DataFrame,
+        scans: DataFrame | None = None,
+        distinct: bool = True,
+        carried: Sequence[str] = (),
     ) -> DataFrame:
         """One row per entry of the answered pages, with the page's columns and ``entry_pos``.
 
-        With ``scans``, only their pages count, and the manifest supplies ``triplet_name`` and
-        ``scan_timestamp``. A page that was delivered twice counts once; callers for whom copies
-        make no difference save that shuffle with ``distinct=False``.
+        With ``scans``, only their pages count, and the manifest supplies ``triplet_name``,
+        ``scan_timestamp`` and its ``carried`` columns. A page that was delivered twice counts once;
+        callers for whom copies make no difference skip the search for them with ``distinct=False``.
+        Either way a page's lists cross one exchange at most.
         """
-        lists = self.split(pages)
+        lists = self.split(addressed(pages) if distinct else pages)
         if scans is not None:
-            manifests = scans.selectExpr("scan_id", "triplet_name", "as_of AS scan_timestamp")
-            lists = lookup(lists.drop("triplet_name"), manifests, ["scan_id"], "inner")
-        if distinct:
-            lists = lists.dropDuplicates(["response_id"])
-        return self.explode(lists)
+            lists = lists.drop("triplet_name")
+        choose = _first_copies if distinct else _with_manifests
+        return self.explode(choose(lists, scans, carried).drop(ADDRESS))
 
-    def last_answers(self, responses: DataFrame, request: Sequence[str]) -> DataFrame:
-        """The split list of the answer with the highest ``response_id`` to each request.
+    def attach_last_answers(
+        self, entries: DataFrame, responses: DataFrame, subject: str, how: str
+    ) -> DataFrame:
+        """Join to each entry the split list that its scan fetched last for the id ``subject``.
 
-        Spark's size estimates count a list as one entry, so the result is barred from broadcasts.
+        The last answer is picked in the very shuffle and sort that the join needs. Entries without
+        an id match nothing, so they are spread over all tasks. Spark's size estimates count a list
+        as one entry, so the answers are barred from broadcasts.
         """
-        latest = [F.expr(f"max_by({name}, response_id) AS {name}") for name in self.fields]
-        return self.split(responses).groupBy(*request).agg(*latest).hint("merge")
+        request = [subject, "scan_id"]
+        last_first = Window.partitionBy(KEY_HASH, *request).orderBy(F.desc("response_id"))
+        answers = (
+            with_key_hash(self.split(responses), request)
+            .withColumn("from_last", F.row_number().over(last_first))
+            .where("from_last = 1")
+            .select(KEY_HASH, *request, *self.fields)
+        )
+        place = f"nvl2({subject}, xxhash64({subject}, scan_id), xxhash64(response_id, entry_pos))"
+        asking = entries.withColumn(KEY_HASH, F.expr(place))
+        return asking.join(answers.hint("merge"), [KEY_HASH, *request], how).drop(KEY_HASH)

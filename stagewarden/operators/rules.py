@@ -8,7 +8,7 @@ v4  a Test or Prod item has no successful deployment to that stage in the lookba
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import KEY_HASH, group_by_hash, lookup, salt, stack, with_key_hash
@@ -142,6 +142,14 @@ def _apply_downstream_rule(names: DataFrame) -> DataFrame:
     return flagged.where("in_dev OR v4_direct_edit_test OR v4_direct_edit_prod")
 
 
+def _without_copies(dev_rows: DataFrame) -> DataFrame:
+    """Drop the second sight of an entry, in the shuffle and sort that the last join needs anyway."""
+    entry = F.struct("response_id", "entry_pos")
+    listed = Window.partitionBy(*NAME_GROUP, "salt").orderBy("response_id", "entry_pos")
+    is_copy = F.lag(entry).over(listed).eqNullSafe(entry)
+    return dev_rows.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
+
+
 def _merge_downstream_findings(names: DataFrame, dev_items: DataFrame) -> DataFrame:
     """Give every Dev row what is known about its name, and a name without Dev rows a bare row.
 
@@ -157,7 +165,7 @@ def _merge_downstream_findings(names: DataFrame, dev_items: DataFrame) -> DataFr
         "explode_outer(salts) AS salt",
     )
     dev_rows = with_key_hash(dev_items.drop("triplet_name", "scan_timestamp"), SCAN_ITEM)
-    return salted.join(dev_rows, [*NAME_GROUP, "salt"], "left").withColumns(
+    return salted.join(_without_copies(dev_rows), [*NAME_GROUP, "salt"], "left").withColumns(
         {
             "item_display_name": F.coalesce("item_display_name", "stand_in.item_display_name"),
             "item_type": F.coalesce("item_type", "stand_in.item_type"),
@@ -176,7 +184,8 @@ def detect_violations(
     """The findings: every Dev row, clean or not, and every unverified name that Dev lacks.
 
     All evidence is first reduced to one row per scan and name. Those rows share one partitioning
-    and cannot be skewed; only the last join goes back to single Dev rows.
+    and cannot be skewed; only the last join goes back to single Dev rows. The entries of a page
+    that was delivered twice may come twice, and count once.
     """
     dev_items = git_status.withColumn("salt", salt("response_id", salts=_DEV_SALTS))
     names = (

@@ -138,9 +138,16 @@ class Audit:
     def operations_in_window(self) -> DataFrame:
         return self._filter_lookback(self.operations, "created_at")
 
+    @cached_property
+    def _operations_with_stages(self) -> DataFrame:
+        pages, stage_lists = self.responses["operation_pages"], self.responses["stage_lists"]
+        scans = directories.with_stage_names(self.scans, stage_lists, self.policy.stage_aliases)
+        listed = deployments.flatten_operations(pages, scans, self.distinct, ["stage_names"])
+        return directories.resolve_stages(listed)
+
     @cached_property
     def routed_operations(self) -> DataFrame:
-        return directories.resolve_stages(self.operations_in_window, self.stages)
+        return self._filter_lookback(self._operations_with_stages, "created_at")
 
     @cached_property
     def detailed_operations(self) -> DataFrame:
@@ -184,7 +191,7 @@ class Audit:
     @cached_property
     def findings(self) -> DataFrame:
         return rules.detect_violations(
-            self.git_status,
+            self.with_copies.git_status,
             self.with_copies.downstream_items,
             self.last_promotions,
             self.last_commits,
@@ -193,7 +200,7 @@ class Audit:
 
     @cached_property
     def deployment_log(self) -> DataFrame:
-        return history.deployment_log(self.with_copies.operations, self.stages)
+        return history.deployment_log(self.with_copies._operations_with_stages)
 
     @cached_property
     def commit_log(self) -> DataFrame:

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import stack
+from stagewarden.sources.files import addressed, literal_paths
 from stagewarden.sources.schemas import (
     ENVELOPE,
     HTTP_OK,
+    RAW_RESPONSES,
     RESPONSE_KINDS,
     TABLE_SCHEMAS,
     ResponseKind,
 )
 from stagewarden.storage.folders import Folder
-from stagewarden.storage.tables import read_folders
+from stagewarden.storage.ledger import Ledger
+from stagewarden.storage.tables import no_rows, read_folders
+
+logger = logging.getLogger(__name__)
 
 # The table of responses that could not be ingested.
 QUARANTINE = "quarantine"
+# The log of promotions that the archiving job leaves in place of the scans it takes away.
+ARCHIVED_PROMOTIONS = "archived_promotions"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,52 +53,89 @@ def stream_table(
     return reader.parquet(source.path).selectExpr(*TABLE_SCHEMAS[name].names)
 
 
+def implied_manifests(responses: DataFrame) -> DataFrame:
+    """Manifests for scans that have none: each is finished, and dated by its first response."""
+    return responses.groupBy("scan_id").agg(
+        F.min("triplet_name").alias("triplet_name"),
+        F.min("fetched_at").alias("as_of"),
+        F.max("fetched_at").alias("landed_at"),
+    )
+
+
+def as_failed(quarantined: DataFrame) -> DataFrame:
+    """Quarantined responses count as failed, even where the service reported success."""
+    return quarantined.withColumn("http_status", F.nullif("http_status", F.lit(HTTP_OK)))
+
+
+class DataFolder:
+    """The stored tables of a landing folder, or of the output of the ingestion job."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self._root = spark, Folder(spark, data_dir)
+        has_manifests = (self._root / "scan_runs.parquet").exists()
+        self.ingested = not has_manifests and (self._root / QUARANTINE).exists()
+
+    def table(self, name: str) -> Folder:
+        return self._root / (name if self.ingested else f"{name}.parquet")
+
+    def read(self, name: str, files: Collection[str] | None = None) -> DataFrame:
+        """A stored table with its declared schema, or only the given files of it."""
+        table = self.table(name)
+        schema = RAW_RESPONSES if name == QUARANTINE else TABLE_SCHEMAS[name]
+        if files is not None and not files:
+            return no_rows(self.spark, schema)
+        if files is None or table.is_file():
+            return read_folders(self.spark, schema, [table])
+        reader = self.spark.read.schema(schema).option("basePath", table.path)
+        return reader.parquet(*literal_paths(files)).selectExpr(*schema.names)
+
+    def landing(self, files: Mapping[str, Collection[str]] | None = None) -> Landing:
+        """All of the folder, or of each stored table only the ``files`` under its name."""
+
+        def stored(name: str) -> DataFrame:
+            whole = files is None or name == "scan_runs"
+            return self.read(name, None if whole else files.get(name, ()))
+
+        return Landing.of_ingested(stored) if self.ingested else Landing(stored, self._root)
+
+
 class Landing:
     """The scan manifests and the eight response tables, each opened when first asked for."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], folder: Folder | None = None):
         self._open_table = cache(open_table)
+        self._folder = folder
 
-    @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> Landing:
+    @staticmethod
+    def at(spark: SparkSession, data_dir: str) -> Landing:
         """The tables of a landing folder, or those that the ingestion job has stored there."""
-        folder = Folder(spark, data_dir)
-        if (folder / QUARANTINE).exists() and not (folder / "scan_runs.parquet").exists():
-            reader = spark.read.option("recursiveFileLookup", True)
-            return cls.of_ingested(lambda name: reader.parquet((folder / name).path))
-        return cls(lambda name: read_table(spark, data_dir, name))
+        return DataFolder(spark, data_dir).landing()
 
     @classmethod
     def of_ingested(cls, open_table: Callable[[str], DataFrame]) -> Landing:
-        """Accepted responses per kind plus a quarantine, whose rows all count as failed.
-
-        There are no manifests: every scan is taken as finished, and dated by its first response.
-        """
+        """Accepted responses per kind plus a quarantine, with :func:`implied_manifests`."""
         ingested = cls(open_table)
         kinds = {kind.table: kind for kind in RESPONSE_KINDS}
 
         def manifests() -> DataFrame:
             envelopes = [ingested[name].select(*ENVELOPE.names) for name in (*kinds, QUARANTINE)]
-            return (
-                stack(envelopes)
-                .groupBy("scan_id")
-                .agg(
-                    F.min("triplet_name").alias("triplet_name"),
-                    F.min("fetched_at").alias("as_of"),
-                    F.max("fetched_at").alias("landed_at"),
-                )
-            )
+            return implied_manifests(stack(envelopes))
 
         def responses(kind: ResponseKind) -> DataFrame:
-            rejected = (
-                ingested[QUARANTINE]
-                .where(F.col("kind") == kind.name)
-                .select(*ENVELOPE.names, *kind.request_columns)
-                .withColumn("http_status", F.nullif("http_status", F.lit(HTTP_OK)))
-            )
-            return stack([ingested[kind.table], rejected])
+            rejected = as_failed(ingested[QUARANTINE].where(F.col("kind") == kind.name))
+            requests = rejected.select(*ENVELOPE.names, *kind.request_columns)
+            return stack([addressed(ingested[kind.table]), requests])
 
         return cls(lambda name: manifests() if name == "scan_runs" else responses(kinds[name]))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
+
+    def archived_promotions(self, settings: Mapping[str, object]) -> DataFrame | None:
+        """The promotion log of the scans that were archived out of this folder, if any were."""
+        log = self._folder and self._folder / ARCHIVED_PROMOTIONS
+        if not log or not log.exists():
+            return None
+        if (used := Ledger(log).state.get("policy", settings)) != settings:
+            logger.warning("%s was worked out under another policy: %s.", log.path, used)
+        return log.spark.read.option("recursiveFileLookup", True).parquet(log.path)

@@ -43,6 +43,10 @@ class Folder:
         files, location = self.hadoop_path
         return files.exists(location)
 
+    def is_file(self) -> bool:
+        files, location = self.hadoop_path
+        return files.getFileStatus(location).isFile()
+
     def create(self) -> Folder:
         files, location = self.hadoop_path
         if not files.exists(location):

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from stagewarden.algorithms.joins import lookup
 from stagewarden.algorithms.ordering import Events, as_of_join
 from stagewarden.catalog import QUERIES
+from stagewarden.operators.items import flatten_git_status
 from stagewarden.operators.scans import near_scans
-from tests.support.landing import Fleet
+from stagewarden.sources.landing import Landing
+from tests.support.landing import Fleet, write_tables
+from tests.support.results import tuples_of
 
 # The JVM only interprets methods with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -42,6 +45,11 @@ def largest_task_share(frame):
     return max(entry["counts"].as_py() for entry in tasks.value_counts()) / len(tasks)
 
 
+def steps_of(plan, kind):
+    """The descriptions of all operators of a kind in a formatted plan."""
+    return [step for step in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", step)]
+
+
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
     def explain(name):
@@ -71,13 +79,57 @@ def test_no_forced_broadcast_no_pairing_and_no_python(spark, plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("load_deployment_steps", 13), ("detect_violations", 30), ("violation_summary", 19)],
+    [("load_deployment_steps", 11), ("detect_violations", 23), ("violation_summary", 19)],
 )
 def test_the_shuffles_of_a_large_audit(spark, plan_of, name, shuffles):
     with as_if_large(spark):
         assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
 
 
+def test_findings_sort_only_for_the_four_aggregates_that_carry_text(spark, plan_of):
+    with as_if_large(spark):
+        assert len(steps_of(plan_of("detect_violations"), "SortAggregate")) == 2 * 4
+
+
+@pytest.mark.parametrize("name", ["load_git_status", "load_downstream_items"])
+def test_repeated_pages_are_found_on_their_ids_alone(spark, plan_of, name):
+    with as_if_large(spark):
+        plan = plan_of(name)
+    with_lists = {
+        kind: sum("item_display_name" in step for step in steps_of(plan, kind))
+        for kind in ("Exchange", "Sort", r"\w*Aggregate")
+    }
+    assert list(with_lists.values()) == [1, 0, 0]
+    assert not steps_of(plan, "SortAggregate")
+
+
+def test_the_paths_of_commits_cross_one_exchange(spark, plan_of):
+    with as_if_large(spark):
+        exchanges = steps_of(plan_of("last_commit_per_item"), "Exchange")
+    assert sum(" path#" in exchange for exchange in exchanges) == 1
+
+
+def test_a_page_counts_once_wherever_its_copies_lie(spark, tmp_path):
+    fleet = Fleet().scan(1, "a", "2026-05-01", {"sales": "New", "costs": "New"})
+    copies = {"git_status_pages": fleet.tables["git_status_pages"] * 500}
+    landing = Landing.at(spark, fleet.land(tmp_path))
+    for _ in range(2):
+        write_tables(tmp_path, copies)
+    stored = landing["git_status_pages"]
+    for pages in (stored, stored.union(stored), stored.repartition(3)):
+        items = flatten_git_status(pages, landing["scan_runs"])
+        assert tuples_of(items, "name_key") == [("costs",), ("sales",)]
+
+
+def test_deployments_without_an_id_are_spread(spark, tmp_path):
+    fleet = Fleet().scan(1, "a", "2026-05-01")
+    for _ in range(20):
+        fleet.respond("operation_pages", entries=[{"status": "Running"}] * 100)
+    with as_if_large(spark):
+        steps = QUERIES["load_deployment_steps"](spark, fleet.land(tmp_path))
+        assert largest_task_share(steps) < 0.3 and steps.count() == 2_000
+
+
 def test_only_the_needed_fields_of_a_list_are_read(plan_of):
     read = " ".join(re.findall("ReadSchema: (.*)", plan_of("last_promotion")))
     assert "source_item_display_name" in read and "source_item_id" not in read
