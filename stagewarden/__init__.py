@@ -5,4 +5,4 @@ to a triplet. From the service responses that scans land, the library finds item
 from Git or reached Test or Prod without a deployment, grades them, and publishes reports.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

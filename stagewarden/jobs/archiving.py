@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import stack
+from stagewarden.jobs.landing_index import LandingIndex
+from stagewarden.jobs.logs import PROMOTION_SOURCES, update_promotion_log
 from stagewarden.jobs.publishing import row_counts
 from stagewarden.operators.scans import aged_out, of_other_scans, of_scans, scan_verdicts
+from stagewarden.plans.audit import DEFAULT_POLICY, Policy
 from stagewarden.session import concurrently
-from stagewarden.sources.landing import Landing
+from stagewarden.sources.landing import ARCHIVED_PROMOTIONS, Landing
 from stagewarden.sources.schemas import RESPONSE_KINDS, TABLE_SCHEMAS
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.scratch import materialize, output_folder
@@ -34,7 +37,11 @@ def _latest_manifests(*newest_first: DataFrame) -> DataFrame:
 
 
 def archive_old_scans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention_days: int = 7,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store the landed tables as two data folders, ``live`` and ``archive``, losing nothing.
 
@@ -42,6 +49,9 @@ def archive_old_scans(
     ``retention_days`` older than the newest scan of all. A repeated response is stored once, and
     the input is never changed. Rows reach their new tier before they leave the old one, so a
     stopped run loses none. Returns the tier and the number of rows per table and scan.
+
+    The promotions that archived scans saw, under ``policy``, stay in ``live`` as a log. Audits of
+    that tier therefore still know when an item was last deployed.
     """
     output = output_folder(spark, output_dir)
     landed = Landing.at(spark, data_dir)
@@ -72,11 +82,14 @@ def archive_old_scans(
         table.replace(of_scans(table.read(), archived))
 
     staying = concurrently(spark, set_aside, RESPONSES)
+    aside = of_scans(manifests, archived)
+    index = LandingIndex((output / "archive").path, output, PROMOTION_SOURCES, aside)
+    update_promotion_log(index, policy, output / "live" / ARCHIVED_PROMOTIONS)
     staying[MANIFESTS] = of_other_scans(manifests, archived)
     replace_together(output / "live", {f"{name}.parquet": rows for name, rows in staying.items()})
     if recalls:
         concurrently(spark, drop_recalled, RESPONSES)
-    archive_table(MANIFESTS).replace(of_scans(manifests, archived))
+    archive_table(MANIFESTS).replace(aside)
 
     def contents(tier: str) -> DataFrame:
         landing = Landing.at(spark, (output / tier).path)

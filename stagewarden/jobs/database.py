@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import stack
-from stagewarden.jobs.publishing import listed_facts, publication_record
+from stagewarden.jobs.publishing import listed_facts
+from stagewarden.operators.publication import scan_figures
 from stagewarden.operators.report_views import REPORT_VIEWS
 from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
 from stagewarden.sinks.database import Database, embedded_database
@@ -58,7 +59,7 @@ def _load(database: Database, data_dir: str, policy: Policy) -> None:
     contents = dict(zip(lists, materialize_all(*declared)))
     findings = audit.traced(audit.with_stored_steps(contents[DEPLOYMENT_STEPS]).findings)
     contents[FINDINGS] = materialize(findings.selectExpr(*FACT_SCHEMAS[FINDINGS].names))
-    contents[PUBLISHED_SCANS] = materialize(publication_record(audit.scans, contents))
+    contents[PUBLISHED_SCANS] = materialize(scan_figures(audit.scans, contents))
     database.create_schema()
     for name, loaded in database.reload(contents, keep_if_empty=FACT_SCHEMAS).items():
         if loaded or name == PUBLISHED_SCANS:

@@ -8,9 +8,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagewarden.jobs.incremental import append_usable_scans
+from stagewarden.jobs.landing_index import LandingIndex
 from stagewarden.operators.history import compare_findings
-from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
-from stagewarden.sources.landing import Landing
+from stagewarden.plans.audit import DEFAULT_POLICY, Policy
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.ledger import Ledger
 from stagewarden.storage.scratch import output_folder
@@ -34,10 +35,9 @@ def _version_for(output: Folder, policy: Policy) -> AppendedTable:
     return AppendedTable(output / f"{HISTORY}_{digest}")
 
 
-def _bring_up_to_date(landing: Landing, output: Folder, policy: Policy) -> DataFrame:
-    history = _version_for(output, policy)
-    audit = Audit.of_usable_scans(landing, policy, history.unseen(landing["scan_runs"], "scan_id"))
-    return history.append(audit.findings, policy=policy.settings()).read()
+def _bring_up_to_date(index: LandingIndex, policy: Policy) -> DataFrame:
+    history = _version_for(index.output, policy)
+    return append_usable_scans(history, index, policy, lambda audit: audit.findings).read()
 
 
 def append_findings_history(
@@ -51,7 +51,7 @@ def append_findings_history(
     Returns the number of stored findings per scan and severity.
     """
     return (
-        _bring_up_to_date(Landing.at(spark, data_dir), output_folder(spark, output_dir), policy)
+        _bring_up_to_date(LandingIndex(data_dir, output_folder(spark, output_dir)), policy)
         .groupBy("scan_id", "severity", "triplet_name", "scan_timestamp")
         .agg(F.count("*").alias("findings"))
     )
@@ -69,7 +69,7 @@ def backfill_findings_history(
     none yet, it is built under the default policy. Returns, per scan and name, the worst severity
     and the number of findings in both.
     """
-    landing, output = Landing.at(spark, data_dir), output_folder(spark, output_dir)
-    first = AppendedTable(output / HISTORY)
-    old = first.read() if first.exists else _bring_up_to_date(landing, output, DEFAULT_POLICY)
-    return compare_findings(old, _bring_up_to_date(landing, output, policy))
+    index = LandingIndex(data_dir, output_folder(spark, output_dir))
+    first = AppendedTable(index.output / HISTORY)
+    old = first.read() if first.exists else _bring_up_to_date(index, DEFAULT_POLICY)
+    return compare_findings(old, _bring_up_to_date(index, policy))

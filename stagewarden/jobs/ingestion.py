@@ -3,46 +3,71 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.algorithms.joins import stack
 from stagewarden.jobs.incremental import take_in_scans
+from stagewarden.jobs.landing_index import LandingIndex
 from stagewarden.jobs.publishing import publish_in_order
 from stagewarden.jobs.validation import report_verdicts
-from stagewarden.operators.scans import of_other_scans, of_scans, usable_scans, with_response_counts
-from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
+from stagewarden.operators.scans import near_scans, of_other_scans, usable_scans
+from stagewarden.plans.audit import DEFAULT_POLICY, Policy
 from stagewarden.session import concurrently
 from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.sources import raw
-from stagewarden.sources.landing import QUARANTINE, Landing, read_table
+from stagewarden.sources.files import FILE_KEY, list_files, literal_paths
+from stagewarden.sources.landing import QUARANTINE, read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.scratch import materialize, output_folder
-from stagewarden.storage.tables import AppendedTable, BucketedTable, StoredTable
+from stagewarden.storage.tables import AppendedTable, BucketedTable
 
 logger = logging.getLogger(__name__)
 
 
-def _read_landed(data_dir: str, json_lines: bool, output: Folder) -> DataFrame:
-    if not json_lines:
-        return read_table(output.spark, data_dir, "raw_responses")
-    responses, other_lines = raw.read_landed_json(output.spark, data_dir)
-    unreadable = StoredTable(output / "unreadable_lines").replace(other_lines)
-    if count := unreadable.read().count():
+def _read_json_lines(files: Sequence[str], output: Folder) -> DataFrame:
+    """The responses in the files. Their other lines are added to ``unreadable_lines``."""
+    responses, other_lines = raw.read_landed_json(output.spark, literal_paths(files))
+    unreadable = AppendedTable(output / "unreadable_lines")
+    other_lines = materialize(unreadable.unseen(other_lines, "file", "line"))
+    unreadable.append(other_lines)
+    if count := other_lines.count():
         logger.warning("%d lines are not responses; see %s.", count, unreadable.folder.path)
-    return responses
+    return materialize(responses)
 
 
-def _ingest(data_dir: str, json_lines: bool, output: Folder) -> dict[str, DataFrame]:
-    """Parse and store only the responses that ``output`` lacks; return its tables by name."""
-    responses = _read_landed(data_dir, json_lines, output)
-    names = (*(kind.table for kind in RESPONSE_KINDS), QUARANTINE)
-    tables = {name: AppendedTable(output / name) for name in names}
-    if known := [table.read().select("response_id") for table in tables.values() if table.exists]:
-        responses = responses.join(stack(known), "response_id", "left_anti")
+def _store(responses: DataFrame, tables: Mapping[str, AppendedTable]) -> None:
+    """Parse and append the responses that the tables lack. A copy can only be in its own scan."""
+    stored = [table.read() for table in tables.values() if table.exists]
+    if stored:
+        nearby = near_scans(responses)
+        known = stack(rows.where(nearby).select("response_id") for rows in stored)
+        responses = responses.join(known, "response_id", "left_anti")
     new = raw.split_by_kind(materialize(raw.distinct_parsed(responses)))
-    return concurrently(output.spark, lambda name: tables[name].append(new[name]).read(), names)
+    concurrently(responses.sparkSession, lambda name: tables[name].append(new[name]), tables)
+
+
+def _ingest(data_dir: str, json_lines: bool, output: Folder) -> dict[str, AppendedTable]:
+    """Take in the landed files that ``ingested_files`` does not list; return the tables by name.
+
+    Files are told apart by path, size and time of writing, so one that lands late or is written
+    again is taken whatever its age. A file is listed only after all of its responses are stored.
+    """
+    spark, names = output.spark, (*(kind.table for kind in RESPONSE_KINDS), QUARANTINE)
+    tables = {name: AppendedTable(output / name) for name in names}
+    taken = AppendedTable(output / "ingested_files")
+    landed = Folder(spark, data_dir) / ("" if json_lines else "raw_responses.parquet")
+    new_files = taken.unseen(list_files(landed), FILE_KEY)
+    files = [path for (path,) in new_files.select("path").collect()]
+    if files or not taken.exists:
+        if json_lines and files:
+            _store(_read_json_lines(files, output), tables)
+        else:
+            _store(read_table(spark, data_dir, "raw_responses", files), tables)
+        taken.append(new_files)
+    return tables
 
 
 def ingest_raw_responses(
@@ -50,13 +75,14 @@ def ingest_raw_responses(
 ) -> DataFrame:
     """Parse landed responses into one typed table per kind, and quarantine the bad ones.
 
-    Reads the table ``raw_responses``, or with ``json_lines`` a folder of JSON Lines files. A
-    response is stored once however often the job runs, and every batch query on scans can then
-    take ``output_dir`` as its data folder. Returns the verdict of each stored response.
+    Reads the table ``raw_responses``, or with ``json_lines`` a folder of JSON Lines files, and
+    opens no file that an earlier run has taken in. A response is stored once however often it
+    lands, and every batch query on scans can then take ``output_dir`` as its data folder. Returns
+    the verdict of each stored response.
     """
     stored = _ingest(data_dir, json_lines, output_folder(spark, output_dir))
-    receipts = [raw.receipts(stored[kind.table], kind) for kind in RESPONSE_KINDS]
-    return stack([*receipts, stored[QUARANTINE]]).select(*receipts[0].columns)
+    receipts = [raw.receipts(stored[kind.table].read(), kind) for kind in RESPONSE_KINDS]
+    return stack([*receipts, stored[QUARANTINE].read()]).select(*receipts[0].columns)
 
 
 def scan_raw_responses(
@@ -72,21 +98,21 @@ def scan_raw_responses(
     The table ``raw_responses``, or with ``json_lines`` a folder of JSON Lines files, is stored as
     by :func:`ingest_raw_responses`, and only scans that have gained a response are audited.
     Aborted scans go to ``scan_verdicts``, all findings to ``findings``, and each triplet's latest
-    state to the four fact tables.
+    state to the four fact tables. Late responses correct these, as if they had come in time.
     """
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
     output = warehouse.folder
-    landing = Landing.of_ingested(_ingest(data_dir, json_lines, output).__getitem__)
-    verdicts = report_verdicts(landing, output)
-    usable = usable_scans(verdicts)
+    _ingest(data_dir, json_lines, output)
+    index = LandingIndex(output.path, output)
+    verdicts = report_verdicts(index)
     findings = take_in_scans(
         BucketedTable(output / "findings", "scan_id"),
-        with_response_counts(verdicts.select("scan_id"), landing),
+        verdicts,
         policy,
-        lambda scans: Audit.of_selection(landing, of_scans(usable, scans), policy).findings,
+        lambda scans: index.audit(usable_scans(scans), policy).findings,
         lambda stored, arrived, scans: of_other_scans(stored, scans).union(arrived),
-    )
-    publish_in_order(warehouse, landing, usable, policy, findings)
+    ).read()
+    publish_in_order(warehouse, index, verdicts, policy, findings)
     return findings.select(
         "scan_id",
         "triplet_name",

@@ -115,12 +115,36 @@ def promotion_log(detailed: DataFrame) -> DataFrame:
     )
 
 
-def arrivals_of(detailed: DataFrame, items: DataFrame) -> DataFrame:
-    """Only the time and target stage from the promotion log, and only for the given items."""
+def arrivals_of(
+    detailed: DataFrame, items: DataFrame, archived: DataFrame | None = None
+) -> DataFrame:
+    """Only the time and target stage from the promotion log, and only for the given items.
+
+    ``archived`` is the promotion log of scans that ``detailed`` no longer holds.
+    """
     sightings = _promoted_items(detailed, PROMOTION_VALUES[:2])
+    if archived is not None:
+        sightings = sightings.union(archived.select(*sightings.columns))
     return _newest(lookup(sightings, items, TRIPLET_ITEM, "left_semi"), PROMOTION_KEY, ["scan_id"])
 
 
+def last_arrivals(history: DataFrame, scans: DataFrame) -> DataFrame:
+    """The part of a promotion log that :func:`last_deployments` needs for ``scans`` or later ones.
+
+    Per item and downstream stage, that is the last arrival by the time of the triplet's scan, whose
+    id is added. Arrivals that are dated later are all kept, since each will be the last one day.
+    """
+    downstream = history.where(F.col("target_stage").isin(TEST, PROD))
+    arrivals = downstream.select(*TRIPLET_ITEM, "target_stage", "completed_at")
+    return (
+        lookup(arrivals, scans, ["triplet_name"])
+        .withColumn("later", F.expr("if(completed_at <= as_of, NULL, completed_at)"))
+        .groupBy(*TRIPLET_ITEM, "target_stage", "scan_id", "later")
+        .agg(F.max("completed_at").alias("completed_at"))
+        .select(*arrivals.columns, "scan_id")
+    )
+
+
 def last_deployments(history: DataFrame, scans: DataFrame) -> DataFrame:
     """Per scan and item, in ``deployed_at``: when it last reached Test and Prod before the scan.
 

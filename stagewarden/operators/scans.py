@@ -6,7 +6,6 @@ lists would raise false alarms. Such scans are rejected as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,7 @@ HTTP_UNAUTHORIZED = 401
 
 REQUIRED_TABLES = ("git_status_pages", "item_pages", "operation_pages", "commit_pages")
 OPTIONAL_TABLES = ("role_pages", "stage_lists", "operation_details", "commit_changes")
+RESPONSE_TABLES = REQUIRED_TABLES + OPTIONAL_TABLES
 REQUIRED_LISTS = (
     "git_status_pages",
     *(f"item_pages_{stage}" for stage in DOWNSTREAM_STAGES),
@@ -33,41 +33,36 @@ REQUIRED_LISTS = (
 )
 SCAN_COLUMNS = ("scan_id", "triplet_name", "as_of")
 
+# What was worked out for a scan holds until its revision changes: a hash of its manifest and files.
+SCAN_STATE = ("scan_id", "revision")
+_FILES = "sum(hash(file_key))"
+_REVISION = "xxhash64(triplet_name, as_of, isnull(landed_at), files) AS revision"
+
 # File scans get up to this many ranges of ids, found at a resolution of this many cells.
 _ID_RANGES, _ID_CELLS = 64, 1024
 
 
-def _list_states(landing: Landing) -> DataFrame:
-    """Per scan, one flag per required list: true if whole, false if a page failed, else null."""
-
-    def responses(table: str) -> DataFrame:
-        name = "'item_pages_' || stage" if table == "item_pages" else f"'{table}'"
-        return landing[table].selectExpr("scan_id", "http_status", f"{name} AS list")
+def _judged(manifests: DataFrame, responses: DataFrame, *details: str, **tallies: str) -> DataFrame:
+    """The verdicts, and ``details`` from further ``tallies`` over each scan's responses.
 
-    whole = {name: f"bool_and(answered) FILTER (WHERE list = '{name}')" for name in REQUIRED_LISTS}
-    return (
-        stack(map(responses, REQUIRED_TABLES))
-        .withColumn("answered", is_answered())
-        .groupBy("scan_id")
-        .agg(*named(**whole, unauthorized=f"bool_or(http_status = {HTTP_UNAUTHORIZED})"))
-    )
-
-
-def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame:
-    """Each scan's ``verdict`` and the required lists that failed or are missing.
-
-    ``among`` gives the manifests to look at in place of all landed ones.
+    A response is a ``scan_id``, ``table_name``, ``stage`` and ``http_status``. Each required list
+    gets a flag first: true if it is whole, false if a page failed, and null if it has none.
     """
 
     def lists_that_are(state: str) -> str:
         names = (f"if({name} IS {state}, '{name}', NULL)" for name in REQUIRED_LISTS)
         return f"array_compact(array({', '.join(names)}))"
 
-    manifests = landing["scan_runs"]
-    if among is not None:
-        manifests, landing = among, narrowed(landing, among)
+    list_name = "if(table_name = 'item_pages', 'item_pages_' || stage, table_name)"
+    whole = {name: f"bool_and(answered) FILTER (WHERE list = '{name}')" for name in REQUIRED_LISTS}
+    refused = f"bool_or(http_status = {HTTP_UNAUTHORIZED} AND table_name IN {REQUIRED_TABLES})"
+    states = (
+        responses.withColumns({"list": F.expr(list_name), "answered": is_answered()})
+        .groupBy("scan_id")
+        .agg(*named(**whole, unauthorized=refused, **tallies))
+    )
     bad_lists = " + ".join(f"int({name} IS NOT TRUE)" for name in REQUIRED_LISTS)
-    return manifests.join(_list_states(landing), "scan_id", "left").selectExpr(
+    return manifests.join(states, "scan_id", "left").selectExpr(
         *SCAN_COLUMNS,
         f"""CASE WHEN landed_at IS NULL THEN '{UNFINISHED}'
                  WHEN {bad_lists} > 0 THEN '{ABORTED}'
@@ -76,32 +71,56 @@ def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame
         f"{lists_that_are('FALSE')} AS failed_lists",
         f"{lists_that_are('NULL')} AS missing_lists",
         "unauthorized IS TRUE AS unauthorized",
+        *details,
     )
 
 
-def with_skipped_responses(scans: DataFrame, landing: Landing) -> DataFrame:
-    """Add the faults that do not abort a scan: failed optional responses and no stage list."""
-    failed = ~is_answered()
-    failures = stack(
-        landing[table].where(failed).selectExpr("scan_id", "response_id", f"'{table}' AS source")
-        for table in OPTIONAL_TABLES
-    )
-    skipped = failures.distinct().groupBy("scan_id").agg(F.count("*").alias("skipped"))
-    staged = landing["stage_lists"].groupBy("scan_id").agg(F.bool_or(is_answered()).alias("staged"))
-    return (
-        scans.join(skipped, "scan_id", "left")
-        .join(staged, "scan_id", "left")
-        .selectExpr(
-            *scans.columns,
-            "coalesce(skipped, 0) AS skipped_responses",
-            "staged IS NOT TRUE AS stages_missing",
+def scan_verdicts(landing: Landing, among: DataFrame | None = None) -> DataFrame:
+    """Each scan's ``verdict`` and the required lists that failed or are missing.
+
+    ``among`` gives the manifests to look at in place of all landed ones.
+    """
+    manifests = landing["scan_runs"]
+    if among is not None:
+        manifests, landing = among, narrowed(landing, among)
+
+    def responses(table: str) -> DataFrame:
+        stage = "stage" if table == "item_pages" else "string(NULL) AS stage"
+        return landing[table].selectExpr(
+            "scan_id", f"'{table}' AS table_name", stage, "http_status"
         )
+
+    return _judged(manifests, stack(map(responses, REQUIRED_TABLES)))
+
+
+def detailed_verdicts(manifests: DataFrame, outline: DataFrame) -> DataFrame:
+    """:func:`scan_verdicts` from the outline of the landed files, without reading a response.
+
+    Adds each scan's ``revision`` and the faults that do not abort it: failed optional responses,
+    and no stage list.
+    """
+    optional = f"if(table_name IN {OPTIONAL_TABLES}, table_name, NULL)"
+    return _judged(
+        manifests,
+        outline,
+        "coalesce(skipped, 0) AS skipped_responses",
+        "staged IS NOT TRUE AS stages_missing",
+        _REVISION,
+        skipped=f"count(DISTINCT {optional}, failed_id)",
+        staged="bool_or(answered AND table_name = 'stage_lists')",
+        files=f"{_FILES} FILTER (WHERE table_name IS NOT NULL)",
     )
 
 
-def usable_scans(verdicts: DataFrame) -> DataFrame:
+def with_revision(manifests: DataFrame, outline: DataFrame) -> DataFrame:
+    """The scans, each with the ``revision`` that its manifest and its outlined files give it."""
+    files = outline.groupBy("scan_id").agg(*named(files=_FILES))
+    return manifests.join(files, "scan_id", "left").selectExpr(*SCAN_COLUMNS, _REVISION)
+
+
+def usable_scans(verdicts: DataFrame, *further_columns: str) -> DataFrame:
     """The scans that are complete enough to audit."""
-    return verdicts.where(f"verdict = '{USABLE}'").selectExpr(*SCAN_COLUMNS)
+    return verdicts.where(f"verdict = '{USABLE}'").selectExpr(*SCAN_COLUMNS, *further_columns)
 
 
 def scan_order() -> Column:
@@ -141,6 +160,18 @@ def of_other_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
     return lookup(rows, scans.select("scan_id"), ["scan_id"], "left_anti").selectExpr(*rows.columns)
 
 
+def of_triplets(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of the triplets that occur in ``others``."""
+    triplets = others.select("triplet_name").distinct()
+    return lookup(rows, triplets, ["triplet_name"], "left_semi").selectExpr(*rows.columns)
+
+
+def of_other_triplets(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of the triplets that do not occur in ``others``."""
+    triplets = others.select("triplet_name").distinct()
+    return lookup(rows, triplets, ["triplet_name"], "left_anti").selectExpr(*rows.columns)
+
+
 def near_scans(scans: DataFrame) -> Column:
     """A filter that file scans can use: the range of ids of ``scans``, less its wide gaps.
 
@@ -159,28 +190,21 @@ def near_scans(scans: DataFrame) -> Column:
     return F.expr(" OR ".join(f"scan_id >= {a} AND scan_id <= {b}" for a, b in batched(edges, 2)))
 
 
-def narrowed(landing: Landing, scans: DataFrame) -> Landing:
+def without_other_scans(landing: Landing, scans: DataFrame) -> Landing:
     """The response tables as an audit of exactly ``scans`` reads them.
 
-    Files that hold none of these scans are skipped. The required lists lose the remaining rows of
-    other scans when they meet their manifests, and the optional ones here.
+    The required lists lose the rows of other scans when they meet their manifests, and the
+    optional ones here.
     """
-    wanted = near_scans(scans)
-
-    def responses(table: str) -> DataFrame:
-        rows = landing[table].where(wanted)
-        return of_scans(rows, scans) if table in OPTIONAL_TABLES else rows
-
-    return Landing(responses)
+    return Landing(
+        lambda name: of_scans(landing[name], scans) if name in OPTIONAL_TABLES else landing[name]
+    )
 
 
-def with_response_counts(
-    scans: DataFrame, landing: Landing, tables: Sequence[str] = REQUIRED_TABLES + OPTIONAL_TABLES
-) -> DataFrame:
-    """Add ``responses``, the number of rows that have landed for each scan so far."""
-    ids = stack(landing[table].select("scan_id") for table in tables)
-    counts = ids.groupBy("scan_id").agg(F.count("*").alias("responses"))
-    return scans.join(counts, "scan_id", "left").fillna({"responses": 0})
+def narrowed(landing: Landing, scans: DataFrame) -> Landing:
+    """:func:`without_other_scans`, skipping the files whose ranges of ids hold none of them."""
+    wanted = near_scans(scans)
+    return without_other_scans(Landing(lambda name: landing[name].where(wanted)), scans)
 
 
 def aged_out(verdicts: DataFrame, retention_days: int) -> DataFrame:

@@ -8,11 +8,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewarden.algorithms.joins import lookup
 from stagewarden.functions.text import name_key
 from stagewarden.functions.times import within_lookback
 from stagewarden.operators import commits, deployments, directories, history, items, rules
-from stagewarden.operators.scans import narrowed, newest_scans, scan_verdicts, usable_scans
+from stagewarden.operators.scans import (
+    narrowed,
+    newest_scans,
+    of_triplets,
+    scan_verdicts,
+    usable_scans,
+)
 from stagewarden.sources.landing import Landing
 from stagewarden.storage.scratch import materialize
 from stagewarden.vocabulary import LOOKBACK_DAYS, TRIPLET_ITEM
@@ -190,11 +195,15 @@ class Audit:
 
     @cached_property
     def findings(self) -> DataFrame:
+        return self.findings_with(self.last_commits)
+
+    def findings_with(self, last_commits: DataFrame) -> DataFrame:
+        """The findings, for a caller that has stored ``last_commits`` to read them again."""
         return rules.detect_violations(
             self.with_copies.git_status,
             self.with_copies.downstream_items,
             self.last_promotions,
-            self.last_commits,
+            last_commits,
             self.policy.lookback_days,
         )
 
@@ -212,14 +221,19 @@ class Audit:
 
     def of_triplet_history(self, triplets: DataFrame, policy: Policy | None = None) -> Audit:
         """An audit of every landed scan of these triplets, in which copies make no difference."""
-        witnesses = lookup(self.landing["scan_runs"], triplets, ["triplet_name"], "left_semi")
+        witnesses = of_triplets(self.landing["scan_runs"], triplets)
         return Audit.of_selection(self.landing, witnesses, policy or self.policy).with_copies
 
     def arrivals_of(self, rows: DataFrame) -> DataFrame:
-        """When the items that ``rows`` name reached which stage, as far back as any scan knows."""
+        """When the items that ``rows`` name reached which stage, as far back as any scan knows.
+
+        The responses of all other triplets are left out before any details are sorted or joined.
+        Archived scans count through the log that they have left. ``rows`` is read twice.
+        """
         named = rows.select(*TRIPLET_ITEM).distinct()
-        past = Audit.of_all_scans(self.landing, self.policy).with_copies
-        return history.arrivals_of(past._with_steps(past.routed_operations), named)
+        past = self.of_triplet_history(rows)
+        archived = self.landing.archived_promotions(self.policy.settings())
+        return history.arrivals_of(past._with_steps(past.routed_operations), named, archived)
 
     def with_last_deployments(self, findings: DataFrame, promotions: DataFrame) -> DataFrame:
         """Findings as they are published and reported on. It takes one scan per triplet."""

@@ -7,25 +7,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewarden.operators import report_views as views
-from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
+from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy, audit_current_scans
+
+
+def _traced_violations(audit: Audit, last_arrivals_dir: str | None) -> DataFrame:
+    violations = audit.findings.where("is_violation")
+    if last_arrivals_dir is None:
+        return audit.traced(violations)
+    stored = violations.sparkSession.read.parquet(last_arrivals_dir)
+    return audit.with_last_deployments(violations, stored)
 
 
 def violation_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    last_arrivals_dir: str | None = None,
 ) -> DataFrame:
-    """Every violating item with readable flags, its drift band and its deployment context."""
+    """Every violating item with readable flags, its drift band and its deployment context.
+
+    Old deployments are looked up as by ``direct_edits_downstream``.
+    """
     audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.traced(audit.findings.where("is_violation"))
-    return views.evaluate(views.VIOLATION_SUMMARY, findings)
+    return views.evaluate(views.VIOLATION_SUMMARY, _traced_violations(audit, last_arrivals_dir))
 
 
 def direct_edits_downstream(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    last_arrivals_dir: str | None = None,
 ) -> DataFrame:
-    """Items that bypassed deployment, once per affected stage, and when they last went through."""
+    """Items that bypassed deployment, once per affected stage, and when they last went through.
+
+    That time is searched for in all scans of the flagged triplets. With ``last_arrivals_dir``, the
+    table that ``merge_last_arrivals`` has brought up to date, no details of old scans are read.
+    """
     audit = audit_current_scans(spark, data_dir, policy)
-    findings = audit.traced(audit.findings.where("is_violation"))
-    return views.evaluate(views.DIRECT_EDITS_DOWNSTREAM, findings)
+    violations = _traced_violations(audit, last_arrivals_dir)
+    return views.evaluate(views.DIRECT_EDITS_DOWNSTREAM, violations)
 
 
 def pending_promotions(

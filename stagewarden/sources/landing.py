@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagewarden.algorithms.joins import stack
 from stagewarden.sources.files import addressed, literal_paths
@@ -31,9 +32,20 @@ QUARANTINE = "quarantine"
 ARCHIVED_PROMOTIONS = "archived_promotions"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return read_folders(spark, TABLE_SCHEMAS[name], [Folder(spark, data_dir) / f"{name}.parquet"])
+def _read(table: Folder, schema: StructType, files: Collection[str] | None) -> DataFrame:
+    if files is not None and not files:
+        return no_rows(table.spark, schema)
+    if files is None or table.is_file():
+        return read_folders(table.spark, schema, [table])
+    reader = table.spark.read.schema(schema).option("basePath", table.path)
+    return reader.parquet(*literal_paths(files)).selectExpr(*schema.names)
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, files: Collection[str] | None = None
+) -> DataFrame:
+    """Read one landed table with its declared schema, or only the given files of it."""
+    return _read(Folder(spark, data_dir) / f"{name}.parquet", TABLE_SCHEMAS[name], files)
 
 
 def stream_table(
@@ -80,14 +92,8 @@ class DataFolder:
 
     def read(self, name: str, files: Collection[str] | None = None) -> DataFrame:
         """A stored table with its declared schema, or only the given files of it."""
-        table = self.table(name)
         schema = RAW_RESPONSES if name == QUARANTINE else TABLE_SCHEMAS[name]
-        if files is not None and not files:
-            return no_rows(self.spark, schema)
-        if files is None or table.is_file():
-            return read_folders(self.spark, schema, [table])
-        reader = self.spark.read.schema(schema).option("basePath", table.path)
-        return reader.parquet(*literal_paths(files)).selectExpr(*schema.names)
+        return _read(self.table(name), schema, files)
 
     def landing(self, files: Mapping[str, Collection[str]] | None = None) -> Landing:
         """All of the folder, or of each stored table only the ``files`` under its name."""

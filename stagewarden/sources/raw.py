@@ -41,12 +41,12 @@ def _with_fractions_as_text(json: str) -> Column:
     return F.when(F.col(json).rlike(r'"\s*:\s*-?\d+[.eE]'), quoted).otherwise(F.col(json))
 
 
-def read_landed_json(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_landed_json(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Read JSON Lines files with one response per line; return the responses and the other lines.
 
     A line has the fields of ``raw_responses``. Its ``body`` may be text or an embedded object.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where("trim(value) != ''")
+    lines = spark.read.text(paths, recursiveFileLookup=True).where("trim(value) != ''")
     line = _with_fractions_as_text("value")
     response = F.from_json(line, StructType([*RAW_RESPONSES, _CORRUPT]), _STRICT_JSON)
     # Spreading the fields with a generator keeps later filters from parsing each line again.

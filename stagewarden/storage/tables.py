@@ -39,6 +39,13 @@ def read_folders(
     return spark.read.schema(schema).format(file_format).load(paths).selectExpr(*schema.names)
 
 
+def write_whole(rows: DataFrame, folder: Folder) -> None:
+    """Write Parquet files to a folder that does not exist yet. It appears whole or not at all."""
+    draft = folder.parent / f"_draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft.path)
+    draft.move_to(folder)
+
+
 class StoredTable:
     """The writer of a table that is replaced as a whole. Readers need only its ``folder``."""
 

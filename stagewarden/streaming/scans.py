@@ -8,8 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
+from stagewarden.jobs.landing_index import LandingIndex
 from stagewarden.jobs.publishing import publish, published_summaries, write_current_summaries
-from stagewarden.operators.scans import newer_than
+from stagewarden.operators.publication import due_on_arrival
+from stagewarden.operators.scans import (
+    detailed_verdicts,
+    newer_than,
+    newest_scans,
+    of_scans,
+    usable_scans,
+)
 from stagewarden.operators.summaries import critical_alerts
 from stagewarden.plans.audit import DEFAULT_POLICY, Audit, Policy
 from stagewarden.sinks.schemas import PUBLISHED_SCANS
@@ -47,11 +55,10 @@ def refresh_on_arrival(
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
 
     def refresh(manifests: DataFrame, _micro_batch: int) -> None:
-        landing = Landing.at(spark, data_dir)
-        arrivals = newer_than(materialize(manifests, spark), warehouse.read(PUBLISHED_SCANS))
-        audit = Audit.of_current_scans(landing, policy, among=arrivals)
-        if not audit.scans.isEmpty():
-            publish(warehouse, audit)
+        index, manifests = LandingIndex(data_dir, warehouse.folder), materialize(manifests, spark)
+        usable = usable_scans(detailed_verdicts(manifests, of_scans(index.outline, manifests)))
+        arrivals = newer_than(newest_scans(usable), warehouse.read(PUBLISHED_SCANS))
+        publish(warehouse, index, due_on_arrival(arrivals), policy)
         write_current_summaries(warehouse)
 
     manifests = stream_table(spark, data_dir, "scan_runs", files_per_batch)

@@ -1,11 +1,14 @@
 """Stopping a job at its most delicate moments."""
 
+import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
+from stagewarden.sinks import warehouse
 from stagewarden.storage.ledger import Ledger
-from stagewarden.storage.tables import StoredTable
+from stagewarden.storage.tables import StoredTable, write_whole
 
 
 @contextmanager
@@ -25,7 +28,14 @@ def _stop_at_commit(table_name, record_first):
         if stops:
             raise RuntimeError("stopped by the test")
 
+    def stopping_publish(rows, folder):
+        if record_first:
+            write_whole(rows, folder)
+        raise RuntimeError("stopped by the test")
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        if table_name == "facts":
+            patch.setattr(warehouse, "write_whole", stopping_publish)
         patch.setattr(StoredTable, "create", undisturbed_create)
         patch.setattr(Ledger, "record", stopping_record)
         yield
@@ -39,3 +49,17 @@ def stop_before_commit(table_name):
 def stop_after_commit(table_name):
     """Expect the block to be stopped when rows for the table are recorded but not yet in place."""
     return _stop_at_commit(table_name, record_first=True)
+
+
+def make_unreadable(files):
+    """Fill files with zeros but keep their size and time, so that only opening them can tell."""
+    for file in map(Path, files):
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def response_files(data_dir, tables="*"):
+    """The files of the landed response tables whose names match a pattern."""
+    files = Path(data_dir).glob(f"{tables}.parquet/*.parquet")
+    return {file for file in files if file.parent.name != "scan_runs.parquet"}

@@ -1,17 +1,18 @@
 """From JSON text to typed tables and findings. The broken documents are made up for the tests."""
 
 import json
+import os
 from collections import Counter, defaultdict
 
 from stagewarden.jobs.ingestion import ingest_raw_responses, scan_raw_responses
 from stagewarden.plans.scanning.queries import detect_violations, response_field_profile
-from stagewarden.sinks.schemas import FINDINGS
+from stagewarden.sinks.schemas import FACT_SCHEMAS, FINDINGS
 from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.sources.landing import read_table
 from stagewarden.sources.schemas import RESPONSE_KINDS
 from stagewarden.storage.folders import Folder
-from tests.support.faults import stop_after_commit
-from tests.support.landing import Fleet, as_raw_responses, utc, write_tables
+from tests.support.faults import make_unreadable, response_files, stop_after_commit
+from tests.support.landing import Deployment, Fleet, as_raw_responses, utc, write_tables
 from tests.support.results import assert_same_rows, expected_rows, files_in, rows_of, tuples_of
 
 # Bodies of a commit list, with their number of entries if they are acceptable.
@@ -94,6 +95,66 @@ def test_a_later_run_audits_only_the_scans_that_gained_a_response(spark, tmp_pat
     assert before < after and len(after - before) == 1
 
 
+def test_a_second_run_opens_no_old_file_and_takes_late_ones(spark, tmp_path, output_dir):
+    first, *others = responses = as_raw_responses(Fleet().scan(1, "a", "2026-05-01").tables)
+    data_dir = write_tables(tmp_path, {"raw_responses": others})
+    ingest_raw_responses(spark, data_dir, output_dir)
+    taken = response_files(data_dir)
+    make_unreadable(taken)
+
+    write_tables(tmp_path, {"raw_responses": [first, others[0]]})
+    (late,) = response_files(data_dir) - taken
+    os.utime(late, (1, 1))
+    for _ in range(2):
+        receipts = ingest_raw_responses(spark, data_dir, output_dir)
+        assert tuples_of(receipts, "response_id") == sorted((r["response_id"],) for r in responses)
+        make_unreadable([late])
+
+
+def test_a_json_lines_file_is_read_again_only_when_it_has_grown(spark, tmp_path, output_dir):
+    def ingested():
+        receipts = ingest_raw_responses(spark, str(landed.parent), output_dir, json_lines=True)
+        return receipts.count(), stored(spark, output_dir, "unreadable_lines").count()
+
+    responses = as_raw_responses(Fleet().scan(1, "a", "2026-05-01").tables)
+    lines = [json.dumps(response, default=lambda time: time.isoformat()) for response in responses]
+    landed = tmp_path / "landed" / "100% [may]+{1}.jsonl"
+    landed.parent.mkdir()
+    assert ingest_raw_responses(spark, str(landed.parent), output_dir, json_lines=True).isEmpty()
+    landed.write_text("\n".join(["cut off", *lines[:2]]))
+    assert ingested() == (2, 1)
+    landed.write_text("\n".join(["cut off", *lines]))
+    assert ingested() == (len(lines), 1)
+    make_unreadable([landed])
+    assert ingested() == (len(lines), 1)
+
+
+def test_late_details_correct_the_fact_tables_as_if_they_had_come_in_time(spark, tmp_path):
+    def facts(output):
+        scan_raw_responses(spark, str(tmp_path), str(tmp_path / output))
+        warehouse = Warehouse(Folder(spark, str(tmp_path / output)))
+        return {name: tuples_of(warehouse.read(name)) for name in FACT_SCHEMAS}
+
+    def severities(tables):
+        columns = [FACT_SCHEMAS[FINDINGS].names.index(name) for name in ("scan_id", "severity")]
+        return [tuple(row[column] for column in columns) for row in tables[FINDINGS]]
+
+    fleet, deployed = Fleet(), [Deployment("costs", "Prod", "2026-04-30")]
+    for scan_id, dev in ((1, {"costs": "Committed"}), (2, None), (3, None)):
+        fleet.scan(scan_id, f"t{scan_id}", "2026-05-01", dev, prod="costs", deployments=deployed)
+    # The third scan has its details in time, and then gets others that take the deployment back.
+    fleet.respond("operation_details", operation_id="costs to Prod at 2026-04-30")
+    responses = as_raw_responses(fleet.tables)
+    late = [response for response in responses if response["kind"] == "operation_detail"]
+    del late[2]
+    write_tables(tmp_path, {"raw_responses": [r for r in responses if r not in late]})
+    assert severities(facts("rerun")) == [(1, "CRITICAL"), (2, "CRITICAL")]
+    write_tables(tmp_path, {"raw_responses": late})
+    corrected = facts("rerun")
+    assert severities(corrected) == [(1, "NONE"), (3, "CRITICAL")]
+    assert corrected == facts("fresh")
+
+
 def test_typed_tables_survive_the_trip_through_json_and_a_resumed_run(
     spark, hostile_dir, output_dir
 ):
