@@ -61,7 +61,9 @@ def _load(database: Database, data_dir: str, policy: Policy) -> None:
     contents[FINDINGS] = materialize(findings.selectExpr(*FACT_SCHEMAS[FINDINGS].names))
     contents[PUBLISHED_SCANS] = materialize(scan_figures(audit.scans, contents))
     database.create_schema()
-    for name, loaded in database.reload(contents, keep_if_empty=FACT_SCHEMAS).items():
+    # The views join facts to their record on this column, and parallel reads are split by it.
+    counts = database.reload(contents, keep_if_empty=FACT_SCHEMAS, indexed=["scan_id"])
+    for name, loaded in counts.items():
         if loaded or name == PUBLISHED_SCANS:
             logger.info("%s: loaded %d rows.", name, loaded)
         else:

@@ -72,11 +72,14 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that their stages share the cluster."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(items), 1)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
