@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, salt, stack
 from stagewarden.functions.times import HOUR, SECOND, floor_div
+from stagewarden.storage.scratch import materialize
 
 # Maps a column to ``F.sum``, ``F.min`` or ``F.max``: functions that can be applied in two steps.
 Aggregates = Mapping[str, Callable[[str], Column]]
@@ -23,6 +24,35 @@ POSITIONS_PER_SLICE = 1024
 # A position that comes before all microseconds of the years 1 to 9999, in either direction.
 _BEFORE_ALL_TIMES = -(1 << 62)
 
+# Spark's rising row ids leave room for this many slices in each partition.
+_SLICES_PER_PARTITION = (1 << 33) // POSITIONS_PER_SLICE
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(total(name).alias(name) for name, total in aggregates.items()))
+
+
+def _before(rows: DataFrame, keys: Sequence[str], order: str, aggregates: Aggregates) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: total(name).over(earlier) for name, total in aggregates.items()})
+
+
+def slice_openings(
+    sliced: DataFrame, keys: Sequence[str], aggregates: Aggregates, block_slices: int | None = None
+) -> DataFrame:
+    """Per key and ``_slice``, the aggregates over all earlier slices.
+
+    Narrow slices may be almost as many as the rows. With ``block_slices`` they are themselves
+    ordered in blocks of so many, and only one row per block of a key meets in one task.
+    """
+    totals = _totals(sliced, [*keys, "_slice"], aggregates)
+    if not block_slices:
+        return _before(totals, keys, "_slice", aggregates)
+    totals = totals.withColumn("_block", floor_div(F.col("_slice"), block_slices))
+    blocks = _before(_totals(totals, [*keys, "_block"], aggregates), keys, "_block", aggregates)
+    openings = _before(stack([totals, blocks]), ["_block", *keys], "_slice", aggregates)
+    return openings.where("_slice IS NOT NULL").drop("_block")
+
 
 def running(
     rows: DataFrame,
@@ -31,21 +61,17 @@ def running(
     aggregates: Aggregates,
     then_by: Sequence[str] = (),
     slice_width: int = HOUR,
+    block_slices: int | None = None,
 ) -> DataFrame:
     """Replace each column of ``aggregates`` by its running value within ``keys``.
 
     Rows are ordered by the integer ``position``, then by ``then_by``; tied rows see each other.
-    Every slice of ``slice_width`` positions starts from the total of the slices before it.
+    Every slice of ``slice_width`` positions starts from its :func:`slice_openings`.
     ``rows`` is read twice.
     """
     sliced = rows.withColumn("_slice", floor_div(F.col(position), slice_width))
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
     openings = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(total(name).alias(name) for name, total in aggregates.items()))
-        .withColumns({name: total(name).over(earlier_slices) for name, total in aggregates.items()})
+        slice_openings(sliced, keys, aggregates, block_slices)
         .dropna(how="all", subset=list(aggregates))
         .withColumn("_opening", F.lit(True))
     )
@@ -59,6 +85,19 @@ def running(
     )
 
 
+def running_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Aggregates
+) -> DataFrame:
+    """:func:`running` along any ``order``, such as one of texts. Tied rows come one by one.
+
+    A range sort spreads even a single key evenly over the tasks. The sorted rows are stored, so
+    that their places hold when a task is run again.
+    """
+    in_order = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
+    slicing = POSITIONS_PER_SLICE, _SLICES_PER_PARTITION
+    return running(materialize(in_order), keys, "_place", aggregates, (), *slicing).drop("_place")
+
+
 @dataclass(frozen=True, eq=False)
 class Events:
     """The right side of an as-of join. With ``strict``, an event at the same time is no match."""
@@ -77,8 +116,9 @@ def as_of_join(
     null without a match. Among events of the same time the greatest struct wins, going forward
     the least. Rows and events are merged into one timeline, so no pairs are ever formed.
 
-    A key is sliced by the second, so even a burst spreads over many tasks. Rows without a time
-    match nothing, and each input partition keeps them in a slice of its own.
+    A key is sliced by the second, so even a burst spreads over many tasks, and its seconds are
+    summed up by the hour. Rows without a time match nothing, and each input partition keeps them
+    in a slice of its own.
     """
     direction, nearest = (-1, F.min) if forward else (1, F.max)
     undated = _BEFORE_ALL_TIMES - F.spark_partition_id().cast("long") * SECOND
@@ -93,7 +133,7 @@ def as_of_join(
             )
         )
     aggregates = dict.fromkeys(matches, nearest)
-    answered = running(stack(timeline), keys, "_position", aggregates, slice_width=SECOND)
+    answered = running(stack(timeline), keys, "_position", aggregates, (), SECOND, HOUR // SECOND)
     return answered.where("_asks").drop("_position", "_asks")
 
 

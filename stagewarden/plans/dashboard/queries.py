@@ -11,6 +11,7 @@ from stagewarden.operators import compliance_model as model
 from stagewarden.operators import reconciliation, violation_records
 from stagewarden.operators.compliance_model import Choices
 from stagewarden.sources.compliance import read_compliance_table, read_compliance_tables
+from stagewarden.storage.scratch import materialize_all
 from stagewarden.vocabulary import (
     DOWNSTREAM_STAGES,
     ORPHANED_OBJECT,
@@ -148,16 +149,20 @@ def slice_detail_pages(
     """All five visuals of the two detail pages under their slicers, told apart by ``visual``.
 
     The choices of a page act on that page only. For a visual with just its own columns, and for
-    the sorted detail tables, call the query of that name with the same choices.
+    the sorted detail tables, call the query of that name with the same choices. The inventory page
+    is filtered once, and its four visuals read the stored result.
     """
-    inventory_page = (inventory_kpis, environment_coverage, object_distribution, inventory_detail)
-    visuals = {query: query(spark, data_dir, inventory_choices) for query in inventory_page}
-    records = violations_detail(spark, data_dir, violation_choices)
+    inventory, violations = materialize_all(*_sliced(spark, data_dir, inventory_choices))
     marks = {"exists_in_dev": "dev_mark", "exists_in_git": "git_mark"}
-    visuals[violations_detail] = records.withColumnsRenamed(marks)
-    return stack(
-        rows.select(F.lit(query.__name__).alias("visual"), "*") for query, rows in visuals.items()
-    )
+    records = violations_detail(spark, data_dir, violation_choices)
+    visuals = {
+        "inventory_kpis": measures.inventory_kpis(inventory, violations),
+        "environment_coverage": measures.environment_coverage(inventory),
+        "object_distribution": measures.object_distribution(inventory),
+        "inventory_detail": model.inventory_detail(inventory, violations),
+        "violations_detail": records.withColumnsRenamed(marks),
+    }
+    return stack(rows.select(F.lit(name).alias("visual"), "*") for name, rows in visuals.items())
 
 
 def drill_through(

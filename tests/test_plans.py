@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup
-from stagewarden.algorithms.ordering import Events, as_of_join
+from stagewarden.algorithms.ordering import Events, as_of_join, running_in_order, slice_openings
 from stagewarden.catalog import QUERIES
 from stagewarden.operators.items import flatten_git_status
 from stagewarden.operators.scans import near_scans
@@ -192,6 +192,29 @@ def test_an_as_of_join_spreads_a_single_key(spark, time):
         assert largest_task_share(joined) < 0.25
 
 
+def test_the_totals_of_narrow_slices_do_not_meet_in_one_task(spark):
+    seconds = spark.range(0, 20_000, 1, 8).selectExpr("'hot' AS key", "id * 60 AS _slice", "1 AS n")
+    with as_if_large(spark):
+        assert largest_task_share(slice_openings(seconds, ["key"], {"n": F.sum})) == 1
+        by_the_hour = slice_openings(seconds, ["key"], {"n": F.sum}, block_slices=3600)
+        assert largest_task_share(by_the_hour) < 0.25
+        assert by_the_hour.where("nvl(n, 0) = _slice / 60").count() == 20_000
+
+
+def test_one_key_is_numbered_in_text_order_by_many_tasks(spark):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("id % 100 > 0 AS hot", "hex(id) AS name", "1 n")
+    with as_if_large(spark):
+        numbered = running_in_order(rows, ["hot"], ["name"], {"n": F.sum})
+        assert largest_task_share(numbered) < 0.5
+    found = [number for _, _, number in tuples_of(numbered)]
+    assert found == [*range(1, 501), *range(1, 49_501)]
+
+
+def test_the_detail_pages_are_filtered_once(plan_of):
+    plan = plan_of("slice_detail_pages")
+    assert plan.count("inventory.parquet") + plan.count("violations.parquet") == 2
+
+
 def test_findings_spread_one_name_that_fills_a_scan(spark, tmp_path):
     fleet = Fleet().scan(1, "a", "2026-05-01", {"copy": "Uncommitted"}, prod="copy")
     (page,) = fleet.tables["git_status_pages"]
