@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 
 from stagewarden.jobs import archiving
 from stagewarden.jobs import dashboard as dashboard_jobs
-from stagewarden.jobs import database, findings_history, ingestion, logs, publishing, validation
+from stagewarden.jobs import (
+    database,
+    findings_history,
+    ingestion,
+    logs,
+    publishing,
+    validation,
+    worklists,
+)
 from stagewarden.models import anomalies, failure, profiles
 from stagewarden.plans.dashboard import queries as dashboard
 from stagewarden.plans.diagnostics import queries as diagnostics
@@ -23,7 +31,7 @@ Query = Callable[..., DataFrame]
 
 _MODULES = (
     *(publishing, validation, ingestion, database, dashboard_jobs),
-    *(logs, findings_history, archiving),
+    *(logs, findings_history, archiving, worklists),
     *(scanning, reports, diagnostics, history, dashboard),
     *(scans, counters, git_drift, missing_details),
     *(failure, anomalies, profiles),

@@ -17,17 +17,23 @@ _SCAN_SLOT = ["triplet_name", "scan_number"]
 _FIRST_AND_LAST_SCAN = {"first_scan": F.min, "last_scan": F.max}
 
 
-def scan_sequence(scans: DataFrame) -> DataFrame:
-    """Number each triplet's scans from 1 and add ``next_scan_id`` and ``next_as_of``."""
+def number_scans(scans: DataFrame) -> DataFrame:
+    """Add ``scan_number``, which counts each triplet's scans from 1."""
     counted = scans.withColumns({"micros": F.unix_micros("as_of"), "scan_number": F.lit(1)})
     numbered = running(counted, ["triplet_name"], "micros", {"scan_number": F.sum}, ["scan_id"])
+    return numbered.drop("micros")
+
+
+def scan_sequence(scans: DataFrame) -> DataFrame:
+    """Number each triplet's scans from 1 and add ``next_scan_id`` and ``next_as_of``."""
+    numbered = number_scans(scans)
     successors = numbered.selectExpr(
         "triplet_name",
         "scan_number - 1 AS scan_number",
         "scan_id AS next_scan_id",
         "as_of AS next_as_of",
     )
-    return numbered.drop("micros").join(successors, _SCAN_SLOT, "left")
+    return numbered.join(successors, _SCAN_SLOT, "left")
 
 
 def _in_sequence(rows: DataFrame, sequence: DataFrame) -> DataFrame:

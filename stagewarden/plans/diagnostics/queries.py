@@ -6,8 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewarden.operators import controls, diagnostics, reconciliation, scans, summaries
+from stagewarden.operators import (
+    completeness,
+    controls,
+    diagnostics,
+    reconciliation,
+    scans,
+    summaries,
+)
 from stagewarden.operators.history import last_deployments
+from stagewarden.operators.trends import number_scans
 from stagewarden.plans.audit import DEFAULT_POLICY, Policy, audit_current_scans
 from stagewarden.sources.compliance import read_compliance_tables
 from stagewarden.sources.landing import Landing
@@ -21,6 +29,31 @@ def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.scan_coverage(materialize(scans.scan_verdicts(landing)))
 
 
+def find_incomplete_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists that lost pages or entries unnoticed, which causes false or missed findings.
+
+    Pages are not numbered, so a lost one leaves no hole. It shows in ids that both an earlier and
+    a later scan list, and in ids whose details this very scan has fetched. A list looks incomplete
+    if it lacks more of these than its entries without an id can account for.
+    """
+    landing = Landing.at(spark, data_dir)
+    verdicts = scans.scan_verdicts(landing).select(*scans.SCAN_COLUMNS, "verdict")
+    numbered = materialize(number_scans(verdicts))
+    sightings = materialize(completeness.id_sightings(landing, numbered))
+    return completeness.incomplete_lists(sightings, numbered)
+
+
+def dev_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dev workspaces that did not sync after a merge, and for how long they have been behind Git.
+
+    Only usable scans count. One that does not report both hashes ends a run of scans behind.
+    """
+    landing = Landing.at(spark, data_dir)
+    usable = scans.usable_scans(scans.scan_verdicts(landing))
+    states = materialize(completeness.head_states(landing["git_status_pages"], usable))
+    return completeness.sync_lag(states)
+
+
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release gate: a triplet may promote only while Dev has no uncommitted item or conflict."""
     audit = audit_current_scans(spark, data_dir)
