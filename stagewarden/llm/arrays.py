@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Multipliers of the SplitMix64 generator.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -72,3 +73,20 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+
+
+def to_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each row as one binary value, which Spark moves far faster than a list."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def from_bytes(rows: pa.BinaryArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that :func:`to_bytes` was given."""
+    bounds = bounds_of(pc.binary_length(rows).to_numpy()) // np.dtype(dtype).itemsize
+    if not bounds[-1]:
+        return np.empty(0, dtype), bounds
+    _, offsets, data = rows.buffers()
+    start = np.frombuffer(offsets, np.int32, 1, 4 * rows.offset)[0]
+    return np.frombuffer(data, dtype, bounds[-1], start), bounds

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import Context
 from functools import lru_cache
 from pathlib import Path
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from stagewarden.llm.arrays import bounds_of, run_bounds
 from stagewarden.llm.columns import or_empty
+from stagewarden.session import setting
 from stagewarden.storage.scratch import scratch_folder
 
 CHUNK_BYTES = 1 << 20
@@ -50,6 +52,16 @@ def ship_package() -> None:
     _ship_to(SparkSession.active().sparkContext)
 
 
+@contextmanager
+def frugal_tasks(spark: SparkSession) -> Iterator[None]:
+    """For steps that are each stored: delete shuffle files early, and send Python small batches."""
+    with (
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(8 * CHUNK_BYTES)),
+    ):
+        yield
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
