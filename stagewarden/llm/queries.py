@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.llm import recipe
-from stagewarden.llm.columns import or_empty, word_count
+from stagewarden.llm.collocations import best_collocations, mine_collocations
+from stagewarden.llm.columns import constant, or_empty, word_count
 from stagewarden.llm.curriculum import cycle_schedules, plan_curriculum, training_order
 from stagewarden.llm.exact_dedup import mark_exact_copies
 from stagewarden.llm.jaccard_join import jaccard_components
+from stagewarden.llm.minhash_dedup import minhash_components
 from stagewarden.llm.packing import pack_by_retrieval
 from stagewarden.llm.quality_classifier import grade_documents
 from stagewarden.llm.quality_rules import (
@@ -21,6 +23,7 @@ from stagewarden.llm.recipe import read_corpus_table
 from stagewarden.llm.sharding import assign_shards
 from stagewarden.llm.toxicity import score_toxicity, train_toxicity_model
 from stagewarden.llm.url_filter import judge_urls, rule_table
+from stagewarden.llm.whitening import fit_whitening, identity_error, is_usable
 from stagewarden.storage.scratch import materialize
 
 
@@ -140,3 +143,62 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         F.when(~by_site, F.col("rule")).alias("pattern"),
     )
+
+
+def minhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard of 0.85 over 3-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return minhash_components(docs, recipe.MINHASH_WORDS, recipe.MINHASH_PERCENT)
+
+
+def _on_grid(entry: Column) -> Column:
+    """An entry of an embedding as an integer; null if it is not finite or too large for that."""
+    scaled = recipe.GRID_SCALE * entry.cast("double")
+    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + recipe.GRID_OFFSET)
+
+
+def _deviation(points: DataFrame, n: int) -> Column:
+    """The exact square distance of ``n`` times ``x`` from the sum of the ``n`` points.
+
+    It is null where that passes 64 bits. The sums are split by ``n`` so that no other step does.
+    """
+    entries = points.select(F.posexplode(F.col("x").cast("array<decimal(28, 0)>")))
+    sums = sorted(entries.groupBy("pos").agg(F.sum("col")).collect())
+    means = constant([divmod(int(total), n) for _, total in sums], "array<array<bigint>>")
+
+    def square(x: Column, mean: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.try_subtract(x, mean[0]), F.lit(n)), mean[1])
+        return F.try_multiply(gap, gap)
+
+    squares, zero = F.zip_with("x", means, square), F.lit(0).cast("long")
+    return F.aggregate(squares, zero, lambda total, more: F.try_add(total, more))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding along the leading components, fitted on each distinct grid point once.
+
+    ``identity_error`` is measured on the whitened values of those ``n`` points.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    gridded = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("x"))
+    points = materialize(gridded.select("x").distinct()).where(is_usable("x"))
+    model = fit_whitening(points, "x", recipe.WHITENED_COMPONENTS)
+    fitted, whitened = points.where(F.size("x") == len(model.components)), model.whitened("x")
+    error = identity_error(materialize(fitted.select(whitened.alias("x"))), "x")
+    deviation = _deviation(fitted, model.moments.count).alias("deviation")
+    measured = gridded.select("vec_id", deviation, whitened.alias("coordinates"))
+    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        constant(model.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    scored = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return best_collocations(scored, recipe.COLLOCATIONS_PER_LANGUAGE)

@@ -17,6 +17,15 @@ SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 0.75, 2.0))
 
 SHARDS = 40
 
+# Near copies by MinHash: the words of a shingle, and the similarity in percent.
+MINHASH_WORDS, MINHASH_PERCENT = 3, 85
+
+# Embeddings are whitened on a grid of integers: an entry c becomes floor(scale * c) + offset.
+GRID_SCALE, GRID_OFFSET = 64, 1_000_000
+WHITENED_COMPONENTS = 16
+
+COLLOCATIONS_PER_LANGUAGE = 2000
+
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 
