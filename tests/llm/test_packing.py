@@ -14,12 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stagewarden.llm import bm25, lanes, packing, queries, recipe, tokenizing
+from stagewarden.llm import bm25, packing, queries, recipe, tokenizing
 from stagewarden.llm.arrays import bounds_of
-from stagewarden.llm.packing import assemble_sequences, fill_order, pack_by_retrieval
-from stagewarden.llm.routing import take_census
+from stagewarden.llm.packing import assemble_sequences, pack_by_retrieval
+from stagewarden.llm.retrieval import CorpusIndex
 from stagewarden.llm.words import commonest_per_text, count_per_text
-from stagewarden.session import setting
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support.results import rows_of, tuples_of
 
@@ -74,31 +73,45 @@ def textbook_bm25(texts):
     return lambda query, other: sum(weight(word, bags[other]) for word in bags[query] & bags[other])
 
 
+def index_and_queries(texts):
+    words = bm25.index_words(pa.array(texts))
+    terms, counts, bounds = count_per_text(words.hashes, words.bounds, bm25.TERM_BITS)
+    corpus = bm25.CorpusStatistics.of(np.bincount(bm25.counter_of(terms)), len(texts), counts.sum())
+    return bm25.Bm25Index.of(terms, counts, bounds, corpus), bm25.Queries.of(terms, bounds)
+
+
 def test_the_index_gives_the_textbook_scores():
     rng = random.Random(10)
     texts = [prose(rng, rng.randrange(40), 300) for _ in range(80)]
-    words = bm25.index_words(pa.array(texts))
-    terms, counts, bounds = count_per_text(words.hashes, words.bounds, bm25.TERM_BITS)
-    frequencies = np.bincount(terms >> (bm25.TERM_BITS - bm25.FREQUENCY_BITS))
-    corpus = bm25.CorpusStatistics.of(frequencies, len(texts), counts.sum())
-    index, score = bm25.Bm25Index(terms, counts, bounds, corpus), textbook_bm25(texts)
+    (index, asked), score = index_and_queries(texts), textbook_bm25(texts)
+    ((_, scores),) = index.scores(asked, np.zeros(len(texts)))
     for query in range(10):
         expected = [score(query, other) for other in range(len(texts))]
-        assert index.scores(query) == pytest.approx(expected, rel=1e-5)
+        assert scores[query] == pytest.approx(expected, rel=1e-5)
 
 
-def test_the_overflowing_document_seeds_the_next_window_and_copies_wait():
-    scores = {0: [9, 9, 1, 3, 2], 3: [0, 1, 5, 9, 2]}
-    lengths, texts = np.array([4, 4, 2, 7, 1]), np.array([7, 7, 8, 9, 10])
-    order = fill_order(lambda seed: np.array(scores[seed], float), lengths, texts, window=10)
-    assert order == [0, 3, 2, 4, 1]
+def test_a_query_is_skipped_only_if_no_text_can_reach_its_floor():
+    rng = random.Random(18)
+    index, asked = index_and_queries([prose(rng, rng.randrange(1, 40), 300) for _ in range(80)])
+    ((_, scores),) = index.scores(asked, np.zeros(80))
+    floors = scores.max(axis=1) * np.tile([1, 50], 40)
+    ((searched, _),) = index.scores(asked, floors)
+    assert searched.tolist() == list(range(0, 80, 2))
 
 
-def test_a_document_that_just_fills_its_window_does_not_seed_the_next():
-    scores = {0: [9, 8, 7, 2, 1], 1: [0, 9, 8, 7, 1], 2: [0, 0, 9, 1, 5]}
-    lengths, texts = np.array([4, 6, 2, 2, 2]), np.arange(5)
-    order = fill_order(lambda seed: np.array(scores[seed], float), lengths, texts, window=10)
-    assert order == [0, 1, 2, 4, 3]
+@pytest.mark.parametrize("shards", [7, 50, 250])
+def test_the_ten_best_neighbours_are_found_however_many_shards(spark, shards):
+    rng = random.Random(19)
+    texts = [prose(rng, rng.randrange(10, 80)) for _ in range(1000)]
+    rows = documents(spark, list(enumerate(texts))).selectExpr("doc_id AS instance", "text")
+    index = CorpusIndex(rows, shard_weight=420_000 // shards)
+    everything = index.texts.selectExpr("*", "1L AS ids", "array(text_hash) AS hashes")
+    hits, _ = index.search(everything.where("instance % 100 = 0"), everything, depth=10)
+    score, expected = textbook_bm25(texts), []
+    for query in range(0, 1000, 100):
+        others = sorted(set(range(1000)) - {query}, key=lambda other: -score(query, other))
+        expected += [(query, other) for other in others[:10]]
+    assert tuples_of(hits, "seed", "candidate") == sorted(expected)
 
 
 def assert_packed(pieces, expected, window):
@@ -112,88 +125,81 @@ def assert_packed(pieces, expected, window):
     found = [(doc_id, tuple(ids), total) for (_, doc_id, total), ids in spelled.items()]
     assert Counter(found) == Counter((doc_id, tuple(ids), len(ids)) for doc_id, ids in expected)
     assert all(length <= window for length in filled.values())
-    assert all(length == window or number + 1 not in filled for number, length in filled.items())
+    assert window * len(filled) - sum(filled.values()) < window
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS + [(7, "echo")] * 600, []], ids=["odd", "none"])
 def test_odd_rows_and_no_rows_come_back_whole(spark, tokenizer_file, ids_of, rows):
-    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 64, shard_bytes=30_000)
+    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 64, shard_weight=100_000)
     assert_packed(rows_of(pieces), [(row[0], ids_of(row[1])) for row in rows], 64)
 
 
-def test_each_seed_gets_its_best_unused_neighbours_whatever_the_partitions(spark, tokenizer_file):
-    rng = random.Random(11)
-    rows = [
-        (n, " ".join(f"t{n % 10}w{rng.randrange(30)} {prose(rng, 1)}" for _ in range(15)))
-        for n in range(600)
-    ]
-    pieces, again = (
-        pack_by_retrieval(documents(spark, rows, parts), tokenizer_file, 1, 512, 100_000)
-        for parts in (1, 5)
-    )
-    assert tuples_of(pieces) == tuples_of(again)
-    score, shards = textbook_bm25([text for _, text in rows]), defaultdict(list)
-    for sequence, offset, doc_id in tuples_of(pieces, "sequence_id", "offset", "doc_id"):
-        shards[sequence >> 32].append((offset, doc_id))
-    assert len(shards) > 1
-    for laid in shards.values():
-        for place, (offset, doc_id) in enumerate(laid):
-            if offset == 0:
-                seed = doc_id
-            else:
-                best = max(score(seed, unused) for _, unused in laid[place:])
-                assert score(seed, doc_id) == pytest.approx(best, rel=1e-4)
-
-
 def test_a_seed_finds_its_only_neighbour_in_another_shard(spark, tokenizer_file, ids_of):
     # Made-up pairs that share one word. Their commonest words differ, which routes them apart.
     texts = [f"own{n} own{n} pair{n // 2}" for n in range(120)]
     length = max(len(ids_of(text)) for text in texts)
-    rows = [(n, text + " ." * (length - len(ids_of(text)))) for n, text in enumerate(texts)]
-    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 2 * length, 3000)
+    rows = [(n, text + " ." * (length + n % 2 - len(ids_of(text)))) for n, text in enumerate(texts)]
+    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 2 * length + 1, 5000)
     windows = defaultdict(set)
     for sequence, doc_id in tuples_of(pieces, "sequence_id", "doc_id"):
         windows[doc_id // 2].add(sequence)
-    # Not all of them: where rivals hold both halves of a pair, they must fill up with others.
-    assert sum(len(sequences) == 1 for sequences in windows.values()) > 40
+    assert [len(sequences) for sequences in windows.values()] == [1] * 60
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """Per search, what was unplaced before it and what it granted."""
+    still_open, seen = packing._still_open, []
+
+    def watched(unplaced, grants):
+        seen.append(({row["instance"]: row for row in rows_of(unplaced)}, rows_of(grants)))
+        return still_open(unplaced, grants)
 
+    monkeypatch.setattr(packing, "_still_open", watched)
+    monkeypatch.setattr(packing, "LEAST_DEPTH", 8)
+    monkeypatch.setattr(packing, "LEAST_HITS", 800)
+    return seen
 
-def test_every_choice_is_the_best_of_all_shards(spark, tokenizer_file, ids_of, monkeypatch):
+
+def test_every_choice_is_the_best_of_all_shards(spark, tokenizer_file, ids_of, searches):
     rng = random.Random(17)
     texts = [prose(rng, rng.randrange(5, 40), 300) for _ in range(150)]
     texts += texts[:10] + [texts[0]] * 10
     docs, score = documents(spark, list(enumerate(texts))), textbook_bm25(texts)
-    hashes = dict(tuples_of(docs.select("doc_id", F.xxhash64("text").alias("text_hash"))))
-    example, unused = {own: n for n, own in hashes.items()}, Counter(hashes.values())
-    take, give_back, taken, choices = lanes.Lane._take, lanes.Pool.give_back, {}, []
-
-    def watched_take(lane, text):
-        if lane.position:
-            seed, held = example[lane.seed.text_hash], lane.query().held
-            scores = {own: -1 if own in held else score(seed, example[own]) for own in +unused}
-            choices.append((scores[text.text_hash], max(scores.values())))
-        unused[text.text_hash] -= 1
-        taken.update(dict.fromkeys(range(text.first, text.first + text.copies), text.text_hash))
-        return take(lane, text)
-
-    def watched_give_back(pool, document, start):
-        unused[taken[document]] += 1
-        give_back(pool, document, start)
-
-    monkeypatch.setattr(lanes.Lane, "_take", watched_take)
-    monkeypatch.setattr(lanes.Pool, "give_back", watched_give_back)
-    monkeypatch.setattr(lanes, "CANDIDATES_PER_SEED", 8)
-    monkeypatch.setattr(lanes, "SEEDS_PER_SEARCH", 24)
-    monkeypatch.setattr(packing, "WINDOWS_PER_LANE", 2)
-    pieces = rows_of(pack_by_retrieval(docs, tokenizer_file, 1, 200, 6000))
+    example = dict(tuples_of(docs.select(F.xxhash64("text").alias("text_hash"), "doc_id")))
+    pieces = rows_of(pack_by_retrieval(docs, tokenizer_file, 1, 200, 4000))
     assert_packed(pieces, [(n, ids_of(text)) for n, text in enumerate(texts)], 200)
-    chosen, best = zip(*choices)
-    assert len(chosen) > 120 and chosen == pytest.approx(best, rel=1e-5)
-    shards, filled = {piece["instance"] >> 32 for piece in pieces}, Counter()
-    for piece in pieces:
-        filled[piece["sequence_id"]] += piece["length"]
-    assert len({sequence >> 32 for sequence in filled}) > 2 * len(shards) >= 20
-    assert sum(length < 200 for length in filled.values()) <= len(shards)
+    assert len(searches) > 1 and sum(len(grants) for _, grants in searches) > 120
+    for unplaced, grants in searches:
+        unused, held = Counter(), {number: set(row["hashes"]) for number, row in unplaced.items()}
+        for row in unplaced.values():
+            unused[row["hashes"][0]] += 0 if row["is_seed"] else row["ids"]
+        for grant in grants:
+            unused[grant["text_hash"]] -= grant["taken"]
+            held[grant["seed"]].add(grant["text_hash"])
+        for grant in grants:
+            seed = example[unplaced[grant["seed"]]["hashes"][0]]
+            passed_over = [score(seed, example[h]) for h in set(+unused) - held[grant["seed"]]]
+            assert grant["score"] >= max(passed_over, default=-1) - 1e-4
+            if grant["score"] >= 0:
+                chosen = score(seed, example[grant["text_hash"]])
+                assert grant["score"] == pytest.approx(chosen, rel=1e-5)
+
+
+def test_seeds_that_all_want_the_same_need_few_searches(spark, tokenizer_file, ids_of, searches):
+    texts = ["one and the same long seed text"] * 400 + [f"text {n}" for n in range(400)]
+    pieces = pack_by_retrieval(documents(spark, list(enumerate(texts))), tokenizer_file, 1, 11)
+    assert_packed(rows_of(pieces), [(n, ids_of(text)) for n, text in enumerate(texts)], 11)
+    assert len(searches) <= 6
+
+
+def test_copies_go_to_different_sequences_while_other_texts_are_left(spark, tokenizer_file, ids_of):
+    seeds = [f"red green blue seed {n}" for n in range(4)]
+    texts = seeds + ["red green"] * 4 + [f"other {n}" for n in range(4, 8)]
+    window = sum(len(ids_of(text)) for text in texts) // 4
+    pieces = pack_by_retrieval(documents(spark, list(enumerate(texts))), tokenizer_file, 1, window)
+    placed = tuples_of(pieces, "sequence_id", "offset", "doc_id")
+    assert [doc_id // 4 for *_, doc_id in placed] == [0, 1, 2] * 4
 
 
 @given(st.lists(st.lists(st.integers(0, 7))))
@@ -203,43 +209,16 @@ def test_the_commonest_value_of_each_text_and_the_least_in_a_tie(texts):
     assert found.tolist() == [max(sorted(text), key=text.count, default=0) for text in texts]
 
 
-@pytest.mark.parametrize("phases", [1, 2])
-def test_shards_keep_languages_apart_within_each_phase(spark, tokenizer_file, phases):
-    # Three made-up languages, each with one very common word and a large vocabulary of its own.
-    rng = random.Random(15)
-    rows = [
-        (n, " ".join(f"the{n % 3} w{n % 3}x{rng.randrange(5000)}" for _ in range(10)))
-        for n in range(600)
-    ]
-    phase = F.col("doc_id") % phases if phases > 1 else None
-    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_file, 1, 512, 20_000, phase)
-    placed = tuples_of(pieces, "sequence_id", "doc_id")
-    spoken = sorted({(sequence >> 32, n % phases, n % 3) for sequence, n in placed})
-    shards, in_order, _ = zip(*spoken)
-    assert len(set(shards)) >= 10 and len(spoken) < len(set(shards)) + 3 * phases
-    assert list(in_order) == sorted(in_order)
-
-
-def test_the_census_is_the_same_when_teams_of_tasks_sum_it(spark):
-    rng = random.Random(16)
-    rows = [(n, prose(rng, 3, vocabulary=30)) for n in range(60)] + [(60, None)]
-    docs = documents(spark, rows, partitions=6).withColumn("phase", F.col("doc_id") % 2)
-    together = take_census(docs, n_phases=2)
-    with setting(spark, "spark.sql.shuffle.partitions", "600"):
-        in_teams = take_census(docs, n_phases=2)
-    assert together.totals.tolist() == [61, 180]
-    assert np.array_equal(in_teams.blocks, together.blocks)
-
-
-def test_phases_order_the_sequences_and_padding_completes_them(spark, tokenizer_file, ids_of):
-    docs = documents(spark, [(n, f"text {n}") for n in range(100, 200)])
-    pieces = pack_by_retrieval(docs, tokenizer_file, 1, 64, 1000, phase=F.col("doc_id"))
-    in_order = [doc_id for _, doc_id in tuples_of(pieces, "sequence_id", "doc_id")]
-    assert in_order == list(range(100, 200))
-    for _, ids, lengths in tuples_of(assemble_sequences(pieces, 50256, 64)):
-        ids = np.frombuffer(ids, "<u4")
-        assert len(ids) == 64 and set(ids[sum(lengths) :]) == {50256}
-        assert np.flatnonzero(ids == 1).tolist() == (np.cumsum(lengths) - 1).tolist()
+def test_positions_order_the_sequences_and_padding_completes_them(spark, tokenizer_file):
+    docs = documents(spark, [(n, f"text {n} " * (1 + n % 7)) for n in range(100, 200)])
+    pieces = pack_by_retrieval(docs, tokenizer_file, 1, 64, position=-F.col("doc_id"))
+    openers = [doc_id for _, doc_id in tuples_of(pieces.where("offset = 0"), "sequence_id", "doc_id")]
+    assert len(openers) > 10 and openers == sorted(openers, reverse=True)
+    joined = defaultdict(bytes)
+    for sequence, _, ids in tuples_of(pieces, "sequence_id", "offset", "ids"):
+        joined[sequence] += ids
+    for sequence, ids, lengths in tuples_of(assemble_sequences(pieces, 50256, 64)):
+        assert ids == joined[sequence] + (50256).to_bytes(4, "little") * (64 - sum(lengths))
 
 
 def test_the_checksums_of_the_sample(spark, sample_dir, ids_of):
