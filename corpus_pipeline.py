@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return their input's columns unchanged, whatever those are. Null and wordless
 texts leave at the first stage, repeated rows at the second, and no rows give no rows throughout.
+Every stage also takes such rows by itself, and reads even a very long text whole.
 """
 
 from __future__ import annotations
@@ -20,34 +21,48 @@ from stagewarden.storage.scratch import materialize, materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's labelled documents, takes for junk."""
+    """Drop what a classifier, fitted on the folder's labelled documents, takes for junk.
+
+    Equal texts share their verdict.
+    """
     return drop_low_quality(docs, recipe.quality_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all texts that are equal apart from white space."""
+    """Keep one of all texts that are equal apart from white space.
+
+    The longest stays, and in a tie the least id. Null and wordless texts are all equal.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 5-word shingles at a Jaccard of 0.75."""
+    """Keep the least id of each group that is linked by 5-word shingles at a Jaccard of 0.75.
+
+    Null and wordless texts link to nothing and stay. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or skip documents until each source has its weight, and sort them for training."""
+    """Repeat or skip documents until each source has its weight, and sort them for training.
+
+    Null and wordless texts are never taken. Documents of the same position go by their id.
+    """
     return mix_sources(docs, cycle_schedules(docs, recipe.SCHEDULES))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack lexical neighbours into sequences, and return the pieces with their token ids.
 
-    Spark numbers the files of a sorted table in order. Packing within each file therefore keeps
-    the curriculum: sequence ids rise from file to file, and so with the training position.
+    Seeds search the whole mix. A document's training position is its place in the sorted table:
+    Spark numbers the files of such a table in order, and rows that come from no file keep the order
+    of their partitions. Sequence ids rise with the position of the document that opens them.
     """
     file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
+    position = F.struct(file_number, F.input_file_block_start(), F.monotonically_increasing_id())
     tokenizer, end_id = recipe.tokenizer_file(), recipe.END_OF_DOCUMENT_ID
-    pieces = pack_by_retrieval(docs, tokenizer, end_id, phase=file_number)
+    pieces = pack_by_retrieval(docs, tokenizer, end_id, position=position)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
