@@ -17,6 +17,9 @@ from stagewarden.llm.arrays import row_sums
 # Products are formed for this many rows at a time, so they take little memory beside the rows.
 _ROWS_AT_ONCE = 256
 
+# The fit ends when a step promises less than this part of the loss.
+TOLERANCE = 1e-7
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -63,13 +66,13 @@ class OrdinalModel:
 
 
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+    """Limited-memory BFGS with a backtracking line search, run to the ``TOLERANCE``."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=6)
     value, gradient = objective(point)
     scale = 1 / max(np.linalg.norm(gradient), 1)
-    for _ in range(steps):
+    while True:
         direction, factors = -gradient, []
         for move, change, curvature in reversed(history):
             factors.append(move @ direction / curvature)
@@ -77,7 +80,7 @@ def _minimize(
         direction *= scale
         for move, change, curvature in history:
             direction += (factors.pop() - change @ direction / curvature) * move
-        while (descent := -gradient @ direction) > 1e-7 * value:
+        while (descent := -gradient @ direction) > TOLERANCE * value:
             new_value, new_gradient = objective(point + direction)
             if new_value <= value - 1e-4 * descent:
                 break
@@ -89,7 +92,6 @@ def _minimize(
             history.append((direction, change, curvature))
             scale = curvature / (change @ change)
         point, value, gradient = point + direction, new_value, new_gradient
-    return point
 
 
 def fit_ordinal(
@@ -121,5 +123,5 @@ def fit_ordinal(
 
     below = np.arange(1, n_grades)
     start = np.concatenate([np.zeros(width), np.log(below / (n_grades - below))])
-    best = _minimize(objective, start, steps=80)
+    best = _minimize(objective, start)
     return OrdinalModel(best[:width], best[width:])

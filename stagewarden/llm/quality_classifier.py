@@ -91,7 +91,8 @@ def grade(model: OrdinalModel, min_grade: int = 1, min_probability: float = 0.5)
     """A struct of ``GRADE_SCHEMA`` for the column ``text``, read whole.
 
     ``tail_probability`` is that of ``min_grade`` or better, and a text is ``kept`` if it reaches
-    ``min_probability``. A null text or one without words has grade 0 and is never kept.
+    ``min_probability``. A null text or one without words has grade 0 and is never kept. A text is
+    never split, so a worker's memory grows with the longest one.
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must be from 1 to {len(model.thresholds)}, not {min_grade}.")
@@ -112,7 +113,10 @@ def grade(model: OrdinalModel, min_grade: int = 1, min_probability: float = 0.5)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, **selection) -> DataFrame:
-    """``doc_id`` and the fields of :func:`grade` for every row, repeated ones too. No shuffle."""
+    """``doc_id`` and the fields of :func:`grade` for every row, without a shuffle.
+
+    Repeated rows are all returned, other columns are ignored, and no rows give no rows.
+    """
     graded = docs.select("doc_id", grade(model, **selection).alias("grade"))
     return graded.select("doc_id", "grade.*")
 

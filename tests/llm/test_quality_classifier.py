@@ -1,5 +1,6 @@
 """The ordinal quality classifier. The junk here is deliberately corrupted for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -27,6 +28,27 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert np.all(np.diff(fit_ordinal(features, 2, grades // 3 * 3, 4, 0.01).thresholds) > 0)
 
 
+def test_the_fit_reaches_the_optimum_of_the_plain_likelihood_however_many_steps_that_takes():
+    def loss(parameters):
+        weights, edges = parameters[:30], [-math.inf, *parameters[30:], math.inf]
+        total = 0.01 * sum(weights**2) / 2
+        for score, grade in zip(points @ weights, grades):
+            at_least, better = (1 / (1 + math.exp(edge - score)) for edge in edges[grade:][:2])
+            total -= math.log(at_least - better)
+        return total
+
+    # Features of very unequal scale take hundreds of steps. The last three rows have none.
+    draws, scales = np.random.default_rng(1), np.geomspace(1, 300, 30)
+    points = np.vstack([draws.normal(size=(300, 30)) * scales, np.zeros((3, 30))])
+    noisy = points[:300] @ (0.4 / scales) + draws.logistic(size=300)
+    grades = np.append(np.searchsorted([-1, 1], noisy), [0, 1, 2])
+    features = SparseRows(np.tile(np.arange(30), 300), points[:300].ravel(), np.arange(301) * 30)
+    model = fit_ordinal(features, 30, grades[:300], 3, penalty=0.01)
+    fitted, nudges = np.append(model.weights, model.thresholds), 0.01 / np.append(scales, [1, 1])
+    best_nearby = min(loss(fitted + sign * step) for step in np.diag(nudges) for sign in (1, -1))
+    assert best_nearby > (1 - 1e-5) * loss(fitted)
+
+
 @pytest.fixture(scope="module")
 def graded():
     """Texts in which a share of the words that falls with the grade is shouted."""
