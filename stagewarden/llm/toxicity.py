@@ -9,7 +9,7 @@ Both fits use scores from lexicons that never saw the scored text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +61,15 @@ class Passages:
     bounds: np.ndarray
 
 
+def _weigh(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each key, and whether it belongs in the lexicon."""
+    shares = (totals + 1.0) / (totals + 1.0).sum()
+    log_odds = np.diff(np.log(counts / shares + PRIOR_TEXTS), axis=1).ravel()
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
+    g_statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    return log_odds, (log_odds >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Sorted keys of toxic words and stems with their log-odds, followed by those of all others."""
@@ -71,13 +80,8 @@ class Lexicon:
     @classmethod
     def fit(cls, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
         """``counts`` has the harmless and the toxic texts per key; ``totals`` sums all keys."""
-        totals = totals + 1.0
-        shares = totals / totals.sum()
-        log_odds = np.diff(np.log(counts / shares + PRIOR_TEXTS), axis=1).ravel()
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        g_statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        toxic = (log_odds >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC)
-        others = np.diff(np.log1p(-counts[toxic].sum(axis=0) / totals))
+        log_odds, toxic = _weigh(counts, totals)
+        others = np.diff(np.log1p(-counts[toxic].sum(axis=0) / (totals + 1.0)))
         return cls(keys[toxic], np.concatenate([log_odds[toxic], others]))
 
     def passages(self, tokens: Spans) -> Passages:
@@ -158,7 +162,15 @@ def _count_keys(examples: pa.RecordBatch) -> Columns:
     return {"key": distinct, "counts": to_lists(counts.astype(np.int32), rows)}
 
 
-def _fit_lexicons(examples: DataFrame, max_lexicon: int) -> tuple[Lexicon, list[Lexicon]]:
+def _fold_views(counted: pa.Table | pa.RecordBatch, totals: np.ndarray) -> list[tuple]:
+    """The counts and totals of all examples, and then of all but each fold."""
+    counts = from_lists(counted["counts"])[0].reshape(-1, FOLDS, 2)
+    all_counts, all_totals = counts.sum(axis=1), totals.sum(axis=0)
+    others = [(all_counts - counts[:, fold], all_totals - totals[fold]) for fold in range(FOLDS)]
+    return [(all_counts, all_totals), *others]
+
+
+def _fit_lexicons(examples: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all examples, and for each fold that of the other folds."""
     sums = F.array([F.sum(F.col("counts")[cell]) for cell in range(2 * FOLDS)])
     sums = F.transform(sums, F.zeroifnull).alias("counts")
@@ -170,14 +182,16 @@ def _fit_lexicons(examples: DataFrame, max_lexicon: int) -> tuple[Lexicon, list[
     )
     toxic_share = float(totals[:, 1].sum() / max(totals.sum(), 1))
     excess = (toxic - toxic_share * (toxic + harmless)) / F.sqrt(toxic + harmless)
-    suspects = counted.where((toxic > 1) & (excess > 0)).orderBy(excess.desc(), "key")
-    table = suspects.limit(max_lexicon).toArrow().sort_by("key")
-    keys, counts = table["key"].to_numpy(), from_lists(table["counts"])[0].reshape(-1, FOLDS, 2)
-    all_counts, all_totals = counts.sum(axis=1), totals.sum(axis=0)
-    return Lexicon.fit(keys, all_counts, all_totals), [
-        Lexicon.fit(keys, all_counts - counts[:, fold], all_totals - totals[fold])
-        for fold in range(FOLDS)
-    ]
+    suspects = counted.where((toxic > 1) & (excess > 0))
+
+    def in_some_lexicon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(np.any([_weigh(*view)[1] for view in _fold_views(batch, totals)], 0))
+
+    table = suspects.mapInArrow(in_some_lexicon, suspects.schema).toArrow().sort_by("key")
+    keys = table["key"].to_numpy()
+    whole, *by_fold = (Lexicon.fit(keys, *view) for view in _fold_views(table, totals))
+    return whole, by_fold
 
 
 def _unseen_passages(examples: DataFrame, lexicons: Sequence[Lexicon]) -> pa.Table:
@@ -199,23 +213,19 @@ def _unseen_passages(examples: DataFrame, lexicons: Sequence[Lexicon]) -> pa.Tab
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_labelled: int = 30_000,
-    max_lexicon: int = 100_000,
-    significance: float = 0.01,
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, significance: float = 0.01
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_labelled`` labelled documents.
 
     ``labels`` holds ``doc_id`` and a ``label`` that is 1 for toxic and 0 for harmless. Null and
     contradictory labels are ignored; without toxic examples no text scores 0.5. Executors count
-    the words, and at most ``max_lexicon`` of the most suspect ones are gathered. A passage is
+    the words, and all that pass the thresholds of the lexicon are gathered. A passage is
     significant with a p-value of at most ``significance``.
     """
     with scratch_scope():
         sample = labelled_sample(docs, "text", labels, max_labelled)
         examples = materialize(_distinct_examples(sample))
-        lexicon, fold_lexicons = _fit_lexicons(examples, max_lexicon)
+        lexicon, fold_lexicons = _fit_lexicons(examples)
         unseen = _unseen_passages(examples, fold_lexicons)
     toxic, tokens = unseen["toxic"].to_numpy(), unseen["tokens"].to_numpy()
     scores, bounds = from_lists(unseen["scores"])
@@ -236,7 +246,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage runs from code point ``start`` up to ``end``, counted from 0. Only the text counts,
     and all of it. A null or empty text has no passages and gets the score of any such text.
-    Repeated rows are all returned, no rows give no rows, and nothing is shuffled.
+    Of overlapping passages with the same score the shortest counts. Repeated rows are all returned,
+    other columns are ignored, no rows give no rows, and nothing is shuffled. A text is never split,
+    so a worker's memory grows with the longest one.
     """
     assessed = docs.select("doc_id", per_text(model.assess, TOXICITY_SCHEMA).alias("toxicity"))
     return assessed.select("doc_id", "toxicity.*")

@@ -1,8 +1,10 @@
 """Toxicity by maximum-scoring segments. The insults here are nonsense, made up for the tests."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -41,6 +43,18 @@ def test_p_values_match_how_often_chance_reaches_a_score():
         assert np.exp(law.log_p_values(score, 400)) == pytest.approx(observed, rel=0.2)
 
 
+def test_every_word_past_the_thresholds_enters_the_lexicon_with_its_log_odds(spark):
+    rng, rude = random.Random(3), [f"r{number}" for number in range(60_000)]
+    mild = [f"m{number}" for number in range(60_000)]
+    rows = [(n, " ".join(rng.sample(rude if n < 6 else mild, 60_000))) for n in range(24)]
+    known = labels(spark, [(n, int(n < 6)) for n, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), known)
+    # Each word and its stem are in all six toxic texts, which hold a quarter of all keys.
+    assert len(model.lexicon.keys) == 2 * len(rude)
+    ((passage,),) = model.assess(pa.array([" ".join(rude)]))["passages"].to_pylist()
+    assert passage["score"] == pytest.approx(len(rude) * math.log((6 / 0.25 + 2) / 2), rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(4)
