@@ -9,7 +9,7 @@ swaps and shares of free room in place of their linear program.
 
 from __future__ import annotations
 
-import logging
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -23,8 +23,6 @@ from stagewarden.llm.columns import constant, whole_row
 from stagewarden.session import shuffle_partitions
 from stagewarden.storage.scratch import materialize, materialize_result
 
-logger = logging.getLogger(__name__)
-
 # Quotas are worked out in one place from a count per pair of shards, which this bounds.
 MAX_SHARDS = 1024
 
@@ -45,10 +43,11 @@ def _ranked(
 def _numbered(docs: DataFrame, link_keys: Column) -> DataFrame:
     """Give the rows a ``node`` number from 0, in a fixed random order."""
     keys = F.transform(F.array_compact(link_keys), lambda key: F.xxhash64(key))
+    contents = F.xxhash64(F.col("row").cast("string"))
     rows = materialize(
         docs.select(whole_row(), keys.alias("keys"))
         .withColumn("ticket", F.xxhash64("row.doc_id", "keys"))
-        .withColumn("arrival", F.monotonically_increasing_id())
+        .withColumn("arrival", F.struct(contents, F.monotonically_increasing_id()))
     )
     ranked = _ranked(rows, [], F.shiftrightunsigned("ticket", 2), 1 << 62, "arrival")
     return ranked.select("row", "keys", F.col("rank").alias("node"))
@@ -70,7 +69,7 @@ def _edges(nodes: DataFrame) -> DataFrame:
 
 
 def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    """Per linked node: its ``shard``, the shard ``wanted`` and the edges that it would ``gain``.
+    """Per linked node: its ``shard`` and ``cut`` edges, the shard ``wanted`` and the ``gain`` there.
 
     A node ``leads`` if most of its neighbours have higher numbers. Leaders and followers move in
     different rounds, or the two ends of an edge would swap places for ever.
@@ -91,6 +90,7 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
         F.expr("max(shard) FILTER (WHERE at_home)").alias("shard"),
         F.max_by("shard", preference).alias("wanted"),
         F.expr("max(votes) - max(votes) FILTER (WHERE at_home)").alias("gain"),
+        F.expr("sum(if(at_home, 0, votes))").alias("cut"),
         (F.sum("lead") > 0).alias("leads"),
     )
 
@@ -128,30 +128,28 @@ def _moved(
     return stack([staying, queue.select("node", outcome.alias("shard"))])
 
 
-def _propagate(
-    edges: DataFrame, capacities: Sequence[int], max_rounds: int
-) -> tuple[DataFrame, list[int]]:
+def _propagate(edges: DataFrame, capacities: Sequence[int]) -> tuple[DataFrame, list[int]]:
     """The shard of every linked node, and the room that this leaves in each shard."""
     shards, total = len(capacities), sum(capacities)
     placed = edges.select("node", (F.col("node") % shards).cast("int").alias("shard")).distinct()
-    for rounds_left in range(max_rounds, -1, -1):
+    least_cut, best = math.inf, None
+    while True:
         wishes = materialize(_wishes(edges, placed))
-        flows = wishes.groupBy("leads", "shard", F.expr("IF(gain > 0, wanted, NULL)")).count()
+        routes = wishes.groupBy("leads", "shard", F.expr("IF(gain > 0, wanted, NULL)"))
+        flows = routes.agg(F.count("*"), F.sum("cut")).collect()
+        if (cut := sum(flow[-1] for flow in flows)) >= least_cut:
+            return best
         room, demand = list(capacities), {False: {}, True: {}}
-        for leads, shard, wanted, count in flows.collect():
+        for leads, shard, wanted, count, _ in flows:
             room[shard] -= count
             if wanted is not None:
                 demand[leads][shard, wanted] = count
-        quotas = {leads: move_quotas(routes, room) for leads, routes in demand.items()}
+        least_cut, best = cut, (wishes.select("node", "shard"), room)
+        quotas = {leads: move_quotas(asked, room) for leads, asked in demand.items()}
         leaders = max(quotas, key=lambda leads: sum(quotas[leads].values()))
-        moves = sum(quotas[leaders].values())
-        if not moves:
-            break
-        if not rounds_left:
-            logger.warning("Propagation reached max_rounds with %d moves still allowed.", moves)
-            break
+        if not any(quotas[leaders].values()):
+            return best
         placed = materialize(_moved(wishes, leaders, quotas[leaders], shards, total))
-    return wishes.select("node", "shard"), room
 
 
 def _seated(
@@ -175,17 +173,16 @@ def _seated(
     )
 
 
-def assign_shards(
-    docs: DataFrame, link_keys: Column, shards: int, max_rounds: int = 12
-) -> DataFrame:
+def assign_shards(docs: DataFrame, link_keys: Column, shards: int) -> DataFrame:
     """Per input row: the struct ``row``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     ``link_keys`` is an array of values such as a text hash, a thread or a cited address. Each
     document is linked to the first holder of each of its keys. The row counts of the shards
     differ by at most one, so a group that outgrows a shard is split. Propagation ends when the
-    quotas allow no move, or with a warning after ``max_rounds``, since tangled links can oscillate.
+    quotas allow no move or the cut no longer falls, and the smallest cut is kept.
 
     Null keys link nothing. Repeated rows and null ids each get a slot, and no rows give no rows.
+    Rows of equal id and keys are ordered by their other columns, so partitions make no difference.
     All columns of ``docs`` travel through three shuffles, so leave out those that are not needed.
     """
     if not 1 <= shards <= MAX_SHARDS:
@@ -195,7 +192,7 @@ def assign_shards(
         nodes = materialize(_numbered(docs, link_keys))
         even, extra = divmod(nodes.count(), shards)
         capacities = [even + (shard < extra) for shard in range(shards)]
-        placed, room = _propagate(materialize(_edges(nodes)), capacities, max_rounds)
+        placed, room = _propagate(materialize(_edges(nodes)), capacities)
         return _seated(nodes, placed, capacities, room)
 
     return materialize_result(assignment)

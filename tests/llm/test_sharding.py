@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stagewarden.llm import queries
+from stagewarden.llm import queries, sharding
 from stagewarden.llm.sharding import assign_shards, move_quotas
 from tests.llm.corpus import ODD_DOCUMENTS, documents
 from tests.support.landing import frame_of
@@ -59,12 +59,47 @@ def test_swaps_cut_fewer_edges_when_every_document_is_linked(spark):
         for end in ends:
             keys[end].append(number)
     docs = frame_of(spark, "doc_id long, links array<int>", keys.items())
-    assigned = assign_shards(docs, F.col("links"), 4, max_rounds=5)
+    assigned = assign_shards(docs, F.col("links"), 4)
     assert_even_and_gapless(assigned, 4)
     shard_of = dict(tuples_of(assigned, "row.doc_id", "shard"))
     assert sum(shard_of[one] != shard_of[other] for one, other in edges) < 0.25 * len(edges)
 
 
+def test_wishes_match_a_count_of_each_nodes_neighbours(spark):
+    rng = random.Random(2)
+    pairs = [rng.sample(range(40), 2) for _ in range(120)]
+    edges = pairs + [pair[::-1] for pair in pairs]
+    homes = {node: rng.randrange(3) for node, _ in edges}
+    wishes = sharding._wishes(
+        frame_of(spark, "node long, neighbour long", edges),
+        frame_of(spark, "node long, shard int", homes.items()),
+    ).collect()
+    assert {wish.node: wish.shard for wish in wishes} == homes
+    for wish in wishes:
+        votes = Counter(homes[other] for node, other in edges if node == wish.node)
+        assert votes[wish.wanted] == max(votes.values()) == votes[wish.shard] + wish.gain
+        assert wish.cut == votes.total() - votes[wish.shard]
+
+
+def test_propagation_goes_on_for_as_long_as_the_cut_falls(spark, monkeypatch):
+    def one_move_per_round(demand, room):
+        return dict.fromkeys(sorted(demand)[:1], 1)
+
+    monkeypatch.setattr(sharding, "move_quotas", one_move_per_round)
+    edges = frame_of(spark, "node long, neighbour long", [(n, n ^ 1) for n in range(28)])
+    shard_of = dict(tuples_of(sharding._propagate(edges, [28, 28])[0]))
+    assert [shard_of[n] == shard_of[n + 1] for n in range(0, 28, 2)] == [True] * 14
+
+
+def test_rows_of_equal_id_and_keys_keep_their_slots_under_other_partitions(spark):
+    rows = [(7, None, f"source {n}") for n in range(12)]
+    first, second = (
+        tuples_of(assign_shards(docs, F.array("text"), 3), "row.source", "shard", "slot")
+        for docs in (documents(spark, rows, 1), documents(spark, rows[::-1], 5))
+    )
+    assert first == second
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "none"])
 def test_odd_rows_and_no_rows_with_more_shards_than_rows(spark, rows):
     docs = documents(spark, rows)
