@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.llm.columns import WHITE_SPACE, or_empty, whole_row
 from stagewarden.storage.scratch import materialize
 
@@ -28,8 +28,9 @@ BLOCK_CELLS = 8 * BLOCK_BYTES
 # With these, about one text in 1,400 without a copy is taken for repeated.
 PROBES = 3
 CELLS_PER_ROW = 32
-# The most that is broadcast. A wider filter is folded onto this size.
+# The most that is broadcast at once. A wider filter is folded onto this size, up to so many times.
 MAX_FILTER_BYTES = 128 << 20
+MAX_FOLDS = 24
 
 
 def text_digest(text: Column | str) -> Column:
@@ -54,24 +55,37 @@ def split_possible_repeats(
 
     Neither part is shuffled. The counting filter grows with the input and stays distributed.
     Its cells that were hit twice are few, so they still tell rows apart once they are folded
-    into the ``max_filter_bytes`` that every executor gets.
+    into the ``max_filter_bytes`` that every executor gets. More than ``MAX_FOLDS`` would fill the
+    filter up. So each range of that many blocks has its own broadcast, and its own pass over the
+    rows: one for every 800 million at the default size.
     """
     blocks = rows.count() * CELLS_PER_ROW // BLOCK_CELLS + 1
     folded_blocks = max(1, min(blocks, max_filter_bytes // BLOCK_BYTES))
-    block = _probe(PROBES, blocks)
+    block, span = _probe(PROBES, blocks), MAX_FOLDS * folded_blocks
     cells = [_probe(number, BLOCK_CELLS) for number in range(PROBES)]
+
+    def folded(unfolded: Column) -> Column:
+        return unfolded - unfolded % span + unfolded % folded_blocks
+
     hit_twice = materialize(
         rows.select(block.alias("block"), F.explode(F.array_distinct(F.array(cells))).alias("cell"))
         .groupBy("block", "cell")
         .count()
         .where("count > 1")
-        .groupBy((F.col("block") % folded_blocks).alias("block"))
+        .groupBy(folded(F.col("block")).alias("block"))
         .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
     )
-    tested = rows.join(F.broadcast(hit_twice), block % folded_blocks == hit_twice.block, "left")
-    all_set = reduce(and_, (_is_set(hit_twice.bitmap, cell) for cell in cells))
-    suspect = F.coalesce(all_set, F.lit(False))
-    return tested.where(suspect).select(rows["*"]), tested.where(~suspect).select(rows["*"])
+    suspects, singles = [], []
+    for first in range(0, blocks, span):
+        bitmaps = hit_twice.where(F.col("block").between(first, first + span - 1))
+        # The test would compute the digest once more, so it is left out where all rows pass it.
+        due = rows.where(block.between(first, first + span - 1)) if blocks > span else rows
+        tested = due.join(F.broadcast(bitmaps), folded(block) == bitmaps.block, "left")
+        all_set = reduce(and_, (_is_set(bitmaps.bitmap, cell) for cell in cells))
+        suspect = F.coalesce(all_set, F.lit(False))
+        suspects.append(tested.where(suspect).select(rows["*"]))
+        singles.append(tested.where(~suspect).select(rows["*"]))
+    return stack(suspects), stack(singles)
 
 
 def _precedence(doc_id: Column, text: Column, last_resort: Column) -> Column:

@@ -1,11 +1,15 @@
 """Exact deduplication behind its Bloom filter."""
 
+import random
+from collections import Counter, defaultdict
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 from stagewarden.llm import queries
 from stagewarden.llm.exact_dedup import drop_exact_copies, mark_exact_copies, split_possible_repeats
-from tests.llm.corpus import ODD_DOCUMENTS, documents, stated_rows
+from tests.llm.corpus import ODD_DOCUMENTS, documents, stated_rows, words_of
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 
 
@@ -14,6 +18,19 @@ def test_the_query_agrees_with_its_statement(spark, sample_dir):
     assert_same_rows(rows_of(queries.exact_copies(spark, sample_dir)), expected)
 
 
+def test_random_and_odd_rows_match_plain_python(spark):
+    rng, groups, expected = random.Random(1), defaultdict(list), Counter()
+    rows = [(rng.randrange(300), "".join(rng.choices("aé😀 \t\n\xa0", k=4))) for _ in range(400)]
+    rows += [row[:2] for row in ODD_DOCUMENTS]
+    for doc_id, text in rows:
+        digest = sha256("".join(words_of(text)).encode()).hexdigest()
+        groups[digest].append((-len(text or ""), doc_id is None, doc_id))
+    for digest, members in groups.items():
+        ids = [doc_id for *_, doc_id in sorted(members)]
+        expected.update((doc_id, ids[0], len(ids), not at, digest) for at, doc_id in enumerate(ids))
+    assert Counter(tuples_of(mark_exact_copies(documents(spark, rows)))) == expected
+
+
 def test_the_longest_original_stays_then_the_least_id(spark):
     docs = documents(spark, [(1, "ab"), (3, "a\x0bb"), (2, " ab"), (None, "a b"), (4, "a\u00a0b")])
     assert tuples_of(mark_exact_copies(docs), "doc_id", "keep_id", "group_size", "kept") == [
@@ -41,7 +58,7 @@ def test_no_rows(spark):
     assert mark_exact_copies(docs).count() == drop_exact_copies(docs).count() == 0
 
 
-@pytest.mark.parametrize(("filter_bytes", "most_mistaken"), [(1 << 20, 100), (1, 5_000)])
+@pytest.mark.parametrize(("filter_bytes", "most_mistaken"), [(1 << 20, 100), (1, 500)])
 def test_the_filter_misses_no_repeat_and_passes_the_rest_unshuffled(
     spark, capsys, filter_bytes, most_mistaken
 ):
