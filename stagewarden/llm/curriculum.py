@@ -99,8 +99,9 @@ def plan_curriculum(
 
     Null is a source like any other. A document of size 0, such as a null text, is never taken.
     Repeated rows are separate documents, and no rows give no rows. The plan depends on the rows
-    and ``seed``, not on their partitions. A source's queue is cut into slices that are summed
-    apart, so no task sees a whole source.
+    and ``seed``, not on their partitions, except that rows of the same source, id and size may
+    trade positions with each other. A source's queue is cut into slices that are summed apart, so
+    no task sees a whole source.
     """
     size = F.zeroifnull(word_count("text") if size is None else size).cast("long")
     slice_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()

@@ -160,6 +160,7 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 75, **tuning:
     counts the other rows that it links to directly. No link is missed, however long the text. A
     null text or one without words links to nothing. Repeated rows link to each other, a null id
     leads a component only if all are null, other columns are ignored, and no rows give no rows.
+    A text is never split, so a worker's memory grows with the longest one.
 
     ``tuning`` changes only the cost: a shingle with ``hot_holders`` holders is salted, one side of
     a tile holds about ``part_weight`` tokens, and the shingles are shuffled in ``waves``. More

@@ -159,6 +159,9 @@ def calibrate_anomaly_rule(
 
 
 def apply_quality_rules(statistics: DataFrame, rule: AnomalyRule) -> DataFrame:
-    """Add ``anomaly`` and ``kept`` to the rows of :func:`rule_statistics`, without a shuffle."""
+    """Add ``anomaly`` and ``kept`` to the rows of :func:`rule_statistics`, without a shuffle.
+
+    Columns that already have these names are replaced, so rows can be judged again by a new rule.
+    """
     kept = ~F.col("base_failed") & (F.col("anomaly") < rule.threshold)
     return statistics.withColumn("anomaly", _anomaly(rule.forest)).withColumn("kept", kept)
