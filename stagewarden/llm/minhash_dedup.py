@@ -24,14 +24,12 @@ from stagewarden.algorithms.graphs import connected_components
 from stagewarden.algorithms.joins import lookup
 from stagewarden.llm.arrays import to_bytes, to_lists
 from stagewarden.llm.lsh_forest import may_reach, search_forest, tree_keys, trees_for
+from stagewarden.llm.screening import screened
 from stagewarden.llm.set_links import confirm_crowds, confirm_pairs
 from stagewarden.llm.shingles import shingle_sets
 from stagewarden.llm.tasks import Columns, frugal_tasks, map_chunks
 from stagewarden.storage.scratch import materialize, materialize_result
 
-# Texts are screened before they are shuffled, by a broadcast filter of at most so many longs.
-_FILTER_WORDS = 1 << 20
-
 
 def _sign(n: int, trees: int, docs: pa.RecordBatch) -> Columns:
     shingles, bounds, set_keys = shingle_sets(docs["text"], n)
@@ -76,10 +74,7 @@ def _crowds(crowded: DataFrame) -> DataFrame:
 
 def _full_sets(rows: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """The shingles of the rows whose ``row_key`` is wanted, once per set."""
-    word, bit = F.expr(f"pmod(row_key >> 6, {_FILTER_WORDS})"), F.expr("1L << int(row_key & 63)")
-    screen = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    screened = rows.join(F.broadcast(screen), word == F.col("word"))
-    texts = screened.where(F.col("bits").bitwiseAND(bit) != 0).join(wanted, "row_key", "left_semi")
+    texts = screened(rows, wanted, "row_key").join(wanted, "row_key", "left_semi")
     sets = map_chunks(texts.select("text"), partial(_spell_out, n), "set_key long, shingles binary")
     return sets.dropDuplicates(["set_key"])
 

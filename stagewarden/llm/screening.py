@@ -1,0 +1,22 @@
+"""Keeps wide rows that a join would drop from being shuffled first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most so many longs, which bounds its broadcast.
+FILTER_WORDS = 1 << 20
+
+
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose long ``key`` is in ``wanted`` and some others, without a shuffle of ``rows``.
+
+    The others become many as the wanted keys near the bits of the filter. That changes only the
+    cost of the exact join that must follow.
+    """
+    word = F.expr(f"pmod(xxhash64({key} >> 6), {FILTER_WORDS})")
+    bit = F.expr(f"1L << int({key} & 63)")
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    met = rows.join(F.broadcast(screen), word == F.col("_word"))
+    return met.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
