@@ -33,12 +33,13 @@ from stagewarden.storage.scratch import materialize, materialize_result
 
 def _sign(n: int, trees: int, docs: pa.RecordBatch) -> Columns:
     shingles, bounds, set_keys = shingle_sets(docs["text"], n)
+    keys = tree_keys(shingles, bounds, trees)
     return {
         "doc_id": docs["doc_id"],
         "row_key": docs["row_key"],
         "set_key": pa.array(set_keys, mask=np.diff(bounds) == 0),
         "size": np.diff(bounds),
-        "keys": to_lists(tree_keys(shingles, bounds, trees).ravel(), np.arange(len(bounds)) * trees),
+        "keys": to_lists(keys.ravel(), np.arange(len(bounds)) * trees),
     }
 
 

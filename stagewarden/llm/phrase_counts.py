@@ -1,7 +1,7 @@
 """Exact counts of all words and short phrases of a corpus, per language.
 
-A text is lower-cased from A to Z and cut into *pieces* at punctuation and line breaks. A phrase is a
-run of words within one piece. Words are counted first, which gives the commonest ones short ids.
+A text is lower-cased from A to Z and cut into *pieces* at punctuation and line breaks. A phrase is
+a run of words within one piece. Words are counted first, which gives the commonest ones short ids.
 
 Each task then puts the words from every position onwards, up to the longest phrase, into a
 :mod:`hat_trie`. A full trie is spilled as sorted runs, one per *prefix partition*, and the runs of
@@ -112,8 +112,8 @@ class _Layout:
         prefixes = keys.copy()
         for length in range(2, self.max_words):
             prefixes[:, length] *= self._splits_after(keys, length)
-        targets = (key_hashes(prefixes) % self.partitions).astype(np.min_scalar_type(self.partitions))
-        order = np.argsort(targets, kind="stable")
+        targets = key_hashes(prefixes) % self.partitions
+        order = np.argsort(targets.astype(np.min_scalar_type(self.partitions)), kind="stable")
         bounds, ids = run_bounds(targets[order]), keys.take(order, 0, out=prefixes).ravel()
         rare = np.flatnonzero(ids >= _RARE)
         codes = ids.astype(np.uint16)

@@ -29,7 +29,7 @@ def _halley_weights(low: float) -> tuple[float, float, float]:
 
 
 def polar_factor(matrix: np.ndarray) -> np.ndarray:
-    """The orthogonal polar factor of a symmetric matrix that is not singular. It inverts nothing."""
+    """The orthogonal polar factor of a symmetric matrix that is not singular."""
     size, factor, low = len(matrix), matrix / norm(matrix), EPSILON
     while True:
         a, b, c = _halley_weights(low)

@@ -89,7 +89,9 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table([keys[tied], keys[roots[tied]]], names=_LINK_COLUMNS)
 
 
-def confirm_crowds(members: DataFrame, sets: DataFrame, percent: int, part_weight: int) -> DataFrame:
+def confirm_crowds(
+    members: DataFrame, sets: DataFrame, percent: int, part_weight: int
+) -> DataFrame:
     """Links that connect all that the links of each crowd's outer sets do, one per set and tile.
 
     ``members`` has a ``crowd``, ``set_key``, ``size`` and whether the set is in the ``core``, which
@@ -109,7 +111,8 @@ def confirm_crowds(members: DataFrame, sets: DataFrame, percent: int, part_weigh
         lookup(members, layouts, ["crowd"], "inner")
         .withColumn("part", F.expr("if(core, outer + pmod(set_key, inner), pmod(set_key, outer))"))
         .withColumn("met", F.expr("explode(sequence(0, outer + if(core, 0, inner) - 1))"))
-        .withColumns({"outer_part": F.least("part", "met"), "other_part": F.greatest("part", "met")})
+        .withColumn("outer_part", F.least("part", "met"))
+        .withColumn("other_part", F.greatest("part", "met"))
         .select(*_TILE, "part", "set_key", "size")
     )
     return (

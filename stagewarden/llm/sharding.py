@@ -69,7 +69,7 @@ def _edges(nodes: DataFrame) -> DataFrame:
 
 
 def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    """Per linked node: its ``shard`` and ``cut`` edges, the shard ``wanted`` and the ``gain`` there.
+    """Per linked node: its ``shard`` and ``cut`` edges, the shard ``wanted`` and its ``gain``.
 
     A node ``leads`` if most of its neighbours have higher numbers. Leaders and followers move in
     different rounds, or the two ends of an edge would swap places for ever.

@@ -40,7 +40,7 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _total(vectors: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of a matrix ``term`` over all batches. Each of its rows is added up in its own task."""
+    """The sum of a matrix ``term`` over all batches. Its rows are added up side by side."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = term(np.empty((0, width)))
@@ -127,7 +127,9 @@ class Whitening:
         return F.arrow_udf(project, "array<double>")(fitting.cast("array<double>"))
 
 
-def fit_whitening(rows: DataFrame, vector: Column | str, components: int | None = None) -> Whitening:
+def fit_whitening(
+    rows: DataFrame, vector: Column | str, components: int | None = None
+) -> Whitening:
     """Find up to ``components`` principal components of the :func:`moments` of all rows.
 
     Null and empty vectors, those with a null or non-finite entry and those of an unusual length are

@@ -44,7 +44,8 @@ def plain_collocations(counts, min_count):
             for (other, longer), count in candidates.items()
             if 100 * count >= 80 * a
         ):
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            places = range(1, len(words))
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in places]
             weakest = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
             yield lang, phrase, a, *weakest, counts[lang, ()], 2_000_000 * a // sum(weakest)
 
@@ -94,7 +95,8 @@ def test_counts_are_exact_across_spills_rare_words_and_odd_rows(spark, corpus):
     found = phrase_counts.count_phrases(texts_of(spark, rows), 4, 2, task_keys=20_000).toArrow()
     langs, words, counts = (column.to_pylist() for column in found.columns)
     expected = {key: count for key, count in plain_counts(rows, 4).items() if count >= 2}
-    assert len(found) == len(expected) and dict(zip(zip(langs, map(tuple, words)), counts)) == expected
+    assert len(found) == len(expected)
+    assert dict(zip(zip(langs, map(tuple, words)), counts)) == expected
 
 
 def test_scores_fragments_and_ties_match_plain_python(spark, corpus):

@@ -212,7 +212,7 @@ def test_the_commonest_value_of_each_text_and_the_least_in_a_tie(texts):
 def test_positions_order_the_sequences_and_padding_completes_them(spark, tokenizer_file):
     docs = documents(spark, [(n, f"text {n} " * (1 + n % 7)) for n in range(100, 200)])
     pieces = pack_by_retrieval(docs, tokenizer_file, 1, 64, position=-F.col("doc_id"))
-    openers = [doc_id for _, doc_id in tuples_of(pieces.where("offset = 0"), "sequence_id", "doc_id")]
+    openers = [row[1] for row in tuples_of(pieces.where("offset = 0"), "sequence_id", "doc_id")]
     assert len(openers) > 10 and openers == sorted(openers, reverse=True)
     joined = defaultdict(bytes)
     for sequence, _, ids in tuples_of(pieces, "sequence_id", "offset", "ids"):

@@ -94,7 +94,8 @@ def test_directions_without_variance_are_no_components(spark, tmp_path, vectors,
 
 
 def test_the_sample_matches_lapack_and_exact_integers(spark, sample_dir):
-    stored = tuples_of(spark.read.parquet(f"{sample_dir}/embeddings.parquet"), "vec_id", "embedding")
+    table = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
+    stored = tuples_of(table, "vec_id", "embedding")
     grid = {n: tuple(math.floor(64 * entry) + 1_000_000 for entry in v) for n, v in stored}
     fit = np.array(sorted(set(grid.values())))
     covariance = np.cov(fit.T, bias=True)
