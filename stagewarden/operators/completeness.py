@@ -36,16 +36,18 @@ def id_sightings(landing: Landing, numbered: DataFrame) -> DataFrame:
         f"'{COMMITS}'": _COMMIT_IDS.entries(landing["commit_pages"]),
         "lower(stage) || '_items'": _IDS.entries(item_pages),
     }
+    details, changes = landing["operation_details"], landing["commit_changes"]
     requested = {
-        f"'{OPERATIONS}'": landing["operation_details"].withColumnRenamed("operation_id", "entry_id"),
-        f"'{COMMITS}'": landing["commit_changes"].withColumnRenamed("commit_id", "entry_id"),
+        f"'{OPERATIONS}'": details.withColumnRenamed("operation_id", "entry_id"),
+        f"'{COMMITS}'": changes.withColumnRenamed("commit_id", "entry_id"),
     }
     mentions = stack(
         rows.selectExpr("scan_id", f"{name} AS list_name", "entry_id", f"{entries} AS entries")
         for entries, sources in ((1, listed), (0, requested))
         for name, rows in sources.items()
     )
-    counted = mentions.groupBy("scan_id", "list_name", "entry_id").agg(*named(entries="sum(entries)"))
+    per_id = mentions.groupBy("scan_id", "list_name", "entry_id")
+    counted = per_id.agg(F.sum("entries").alias("entries"))
     places = numbered.select("scan_id", "triplet_name", "scan_number")
     return lookup(counted, places, ["scan_id"], "inner")
 

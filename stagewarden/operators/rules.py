@@ -143,7 +143,7 @@ def _apply_downstream_rule(names: DataFrame) -> DataFrame:
 
 
 def _without_copies(dev_rows: DataFrame) -> DataFrame:
-    """Drop the second sight of an entry, in the shuffle and sort that the last join needs anyway."""
+    """Drop the copies of an entry, in the shuffle and sort that the last join needs anyway."""
     entry = F.struct("response_id", "entry_pos")
     listed = Window.partitionBy(*NAME_GROUP, "salt").orderBy("response_id", "entry_pos")
     is_copy = F.lag(entry).over(listed).eqNullSafe(entry)

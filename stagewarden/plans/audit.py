@@ -89,11 +89,9 @@ class Audit:
         return cls(landing, usable, responses, policy)
 
     @classmethod
-    def of_current_scans(
-        cls, landing: Landing, policy: Policy = DEFAULT_POLICY, among: DataFrame | None = None
-    ) -> Audit:
-        """The newest usable scan of each triplet, of all manifests or ``among`` some."""
-        current = newest_scans(usable_scans(scan_verdicts(landing, among)))
+    def of_current_scans(cls, landing: Landing, policy: Policy = DEFAULT_POLICY) -> Audit:
+        """The newest usable scan of each triplet."""
+        current = newest_scans(usable_scans(scan_verdicts(landing)))
         return cls.of_selection(landing, current, policy)
 
     @cached_property

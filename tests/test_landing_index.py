@@ -64,7 +64,8 @@ def test_files_that_are_replaced_or_gone_no_longer_count(spark, tmp_path, output
     add_scan(Fleet(), 1, "a").land(tmp_path / "mended")
     add_scan(Fleet(), 2, "b").land(tmp_path / "other")
     assert verdicts("first") == [(1, "aborted")]
-    (broken,), (mended,) = (response_files(tmp_path / f, "commit_pages") for f in ("first", "mended"))
+    (broken,) = response_files(tmp_path / "first", "commit_pages")
+    (mended,) = response_files(tmp_path / "mended", "commit_pages")
     broken.write_bytes(mended.read_bytes())
     assert verdicts("first") == [(1, "usable")]
     assert verdicts("other") == [(2, "usable")]
