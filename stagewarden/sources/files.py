@@ -25,11 +25,12 @@ def file_identity() -> list[Column]:
     return [key.alias(FILE_KEY), path.alias("path")]
 
 
-def list_files(table: Folder) -> DataFrame:
-    """The :func:`file_identity` of every file that the table has now. No file is opened."""
-    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(table.path).select(*file_identity())
-    return files.coalesce(table.spark.sparkContext.defaultParallelism)
+def list_files(*tables: Folder) -> DataFrame:
+    """The :func:`file_identity` of every file that the tables have now. No file is opened."""
+    spark = tables[0].spark
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table.path for table in tables]).select(*file_identity())
+    return files.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def literal_paths(paths: Iterable[str]) -> list[str]:

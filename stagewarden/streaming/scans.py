@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from stagewarden.jobs.landing_index import LandingIndex
+from stagewarden.jobs.logs import known_promotions
 from stagewarden.jobs.publishing import publish, published_summaries, write_current_summaries
 from stagewarden.operators.publication import due_on_arrival
 from stagewarden.operators.scans import (
@@ -55,10 +56,12 @@ def refresh_on_arrival(
     warehouse = Warehouse(output_folder(spark, output_dir), schema_name)
 
     def refresh(manifests: DataFrame, _micro_batch: int) -> None:
-        index, manifests = LandingIndex(data_dir, warehouse.folder), materialize(manifests, spark)
-        usable = usable_scans(detailed_verdicts(manifests, of_scans(index.outline, manifests)))
-        arrivals = newer_than(newest_scans(usable), warehouse.read(PUBLISHED_SCANS))
-        publish(warehouse, index, due_on_arrival(arrivals), policy)
+        index = LandingIndex(data_dir, warehouse.folder)
+        with known_promotions(index, policy) as promotions_of:
+            arrived = materialize(manifests, spark)
+            usable = usable_scans(detailed_verdicts(arrived, of_scans(index.outline, arrived)))
+            newer = newer_than(newest_scans(usable), warehouse.read(PUBLISHED_SCANS))
+            publish(warehouse, index, due_on_arrival(newer), promotions_of, policy)
         write_current_summaries(warehouse)
 
     manifests = stream_table(spark, data_dir, "scan_runs", files_per_batch)
