@@ -29,6 +29,32 @@ def test_each_reply_is_an_example_with_its_context(spark):
     assert tuples_of(whole.selectExpr("n_turns", "loss_end - loss_start")) == [(1, 0), (5, 0)]
 
 
+def escaped_by_hand(text):
+    def opens_control_string(at):
+        return (text[at] + text[at + 1 :].lstrip("\\")).startswith(chat.CONTROL_STRINGS)
+
+    return "".join(sign + "\\" * opens_control_string(at) for at, sign in enumerate(text))
+
+
+def test_random_conversations_equal_formatting_every_prefix_by_hand(spark):
+    rng, rows, expected = random.Random(7), [], []
+    fragments = [*chat.CONTROL_STRINGS, "INST]", "/s>", *"<[\\ é😀\n"]
+    for conv_id in range(80):
+        transcript = ""
+        for turn in range(rng.randrange(9)):
+            role = rng.choice(["user", "assistant", "assistant", "system", "<s>", None])
+            text = "".join(rng.choices(fragments, k=rng.randrange(6)))
+            rows.append((conv_id, 10 * turn, role, text or None))
+            context = f"{transcript}<|role|>{escaped_by_hand(role or '')}<|text|>"
+            answered = context + escaped_by_hand(text)
+            transcript = answered + "</s>"
+            if role == "assistant":
+                expected.append((conv_id, turn + 1, transcript, len(context), len(answered)))
+    rng.shuffle(rows)
+    examples = chat.expand_conversations(turns(spark, rows))
+    assert tuples_of(examples, "conv_id", "n_turns", "text", "loss_start", "loss_end") == expected
+
+
 def test_escaping_hides_every_control_string_and_is_reversible(spark):
     rng = random.Random(2)
     fragments = [*chat.CONTROL_STRINGS, *(text[1:] for text in chat.CONTROL_STRINGS), *"<[\\\\$\n"]

@@ -1,5 +1,6 @@
 """Mixing sources along their schedules."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -31,6 +32,36 @@ def shared_out(sizes, weights):
         targets |= {source: 3 * sizes[source] for source in full}
 
 
+def moment_of(share, weights):
+    """When a schedule has demanded that share of its total, by numerical integration."""
+    moments = np.linspace(0, 1, 60_001)
+    heights = np.interp(moments, np.linspace(0, 1, len(weights)), weights)
+    areas = np.append(0, np.cumsum(heights[1:] + heights[:-1]))
+    return np.interp(share * areas[-1], areas, moments)
+
+
+def test_every_position_equals_reading_the_queues_one_document_at_a_time(spark):
+    rng = random.Random(3)
+    weights = {"bulk": [7.0, 5.0, 3.0], "flat": [2.0], "rare": [0.0, 1.0, 0.5, 9.0]}
+    sources = rng.choices(list(weights), [20, 4, 1], k=300)
+    rows = [(number, "w " * rng.randrange(30), source) for number, source in enumerate(sources)]
+    docs = documents(spark, rows)
+    sized = docs.withColumn("size", F.expr("length(text) DIV 2"))
+    queue = tuples_of(sized.selectExpr("xxhash64(0, doc_id, size)", "doc_id", "size", "source"))
+    sizes = {name: sum(size for *_, size, source in queue if source == name) for name in weights}
+    targets = shared_out(sizes, {"bulk": 5, "flat": 2, "rare": 2})
+    expected, read = defaultdict(list), defaultdict(int)
+    for _, doc_id, size, source in queue * 3:
+        share = (read[source] + size / 2) / targets[source]
+        read[source] += size
+        if size and share < 1:
+            expected[doc_id].append(moment_of(share, weights[source]))
+
+    plan = tuples_of(plan_curriculum(docs, schedules(spark, **weights)), "row.doc_id", "positions")
+    assert plan == [(doc_id, pytest.approx(expected[doc_id], abs=1e-6)) for doc_id, *_ in rows]
+    assert {len(positions) for _, positions in plan} == {0, 1, 2, 3}
+
+
 def test_targets_are_capped_shared_again_and_met(spark, tmp_path):
     counts = {"A": 2, "B": 400, "Z": 30, "a": 60, "é": 24, None: 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
@@ -74,6 +105,17 @@ def test_the_plan_does_not_depend_on_partitions(spark):
     assert plan(1) == plan(5)
 
 
+def test_rows_of_one_id_and_size_share_the_same_positions_under_any_partitions(spark):
+    def positions(partitions):
+        docs = documents(spark, [(n % 5, f"text {n}") for n in range(60)], partitions)
+        planned = plan_curriculum(docs, schedules(spark, web=[3.0, 1.0]))
+        return tuples_of(training_order(planned), "row.doc_id", "position")
+
+    together = positions(1)
+    assert together == positions(7)
+    assert len(set(together)) == 60
+
+
 def test_odd_rows_are_each_taken_once_at_natural_weights(spark):
     docs = documents(spark, ODD_DOCUMENTS).withColumn("source", F.lit(None).cast("string"))
     mixed = mix_sources(docs, cycle_schedules(docs, [[1.0]]))

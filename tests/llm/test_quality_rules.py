@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from stagewarden.llm import queries
 from stagewarden.llm.isolation_forest import IsolationForest
 from stagewarden.llm.quality_rules import (
+    AnomalyRule,
     apply_quality_rules,
     calibrate_anomaly_rule,
     rule_statistics,
@@ -40,6 +41,64 @@ def test_statistics_equal_plain_counting(texts):
     assert list(zip(*(statistics[name] for name in BASE))) == list(map(counted, texts))
 
 
+def path_length(forest, tree, point, node=1):
+    """The expected steps of one point in one tree, node by node."""
+    if node >= forest.steps.shape[1]:
+        return 0
+    value = point[forest.features[tree, node]]
+    low, high = forest.lows[tree, node], forest.highs[tree, node]
+    outside = max(low - value, value - high, 0)
+    cut_off = outside / (high - low + outside) if outside else 0
+    rest = path_length(forest, tree, point, 2 * node + int(value > forest.splits[tree, node]))
+    return forest.steps[tree, node] + (1 - cut_off) * rest
+
+
+def isolation_depth(forest, tree, point, company):
+    """The steps that set a point of the sample apart, by splitting the sample itself again."""
+    node, depth = 1, 0
+    while len(company) > 1 and 2 * node < forest.steps.shape[1]:
+        feature, split = forest.features[tree, node], forest.splits[tree, node]
+        right = point[feature] > split
+        company = [other for other in company if (other[feature] > split) == right]
+        node, depth = 2 * node + int(right), depth + 1
+    return depth + sum(2 / count for count in range(2, len(company) + 1))
+
+
+def test_anomalies_equal_walking_every_tree():
+    rng = np.random.default_rng(5)
+    points = np.column_stack([rng.normal(size=50), rng.integers(3, size=50), np.ones(50)])
+    strangers = rng.normal(1, 2, size=(30, 3))
+    forest = IsolationForest.grow(points, trees=12)
+
+    def score(lengths):
+        return 2 ** -(np.mean(lengths) / sum(2 / count for count in range(2, 51)))
+
+    own = [[isolation_depth(forest, tree, point, points) for tree in range(12)] for point in points]
+    other = [[path_length(forest, tree, point) for tree in range(12)] for point in strangers]
+    assert forest.anomaly(points) == pytest.approx(list(map(score, own)))
+    assert forest.anomaly(strangers) == pytest.approx(list(map(score, other)))
+
+
+def test_no_threshold_makes_fewer_errors_and_a_new_rule_replaces_the_verdicts(spark):
+    rng = random.Random(6)
+    noise = [rng.randrange(40) if number % 3 == 0 else 0 for number in range(240)]
+    texts = [prose(rng, 120).replace(" ", "# ", symbols) for symbols in noise]
+    good = [(symbols < 10) != (rng.random() < 0.05) for symbols in noise]
+    statistics = rule_statistics(documents(spark, enumerate(texts)))
+    rule = calibrate_anomaly_rule(statistics, labels(spark, enumerate(map(int, good))))
+    verdicts = apply_quality_rules(statistics, rule)
+    judged = tuples_of(verdicts, "doc_id", "anomaly", "kept")
+    errors = [
+        sum((anomaly < step / 1000) != good[doc_id] for doc_id, anomaly, _ in judged)
+        for step in range(1002)
+    ]
+    assert 0 < sum(kept != good[doc_id] for doc_id, _, kept in judged) == min(errors) < errors[-1]
+
+    lenient = apply_quality_rules(verdicts, AnomalyRule(rule.forest, np.inf))
+    assert lenient.columns == verdicts.columns
+    assert lenient.where("kept").count() == len(texts)
+
+
 def test_points_grow_more_anomalous_with_distance_even_beyond_the_sample():
     points = np.column_stack([np.random.default_rng(0).normal(size=2000), np.zeros(2000)])
     probes = np.array([[0, 0], [2.5, 0], [6, 0], [60, 0], [0, 1]], float)
