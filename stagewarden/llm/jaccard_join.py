@@ -25,6 +25,7 @@ from stagewarden.llm.arrays import from_lists
 from stagewarden.llm.columns import or_empty, whole_row
 from stagewarden.llm.jaccard_blocks import TILE, cores, homes_of, prefix_blocks, tile_seats
 from stagewarden.llm.prefix_tree import lowest_bit, ordered_sets, similar_sets
+from stagewarden.llm.screening import split_by_screen
 from stagewarden.llm.shingles import describe_sets, hot_shingles, shared_tokens
 from stagewarden.session import setting, shuffle_partitions
 from stagewarden.storage.scratch import materialize, materialize_result
@@ -172,8 +173,19 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 75, **tuning:
 def drop_near_duplicates(
     docs: DataFrame, n: int = 5, percent: int = 75, **tuning: int
 ) -> DataFrame:
-    """One row per component of :func:`jaccard_components`, that of its id, columns unchanged."""
-    leaders = _stored_links(docs, n, percent, **tuning).where("leads").select("row_key").distinct()
+    """One row per component of :func:`jaccard_components`, that of its id, columns unchanged.
+
+    Of rows with the same id and text one stays. A bounded filter picks out the rows that may have
+    to go, and the texts of all others pass without a shuffle.
+    """
+    contested = materialize(
+        _stored_links(docs, n, percent, **tuning)
+        .groupBy("row_key")
+        .agg(F.bool_or("leads").alias("leads"), F.count("*").alias("repeats"))
+        .where("NOT leads OR repeats > 1")
+    )
+    suspects, clear = split_by_screen(docs.select(whole_row(), _row_key()), contested, "row_key")
     repeats = F.row_number().over(Window.partitionBy("row_key").orderBy("row.doc_id"))
-    once = docs.select(whole_row(), _row_key()).withColumn("repeat", repeats).where("repeat = 1")
-    return once.join(leaders, "row_key", "left_semi").select("row.*")
+    once = suspects.withColumn("repeat", repeats).where("repeat = 1")
+    leaders = once.join(contested.where("NOT leads"), "row_key", "left_anti")
+    return clear.select("row").union(leaders.select("row")).select("row.*")

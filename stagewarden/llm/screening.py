@@ -1,13 +1,26 @@
-"""Keeps wide rows that a join would drop from being shuffled first."""
+"""Keeps wide rows that a join would not match from being shuffled first."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter has at most so many longs, which bounds its broadcast.
 FILTER_WORDS = 1 << 20
 
+_WORKING_COLUMNS = ("_word", "_bits")
+
+
+def _meet_screen(
+    rows: DataFrame, wanted: DataFrame, key: str, how: str
+) -> tuple[DataFrame, Column]:
+    """The rows joined to their word of the filter, and whether their own bit is set in it."""
+    word = F.expr(f"pmod(xxhash64({key} >> 6), {FILTER_WORDS})")
+    bit = F.expr(f"1L << int({key} & 63)")
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    met = rows.join(F.broadcast(screen), word == F.col("_word"), how)
+    return met, F.col("_bits").bitwiseAND(bit) != 0
+
 
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose long ``key`` is in ``wanted`` and some others, without a shuffle of ``rows``.
@@ -15,8 +28,12 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The others become many as the wanted keys near the bits of the filter. That changes only the
     cost of the exact join that must follow.
     """
-    word = F.expr(f"pmod(xxhash64({key} >> 6), {FILTER_WORDS})")
-    bit = F.expr(f"1L << int({key} & 63)")
-    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    met = rows.join(F.broadcast(screen), word == F.col("_word"))
-    return met.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+    met, is_set = _meet_screen(rows, wanted, key, "inner")
+    return met.where(is_set).drop(*_WORKING_COLUMNS)
+
+
+def split_by_screen(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`screened`, and the rest, whose ``key`` is surely not in ``wanted``."""
+    met, is_set = _meet_screen(rows, wanted, key, "left")
+    suspects, clear = met.where(is_set), met.where(~is_set.eqNullSafe(True))
+    return suspects.drop(*_WORKING_COLUMNS), clear.drop(*_WORKING_COLUMNS)
