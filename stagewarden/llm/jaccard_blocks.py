@@ -12,17 +12,18 @@ throughout, so a huge group of near copies costs work in proportion to its size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup
+from stagewarden.llm.tiles import PARTS, seats_in_tiles
 from stagewarden.storage.scratch import materialize
 
 # A set weighs at least this many tokens, so that a tile of short sets is bounded too.
 MIN_WEIGHT = 512
 
 BLOCK = ("by_token", "block")
-TILE = (*BLOCK, "stored_part", "probe_part")
+TILE = (*BLOCK, *PARTS)
 
 
 def prefix_blocks(candidates: DataFrame, percent: int) -> DataFrame:
@@ -109,37 +110,6 @@ def _seats(members: DataFrame, homes: DataFrame, core: DataFrame) -> DataFrame:
 def tile_seats(
     members: DataFrame, homes: DataFrame, core: DataFrame, part_weight: int
 ) -> DataFrame:
-    """The columns of ``TILE``, ``set_key``, ``home`` and ``part``: one row per set and tile.
-
-    A block is cut into parts of about ``part_weight`` tokens, active ones first. A tile pairs an
-    active part with itself or a later one.
-    """
-
-    def parts(chosen: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / part_weight)
-        return F.least(needed, F.count_if(chosen))
-
-    seats, passive = materialize(_seats(members, homes, core)), F.col("passive")
-    blocks = (
-        seats.groupBy(*BLOCK)
-        .agg(
-            parts(~passive).alias("active_parts"),
-            parts(passive).alias("passive_parts"),
-            F.count("*").alias("seats"),
-        )
-        .where("active_parts > 0 AND seats > 1")
-    )
-    part = "IF(passive, active_parts + pmod(set_key, passive_parts), pmod(set_key, active_parts))"
-    partners = "sequence(0, active_parts + IF(passive, 0, passive_parts) - 1)"
-    return (
-        lookup(seats, blocks, BLOCK, "inner")
-        .selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
-        .selectExpr(
-            *BLOCK,
-            "least(part, partner) AS stored_part",
-            "greatest(part, partner) AS probe_part",
-            "set_key",
-            "home",
-            "part",
-        )
-    )
+    """One row per set and tile of a block, with its ``home``. Weights count tokens."""
+    seats = seats_in_tiles(materialize(_seats(members, homes, core)), BLOCK, part_weight)
+    return seats.drop("passive", "weight")

@@ -23,11 +23,12 @@ from stagewarden.algorithms.graphs import connected_components
 from stagewarden.algorithms.joins import lookup
 from stagewarden.llm.arrays import from_lists
 from stagewarden.llm.columns import or_empty, whole_row
-from stagewarden.llm.jaccard_blocks import TILE, cores, homes_of, prefix_blocks, tile_seats
+from stagewarden.llm.jaccard_blocks import BLOCK, TILE, cores, homes_of, prefix_blocks, tile_seats
 from stagewarden.llm.prefix_tree import lowest_bit, ordered_sets, similar_sets
 from stagewarden.llm.screening import split_by_screen
 from stagewarden.llm.shingles import describe_sets, hot_shingles, shared_tokens
-from stagewarden.session import setting, shuffle_partitions
+from stagewarden.llm.tiles import by_tile
+from stagewarden.session import setting
 from stagewarden.storage.scratch import materialize, materialize_result
 
 # A linked set, some set of the same component, and the documents of other sets that it links to.
@@ -79,10 +80,7 @@ def _search_tiles(seats: DataFrame, candidates: DataFrame, percent: int) -> Data
 
     seat = F.struct("part", "set_key", "home", "size", "copies", "tokens")
     return (
-        seats.join(candidates, "set_key")
-        # A tile costs far more than its bytes suggest, so Spark must not merge these tasks.
-        .repartition(shuffle_partitions(seats.sparkSession), *TILE)
-        .groupBy(*TILE)
+        by_tile(seats.join(candidates, "set_key"), BLOCK)
         .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
         .mapInArrow(search, ", ".join(f"{name} long" for name in _TIES))
     )

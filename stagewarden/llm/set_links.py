@@ -11,14 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup
 from stagewarden.llm.arrays import find, from_bytes, owners_of
-from stagewarden.session import shuffle_partitions
+from stagewarden.llm.tiles import PARTS, by_tile, seats_in_tiles
 
 _LINK_COLUMNS, _LINK_SCHEMA = ("set_key", "partner"), "set_key long, partner long"
-_TILE = ("crowd", "outer_part", "other_part")
 
 # What a set weighs besides its shingles, which bounds the sets in a part.
 _SET_WEIGHT = 256
@@ -81,7 +79,7 @@ def _roots(nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Compare the two parts of a tile, and tie each linked set to one set of its component."""
     parts, keys, sizes = (tile[name].to_numpy() for name in ("part", "set_key", "size"))
-    outer, other = (np.flatnonzero(parts == tile[name][0].as_py()) for name in _TILE[1:])
+    outer, other = (np.flatnonzero(parts == tile[name][0].as_py()) for name in PARTS)
     overlaps = _overlaps(*(tile["shingles"].take(side).combine_chunks() for side in (outer, other)))
     rows, columns = np.nonzero(_similar(overlaps, sizes[outer, None] + sizes[other], percent))
     roots = _roots(len(tile), outer[rows], other[columns])
@@ -98,27 +96,7 @@ def confirm_crowds(
     is known to be connected. Each outer set is compared with all sets of its crowd, so the work is
     linear in a crowd that is nearly all core. A task holds two parts of about ``part_weight``.
     """
-
-    def parts(chosen: str) -> str:
-        return f"nvl(ceil(sum(size + {_SET_WEIGHT}) FILTER (WHERE {chosen}) / {part_weight}), 0)"
-
-    layouts = (
-        members.groupBy("crowd")
-        .agg(F.expr(parts("NOT core")).alias("outer"), F.expr(parts("core")).alias("inner"))
-        .where("outer > 0")
-    )
-    seats = (
-        lookup(members, layouts, ["crowd"], "inner")
-        .withColumn("part", F.expr("if(core, outer + pmod(set_key, inner), pmod(set_key, outer))"))
-        .withColumn("met", F.expr("explode(sequence(0, outer + if(core, 0, inner) - 1))"))
-        .withColumn("outer_part", F.least("part", "met"))
-        .withColumn("other_part", F.greatest("part", "met"))
-        .select(*_TILE, "part", "set_key", "size")
-    )
-    return (
-        seats.join(sets, "set_key")
-        # A tile costs far more than its bytes suggest, so Spark must not merge these tasks.
-        .repartition(shuffle_partitions(sets.sparkSession), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _link_tile(tile, percent), _LINK_SCHEMA)
-    )
+    weighed = members.selectExpr("*", "core AS passive", f"size + {_SET_WEIGHT} AS weight")
+    seats = seats_in_tiles(weighed, ["crowd"], part_weight).drop("core", "passive", "weight")
+    tiles = by_tile(seats.join(sets, "set_key"), ["crowd"])
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, percent), _LINK_SCHEMA)
