@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The size of what ``bitmap_construct_agg`` builds.
+BITMAP_BYTES = 4096
+BITMAP_BITS = 8 * BITMAP_BYTES
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -31,6 +35,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def is_bit_set(bitmap: Column, bit: Column) -> Column:
+    """Whether ``bitmap_construct_agg`` was given ``bit``; null without a bitmap."""
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10)
+    return F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested constant of any length, sent to the JVM in one call."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

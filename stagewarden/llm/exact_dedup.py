@@ -15,16 +15,16 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
-from stagewarden.llm.columns import WHITE_SPACE, or_empty, whole_row
+from stagewarden.llm.columns import BITMAP_BITS, BITMAP_BYTES, WHITE_SPACE, is_bit_set, or_empty
+from stagewarden.llm.dropping import drop_documents
 from stagewarden.storage.scratch import materialize
 
 # All cells of a text lie in one block, which is one of Spark's 4 KiB bitmaps.
-BLOCK_BYTES = 4096
-BLOCK_CELLS = 8 * BLOCK_BYTES
+BLOCK_BYTES, BLOCK_CELLS = BITMAP_BYTES, BITMAP_BITS
 # With these, about one text in 1,400 without a copy is taken for repeated.
 PROBES = 3
 CELLS_PER_ROW = 32
@@ -43,11 +43,6 @@ def _probe(number: int, choices: int) -> Column:
     return F.pmod(F.xxhash64("text_sha256", F.lit(number)), F.lit(choices))
 
 
-def _is_set(bitmap: Column, cell: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(cell, 3).cast("int") + 1, 1)), 16, 10)
-    return F.getbit(byte.cast("int"), (cell % 8).cast("int")) == 1
-
-
 def split_possible_repeats(
     rows: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> tuple[DataFrame, DataFrame]:
@@ -81,29 +76,24 @@ def split_possible_repeats(
         # The test would compute the digest once more, so it is left out where all rows pass it.
         due = rows.where(block.between(first, first + span - 1)) if blocks > span else rows
         tested = due.join(F.broadcast(bitmaps), folded(block) == bitmaps.block, "left")
-        all_set = reduce(and_, (_is_set(bitmaps.bitmap, cell) for cell in cells))
+        all_set = reduce(and_, (is_bit_set(bitmaps.bitmap, cell) for cell in cells))
         suspect = F.coalesce(all_set, F.lit(False))
         suspects.append(tested.where(suspect).select(rows["*"]))
         singles.append(tested.where(~suspect).select(rows["*"]))
     return stack(suspects), stack(singles)
 
 
-def _precedence(doc_id: Column, text: Column, last_resort: Column) -> Column:
-    """Sorts the row that stays before its copies."""
-    return F.struct(
-        (-F.length(or_empty(text))).alias("shortness"),
-        doc_id.isNull().alias("nameless"),
-        doc_id.alias("doc_id"),
-        last_resort.alias("last_resort"),
-    )
-
+def _with_best_copy(docs: DataFrame, last_resort: Column, max_filter_bytes: int) -> DataFrame:
+    """Per row: ``text_sha256``, ``group_size``, its ``own`` precedence and its group's ``best``.
 
-def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
-
-    Texts are read once, whole. Other columns are ignored, and no rows give no rows.
+    ``last_resort`` settles ties, and must differ between any two rows.
     """
-    precedence = _precedence(F.col("doc_id"), F.col("text"), F.monotonically_increasing_id())
+    precedence = F.struct(
+        (-F.length(or_empty("text"))).alias("shortness"),
+        F.isnull("doc_id").alias("nameless"),
+        "doc_id",
+        last_resort.alias("last_resort"),
+    )
     rows = materialize(
         docs.select(text_digest("text").alias("text_sha256"), precedence.alias("own"))
     )
@@ -112,28 +102,33 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
         F.min("own").alias("best"), F.count("*").alias("group_size")
     )
     alone = singles.withColumns({"best": F.col("own"), "group_size": F.lit(1).cast("long")})
-    return (
-        lookup(suspects, groups, ["text_sha256"])
-        .unionByName(alone)
-        .select(
-            "own.doc_id",
-            F.col("best.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("own.last_resort") == F.col("best.last_resort")).alias("kept"),
-            "text_sha256",
-        )
+    return lookup(suspects, groups, ["text_sha256"]).unionByName(alone)
+
+
+def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """Per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    Texts are read once, whole. Other columns are ignored, and no rows give no rows.
+    """
+    return _with_best_copy(docs, F.monotonically_increasing_id(), max_filter_bytes).select(
+        "own.doc_id",
+        F.col("best.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("own.last_resort") == F.col("best.last_resort")).alias("kept"),
+        "text_sha256",
     )
 
 
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that stay, with all their columns unchanged. No rows give no rows.
 
-    Spark picks each task's best row per text before the shuffle, so even a group that holds
-    most of the corpus sends one row per task.
+    Each text is hashed once and none is shuffled: the filter works on the digests, and
+    :func:`drop_documents` then leaves out the rows that have lost.
     """
-    rows = docs.select(whole_row(), text_digest("text").alias("text_sha256"))
-    suspects, singles = split_possible_repeats(rows, max_filter_bytes)
-    precedence = _precedence(F.col("row.doc_id"), F.col("row.text"), F.xxhash64("row.text"))
-    place = F.row_number().over(Window.partitionBy("text_sha256").orderBy(precedence))
-    best = suspects.withColumn("place", place).where("place = 1")
-    return singles.select("row").union(best.select("row")).select("row.*")
+
+    def copies(rows: DataFrame) -> DataFrame:
+        last_resort = F.struct(F.xxhash64("text").alias("spelling"), "place")
+        compared = _with_best_copy(rows, last_resort, max_filter_bytes)
+        return compared.where("group_size > 1 AND own != best").select("own.last_resort.place")
+
+    return drop_documents(docs, copies, max_filter_bytes)

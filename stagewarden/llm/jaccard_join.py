@@ -16,16 +16,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.graphs import connected_components
 from stagewarden.algorithms.joins import lookup
 from stagewarden.llm.arrays import from_lists
-from stagewarden.llm.columns import or_empty, whole_row
+from stagewarden.llm.columns import or_empty
+from stagewarden.llm.dropping import drop_documents
 from stagewarden.llm.jaccard_blocks import BLOCK, TILE, cores, homes_of, prefix_blocks, tile_seats
 from stagewarden.llm.prefix_tree import lowest_bit, ordered_sets, similar_sets
-from stagewarden.llm.screening import split_by_screen
 from stagewarden.llm.shingles import describe_sets, hot_shingles, shared_tokens
 from stagewarden.llm.tiles import by_tile
 from stagewarden.session import setting
@@ -173,17 +173,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row per component of :func:`jaccard_components`, that of its id, columns unchanged.
 
-    Of rows with the same id and text one stays. A bounded filter picks out the rows that may have
-    to go, and the texts of all others pass without a shuffle.
+    Of rows with the same id and text one stays. No text is shuffled; see :func:`drop_documents`.
     """
-    contested = materialize(
-        _stored_links(docs, n, percent, **tuning)
-        .groupBy("row_key")
-        .agg(F.bool_or("leads").alias("leads"), F.count("*").alias("repeats"))
-        .where("NOT leads OR repeats > 1")
-    )
-    suspects, clear = split_by_screen(docs.select(whole_row(), _row_key()), contested, "row_key")
-    repeats = F.row_number().over(Window.partitionBy("row_key").orderBy("row.doc_id"))
-    once = suspects.withColumn("repeat", repeats).where("repeat = 1")
-    leaders = once.join(contested.where("NOT leads"), "row_key", "left_anti")
-    return clear.select("row").union(leaders.select("row")).select("row.*")
+
+    def followers(rows: DataFrame) -> DataFrame:
+        contested = (
+            _stored_links(rows, n, percent, **tuning)
+            .groupBy("row_key")
+            .agg(F.bool_or("leads").alias("leads"), F.count("*").alias("repeats"))
+            .where("NOT leads OR repeats > 1")
+        )
+        met = materialize(lookup(rows.select(_row_key(), "place"), contested, ["row_key"], "inner"))
+        leaders = met.where("leads").groupBy("row_key").agg(F.min("place").alias("place"))
+        return met.join(leaders, "place", "left_anti")
+
+    return drop_documents(docs, followers)

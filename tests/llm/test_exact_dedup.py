@@ -53,6 +53,13 @@ def test_odd_rows_keep_one_row_per_text_with_all_its_columns(spark):
     assert set(tuples_of(kept)) <= set(tuples_of(docs))
 
 
+def test_dropping_hashes_no_text_again(spark, capsys):
+    kept = drop_exact_copies(documents(spark, [(1, "ab"), (2, "a b"), (3, "c")]))
+    kept.explain()
+    assert "sha2(" not in capsys.readouterr().out
+    assert tuples_of(kept, "doc_id") == [(2,), (3,)]
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert mark_exact_copies(docs).count() == drop_exact_copies(docs).count() == 0

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stagewarden.llm import jaccard_join, queries, screening
+from stagewarden.llm import jaccard_join, queries
 from stagewarden.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from stagewarden.llm.prefix_tree import OrderedSet, similar_sets
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
@@ -108,25 +108,15 @@ def test_odd_rows_and_a_tie_at_the_threshold(spark):
     assert ids == [None, -5, *range(9), 20, 20, 30, 32]
 
 
-def test_a_full_filter_drops_no_leader(spark, monkeypatch):
+def test_each_leader_stays_once_among_many_copies_and_repeated_rows(spark):
     rng = random.Random(4)
     texts = [prose(rng, 12) for _ in range(200)]
     rows = [(number, rng.choice(texts)) for number in range(500)]
     rows += rows[:40]
-    monkeypatch.setattr(screening, "FILTER_WORDS", 1)
     leaders = sorted({(row["component_id"],) for row in compared_pairwise(rows)})
     assert tuples_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == leaders
 
 
-def test_rows_that_the_filter_clears_are_not_shuffled(spark):
-    rows = spark.range(0, 9000, numPartitions=3).selectExpr("id", "xxhash64(id) AS key")
-    suspects, clear = screening.split_by_screen(rows, rows.where("id % 10 = 0"), "key")
-    assert suspects.where("id % 10 = 0").count() == 900
-    assert 9000 - clear.count() == suspects.count() < 910
-    places = tuples_of(clear.selectExpr("id DIV 3000", "spark_partition_id()"))
-    assert set(places) == {(0, 0), (1, 1), (2, 2)}
-
-
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
