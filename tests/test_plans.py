@@ -79,7 +79,7 @@ def test_no_forced_broadcast_no_pairing_and_no_python(spark, plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("load_deployment_steps", 11), ("detect_violations", 23), ("violation_summary", 19)],
+    [("load_deployment_steps", 11), ("detect_violations", 11), ("violation_summary", 19)],
 )
 def test_the_shuffles_of_a_large_audit(spark, plan_of, name, shuffles):
     with as_if_large(spark):
