@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from stagewarden.algorithms.graphs import connected_components
 from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.screening import screened
 from stagewarden.llm.arrays import to_bytes, to_lists
 from stagewarden.llm.lsh_forest import may_reach, search_forest, tree_keys, trees_for
-from stagewarden.llm.screening import screened
 from stagewarden.llm.set_links import confirm_crowds, confirm_pairs
 from stagewarden.llm.shingles import shingle_sets
 from stagewarden.llm.tasks import Columns, frugal_tasks, map_chunks

@@ -46,3 +46,12 @@ def test_findings_are_the_same_when_some_scans_are_large(spark, sample_dir, monk
     monkeypatch.setattr(lanes, "LARGE_GROUP", 30)
     findings = QUERIES["detect_violations"](spark, sample_dir)
     assert_same_rows(rows_of(findings), expected_rows("detect_violations", sample_dir))
+
+
+def test_pages_of_other_scans_in_the_same_file_are_not_shuffled(spark, tmp_path, output_dir):
+    fleet = Fleet()
+    for scan_id in range(50):
+        fleet.scan(scan_id, "a", "2026-05-01", {"sales": "New"})
+    index = LandingIndex(fleet.land(tmp_path), Folder(spark, output_dir))
+    audit = index.audit(index.manifests.orderBy("scan_id").limit(2).localCheckpoint(), Policy())
+    assert rows_shuffled(spark, lambda: audit.git_status, "workspace_head") == 2
