@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewarden.jobs.incremental import append_usable_scans
+from stagewarden.jobs.incremental import append_usable_scans, start_with_usable_scans
 from stagewarden.jobs.landing_index import LandingIndex
 from stagewarden.operators.history import compare_findings
 from stagewarden.plans.audit import DEFAULT_POLICY, Policy
@@ -31,7 +31,11 @@ def _version_for(output: Folder, policy: Policy) -> AppendedTable:
     first, settings = AppendedTable(output / HISTORY), policy.settings()
     if first.ledger.state.get("policy", settings) == settings:
         return first
-    digest = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:12]
+    return _later_version(output, policy)
+
+
+def _later_version(output: Folder, policy: Policy) -> AppendedTable:
+    digest = hashlib.sha256(json.dumps(policy.settings(), sort_keys=True).encode()).hexdigest()[:12]
     return AppendedTable(output / f"{HISTORY}_{digest}")
 
 
@@ -71,5 +75,11 @@ def backfill_findings_history(
     """
     index = LandingIndex(data_dir, output_folder(spark, output_dir))
     first = AppendedTable(index.output / HISTORY)
+    if not first.exists and policy.settings() != DEFAULT_POLICY.settings():
+        later = _later_version(index.output, policy)
+        if not later.exists:
+            versions = {first: DEFAULT_POLICY, later: policy}
+            start_with_usable_scans(versions, index, lambda audit: audit.findings)
+            return compare_findings(first.read(), later.read())
     old = first.read() if first.exists else _bring_up_to_date(index, DEFAULT_POLICY)
     return compare_findings(old, _bring_up_to_date(index, policy))

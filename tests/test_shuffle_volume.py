@@ -48,6 +48,23 @@ def test_findings_are_the_same_when_some_scans_are_large(spark, sample_dir, monk
     assert_same_rows(rows_of(findings), expected_rows("detect_violations", sample_dir))
 
 
+def test_two_policies_share_the_shuffle_of_the_responses(spark, busy_dir, output_dir):
+    index = LandingIndex(busy_dir, Folder(spark, output_dir))
+    audit = index.audit(index.manifests, Policy())
+    other = replace(audit, policy=Policy(21, {"Production": "Prod"}))
+    assert rows_shuffled(spark, lambda: audit.findings.union(other.findings)) < 5 * ITEMS
+
+
+def test_a_first_backfill_makes_one_audit(spark, tmp_path, output_dir, monkeypatch):
+    audits, audit = [], LandingIndex.audit
+    monkeypatch.setattr(LandingIndex, "audit", lambda *given: audits.append(given) or audit(*given))
+    deployed = [Deployment("sales", "Prod", "2026-05-01")]
+    landed = Fleet().scan(1, "a", "2026-05-20", prod="sales", deployments=deployed).land(tmp_path)
+    compared = QUERIES["backfill_findings_history"](spark, landed, output_dir, Policy(7))
+    assert tuples_of(compared, "name_key", "old_rows", "new_rows") == [("sales", 0, 1)]
+    assert len(audits) == 1
+
+
 def test_pages_of_other_scans_in_the_same_file_are_not_shuffled(spark, tmp_path, output_dir):
     fleet = Fleet()
     for scan_id in range(50):
