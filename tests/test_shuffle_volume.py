@@ -72,3 +72,7 @@ def test_pages_of_other_scans_in_the_same_file_are_not_shuffled(spark, tmp_path,
     index = LandingIndex(fleet.land(tmp_path), Folder(spark, output_dir))
     audit = index.audit(index.manifests.orderBy("scan_id").limit(2).localCheckpoint(), Policy())
     assert rows_shuffled(spark, lambda: audit.git_status, "workspace_head") == 2
+
+
+def test_a_promotion_is_shuffled_once_by_scan_and_once_by_deployment(spark, busy_dir):
+    assert rows_shuffled(spark, lambda: QUERIES["promotion_history"](spark, busy_dir)) < 3 * ITEMS
