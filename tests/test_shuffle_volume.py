@@ -74,5 +74,11 @@ def test_pages_of_other_scans_in_the_same_file_are_not_shuffled(spark, tmp_path,
     assert rows_shuffled(spark, lambda: audit.git_status, "workspace_head") == 2
 
 
+def test_published_steps_are_joined_after_one_shuffle(spark, busy_dir, output_dir):
+    index = LandingIndex(busy_dir, Folder(spark, output_dir))
+    audit = index.audit(index.manifests, Policy())
+    assert rows_shuffled(spark, lambda: listed_facts(audit)[DEPLOYMENT_STEPS]) < 2 * ITEMS
+
+
 def test_a_promotion_is_shuffled_once_by_scan_and_once_by_deployment(spark, busy_dir):
     assert rows_shuffled(spark, lambda: QUERIES["promotion_history"](spark, busy_dir)) < 3 * ITEMS
