@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import stack
+from stagewarden.algorithms.joins import lookup, stack
+from stagewarden.algorithms.lanes import LANE, gather, plan_lanes
+from stagewarden.algorithms.screening import screened
 from stagewarden.jobs.landing_index import LandingIndex
 from stagewarden.jobs.logs import PROMOTION_SOURCES, update_promotion_log
 from stagewarden.jobs.publishing import row_counts
@@ -36,6 +40,44 @@ def _latest_manifests(*newest_first: DataFrame) -> DataFrame:
     return known
 
 
+def _by_triplet(envelopes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Gathers the responses of a triplet, whose scans repeat each other and so compress well.
+
+    Those of a large triplet are spread by their id.
+    """
+    lanes, large = plan_lanes(envelopes, "triplet_name")
+    whole = F.when(~F.col("triplet_name").isin(large), F.xxhash64("triplet_name"))
+    place = F.coalesce(whole, "response_id")
+    return lambda rows: gather(rows, place, lanes)
+
+
+def _once_each(
+    responses: DataFrame,
+    scans: DataFrame,
+    to_lanes: Callable[[DataFrame], DataFrame],
+    stored: AppendedTable | None = None,
+) -> DataFrame:
+    """One copy of each response of ``scans`` that is not ``stored``. Null is an id like any other.
+
+    Only ids meet the scans. The bodies cross one exchange, which also brings copies together.
+    """
+    scan = {"_scan": F.zeroifnull("scan_id"), "_no_scan": F.isnull("scan_id")}
+    wanted = scans.withColumns(scan).select(*scan)
+    nearby = screened(responses.withColumns(scan), wanted, "_scan")
+    ids = lookup(nearby.select("response_id", "triplet_name", *scan), wanted, [*scan], "left_semi")
+    if stored:
+        ids = stored.unseen(ids, "response_id")
+    bodies, chosen = (
+        to_lanes(rows).withColumn("_id", F.struct("response_id", *scan)) for rows in (nearby, ids)
+    )
+    return (
+        bodies.join(chosen.select(LANE, "_id").distinct().hint("shuffle_hash"), [LANE, "_id"])
+        .dropDuplicates(["response_id", LANE])
+        .select(*responses.columns)
+        .sortWithinPartitions("scan_id")
+    )
+
+
 def archive_old_scans(
     spark: SparkSession,
     data_dir: str,
@@ -65,17 +107,17 @@ def archive_old_scans(
     archived = materialize(aged_out(materialize(verdicts), retention_days))
     # A late failed page can abort a current scan, which calls the scans before it back.
     recalls = not of_other_scans(archive[MANIFESTS], archived).isEmpty()
+    envelopes = stack(rows.select("scan_id", "triplet_name") for rows in known.values())
+    kept = materialize(of_other_scans(envelopes.select("scan_id").distinct(), archived))
+    to_lanes = _by_triplet(envelopes)
 
     def archive_table(name: str) -> AppendedTable:
         return AppendedTable(output / "archive" / f"{name}.parquet")
 
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["response_id"]).sortWithinPartitions("scan_id")
-
     def set_aside(name: str) -> DataFrame:
         table, recent = archive_table(name), given[name].union(live[name])
-        table.append(once(table.unseen(of_scans(recent, archived), "response_id")))
-        return once(of_other_scans(known[name] if recalls else recent, archived))
+        table.append(_once_each(recent, archived, to_lanes, table))
+        return _once_each(known[name] if recalls else recent, kept, to_lanes)
 
     def drop_recalled(name: str) -> None:
         table = archive_table(name)

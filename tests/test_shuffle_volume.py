@@ -82,3 +82,18 @@ def test_published_steps_are_joined_after_one_shuffle(spark, busy_dir, output_di
 
 def test_a_promotion_is_shuffled_once_by_scan_and_once_by_deployment(spark, busy_dir):
     assert rows_shuffled(spark, lambda: QUERIES["promotion_history"](spark, busy_dir)) < 3 * ITEMS
+
+
+def test_archiving_shuffles_a_body_once(spark, tmp_path, output_dir, monkeypatch):
+    seen, stage = [], StoredTable.stage
+
+    def watched(table, rows, *part):
+        if "workspace_head" in rows.columns:
+            seen.extend(shuffles_of(rows))
+        return stage(table, rows, *part)
+
+    monkeypatch.setattr(StoredTable, "stage", watched)
+    landed = Fleet().scan(1, "a", "2026-05-01").scan(2, "a", "2026-05-20").land(tmp_path)
+    with without_broadcasts(spark):
+        QUERIES["archive_old_scans"](spark, landed, output_dir)
+    assert sum(each.rows for each in seen if "workspace_head" in each.columns) == 2
