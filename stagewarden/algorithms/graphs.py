@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup, stack
+from stagewarden.algorithms.joins import KEY_HASH, lookup, stack, with_key_hash
+from stagewarden.algorithms.screening import screened
 from stagewarden.storage.scratch import materialize
 
 
@@ -70,7 +71,8 @@ def chain_origins(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Follow ``parent`` from each ``node`` to its end; add ``origin`` and the ``distance`` to it.
 
     A node without a parent is its own origin. The links must not form a cycle. Each pass doubles
-    how far the unfinished nodes have got, and finished ones are not written again.
+    how far the unfinished nodes have got, and finished ones are not written again. A bit filter
+    keeps most nodes that no unfinished one points to out of the shuffle.
     """
     carried = [name for name in links.columns if name != "parent"]
     latest = materialize(
@@ -89,8 +91,11 @@ def chain_origins(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             F.struct("origin", "distance", "arrived").alias("onward"),
         )
         finished.append(latest.where("arrived"))
+        keys = [*scope, "origin"]
+        walking = with_key_hash(latest.where("NOT arrived"), keys)
+        onward = screened(with_key_hash(onward, keys), walking, KEY_HASH)
         latest = materialize(
-            lookup(latest.where("NOT arrived"), onward, [*scope, "origin"], "inner").selectExpr(
+            lookup(walking, onward, keys, "inner").selectExpr(
                 *carried,
                 "onward.origin",
                 "distance + onward.distance AS distance",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, salt, stack
+from stagewarden.algorithms.lanes import plan_lanes
 from stagewarden.functions.times import HOUR, SECOND, floor_div
 from stagewarden.storage.scratch import materialize
 
@@ -116,7 +117,8 @@ def as_of_join(
     null without a match. Among events of the same time the greatest struct wins, going forward
     the least. Rows and events are merged into one timeline, so no pairs are ever formed.
 
-    A key is sliced by the second, so even a burst spreads over many tasks, and its seconds are
+    The rows of each key are counted right away, and a key with few takes one plain window. A hot
+    key is sliced by the second, so even a burst spreads over many tasks, and its seconds are
     summed up by the hour. Rows without a time match nothing, and each input partition keeps them
     in a slice of its own.
     """
@@ -132,9 +134,14 @@ def as_of_join(
                 *keys, position.alias("_position"), F.struct(events.time, *values).alias(name)
             )
         )
-    aggregates = dict.fromkeys(matches, nearest)
-    answered = running(stack(timeline), keys, "_position", aggregates, (), SECOND, HOUR // SECOND)
-    return answered.where("_asks").drop("_position", "_asks")
+    merged, group = stack(timeline), F.hash(*keys)
+    _, hot = plan_lanes(merged.select(group.alias("_group")), "_group")
+    is_hot, so_far = group.isin(hot), Window.partitionBy(*keys).orderBy("_position")
+    parts = [merged.where(~is_hot).withColumns({m: nearest(m).over(so_far) for m in matches})]
+    if hot:
+        aggregates, slicing = dict.fromkeys(matches, nearest), (SECOND, HOUR // SECOND)
+        parts.append(running(merged.where(is_hot), keys, "_position", aggregates, (), *slicing))
+    return stack(parts).where("_asks").drop("_position", "_asks")
 
 
 def exact_median(

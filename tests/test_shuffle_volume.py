@@ -97,3 +97,25 @@ def test_archiving_shuffles_a_body_once(spark, tmp_path, output_dir, monkeypatch
     with without_broadcasts(spark):
         QUERIES["archive_old_scans"](spark, landed, output_dir)
     assert sum(each.rows for each in seen if "workspace_head" in each.columns) == 2
+
+
+def test_an_as_of_join_shuffles_ordinary_keys_once(spark):
+    rows = spark.range(ITEMS).selectExpr("id % 10 AS item", "timestamp_seconds(id * 7200) AS at")
+    earlier = Events(rows, "at", strict=True)
+    moved = rows_shuffled(spark, lambda: as_of_join(rows, ["item"], "at", last=earlier), "item")
+    assert moved == 2 * ITEMS
+
+
+def test_an_as_of_join_treats_hot_and_ordinary_keys_alike(spark):
+    sizes, start = {"hot": lanes.LARGE_GROUP, "plain": 5, None: 5}, utc("2026-05-01")
+    places = [(key, n) for key, size in sizes.items() for n in range(size)]
+    timed = [(key, n, start + timedelta(minutes=7 * n)) for key, n in places]
+    rows = frame_of(spark, "key string, n int, at timestamp", timed)
+    joined = as_of_join(rows, ["key"], "at", last=Events(rows, "at", strict=True))
+    found = tuples_of(joined.selectExpr("key", "n", "nvl(last.n, -1) AS before"))
+    assert len(found) == len(places) and set(found) == {(key, n, n - 1) for key, n in places}
+
+
+def test_chains_do_not_shuffle_nodes_that_nothing_points_to(spark):
+    links = spark.range(ITEMS).selectExpr("id AS node", "if(id = 1, 0L, NULL) AS parent")
+    assert rows_shuffled(spark, lambda: chain_origins(links, []), "onward") == 1
