@@ -24,6 +24,8 @@ PROMOTION_KEY = (*DEPLOYMENT_KEY, "name_key")
 # Where a log row was last sighted. Together with ``last_seen_at`` it decides which row is newer.
 SIGHTING = ("scan_id", "response_id", "entry_pos")
 
+COMMIT_VALUES = ("committed_by", "committed_at", "commit_msg")
+
 # What is known of a promotion. Within one scan the greatest values, in this order, count.
 PROMOTION_VALUES = ("completed_at", "target_stage", "source_stage", "triggered_by")
 
@@ -66,16 +68,10 @@ def deployment_log(routed: DataFrame) -> DataFrame:
     return _newest(sightings, DEPLOYMENT_KEY, SIGHTING)
 
 
-def commit_log(item_changes: DataFrame) -> DataFrame:
+def commit_log(item_changes: DataFrame, values: Sequence[str] = COMMIT_VALUES) -> DataFrame:
     """The log of which commit touched which named item."""
     sightings = item_changes.where("name_key != ''").selectExpr(
-        "triplet_name",
-        "commit_id",
-        "name_key",
-        "committed_by",
-        "committed_at",
-        "commit_msg",
-        *_SEEN_NOW,
+        "triplet_name", "commit_id", "name_key", *values, *_SEEN_NOW
     )
     return _newest(sightings, COMMIT_KEY, SIGHTING)
 

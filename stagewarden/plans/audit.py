@@ -16,6 +16,7 @@ from stagewarden.functions.times import within_lookback
 from stagewarden.operators import commits, deployments, directories, history, items, rules
 from stagewarden.operators.responses import with_manifests
 from stagewarden.operators.scans import (
+    COMMIT_SOURCES,
     PROMOTION_SOURCES,
     RESPONSE_TABLES,
     near_scans,
@@ -262,7 +263,12 @@ class Audit:
 
     @cached_property
     def commit_log(self) -> DataFrame:
-        return history.commit_log(self.with_copies.item_changes)
+        return self.commit_log_of(history.COMMIT_VALUES)
+
+    def commit_log_of(self, values: Sequence[str]) -> DataFrame:
+        """The commit log with only some of its ``values``, so that no others are shuffled."""
+        changes = self.with_copies.scan_by_scan(lambda part: part.item_changes, COMMIT_SOURCES)
+        return history.commit_log(changes, values)
 
     @cached_property
     def promotion_log(self) -> DataFrame:

@@ -28,7 +28,8 @@ def _promotions(audit: Audit, stages: tuple[str, ...], *columns: str) -> DataFra
 
 
 def _commits(audit: Audit, *columns: str) -> DataFrame:
-    return audit.commit_log.select(*TRIPLET_ITEM, "commit_id", "committed_at", *columns)
+    values = ("committed_at", *columns)
+    return audit.commit_log_of(values).select(*TRIPLET_ITEM, "commit_id", *values)
 
 
 def promotion_history(

@@ -119,3 +119,8 @@ def test_an_as_of_join_treats_hot_and_ordinary_keys_alike(spark):
 def test_chains_do_not_shuffle_nodes_that_nothing_points_to(spark):
     links = spark.range(ITEMS).selectExpr("id AS node", "if(id = 1, 0L, NULL) AS parent")
     assert rows_shuffled(spark, lambda: chain_origins(links, []), "onward") == 1
+
+
+def test_lead_times_shuffle_no_commit_messages(spark, busy_dir):
+    seen = shuffles_during(spark, lambda: QUERIES["commit_to_prod_lead_time"](spark, busy_dir))
+    assert seen and not any("commit_msg" in each.columns for each in seen)
