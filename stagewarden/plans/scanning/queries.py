@@ -119,8 +119,9 @@ def dev_item_flags(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Every Dev item of every scan, checked against rules v1 to v3."""
-    audit = audit_all_scans(spark, data_dir, policy)
-    return rules.dev_item_flags(audit.git_status, audit.last_promotions, audit.last_commits)
+    return audit_all_scans(spark, data_dir, policy).scan_by_scan(
+        lambda part: rules.dev_item_flags(part.git_status, part.last_promotions, part.last_commits)
+    )
 
 
 def unverified_downstream(

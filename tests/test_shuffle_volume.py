@@ -124,3 +124,7 @@ def test_chains_do_not_shuffle_nodes_that_nothing_points_to(spark):
 def test_lead_times_shuffle_no_commit_messages(spark, busy_dir):
     seen = shuffles_during(spark, lambda: QUERIES["commit_to_prod_lead_time"](spark, busy_dir))
     assert seen and not any("commit_msg" in each.columns for each in seen)
+
+
+def test_dev_flags_shuffle_the_evidence_of_an_ordinary_scan_once(spark, busy_dir):
+    assert rows_shuffled(spark, lambda: QUERIES["dev_item_flags"](spark, busy_dir)) < 3 * ITEMS
