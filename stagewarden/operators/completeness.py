@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
@@ -12,6 +12,7 @@ from stagewarden.functions.times import hours_between
 from stagewarden.operators.responses import EntryList
 from stagewarden.operators.scans import scan_order
 from stagewarden.sources.landing import Landing
+from stagewarden.storage.scratch import materialize
 from stagewarden.vocabulary import DOWNSTREAM_STAGES
 
 OPERATIONS, COMMITS = "operations", "commits"
@@ -57,15 +58,11 @@ def incomplete_lists(sightings: DataFrame, numbered: DataFrame) -> DataFrame:
 
     An id is due in every scan from the first that lists it to the last. A running sum of firsts
     and lasts counts the ids that are due, so no id is ever paired with the scans in between.
-    ``sightings`` is read several times.
+    ``sightings`` is read once. The window of an id holds at most one row per scan of its triplet.
     """
-    entry = [*_LIST, "entry_id"]
-    known = sightings.where("entry_id IS NOT NULL")
-    spans = (
-        known.where("entries > 0")
-        .groupBy(*entry)
-        .agg(*named(first="min(scan_number)", last="max(scan_number)"))
-    )
+    same_id = Window.partitionBy("entry_id", *_LIST)
+    listed_in = F.expr("if(entry_id IS NOT NULL AND entries > 0, scan_number, NULL)")
+    span = {"first": F.min(listed_in).over(same_id), "last": F.max(listed_in).over(same_id)}
     counts = named(
         listed_ids="count_if(entry_id IS NOT NULL AND entries > 0)",
         null_ids="sum(if(entry_id IS NULL, entries, 0))",
@@ -73,12 +70,8 @@ def incomplete_lists(sightings: DataFrame, numbered: DataFrame) -> DataFrame:
         lasts="count_if(scan_number = last)",
         only_requested="count_if(entries = 0 AND (scan_number BETWEEN first AND last) IS NOT TRUE)",
     )
-    per_list = (
-        stack([lookup(known, spans, entry), sightings.where("entry_id IS NULL")])
-        .groupBy("scan_id", "list_name")
-        .agg(*counts)
-    )
-    lists = (
+    per_list = sightings.withColumns(span).groupBy("scan_id", "list_name").agg(*counts)
+    lists = materialize(
         numbered.withColumn("list_name", F.explode(F.lit(list(PAGED_LISTS))))
         .join(per_list, ["scan_id", "list_name"], "left")
         .fillna(0)

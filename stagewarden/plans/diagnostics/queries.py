@@ -39,7 +39,7 @@ def find_incomplete_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing.at(spark, data_dir)
     verdicts = scans.scan_verdicts(landing).select(*scans.SCAN_COLUMNS, "verdict")
     numbered = materialize(number_scans(verdicts))
-    sightings = materialize(completeness.id_sightings(landing, numbered))
+    sightings = completeness.id_sightings(landing, numbered)
     return completeness.incomplete_lists(sightings, numbered)
 
 

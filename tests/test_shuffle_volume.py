@@ -128,3 +128,8 @@ def test_lead_times_shuffle_no_commit_messages(spark, busy_dir):
 
 def test_dev_flags_shuffle_the_evidence_of_an_ordinary_scan_once(spark, busy_dir):
     assert rows_shuffled(spark, lambda: QUERIES["dev_item_flags"](spark, busy_dir)) < 3 * ITEMS
+
+
+def test_the_ids_of_a_list_cross_three_exchanges(spark, busy_dir):
+    seen = shuffles_during(spark, lambda: QUERIES["find_incomplete_lists"](spark, busy_dir))
+    assert sum("entry_id:string" in each.columns for each in seen) == 3
