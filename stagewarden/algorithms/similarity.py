@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import factorial
+from math import ceil, factorial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
 from stagewarden.storage.scratch import materialize
 
+# A task holds about this many hashes of shortened texts, however many there are in all.
+DELETIONS_PER_TASK = 1 << 20
+
 
 def _segment_probes(max_distance: int) -> list[tuple[int, int, int]]:
     """Where an untouched segment can turn up: (length difference, segment number, shift).
@@ -41,17 +44,43 @@ def _segment_blocks(
     return probed.select(*texts.columns, block.alias("block"))
 
 
-def _deletion_blocks(texts: DataFrame, max_distance: int) -> DataFrame:
-    """One row per text and way to delete up to ``max_distance`` of its characters."""
-    # Few rows turn into very many here, so Spark must not size the tasks by their input.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.repartition(tasks, *texts.columns)
-    variants = spread.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
+def _deletions(length: Column, max_distance: int) -> Column:
+    """About how many ways there are to delete up to ``max_distance`` characters of a text."""
+    return F.pow(length + 1, max_distance) / factorial(max_distance)
+
+
+def _deletion_blocks(texts: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
+    """One row per ``text_id`` and way to delete up to ``max_distance`` of its characters."""
+    variants = texts.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
     for _ in range(max_distance):
         # Cuts go from left to right; one past the end deletes nothing.
         variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1)))
         variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "cut", 1))
-    return variants.select(*texts.columns, F.xxhash64("variant").alias("block")).distinct()
+    return variants.select("text_id", F.xxhash64(*keys, "variant").alias("block")).distinct()
+
+
+def _deletion_pairs(texts: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
+    """The ``left_text`` and ``right_text`` that become equal by deleting a few characters.
+
+    Few rows turn into very many here. These carry an id in place of their text, and the tasks are
+    sized by their number, which Spark cannot foresee.
+    """
+    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    (total,) = texts.agg(F.zeroifnull(F.sum(_deletions(F.length("text"), max_distance)))).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(total / DELETIONS_PER_TASK), cores)
+
+    def side(condition: str, name: str) -> tuple[DataFrame, DataFrame]:
+        own = texts.where(condition)
+        blocks = _deletion_blocks(own.repartition(tasks, "text_id"), keys, max_distance)
+        spelled = own.selectExpr(*keys, f"text_id AS {name}_id", f"text AS {name}_text")
+        return blocks.toDF(f"{name}_id", "block").repartition(tasks, "block"), spelled
+
+    (left, left_texts), (right, right_texts) = side("is_left", "left"), side("NOT is_left", "right")
+    pairs = left.join(right.hint("merge"), "block").drop("block")
+    pairs = lookup(pairs, left_texts, ["left_id"], "inner")
+    pairs = lookup(pairs, right_texts, ["right_id", *keys], "inner")
+    return pairs.select(*keys, "left_text", "right_text")
 
 
 def near_matches(
@@ -87,18 +116,18 @@ def near_matches(
         .where("smaller_side > 0")
     )
     members = materialize(lookup(members, shared_blocks, ["block"], "inner"))
-    deletions = F.pow(F.col("longest") + 1, max_distance) / factorial(max_distance)
-    crowded = F.col("smaller_side") > deletions
+    crowded = F.col("smaller_side") > _deletions(F.col("longest"), max_distance)
     crowded_texts = members.where(crowded).select(*texts.columns).distinct()
-    candidates = stack([members.where(~crowded), _deletion_blocks(crowded_texts, max_distance)])
+    candidates = members.where(~crowded)
 
     def side(condition: str, name: str) -> DataFrame:
         return candidates.where(condition).select("block", *keys, F.col("text").alias(name))
 
     distance = F.levenshtein("left_text", "right_text", max_distance)
+    partners = side("NOT is_left", "right_text").hint("merge")
+    by_segment = side("is_left", "left_text").join(partners, ["block", *keys]).drop("block")
     return (
-        side("is_left", "left_text")
-        .join(side("NOT is_left", "right_text").hint("merge"), ["block", *keys])
+        stack([by_segment, _deletion_pairs(crowded_texts, keys, max_distance)])
         .select(*keys, "left_text", "right_text", distance.alias("edit_distance"))
         .where("edit_distance >= 0")
         .distinct()

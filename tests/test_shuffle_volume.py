@@ -133,3 +133,12 @@ def test_dev_flags_shuffle_the_evidence_of_an_ordinary_scan_once(spark, busy_dir
 def test_the_ids_of_a_list_cross_three_exchanges(spark, busy_dir):
     seen = shuffles_during(spark, lambda: QUERIES["find_incomplete_lists"](spark, busy_dir))
     assert sum("entry_id:string" in each.columns for each in seen) == 3
+
+
+def test_shortened_names_travel_without_their_text_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("stagewarden.algorithms.similarity.DELETIONS_PER_TASK", 2_000)
+    names = spark.range(1000, 1400).selectExpr("'a' AS key", "'report ' || id AS text")
+    seen = shuffles_during(spark, lambda: near_matches(names, names, ["key"], 2))
+    largest = max((each for each in seen if "block" in each.columns), key=lambda each: each.rows)
+    assert "string" not in largest.columns
+    assert largest.rows > 20_000 and largest.rows / largest.tasks < 2_000
