@@ -229,3 +229,17 @@ def test_the_checksums_of_the_sample(spark, sample_dir, ids_of):
     for piece in pieces:
         own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(own.tobytes())
+
+
+def test_texts_are_cut_in_small_groups_whatever_the_batch_size(spark, tokenizer_file, monkeypatch):
+    cut = packing._pieces
+
+    def with_batch_rows(encode, placed):
+        pieces = cut(encode, placed)
+        return pieces | {"offset": np.full(len(pieces["start"]), len(placed))}
+
+    monkeypatch.setattr(packing, "_pieces", with_batch_rows)
+    docs = documents(spark, [(n, "a," * 1023 + "a") for n in range(1000)])
+    pieces = tuples_of(pack_by_retrieval(docs, tokenizer_file, 1), "doc_id", "length", "offset")
+    assert [piece[:2] for piece in pieces] == [(n, 2048) for n in range(1000)]
+    assert max(rows for *_, rows in pieces) < 100
