@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from stagewarden.llm import bm25, packing, queries, recipe, tokenizing
 from stagewarden.llm.arrays import bounds_of
 from stagewarden.llm.packing import assemble_sequences, pack_by_retrieval
-from stagewarden.llm.retrieval import CorpusIndex
+from stagewarden.llm.retrieval import CorpusIndex, _highest
 from stagewarden.llm.words import commonest_per_text, count_per_text
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support.results import rows_of, tuples_of
@@ -243,3 +244,21 @@ def test_texts_are_cut_in_small_groups_whatever_the_batch_size(spark, tokenizer_
     pieces = tuples_of(pack_by_retrieval(docs, tokenizer_file, 1), "doc_id", "length", "offset")
     assert [piece[:2] for piece in pieces] == [(n, 2048) for n in range(1000)]
     assert max(rows for *_, rows in pieces) < 100
+
+
+def test_scoring_needs_little_memory_however_many_postings_it_adds():
+    index, _ = index_and_queries(["red green blue"] * 1000)
+    rows, lists = np.repeat(np.arange(500), 3), np.tile(np.arange(3), 500)
+    scores = np.zeros((500, 1000), np.float32)
+    tracemalloc.start()
+    index._add_lists(scores, rows, lists)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < scores.nbytes
+    assert np.allclose(scores, index.top_weights.sum())
+
+
+@given(st.lists(st.sampled_from([-np.inf, -1, 0, 0.5, 2]), min_size=5), st.integers(1, 5))
+def test_equal_scores_go_to_the_earlier_text(scores, depth):
+    best = sorted(range(len(scores)), key=lambda text: -scores[text])[:depth]
+    assert np.flatnonzero(_highest(np.array([scores], np.float32), depth)).tolist() == sorted(best)
