@@ -11,9 +11,10 @@ from stagewarden.algorithms.ordering import Events, as_of_join
 from stagewarden.algorithms.similarity import near_matches
 from stagewarden.catalog import QUERIES
 from stagewarden.jobs.landing_index import LandingIndex
-from stagewarden.jobs.publishing import listed_facts
+from stagewarden.jobs.publishing import listed_facts, publish_current_scans
 from stagewarden.plans.audit import Policy
 from stagewarden.sinks.schemas import DEPLOYMENT_STEPS
+from stagewarden.sinks.warehouse import Warehouse
 from stagewarden.storage.folders import Folder
 from stagewarden.storage.tables import StoredTable
 from tests.support.landing import Deployment, Fleet, frame_of, utc
@@ -142,3 +143,15 @@ def test_shortened_names_travel_without_their_text_in_tasks_of_bounded_size(spar
     largest = max((each for each in seen if "block" in each.columns), key=lambda each: each.rows)
     assert "string" not in largest.columns
     assert largest.rows > 20_000 and largest.rows / largest.tasks < 2_000
+
+
+def test_a_view_shuffles_only_partitions_with_outdated_rows(spark, tmp_path, output_dir):
+    warehouse, fleet = Warehouse(Folder(spark, output_dir)), Fleet()
+    fleet.scan(1, "a", "2026-05-01", prod="old").scan(2, "b", "2026-05-01", prod="kept")
+    publish_current_scans(warehouse, fleet.land(tmp_path), Policy())
+    warehouse.define_report_views(None)
+    fleet.scan(3, "a", "2026-05-02", prod="new newer")
+    publish_current_scans(warehouse, fleet.land(tmp_path), Policy())
+    view = warehouse.read("violation_summary")
+    assert tuples_of(view, "item_name") == [("kept",), ("new",), ("newer",)]
+    assert rows_shuffled(spark, lambda: view, "severity") == 2
