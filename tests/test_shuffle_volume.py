@@ -155,3 +155,10 @@ def test_a_view_shuffles_only_partitions_with_outdated_rows(spark, tmp_path, out
     view = warehouse.read("violation_summary")
     assert tuples_of(view, "item_name") == [("kept",), ("new",), ("newer",)]
     assert rows_shuffled(spark, lambda: view, "severity") == 2
+
+
+def test_the_findings_of_an_arriving_scan_are_stored_without_a_shuffle(spark, busy_dir, output_dir):
+    refresh = QUERIES["refresh_on_arrival"]
+    seen = shuffles_during(spark, lambda: refresh(spark, busy_dir, output_dir))
+    assert any("deployed_at" in each.columns for each in seen)
+    assert not any("last_commit_msg" in each.columns for each in seen)
