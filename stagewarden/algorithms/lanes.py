@@ -7,27 +7,69 @@ are. A group that would overload its task must be left out, and spread by finer
 
 from __future__ import annotations
 
+from collections import defaultdict
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LANE = "lane"
 
 # A lane gets about this many rows, and a group is too large for one beyond that many.
 ROWS_PER_LANE, LARGE_GROUP = 80_000, 1_000
+# The groups of a family with more rows than this do not share a lane.
+LARGE_FAMILY = 8_000
 # Only so many large groups are named. Any other then has less than this fraction of all rows.
 _NAMED_GROUPS = 4096
 
 
+def _lanes_for(total: int, spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    # Spark takes a single lane for no partitioning at all, and would shuffle it again.
+    return ceil(max(total / ROWS_PER_LANE, min(total / LARGE_GROUP, cores), 2))
+
+
 def plan_lanes(rows: DataFrame, key: str) -> tuple[int, list]:
     """The number of lanes that ``rows`` need, and the values of ``key`` that are too frequent."""
     sizes = rows.where(F.isnotnull(key)).rollup(key).count().where(F.col("count") > LARGE_GROUP)
     large = dict(sizes.orderBy(F.desc("count"), key).limit(_NAMED_GROUPS + 1).collect())
-    total, cores = large.pop(None, 1), rows.sparkSession.sparkContext.defaultParallelism
-    # Spark takes a single lane for no partitioning at all, and would shuffle it again.
-    lanes = max(total / ROWS_PER_LANE, min(total / LARGE_GROUP, cores), 2)
-    return ceil(lanes), sorted(large)
+    return _lanes_for(large.pop(None, 1), rows.sparkSession), sorted(large)
+
+
+def plan_shared_lanes(rows: DataFrame, key: str, family: str) -> tuple[int, list, Column]:
+    """:func:`plan_lanes` for a long ``key``, and what to gather by so that a family shares a lane.
+
+    What the groups of one ``family`` repeat can then be folded before the next shuffle, however
+    many lanes there are. A large family is dealt out by ``key``, and so is a group whose rows name
+    several families. If such groups or large ones are too many to be named, all groups are.
+    """
+    kin = F.xxhash64(family)
+    groups = (
+        rows.where(F.isnotnull(key))
+        .groupBy(F.col(key).alias("value"))
+        .agg(F.count("*").alias("size"), F.min(kin).alias("kin"), F.max(kin).alias("other_kin"))
+    )
+    notes = groups.selectExpr(
+        f"""stack(4,
+          if(size > {LARGE_GROUP}, 'large', NULL), bigint(value),
+          if(kin != other_kin, 'mixed', NULL), bigint(value),
+          if(size > {LARGE_GROUP}, NULL, 'family'), kin,
+          'all', 0L) AS (kind, value)""",
+        "size",
+    ).where("kind IS NOT NULL")
+    sizes = notes.groupBy("kind", "value").agg(F.sum("size").alias("size"))
+    largest_first = Window.partitionBy("kind").orderBy(F.desc("size"), "value")
+    ranked = sizes.where(f"kind != 'family' OR size > {LARGE_FAMILY}").withColumn(
+        "rank", F.row_number().over(largest_first)
+    )
+    named = defaultdict(dict)
+    for kind, value, size, _ in ranked.where(F.col("rank") <= _NAMED_GROUPS).collect():
+        named[kind][value] = size
+    alone = F.col(key).isin(sorted(named["mixed"])) | kin.isin(sorted(named["family"]))
+    by = F.when(alone, F.col(key)).otherwise(kin)
+    if len(named["mixed"]) == _NAMED_GROUPS or len(named["large"]) == _NAMED_GROUPS:
+        by = F.col(key)
+    return _lanes_for(sum(named["all"].values()), rows.sparkSession), sorted(named["large"]), by
 
 
 def gather(rows: DataFrame, key: Column | str, lanes: int) -> DataFrame:

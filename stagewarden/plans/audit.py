@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import stack
-from stagewarden.algorithms.lanes import LANE, gather, plan_lanes
+from stagewarden.algorithms.lanes import LANE, gather, plan_shared_lanes
 from stagewarden.functions.text import name_key
 from stagewarden.functions.times import within_lookback
 from stagewarden.operators import commits, deployments, directories, history, items, rules
@@ -142,15 +142,17 @@ class Audit:
     ) -> DataFrame:
         """``rows_of`` this audit, with one shuffle for the responses of a scan of ordinary size.
 
-        Such a scan is worked out inside one task. Large ones are spread over all tasks anew for
-        each join. To tell them apart, the responses in ``tables`` are counted right away. The rows
-        must come from the scans' required lists, and each from a single scan.
+        Such a scan is worked out inside one task, mostly that of its triplet's other scans. Large
+        ones are spread over all tasks anew for each join. To tell them apart, the responses in
+        ``tables`` are counted right away. The rows must come from those tables, joined to the
+        manifests, and each from a single scan.
         """
         responses = self.nearby or self.responses
-        ids = stack(responses[name].select("scan_id") for name in tables)
-        lanes, large = plan_lanes(ids, "scan_id")
+        inputs = (self.scans, *(responses[name] for name in tables))
+        ids = stack(rows.select("scan_id", "triplet_name") for rows in inputs)
+        lanes, large, by = plan_shared_lanes(ids, "scan_id", "triplet_name")
         is_large = F.col("scan_id").isin(large)
-        parts = [_GatheredAudit.of_whole(self._part(~is_large), lanes)]
+        parts = [_GatheredAudit.of_whole(self._part(~is_large), by, lanes)]
         if large:
             parts.append(self._part(is_large))
         return stack(rows_of(part).drop(LANE) for part in parts)
@@ -326,8 +328,8 @@ class _GatheredAudit(Audit):
     to_lanes: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def of_whole(cls, audit: Audit, lanes: int) -> Audit:
-        to_lanes = partial(gather, key="scan_id", lanes=lanes)
+    def of_whole(cls, audit: Audit, by: Column, lanes: int) -> Audit:
+        to_lanes = partial(gather, key=by, lanes=lanes)
         return cls(
             audit.landing,
             to_lanes(audit.scans),

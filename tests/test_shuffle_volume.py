@@ -162,3 +162,36 @@ def test_the_findings_of_an_arriving_scan_are_stored_without_a_shuffle(spark, bu
     seen = shuffles_during(spark, lambda: refresh(spark, busy_dir, output_dir))
     assert any("deployed_at" in each.columns for each in seen)
     assert not any("last_commit_msg" in each.columns for each in seen)
+
+
+@pytest.fixture(scope="module")
+def overlapping_dir(tmp_path_factory):
+    """Twenty scans of one triplet, which all list the same deployment and the same commit."""
+    fleet, deployed = Fleet(), [Deployment("sales", "Prod", "2026-05-02")]
+    for day in range(3, 23):
+        fleet.scan(day, "a", f"2026-05-{day:02d}", {"sales": "Committed"}, deployments=deployed)
+        fleet.commit("c1", "2026-05-01", "/sales.R/x", email="ann")
+    return fleet.land(tmp_path_factory.mktemp("overlapping"))
+
+
+@pytest.mark.parametrize(("large_family", "tasks"), [(1000, 1), (100, 2)])
+def test_the_scans_of_a_triplet_share_a_task_unless_they_are_many(
+    spark, overlapping_dir, monkeypatch, large_family, tasks
+):
+    monkeypatch.setattr(lanes, "LARGE_FAMILY", large_family)
+    findings = QUERIES["detect_violations"](spark, overlapping_dir)
+    places = tuples_of(findings.selectExpr("spark_partition_id() AS task"))
+    assert (len(places), len(set(places))) == (20, tasks)
+
+
+@pytest.mark.parametrize("named", [100, 2], ids=["all named", "too many to name"])
+def test_responses_that_name_another_triplet_still_meet_their_manifest(
+    spark, tmp_path, monkeypatch, named
+):
+    monkeypatch.setattr(lanes, "_NAMED_GROUPS", named)
+    fleet = Fleet()
+    for scan_id in range(20):
+        fleet.scan(scan_id, f"former name {scan_id}", "2026-05-01", {"sales": "New"})
+        fleet.tables["scan_runs"][-1]["triplet_name"] = "a"
+    findings = QUERIES["detect_violations"](spark, fleet.land(tmp_path))
+    assert tuples_of(findings, "scan_id", "triplet_name") == [(n, "a") for n in range(20)]
