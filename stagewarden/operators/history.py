@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewarden.algorithms.joins import lookup, stack
+from stagewarden.algorithms.lanes import lane_of
 from stagewarden.functions.grading import severity_name, severity_order
 from stagewarden.functions.snippets import named, per_stage
 from stagewarden.functions.text import name_key
@@ -29,6 +30,12 @@ COMMIT_VALUES = ("committed_by", "committed_at", "commit_msg")
 # What is known of a promotion. Within one scan the greatest values, in this order, count.
 PROMOTION_VALUES = ("completed_at", "target_stage", "source_stage", "triggered_by")
 
+_LISTING = (*DEPLOYMENT_KEY, "item_display_name")
+_IS_PROMOTION = (
+    f"operation_status = '{SUCCEEDED}' AND completed_at IS NOT NULL "
+    f"AND target_stage != '{UNKNOWN}' AND operation_id IS NOT NULL"
+)
+
 _SEEN_NOW = ("scan_timestamp AS first_seen_at", "scan_timestamp AS last_seen_at", *SIGHTING)
 
 
@@ -76,6 +83,17 @@ def commit_log(item_changes: DataFrame, values: Sequence[str] = COMMIT_VALUES) -
     return _newest(sightings, COMMIT_KEY, SIGHTING)
 
 
+def promotion_sightings(detailed: DataFrame) -> DataFrame:
+    """What :func:`promotion_log` needs of ``detailed``. Repeats within a lane are folded there."""
+    lane, seen = lane_of(detailed), ("scan_timestamp", "scan_id", *PROMOTION_VALUES)
+    listing = (*_LISTING, "operation_status", *lane)
+    sightings = detailed.where(_IS_PROMOTION).select(*listing, *seen)
+    if not lane:
+        return sightings
+    newest = sightings.groupBy(*listing).agg(F.max(F.struct(*seen)).alias("newest"))
+    return newest.select(*listing, "newest.*")
+
+
 def _promoted_items(detailed: DataFrame, values: Sequence[str]) -> DataFrame:
     """The sightings of successful deployments to a known stage, one row per named item.
 
@@ -83,13 +101,11 @@ def _promoted_items(detailed: DataFrame, values: Sequence[str]) -> DataFrame:
     they are still one row each, before the lists are taken apart. The one shuffle, by deployment,
     also serves to fold its items. A deployment without an id has no details, hence no items.
     """
-    listing = (*DEPLOYMENT_KEY, "item_display_name")
-    sightings = detailed.where(
-        f"operation_status = '{SUCCEEDED}' AND completed_at IS NOT NULL "
-        f"AND target_stage != '{UNKNOWN}' AND operation_id IS NOT NULL"
-    ).selectExpr(*listing, "scan_timestamp AS last_seen_at", "scan_id", *values)
+    sightings = detailed.where(_IS_PROMOTION).selectExpr(
+        *_LISTING, "scan_timestamp AS last_seen_at", "scan_id", *values
+    )
     return (
-        _newest(sightings.repartition(*DEPLOYMENT_KEY), listing, ["scan_id"])
+        _newest(sightings.repartition(*DEPLOYMENT_KEY), _LISTING, ["scan_id"])
         .withColumn("name", F.explode("item_display_name"))
         .withColumn("name_key", name_key("name"))
         .where("name_key != ''")

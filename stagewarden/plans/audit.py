@@ -278,9 +278,10 @@ class Audit:
 
     @cached_property
     def promotion_log(self) -> DataFrame:
-        return history.promotion_log(
-            self.with_copies.scan_by_scan(lambda part: part.detailed_operations, PROMOTION_SOURCES)
+        sightings = self.with_copies.scan_by_scan(
+            lambda part: history.promotion_sightings(part.detailed_operations), PROMOTION_SOURCES
         )
+        return history.promotion_log(sightings)
 
     def of_triplet_history(self, triplets: DataFrame, policy: Policy | None = None) -> Audit:
         """An audit of every landed scan of these triplets, in which copies make no difference."""

@@ -195,3 +195,11 @@ def test_responses_that_name_another_triplet_still_meet_their_manifest(
         fleet.tables["scan_runs"][-1]["triplet_name"] = "a"
     findings = QUERIES["detect_violations"](spark, fleet.land(tmp_path))
     assert tuples_of(findings, "scan_id", "triplet_name") == [(n, "a") for n in range(20)]
+
+
+def test_a_repeated_promotion_or_commit_leaves_its_task_once(spark, overlapping_dir):
+    def own_promotions():
+        return QUERIES["self_promoted_changes"](spark, overlapping_dir)
+
+    assert rows_shuffled(spark, own_promotions, "last_seen_at") == 2
+    assert tuples_of(own_promotions(), "name_key", "commit_id") == [("sales", "c1")]
