@@ -39,10 +39,9 @@ PRIOR_DEPLOYMENTS = 30
 REPORT = "failure_model_report"
 
 _CIRCUMSTANCES = ("log1p(steps)", "steps IS NULL", "off_hours", "on_weekend")
+_SINGLE_TRAITS = {"triplet": "triplet_name", "performer": "performer_id", "stage": "target_stage"}
 _TRAITS = {
-    "triplet": "array(triplet_name)",
-    "performer": "array(performer_id)",
-    "stage": "array(target_stage)",
+    **{name: f"array({column})" for name, column in _SINGLE_TRAITS.items()},
     "item_type": "array_distinct(item_types)",
 }
 
@@ -61,14 +60,23 @@ def _with_features(deployments: DataFrame, records: DataFrame, in_records: bool)
         f"ln((failures - {own_failure} + {PRIOR_DEPLOYMENTS} * overall_rate)"
         f" / ((seen - {own} + {PRIOR_DEPLOYMENTS}) * overall_rate))"
     )
-    lifts = {f"{name}_lift": F.sum(F.when(F.col("trait") == name, lift)) for name in _TRAITS}
-    per_deployment = (
-        lookup(_trait_values(deployments), records, ["trait", "value"], "inner")
-        .groupBy(*DEPLOYMENT)
-        .agg(*(total.alias(name) for name, total in lifts.items()))
+    of_trait = {name: records.where(F.col("trait") == name) for name in _TRAITS}
+    lifted = deployments
+    for name, column in _SINGLE_TRAITS.items():
+        met = lookup(lifted, of_trait[name].withColumnRenamed("value", column), [column])
+        lifted = met.select(*lifted.columns, lift.alias(f"{name}_lift"))
+    # Many deployments have the same item types, so each list is taken apart and summed only once.
+    mix = ["item_types", "failed"] if in_records else ["item_types"]
+    mixes = deployments.select(*mix).distinct()
+    types = mixes.selectExpr("*", f"explode({_TRAITS['item_type']}) AS value")
+    per_mix = (
+        lookup(types, of_trait["item_type"], ["value"], "inner")
+        .groupBy(*mix)
+        .agg(F.sum(lift).alias("item_type_lift"))
     )
+    lifts = [f"{name}_lift" for name in _TRAITS]
     inputs = [or_zero(F.expr(value).cast("double")) for value in (*_CIRCUMSTANCES, *lifts)]
-    return deployments.join(per_deployment, DEPLOYMENT, "left").select(
+    return lookup(lifted, per_mix, mix).select(
         *deployments.columns, array_to_vector(F.array(*inputs)).alias("features")
     )
 

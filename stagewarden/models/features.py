@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewarden.algorithms.joins import lookup
+from stagewarden.algorithms.joins import lookup, stack
+from stagewarden.algorithms.lanes import LANE, gather, plan_shared_lanes
 from stagewarden.functions.text import normalize_item_type
 from stagewarden.functions.times import HOUR, floor_div, utc_date
 from stagewarden.operators.deployments import STEPS
@@ -16,10 +17,25 @@ WORKING_HOURS = (7, 18)
 DEPLOYMENT = ["operation_id", "triplet_name"]
 
 
+def _with_scans(details: DataFrame, scans: DataFrame) -> DataFrame:
+    """Details meet their manifest in their triplet's lane, where its scans' repeats can fold."""
+    ids = stack(rows.select("scan_id", "triplet_name") for rows in (details, scans))
+    lanes, large, by = plan_shared_lanes(ids, "scan_id", "triplet_name")
+    is_large = F.col("scan_id").isin(large)
+    parts = [(gather(details.where(~is_large), by, lanes), gather(scans, by, lanes))]
+    if large:
+        parts.append((details.where(is_large), scans.where(is_large)))
+    return stack(
+        lookup(rows.drop("triplet_name"), manifests, ["scan_id"], "inner").drop(LANE)
+        for rows, manifests in parts
+    )
+
+
 def _planned_items(operation_details: DataFrame, scans: DataFrame) -> DataFrame:
     """Per deployment: the number and the distinct types of the steps in its newest details."""
     details = STEPS.split(operation_details).select(
         "scan_id",
+        "triplet_name",
         "operation_id",
         "response_id",
         F.coalesce(F.array_size("item_type"), F.lit(0)).alias("steps"),
@@ -27,7 +43,7 @@ def _planned_items(operation_details: DataFrame, scans: DataFrame) -> DataFrame:
     )
     newest = F.max(F.struct("as_of", "scan_id", "response_id", "steps", "item_types"))
     return (
-        lookup(details, scans, ["scan_id"], "inner")
+        _with_scans(details, scans)
         .groupBy(*DEPLOYMENT)
         .agg(newest.alias("plan"))
         .select(*DEPLOYMENT, "plan.steps", "plan.item_types")

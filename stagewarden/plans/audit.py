@@ -17,6 +17,7 @@ from stagewarden.operators import commits, deployments, directories, history, it
 from stagewarden.operators.responses import with_manifests
 from stagewarden.operators.scans import (
     COMMIT_SOURCES,
+    DEPLOYMENT_SOURCES,
     PROMOTION_SOURCES,
     RESPONSE_TABLES,
     near_scans,
@@ -265,7 +266,10 @@ class Audit:
 
     @cached_property
     def deployment_log(self) -> DataFrame:
-        return history.deployment_log(self.with_copies._operations_with_stages)
+        routed = self.with_copies.scan_by_scan(
+            lambda part: part._operations_with_stages, DEPLOYMENT_SOURCES
+        )
+        return history.deployment_log(routed)
 
     @cached_property
     def commit_log(self) -> DataFrame:

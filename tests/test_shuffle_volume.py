@@ -203,3 +203,10 @@ def test_a_repeated_promotion_or_commit_leaves_its_task_once(spark, overlapping_
 
     assert rows_shuffled(spark, own_promotions, "last_seen_at") == 2
     assert tuples_of(own_promotions(), "name_key", "commit_id") == [("sales", "c1")]
+
+
+def test_the_failure_model_shuffles_a_repeated_deployment_as_one_row(spark, overlapping_dir):
+    predict = QUERIES["predict_deployment_failure"]
+    seen = shuffles_during(spark, lambda: predict(spark, overlapping_dir))
+    by_deployment = [each for each in seen if "operation_id" in each.columns]
+    assert max(each.rows for each in by_deployment if "lane" not in each.columns) == 1
